@@ -79,7 +79,7 @@ def _same(actual, expected) -> bool:
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), (len(actual), len(expected))
     for found, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
         assert len(found) == len(wanted) and all(map(_same, found, wanted)), (found, wanted)
 
@@ -88,7 +88,8 @@ def assert_matches_statement(result: DataFrame, folder: str, sql: str) -> None:
     """The result has the statement's columns, types and rows."""
     expected = run_sql(folder, sql)
     types = [SPARK_TYPES.get(str(kind).lower(), str(kind).lower()) for kind in expected.types]
-    assert result.dtypes == list(zip(expected.columns, types))
+    columns = list(zip(expected.columns, types))
+    assert result.dtypes == columns, (result.dtypes, columns)
     assert_same_rows([tuple(row) for row in result.collect()], expected.fetchall())
 
 

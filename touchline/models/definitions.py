@@ -11,6 +11,7 @@ from touchline.models import contracts, direct, gold, intermediate, staging
 VIEW, TABLE, INCREMENTAL = "view", "table", "incremental"
 
 LAYERS = {"raw": "source", "stg": "staging", "int": "intermediate", "dim": "gold", "fct": "gold"}
+LAYER_NAMES = tuple(dict.fromkeys(LAYERS.values()))
 
 
 def layer_of(name: str) -> str:

@@ -12,6 +12,11 @@ from touchline.operators.dedupe import latest_per_key
 from touchline.operators.joins import join_matched, lookup, role_lookup, star_enrich
 from touchline.operators.projection import fill_defaults, filter_not_null, project_rename
 
+_GAME_DETAILS = ("season", "home_club_id", "away_club_id", "home_club_goals", "away_club_goals")
+
+# The columns of an enriched appearance that depend on its game.
+GAME_COLUMNS = ("game_id", *_GAME_DETAILS, "home_away", "outcome", "player_win_loss")
+
 TRANSFER_LINEAGE = {
     "loaded_timestamp": "transfer_loaded_timestamp",
     "source_file": "transfer_source_file",
@@ -33,37 +38,42 @@ def int_competitions(stg_competitions: DataFrame) -> DataFrame:
     return stg_competitions.select(contracts.COMPETITIONS.names)
 
 
+def game_details(games: DataFrame, *extra: str) -> DataFrame:
+    """What an appearance looks up by `game_id`, plus any `extra` SQL expressions."""
+    return games.selectExpr("game_id", "game_id AS known_game_id", *_GAME_DETAILS, *extra)
+
+
+def with_results(appearances: DataFrame) -> DataFrame:
+    """Classify appearances that have looked up their game. An unknown game leaves no `game_id`."""
+    side = classify_side(F.col("player_club_id"), F.col("home_club_id"))
+    outcome = classify_outcome(F.col("home_club_goals"), F.col("away_club_goals"))
+    return appearances.withColumns(
+        {
+            "game_id": F.col("known_game_id"),
+            "home_away": side,
+            "outcome": outcome,
+            "player_win_loss": classify_result(side, outcome),
+        }
+    )
+
+
 def with_game_results(
     appearances: DataFrame, competitions: DataFrame, games: DataFrame
 ) -> DataFrame:
-    """Add the competition, the game and its result to staged appearances.
-
-    The competition is the one that the appearance names, not the game's. If the game is not
-    known, its columns are null, `game_id` included.
-    """
+    """Add the game, its result and the competition that the appearance itself names."""
     competition = {
         "competition_id": "competition_id",
         "name": "competition_name",
         "type": "competition_type",
     }
-    sides = ["home_club_id", "away_club_id", "home_club_goals", "away_club_goals"]
     enriched = star_enrich(
         appearances.withColumnRenamed("loaded_timestamp", "appearance_loaded_timestamp"),
         {
-            "game_id": games.selectExpr("game_id", "game_id AS known_game_id", "season", *sides),
+            "game_id": game_details(games),
             "competition_id": project_rename(competitions, competition),
         },
     )
-    side = classify_side(F.col("player_club_id"), F.col("home_club_id"))
-    outcome = classify_outcome(F.col("home_club_goals"), F.col("away_club_goals"))
-    return enriched.withColumns(
-        {
-            "game_id": F.col("known_game_id"),
-            "home_away": side,
-            "outcome": outcome,
-            "player_win_loss": classify_result(side, outcome),
-        }
-    )
+    return with_results(enriched)
 
 
 def int_player_appearances(

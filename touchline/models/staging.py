@@ -18,6 +18,9 @@ from touchline.operators.projection import fill_defaults
 UNKNOWN = "Unknown"
 NO_CLUB = 0
 
+# The positions that say where a player plays. The source writes `Missing` if it does not know.
+PLAYING_POSITIONS = ("Attack", "Defender", "Goalkeeper", "Midfield")
+
 
 def stg_players(raw_players: DataFrame, as_of: date | None = None) -> DataFrame:
     """Players with their age on `as_of`, by default today."""

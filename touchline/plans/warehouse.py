@@ -4,9 +4,10 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.defaults import RUN_DATE
-from touchline.frames import concurrently, local_frame, named
+from touchline.frames import concurrently, local_frame, named, union_all
 from touchline.models.definitions import INCREMENTAL, MODELS, VIEW, Model, by_layer
 from touchline.plans.incremental import materialize_incremental
 from touchline.quality.contract import enforce_contract
@@ -14,7 +15,7 @@ from touchline.sources.raw import RawTables, Tables
 from touchline.sources.seed import load_seed, write_seed
 from touchline.storage.catalog import materialize_view, register_table
 from touchline.storage.scratch import scratch_path
-from touchline.storage.table import Table
+from touchline.storage.table import Table, materialize_table
 
 
 class Warehouse:
@@ -84,6 +85,18 @@ class Warehouse:
         self._published[name] = materialize_view(rows, self.view_prefix + name)
         return rows
 
+    def record(self, name: str, rows: DataFrame, description: str) -> DataFrame:
+        """Keep a report about the warehouse at `<target>/reports/<name>`, and return it as stored."""
+        return materialize_table(rows, f"{self.target}/reports/{name}", description)
+
+    def row_counts(self, names: Iterable[str]) -> dict[str, int]:
+        """The number of rows of each named raw table or model."""
+        counts = dict.fromkeys(names, 0)
+        if counts:
+            labels = union_all(self[name].select(F.lit(name).alias("name")) for name in counts)
+            counts.update(labels.groupBy("name").count().collect())
+        return counts
+
     def summary(self) -> DataFrame:
         """One row per model, with its layer, storage, row count and number of distinct keys."""
 

@@ -1,6 +1,7 @@
 """The seven raw tables: what they hold and how to read them."""
 
-from collections.abc import Iterator, Mapping
+from collections import ChainMap
+from collections.abc import Iterable, Iterator, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,6 +108,12 @@ def raw_schema(name: str) -> str:
     return ", ".join(f"{column} {data_type}" for column, data_type in columns.items())
 
 
+def source_exists(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether `folder` holds the raw table in either of the forms that `scan_source` reads."""
+    plain = Location(spark, f"{folder}/{name}.parquet")
+    return plain.exists() or Table(spark, f"{folder}/{name}").exists()
+
+
 def scan_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a raw table: plain Parquet at `<folder>/<name>.parquet`, or what a load published."""
     plain = f"{folder}/{name}.parquet"
@@ -146,7 +153,8 @@ def loaded_between(rows: DataFrame, start: datetime | None, end: datetime | None
     return rows
 
 
-def matches_loaded_before(raw: Tables, cutoff: datetime | None) -> Tables:
-    """The raw tables with games and appearances as they stood at `cutoff`."""
-    names = ("raw_appearances", "raw_games")
-    return {**raw, **{name: loaded_between(raw[name], None, cutoff) for name in names}}
+def loaded_before(
+    raw: Tables, cutoff: datetime, names: Iterable[str] = ("raw_appearances", "raw_games")
+) -> Tables:
+    """The raw tables, with the named ones as they stood at `cutoff`."""
+    return ChainMap({name: loaded_between(raw[name], None, cutoff) for name in names}, raw)

@@ -89,11 +89,6 @@ class Table:
             raise FileExistsError(self.path)
         self._commit(Commit(schema=rows.schema.jsonValue(), base=[self._write(rows)]))
 
-    def create_from_files(self, path: str, schema: StructType) -> None:
-        """Start the table as a copy of the Parquet data at `path`, sharing its files."""
-        files = Location(self.spark, path).absolute()
-        self._commit(Commit(schema=schema.jsonValue(), base=[files]))
-
     def replace(self, rows: DataFrame, properties: Properties | None = None) -> DataFrame:
         """Make `rows` the whole table, and return them as read back."""
         commit = replace(
@@ -119,12 +114,13 @@ class Table:
         newest_by: str | None = None,
         deletes: DataFrame | None = None,
         properties: Properties | None = None,
-    ) -> None:
+    ) -> DataFrame:
         """Replace or insert `rows`, which hold each key once, and remove the keys in `deletes`.
 
         Only the batch is written; it is applied when the table is read, so a merge costs as much
         as its batch however large the table is. With `newest_by`, a row does not replace one with
         a greater value in that column. New columns are added, and are null in untouched rows.
+        Returns `rows` as read back.
         """
         if newest_by and deletes is not None:
             raise ValueError("deletes carry no version, so they cannot be ordered by newest_by")
@@ -133,13 +129,15 @@ class Table:
             commit = replace(self._compacted(commit), key=list(key), newest_by=newest_by)
         commit = replace(commit, schema=widen_schema(commit.columns, rows.schema).jsonValue())
         if not commit.base:
-            self._commit(replace(commit, base=[self._write(rows)]), properties)
-            return
+            folder = self._write(rows)
+            self._commit(replace(commit, base=[folder]), properties)
+            return self._scan([folder], commit.columns)
         if deletes is not None:
             markers = deletes.select(*key, F.lit(True).alias(_DELETED))
             rows = rows.unionByName(markers, allowMissingColumns=True)
         folder = self._write(rows.withColumn(_COMMIT_NO, F.lit(commit.number).cast("long")))
         self._commit(self._tidied(replace(commit, merges=[*commit.merges, folder])), properties)
+        return _live(self._pending(replace(commit, merges=[folder])))
 
     def compact(self) -> None:
         """Rewrite the table with its merges applied, so that reading it is a plain scan again."""
@@ -186,8 +184,7 @@ class Table:
         base = self._scan(commit.base, commit.columns)
         if not commit.merges:
             return base
-        merged = merge_upsert(base, self._pending(commit), commit.key, commit.newest_by)
-        return merged.where(f"{_DELETED} IS NULL").drop(_COMMIT_NO, _DELETED)
+        return _live(merge_upsert(base, self._pending(commit), commit.key, commit.newest_by))
 
     def _compacted(self, commit: Commit) -> Commit:
         if not commit.merges:
@@ -205,6 +202,10 @@ class Table:
         return sum(Location(self.spark, self._resolve(folder)).size() for folder in folders)
 
 
+def _live(rows: DataFrame) -> DataFrame:
+    return rows.where(f"{_DELETED} IS NULL").drop(_COMMIT_NO, _DELETED)
+
+
 def materialize_table(rows: DataFrame, target: str | None, description: str = "") -> DataFrame:
     """Replace the table at `target`, or a scratch table, by `rows` and return them as read back."""
     spark = rows.sparkSession

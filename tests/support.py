@@ -1,7 +1,6 @@
 """Building small inputs and comparing results."""
 
 import math
-from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -97,22 +96,6 @@ def assert_matches_sql(result: DataFrame, folder: str, name: str) -> None:
     assert_matches_statement(result, folder, expected_sql(name))
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    """Session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def final_plan(frame: DataFrame) -> str:
     """The physical plan after running the frame, as adaptive execution left it."""
     frame.collect()

@@ -6,3 +6,6 @@ from datetime import datetime
 # to this fixed moment, so that a result can be reproduced; the command line passes the real time.
 RUN_TIME = datetime(2026, 7, 29, 12, 0, 0)
 RUN_DATE = RUN_TIME.date()
+
+# Five full games. On fewer minutes, a player's rates are mostly luck.
+MIN_MINUTES = 450

@@ -44,3 +44,8 @@ def season_label(day: Column | str, start_month: int = 6) -> Column:
 def week_start(day: Column | str) -> Column:
     """The Monday on or before a date."""
     return F.trunc(day, "week")
+
+
+def epoch_micros(moment: Column | str) -> Column:
+    """Microseconds from 1970 to a zone-less UTC time, whatever the session's time zone is."""
+    return F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), moment)

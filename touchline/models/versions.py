@@ -1,4 +1,4 @@
-"""Which version of a record counts. The event tables are append-only, so records come again."""
+"""Which records count. The event tables are append-only, so a record may come in many versions."""
 
 from pyspark.sql import DataFrame
 
@@ -30,3 +30,9 @@ def current_valuations(valuations: DataFrame) -> DataFrame:
     usable = filter_not_null(valuations, ["date", "market_value_in_eur"])
     order = ["loaded_timestamp", "market_value_in_eur", "current_club_id"]
     return latest_per_key(usable, VALUATION_KEY, order)
+
+
+def decided_games(games: DataFrame) -> DataFrame:
+    """The games that have both scores and two different clubs."""
+    scored = filter_not_null(games, ["home_club_goals", "away_club_goals"])
+    return scored.where("home_club_id != away_club_id")

@@ -30,7 +30,7 @@ def exact_quantiles(
         place = f"({fraction}BD * (total_rows - 1))"
         low = f"max(if(rows_below <= floor({place}), value, NULL))"
         high = f"max(if(rows_below <= ceil({place}), value, NULL))"
-        return F.expr(f"{low} + ({high} - {low}) * double({place} - floor({place}))")
+        return F.expr(f"{low} + ({high} - {low}) * max(double({place} % 1))")
 
     quantiles = [quantile(fraction).alias(name) for name, fraction in fractions.items()]
     return cumulative_counts(counts, group).groupBy(*group).agg(*quantiles)

@@ -18,7 +18,7 @@ from touchline.plans.incremental import materialize_incremental
 from touchline.plans.warehouse import Warehouse
 from touchline.sources.raw import RawTables, loaded_before, loaded_between, scan_source
 from touchline.storage.scratch import scratch_path
-from touchline.storage.table import Table, materialize_table
+from touchline.storage.table import materialize_table, table_at
 
 YEARLY_RUNS = (datetime(2024, 1, 1), datetime(2025, 1, 1), datetime(2026, 1, 1))
 TWO_YEARLY_RUNS = (datetime(2024, 1, 1), datetime(2026, 1, 1))
@@ -57,7 +57,7 @@ def merge_valuations(
     def winners(batch: DataFrame) -> DataFrame:
         return latest_per_key(batch, VALUATION_KEY, precedence).select(*VALUATION_KEY, *values)
 
-    table = Table(spark, target or scratch_path(spark))
+    table = table_at(spark, target)
     for cutoff in (*cutoffs, None):
         visible = loaded_between(valuations, None, cutoff)
         materialize_incremental(winners, visible, table, VALUATION_KEY)
@@ -86,7 +86,7 @@ def merge_with_new_column(
         contributions = F.expr("coalesce(goals, 0) + coalesce(assists, 0)")
         return figures(batch).withColumn("goal_contributions", contributions)
 
-    table = Table(spark, target or scratch_path(spark))
+    table = table_at(spark, target)
     for build, cutoff in ((figures, added_at), (with_contributions, None)):
         visible = loaded_between(staged, None, cutoff)
         materialize_incremental(build, visible, table, APPEARANCE_KEY, target_time=load_time)

@@ -14,8 +14,8 @@ from touchline.operators.merge import changed_rows
 from touchline.operators.projection import fill_defaults
 from touchline.plans.warehouse import Warehouse
 from touchline.sources.raw import RawTables, Tables, loaded_before, loaded_between
-from touchline.storage.scratch import materialize, scratch_path
-from touchline.storage.table import Table
+from touchline.storage.scratch import materialize
+from touchline.storage.table import DELETED, Table, table_at
 
 FACT_BUILT_AT = datetime(2025, 1, 1)
 
@@ -65,7 +65,7 @@ def appearances_as_loaded(raw: Tables) -> DataFrame:
 
 def repair_late_games(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep each appearance's result in a table, and repair those whose game was loaded after them."""
-    raw, table = RawTables(spark, data_dir), Table(spark, target or scratch_path(spark))
+    raw, table = RawTables(spark, data_dir), table_at(spark, target)
     if not table.exists():
         table.create(appearances_as_loaded(raw))
     return fill_in_games(table, list(APPEARANCE_KEY), raw)
@@ -92,8 +92,8 @@ def update_performance_fact(table: Table, raw: Tables, since: datetime) -> DataF
 
     fresh = direct.performance_fact(raw, of_those_players(raw["raw_appearances"]))
     changes = materialize(changed_rows(of_those_players(table.read()), fresh, [_FACT_KEY]))
-    upserts = changes.where("change_type != 'delete'").select("new.*")
-    table.merge(upserts, [_FACT_KEY], deletes=changes.where("change_type = 'delete'"))
+    deleted = f"change_type = 'delete' AS {DELETED}"
+    table.merge(changes.selectExpr("inline(array(coalesce(new, old)))", deleted), [_FACT_KEY])
     return changes
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from touchline.defaults import MIN_MINUTES
 from touchline.frames import named
 from touchline.functions.numbers import per_90
 from touchline.models import direct
@@ -17,9 +18,6 @@ from touchline.sources.raw import RawTables, scan_source
 from touchline.storage.scratch import materialize
 from touchline.storage.table import materialize_table
 
-# Five full games: below that, rates per 90 minutes are mostly luck.
-MIN_MINUTES = 450
-
 _FACT_TOTALS = {
     "appearances": "total_appearances",
     "goals": "total_goals",

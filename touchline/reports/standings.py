@@ -5,19 +5,13 @@ from pyspark.sql import functions as F
 
 from touchline.frames import named
 from touchline.models import staging
+from touchline.models.versions import decided_games
 from touchline.operators.joins import keep_existing
-from touchline.operators.projection import filter_not_null
 from touchline.sources.raw import RawTables
 
 POINTS_PER_WIN = 3
 
 
-def decided_games(games: DataFrame) -> DataFrame:
-    """The games that have both scores and two different clubs."""
-    scored = filter_not_null(games, ["home_club_goals", "away_club_goals"])
-    return scored.where("home_club_id != away_club_id")
-
-
 def league_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league season's table, ordered by points, goal difference and goals scored."""
     raw = RawTables(spark, data_dir)

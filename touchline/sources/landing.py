@@ -26,6 +26,13 @@ _PARTS_PREFIX = "file_name="
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 
+def holds_archive(spark: SparkSession, data_dir: str) -> bool:
+    """Whether `data_dir` holds archived files, as opposed to being a landing folder itself."""
+    if not Location(spark, data_dir).exists():
+        raise FileNotFoundError(data_dir)
+    return Location(spark, f"{data_dir}/landing_lines.parquet").exists()
+
+
 def read_archive(spark: SparkSession, data_dir: str, pattern: str | None = None) -> DataFrame:
     """The table `landing_lines`, which keeps a landing folder's files with one row per line.
 
@@ -73,7 +80,7 @@ def open_landing(spark: SparkSession, data_dir: str, pattern: str | None = None)
 
     `pattern` spares laying out files that the caller is not going to read.
     """
-    if not _holds_archive(spark, data_dir):
+    if not holds_archive(spark, data_dir):
         return LandingFolder(spark, data_dir)
     folder = scratch_path(spark)
     write_files(read_archive(spark, data_dir, pattern), folder)
@@ -82,7 +89,7 @@ def open_landing(spark: SparkSession, data_dir: str, pattern: str | None = None)
 
 def numbered_lines(spark: SparkSession, data_dir: str, pattern: str, scratch: Scratch) -> DataFrame:
     """The matching files of an archive or a landing folder, with line numbers for people."""
-    if _holds_archive(spark, data_dir):
+    if holds_archive(spark, data_dir):
         return read_archive(spark, data_dir, pattern)
     folder = LandingFolder(spark, data_dir)
     lines = scratch.materialize(folder.lines(folder.names(pattern))).select("*", "position.*")
@@ -112,12 +119,6 @@ def positioned_lines(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("file_name", position, "line_text")
 
 
-def _holds_archive(spark: SparkSession, data_dir: str) -> bool:
-    if not Location(spark, data_dir).exists():
-        raise FileNotFoundError(data_dir)
-    return Location(spark, f"{data_dir}/landing_lines.parquet").exists()
-
-
 def _file_name(entry: str) -> str:
     return unquote(entry[len(_PARTS_PREFIX) :]) if entry.startswith(_PARTS_PREFIX) else entry
 

@@ -1,7 +1,5 @@
 """Seeds: small static tables that are kept as CSV, so that people can read and edit them."""
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -10,11 +8,7 @@ from touchline.storage.files import Location
 
 def write_seed(rows: DataFrame, path: str) -> None:
     """Write `rows` as CSV with a header, unless the seed is there already."""
-    seed = Location(rows.sparkSession, path)
-    if not seed.exists():
-        draft = Location(rows.sparkSession, f"{path}.{uuid4().hex}.draft")
-        rows.write.csv(draft.path, header=True, escape='"')
-        draft.move_to(seed)
+    Location(rows.sparkSession, path).write_once(rows.write.options(header=True, escape='"').csv)
 
 
 def load_seed(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

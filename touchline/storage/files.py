@@ -1,5 +1,6 @@
 """The few file operations the jobs need, on any file system that Spark itself can reach."""
 
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -17,10 +18,6 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
-    def uri(self) -> str:
-        """The absolute, percent-encoded address."""
-        return self.file_system.makeQualified(self.hadoop_path).toUri().toString()
-
     def absolute(self) -> str:
         """The absolute address as Spark's readers and writers take it."""
         return self.file_system.makeQualified(self.hadoop_path).toString()
@@ -49,6 +46,13 @@ class Location:
         if not self.file_system.rename(self.hadoop_path, destination.hadoop_path):
             raise OSError(f"cannot move {self.path} to {destination.path}")
 
+    def write_once(self, write: Callable[[str], object]) -> None:
+        """Unless this exists, have `write` fill a path beside it, and then move that here."""
+        if not self.exists():
+            draft = self._draft()
+            write(draft.path)
+            draft.move_to(self)
+
     def read_text(self) -> str:
         stream = self.file_system.open(self.hadoop_path)
         try:
@@ -58,10 +62,13 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Create this file so that readers see all of it or nothing. It must not exist."""
-        draft = Location(self.spark, f"{self.path}.{uuid4().hex}.draft")
+        draft = self._draft()
         stream = self.file_system.create(draft.hadoop_path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
         draft.move_to(self)
+
+    def _draft(self) -> "Location":
+        return Location(self.spark, f"{self.path}.{uuid4().hex}.draft")

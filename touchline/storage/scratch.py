@@ -34,6 +34,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._folder = Location(spark, f"{shared_folder(spark)}/touchline-{uuid4().hex}")
+        self._latest_step: Location | None = None
         self._folder.make_folder()
         self._folder.file_system.deleteOnExit(self._folder.hadoop_path)
 
@@ -50,9 +51,19 @@ class Scratch:
 
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once and return them with their lineage cut."""
-        path = self.new_path()
+        return self._store(rows, self.new_path())
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Materialize the next state of an iteration, and remove the state before it."""
+        previous, self._latest_step = self._latest_step, self._folder / uuid4().hex
+        stored = self._store(rows, self._latest_step.path)
+        if previous:
+            previous.file_system.delete(previous.hadoop_path, True)
+        return stored
+
+    def _store(self, rows: DataFrame, path: str) -> DataFrame:
         rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return self._folder.spark.read.schema(rows.schema).parquet(path)
 
 
 def scratch_path(spark: SparkSession) -> str:

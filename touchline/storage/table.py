@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from touchline.frames import local_frame
 from touchline.operators.dedupe import latest_per_key
 from touchline.operators.merge import merge_upsert, widen_schema
 from touchline.storage.files import Location
@@ -26,8 +27,9 @@ from touchline.storage.scratch import scratch_path
 MAX_PENDING_MERGES = 16
 MAX_PENDING_SHARE = 0.2
 
+# The boolean column by which a merged row asks for its key to be removed.
+DELETED = "_deleted"
 _COMMIT_NO = "_commit_no"
-_DELETED = "_deleted"
 
 Properties = Mapping[str, Any]
 
@@ -83,6 +85,12 @@ class Table:
         commit = self.current()
         return [self._resolve(folder) for folder in (*commit.base, *commit.merges)]
 
+    def declare(self, schema: StructType | str) -> None:
+        """Make the table exist, without rows, so that it can be read before its first write."""
+        if not self.exists():
+            columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+            self._commit(Commit(schema=columns.jsonValue()))
+
     def create(self, rows: DataFrame) -> None:
         """Write a table that must not exist yet."""
         if self.exists():
@@ -112,29 +120,26 @@ class Table:
         key: Sequence[str],
         *,
         newest_by: str | None = None,
-        deletes: DataFrame | None = None,
         properties: Properties | None = None,
     ) -> DataFrame:
-        """Replace or insert `rows`, which hold each key once, and remove the keys in `deletes`.
+        """Replace or insert `rows`, which hold each key once. One marked `DELETED` removes its key.
 
         Only the batch is written; it is applied when the table is read, so a merge costs as much
         as its batch however large the table is. With `newest_by`, a row does not replace one with
         a greater value in that column. New columns are added, and are null in untouched rows.
         Returns `rows` as read back.
         """
-        if newest_by and deletes is not None:
+        if newest_by and DELETED in rows.columns:
             raise ValueError("deletes carry no version, so they cannot be ordered by newest_by")
         commit = self.current()
         if (list(commit.key), commit.newest_by) != (list(key), newest_by):
             commit = replace(self._compacted(commit), key=list(key), newest_by=newest_by)
-        commit = replace(commit, schema=widen_schema(commit.columns, rows.schema).jsonValue())
+        schema = widen_schema(commit.columns, rows.drop(DELETED).schema)
+        commit = replace(commit, schema=schema.jsonValue())
         if not commit.base:
-            folder = self._write(rows)
+            folder = self._write(_live(rows) if DELETED in rows.columns else rows)
             self._commit(replace(commit, base=[folder]), properties)
             return self._scan([folder], commit.columns)
-        if deletes is not None:
-            markers = deletes.select(*key, F.lit(True).alias(_DELETED))
-            rows = rows.unionByName(markers, allowMissingColumns=True)
         folder = self._write(rows.withColumn(_COMMIT_NO, F.lit(commit.number).cast("long")))
         self._commit(self._tidied(replace(commit, merges=[*commit.merges, folder])), properties)
         return _live(self._pending(replace(commit, merges=[folder])))
@@ -166,14 +171,16 @@ class Table:
         return folder
 
     def _resolve(self, folder: str) -> str:
-        return folder if "/" in folder else f"{self.path}/{folder}"
+        return f"{self.path}/{folder}"
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return local_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*map(self._resolve, folders))
 
     def _pending(self, commit: Commit) -> DataFrame:
         """The winning row or delete marker of every key that the merges touch."""
-        schema = commit.columns.add(_COMMIT_NO, "long").add(_DELETED, "boolean")
+        schema = commit.columns.add(_COMMIT_NO, "long").add(DELETED, "boolean")
         rows = self._scan(commit.merges, schema)
         if len(commit.merges) == 1:
             return rows
@@ -203,10 +210,14 @@ class Table:
 
 
 def _live(rows: DataFrame) -> DataFrame:
-    return rows.where(f"{_DELETED} IS NULL").drop(_COMMIT_NO, _DELETED)
+    return rows.where(f"{DELETED} IS NOT TRUE").drop(_COMMIT_NO, DELETED)
+
+
+def table_at(spark: SparkSession, target: str | None) -> Table:
+    """The table at `target` or, without one, a new table in scratch space."""
+    return Table(spark, target or scratch_path(spark))
 
 
 def materialize_table(rows: DataFrame, target: str | None, description: str = "") -> DataFrame:
     """Replace the table at `target`, or a scratch table, by `rows` and return them as read back."""
-    spark = rows.sparkSession
-    return Table(spark, target or scratch_path(spark)).replace(rows, {"description": description})
+    return table_at(rows.sparkSession, target).replace(rows, {"description": description})

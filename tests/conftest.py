@@ -3,6 +3,8 @@ from pathlib import Path
 
 import pytest
 
+from tests.odd_tables import odd_rows
+from tests.support import write_tables
 from touchline.session import get_session
 
 
@@ -29,3 +31,18 @@ def data_dir() -> str:
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_rows())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def target(tmp_path) -> str:
+    return str(tmp_path / "target")

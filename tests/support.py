@@ -1,16 +1,21 @@
 """Building small inputs and comparing results."""
 
 import math
+from collections.abc import Callable
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from touchline.expected import expected_sql
+from touchline.expected import expand, expected_sql
 from touchline.sources.raw import LINEAGE_COLUMNS, RAW_COLUMNS
+from touchline.storage.table import Table
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -27,6 +32,11 @@ TABLES = {name: columns | LINEAGE_COLUMNS for name, columns in RAW_COLUMNS.items
 LINEAGE = {"loaded_timestamp": datetime(2020, 1, 1), "source_file": "first.csv"}
 
 
+def records(columns: str, *rows: tuple) -> list[dict]:
+    """Rows for `write_tables`, from whitespace-separated column names and tuples of values."""
+    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
+
+
 def write_tables(folder: Path, **rows: list[dict]) -> str:
     """Write all input tables. Tables left out are empty, and columns left out are null."""
     folder.mkdir(exist_ok=True)
@@ -60,6 +70,10 @@ def run_sql(folder: str, sql: str) -> duckdb.DuckDBPyRelation:
     return database.sql(sql)
 
 
+def query(folder: str, sql: str) -> pd.DataFrame:
+    return run_sql(folder, expand(sql)).df()
+
+
 def _sort_key(row: tuple) -> list:
     exact = [(value is not None, value) for value in row if not isinstance(value, float | None)]
     return [repr(exact), [value is None for value in row], [v for v in row if isinstance(v, float)]]
@@ -100,3 +114,25 @@ def final_plan(frame: DataFrame) -> str:
     """The physical plan after running the frame, as adaptive execution left it."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+class Stopped(Exception):
+    """Stands for whatever ends a job midway."""
+
+
+@contextmanager
+def stop_once(when: Callable[[Table], bool], after_commit: bool = False):
+    """Stop the job at the first table write for which `when` holds, just before or after commit."""
+    commit, stopped = Table._commit, []
+
+    def interrupted(table: Table, *arguments) -> None:
+        if stopped or not when(table):
+            commit(table, *arguments)
+            return
+        stopped.append(table)
+        if after_commit:
+            commit(table, *arguments)
+        raise Stopped
+
+    with patch.object(Table, "_commit", interrupted):
+        yield

@@ -10,6 +10,11 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def statement_names() -> set[str]:
+    """The names of all statements. One that is named after a job states that job's result."""
+    return set(_FILES)
+
+
 def expand(sql: str) -> str:
     """Replace every `{{name}}` in `sql` by the statement it names."""
     return re.sub(r"\{\{(\w+)\}\}", lambda found: f"(\n{expected_sql(found[1])})", sql)

@@ -1,11 +1,11 @@
 """The text format of deliveries: how a line splits into fields, and which text fits which type.
 
 Spark's CSV reader takes a single null token, repairs broken quotes silently and casts leniently,
-whereas a strict load has to notice all of that. So lines are split with string functions.
+whereas a strict load has to notice all of that. So lines are split with string functions. The
+functions here take and give SQL expressions.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from touchline.frames import text_literal
 
 # The field values that mean null, quoted or not.
 NULL_TOKENS = ("", "NULL", "null")
@@ -30,43 +30,37 @@ def spark_type(data_type: str) -> str:
     return "timestamp_ntz" if data_type == "timestamp" else data_type
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
-
-
-def split_fields(line: Column) -> Column:
+def split_fields(line: str) -> str:
     """A line's unquoted fields; null if a quoted field does not close right at its end."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-    whole_line_matched = F.filter(F.array(fields), lambda found: F.array_join(found, ",") == line)
-    unquoted = F.transform(F.get(whole_line_matched, 0), _unquote)
-    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
+    fields = f"regexp_extract_all({line} || ',', {text_literal(_FIELD)})"
+    if_whole_line = f"get(filter(array({fields}), found -> array_join(found, ',') = {line}), 0)"
+    inner = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
+    unquoted = f"""transform({if_whole_line}, field -> if(startswith(field, '"'), {inner}, field))"""
+    return f"""if(contains({line}, '"'), {unquoted}, split({line}, ','))"""
 
 
-def field_value(field: Column) -> Column:
-    """A field's text, or null if it is a null token."""
-    return F.when(~field.isin(*NULL_TOKENS), field)
+def field_values(fields: str) -> str:
+    """The fields with their null tokens turned into nulls."""
+    tokens = ", ".join(map(text_literal, NULL_TOKENS))
+    return f"transform({fields}, token -> if(token IN ({tokens}), NULL, token))"
 
 
-def fits(value: Column, data_type: str) -> Column:
+def fits(value: str, data_type: str) -> str:
     """Whether a value is written as `data_type` demands. Null fits every type."""
-    matches = value.rlike(rf"\A{TYPE_PATTERNS[data_type]}\z")
+    whole_value = rf"\A{TYPE_PATTERNS[data_type]}\z"
+    matches = f"{value} RLIKE {text_literal(whole_value)}"
     if data_type in _CHECKED_BY_CAST:
-        matches = matches & value.try_cast(spark_type(data_type)).isNotNull()
-    return value.isNull() | matches
+        matches += f" AND try_cast({value} AS {spark_type(data_type)}) IS NOT NULL"
+    return f"({value} IS NULL OR {matches})"
 
 
-def fits_named_type(value: Column, data_type: Column) -> Column:
+def fits_named_type(value: str, data_type: str) -> str:
     """`fits` for a type that varies from row to row. Anything fits `string` or no type."""
-    result = F.lit(True)
-    for name in reversed(TYPE_PATTERNS):
-        result = F.when(data_type == name, fits(value, name)).otherwise(result)
-    return result
+    cases = " ".join(f"WHEN '{name}' THEN {fits(value, name)}" for name in TYPE_PATTERNS)
+    return f"CASE {data_type} {cases} ELSE true END"
 
 
-def narrowest_type(value: Column) -> Column:
+def narrowest_type(value: str) -> str:
     """Aggregate: the first type that all values fit, or `string` if there are none."""
-    result = F.when(F.count(value) == 0, "string")
-    for name in TYPE_PATTERNS:
-        result = result.when(F.bool_and(fits(value, name)), name)
-    return result.otherwise("string")
+    cases = " ".join(f"WHEN bool_and({fits(value, name)}) THEN '{name}'" for name in TYPE_PATTERNS)
+    return f"CASE WHEN count({value}) = 0 THEN 'string' {cases} ELSE 'string' END"

@@ -33,10 +33,7 @@ def field_types(files: CsvFiles) -> DataFrame:
     return (
         files.cells()
         .groupBy("file_name", "index")
-        .agg(
-            narrowest_type(F.col("value")).alias("inferred_type"),
-            *named(null_count="count_if(value IS NULL)"),
-        )
+        .agg(*named(inferred_type=narrowest_type("value"), null_count="count(*) - count(value)"))
     )
 
 

@@ -60,11 +60,14 @@ def faults(files: CsvFiles) -> DataFrame:
 
     The latter have no `index` and no `column_name`.
     """
-    types = "transform(header, (name, i) -> if(array_position(header, name) > i, declared[name], NULL))"
-    cells = files.annotated("types", F.expr(types)).cells()
-    cells = cells.withColumn("declared_type", F.get("types", "index"))
-    sound = F.col("index").isNotNull() & fits_named_type(F.col("value"), F.col("declared_type"))
-    return cells.where(~sound).withColumn("column_name", F.get("header", "index"))
+    first_of_its_name = "array_position(header, name) = index + 1"
+    types = f"transform(header, (name, index) -> if({first_of_its_name}, declared[name], NULL))"
+    return (
+        files.annotated("types", types)
+        .cells()
+        .selectExpr("*", "types[index] AS declared_type", "header[index] AS column_name")
+        .where(f"index IS NULL OR NOT {fits_named_type('value', 'declared_type')}")
+    )
 
 
 def with_status(files: CsvFiles) -> DataFrame:

@@ -23,7 +23,7 @@ MAX_SLICES = 65_536
 SLICES_PER_SHUFFLE_PARTITION = 4
 SAMPLED_ROWS_PER_SLICE = 20
 
-_SLICE = "_slice"
+SLICE = "_slice"
 _ROW_NO = "_row_no"
 
 
@@ -39,7 +39,7 @@ class Measure(ABC):
     """A window function that can be computed slice by slice."""
 
     # The column that names the stretch of a key's rows that one summary stands for.
-    stretch = _SLICE
+    stretch = SLICE
 
     @abstractmethod
     def value(self, rows: WindowSpec) -> Column:
@@ -190,12 +190,12 @@ def scan(
     Finding oversized keys takes a look at the data. If `rows` is costly to compute, pass a cheap
     frame with about the same keys as `spread_like`; it affects only the balance of the work.
     """
-    slices = _with_slices(rows, key, order, rows if spread_like is None else spread_like)
+    slices = with_slices(rows, key, order, rows if spread_like is None else spread_like)
     if slices is None:
         window = Window.partitionBy(*key).orderBy(*order)
         return rows.withColumns({name: each.value(window) for name, each in measures.items()})
 
-    window = Window.partitionBy(*key, _SLICE).orderBy(*order)
+    window = Window.partitionBy(*key, SLICE).orderBy(*order)
     values = {name: each.value(window) for name, each in measures.items()}
     states = {f"_state_{name}": each.state(window) for name, each in measures.items()}
     partial = materialize(
@@ -220,7 +220,7 @@ def _carries(
 ) -> DataFrame:
     """One row per stretch of every oversized key, with each measure's correction."""
     summaries = (
-        partial.where(F.col(_SLICE).isNotNull())
+        partial.where(F.col(SLICE).isNotNull())
         .groupBy(*key, stretch)
         .agg(*[each.summary(F.col(f"_state_{name}")).alias(name) for name, each in measures.items()])
     )
@@ -231,7 +231,7 @@ def _carries(
     return summaries.select(*key, stretch, *carries)
 
 
-def _with_slices(
+def with_slices(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], spread: DataFrame
 ) -> DataFrame | None:
     """`rows` with a slice number in the rows of oversized keys, or None if there are none."""
@@ -260,9 +260,9 @@ def _with_slices(
 
     # A row's slice is the number of cuts at or before it, found by binary search.
     sliced = join_null_safe(rows, F.broadcast(cuts), key, "left")
-    sliced = sliced.withColumn(_SLICE, F.when(F.col("_cuts").isNotNull(), 0))
+    sliced = sliced.withColumn(SLICE, F.when(F.col("_cuts").isNotNull(), 0))
     for power in reversed(range(slice_count.bit_length())):
-        further = F.col(_SLICE) + 2**power
+        further = F.col(SLICE) + 2**power
         passed = F.try_element_at("_cuts", further) <= position
-        sliced = sliced.withColumn(_SLICE, F.when(passed, further).otherwise(F.col(_SLICE)))
+        sliced = sliced.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
     return sliced.drop("_cuts")

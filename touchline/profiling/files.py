@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.frames import local_frame, named
-from touchline.functions.csv_text import field_value, narrowest_type
+from touchline.functions.csv_text import narrowest_type
 from touchline.sources.csv_files import CSV_FILE, CsvFiles
 from touchline.sources.landing import open_landing
 from touchline.storage.scratch import Scratch, scratch_path
@@ -17,7 +17,7 @@ def describe_files(files: CsvFiles, names: list[str]) -> DataFrame:
     """Each named file's status and, if it is readable, its size, gaps and repeated records."""
     figures = (
         files.records()
-        .groupBy("file_name", F.transform("fields", field_value).alias("record"))
+        .groupBy("file_name", F.col("fields").alias("record"))
         .agg(*named(copies="count(*)"))
         .groupBy("file_name")
         .agg(
@@ -51,7 +51,7 @@ def describe_fields(files: CsvFiles) -> DataFrame:
         .agg(*named(n="count(*)"))
         .groupBy("file_name", "index")
         .agg(
-            narrowest_type(F.col("value")).alias("data_type"),
+            *named(data_type=narrowest_type("value")),
             *named(null_count="sum(if(value IS NULL, n, 0))", distinct_count="count(value)"),
         )
     )

@@ -13,7 +13,8 @@ from touchline.frames import local_frame, named
 from touchline.storage.scratch import Scratch, scratch_path
 from touchline.storage.table import materialize_table
 
-REGULARISATION = 0.001
+# Coefficients are pulled towards 0 as if by this many examples, which tames small samples.
+PRIOR_EXAMPLES = 2.0
 
 log = logging.getLogger(__name__)
 
@@ -27,14 +28,19 @@ def _values(features: Sequence[str]) -> list[Column]:
     return [F.expr(f"coalesce(double({sql}), 0)") for sql in features]
 
 
+def _regularisation(examples: int) -> float:
+    return max(PRIOR_EXAMPLES / examples, 0.001)
+
+
 def fit_linear(examples: DataFrame, features: Sequence[str], label: str) -> Column:
     """Fit a ridge regression in one pass, and give its prediction; 0 if there are no examples."""
     values = _values(features)
     with Scratch(examples.sparkSession) as scratch:
         stored = scratch.materialize(examples.select(F.array(*values).alias("x"), *named(label=label)))
-        if stored.isEmpty():
+        count = stored.count()
+        if not count:
             return F.lit(0.0)
-        regression = LinearRegression(solver="normal", regParam=REGULARISATION)
+        regression = LinearRegression(solver="normal", regParam=_regularisation(count))
         model = regression.fit(stored.withColumn("features", array_to_vector("x")))
     terms = (float(weight) * value for weight, value in zip(model.coefficients, values))
     return sum(terms, F.lit(model.intercept))
@@ -54,9 +60,10 @@ def fit_classifier(
         [([0.0] * len(features), place, 1) for place in range(len(classes))],
         "x array<double>, label bigint, count bigint",
     )
-    regression = LogisticRegression(weightCol="count", regParam=REGULARISATION, tol=1e-4)
     with Scratch(spark) as scratch:
         stored = scratch.materialize(examples.groupBy(values.alias("x"), number).count().union(prior))
+        strength = _regularisation(stored.agg(F.sum("count")).first()[0])
+        regression = LogisticRegression(weightCol="count", regParam=strength, tol=1e-4)
         model = regression.fit(stored.withColumn("features", array_to_vector("x")))
 
     def with_chances(rows: DataFrame) -> DataFrame:

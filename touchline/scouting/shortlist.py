@@ -98,25 +98,27 @@ def _needs(raw: Tables, players: DataFrame, run_date: date) -> DataFrame:
     )
 
 
-def _best_per_step(players: DataFrame, limit: int) -> DataFrame:
-    """Per position and price step, enough of the best affordable players for any club's list.
+def best_affordable(needs: DataFrame, players: DataFrame, limit: int) -> DataFrame:
+    """For each club and position, the players of highest `appeal` elsewhere within its `budget`.
 
-    With at most `limit` players per club, twice that many always include the best `limit` who play
-    elsewhere. So clubs look their candidates up, and are never paired with all players.
+    Prices are rounded up and budgets down to steps, and each step keeps a few contenders: with at
+    most `limit` per club, twice that many always include the best `limit` from outside any one
+    club. So clubs look their candidates up, and are never paired with all players.
     """
+    order = [F.desc("appeal"), "player_id"]
 
     def contenders(rows: DataFrame) -> DataFrame:
-        order = [F.desc("appeal"), "player_id"]
         per_club = top_per_group(rows, ["position", "step", "current_club_id"], order, limit)
         return top_per_group(per_club, ["position", "step"], order, 2 * limit).drop("place")
 
-    for_sale = players.where(f"age BETWEEN 16 AND {MAX_AGE} AND market_value_in_eur > 0").selectExpr(
-        "*",
-        f"quality + ({MAX_AGE} - age) / 20 AS appeal",
-        f"ceil({_STEPS_PER_DECADE} * log10(market_value_in_eur)) AS step",
+    priced = players.withColumn("step", F.ceil(_STEPS_PER_DECADE * F.log10("market_value_in_eur")))
+    dearer_steps = F.explode(F.sequence("step", F.lit(_HIGHEST_STEP)))
+    offers = (
+        needs.withColumn("step", F.floor(_STEPS_PER_DECADE * F.log10("budget")))
+        .join(contenders(contenders(priced).withColumn("step", dearer_steps)), ["position", "step"])
+        .where("current_club_id IS DISTINCT FROM club_id")
     )
-    dearer = F.explode(F.sequence("step", F.lit(_HIGHEST_STEP)))
-    return contenders(contenders(for_sale).withColumn("step", dearer))
+    return top_per_group(offers, ["club_id", "position"], order, limit)
 
 
 def transfer_target_shortlist(
@@ -135,14 +137,11 @@ def transfer_target_shortlist(
     raw = RawTables(spark, data_dir)
     fact = performance_fact(spark, data_dir, warehouse)
     players = materialize(_proven_players(raw, fact, run_date))
-    needs = _needs(raw, players, run_date).withColumn(
-        "step", F.floor(_STEPS_PER_DECADE * F.log10("budget"))
-    )
-    offers = needs.join(_best_per_step(players, per_position), ["position", "step"]).where(
-        "current_club_id IS DISTINCT FROM club_id"
+    for_sale = players.where(f"age BETWEEN 16 AND {MAX_AGE} AND market_value_in_eur > 0").selectExpr(
+        "*", f"quality + ({MAX_AGE} - age) / 20 AS appeal"
     )
     targets = (
-        top_per_group(offers, ["club_id", "position"], [F.desc("appeal"), "player_id"], per_position)
+        best_affordable(_needs(raw, players, run_date), for_sale, per_position)
         .withColumn("upgrade", F.expr("quality - squad_quality"))
         .withColumn("score", F.expr("appeal - squad_quality + players_short / wanted"))
         .where("upgrade > 0 OR players_short > 0")

@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.csv_text import field_value, spark_type, split_fields
+from touchline.frames import quoted, text_literal
+from touchline.functions.csv_text import field_values, spark_type, split_fields
 from touchline.operators.dedupe import first_per_key
 from touchline.operators.joins import lookup
 from touchline.storage.scratch import Scratch
@@ -16,10 +17,8 @@ CSV_FILE = r"(?s).*\.csv"
 def read_headers(lines: DataFrame) -> DataFrame:
     """`header`, the field names, and `header_position` of each file that has a non-empty line."""
     first_lines = first_per_key(lines.where("line_text != ''"), ["file_name"], ["position"])
-    names = F.coalesce(split_fields(F.col("line_text")), F.split("line_text", ","))
-    return first_lines.select(
-        "file_name", names.alias("header"), F.col("position").alias("header_position")
-    )
+    names = f"coalesce({split_fields('line_text')}, split(line_text, ','))"
+    return first_lines.selectExpr("file_name", f"{names} AS header", "position AS header_position")
 
 
 class CsvFiles:
@@ -42,16 +41,16 @@ class CsvFiles:
         """The files whose `file_name` passes the test."""
         return CsvFiles(self.lines.where(name_test), self.headers.where(name_test))
 
-    def annotated(self, name: str, value: Column) -> "CsvFiles":
+    def annotated(self, name: str, sql: str) -> "CsvFiles":
         """The same files with one more column, computed once per header."""
-        return CsvFiles(self.lines, self.headers.withColumn(name, value))
+        return CsvFiles(self.lines, self.headers.withColumn(name, F.expr(sql)))
 
     def records(self) -> DataFrame:
         """One row per record. `fields` is null unless the record has as many as its header."""
         lines = lookup(self.lines.where("line_text != ''"), self.headers, "file_name", "inner")
         return (
             lines.where("position != header_position")
-            .withColumn("fields", split_fields(F.col("line_text")))
+            .withColumn("fields", F.expr(field_values(split_fields("line_text"))))
             .withColumn("fields", F.expr("if(size(fields) = size(header), fields, NULL)"))
         )
 
@@ -60,8 +59,7 @@ class CsvFiles:
 
         A record with a wrong number of fields gives a single row whose `index` is null.
         """
-        cells = self.records().select("*", F.posexplode_outer("fields").alias("index", "field"))
-        return cells.withColumn("value", field_value(F.col("field"))).drop("field", "fields")
+        return self.records().selectExpr("* EXCEPT (fields)", "posexplode_outer(fields) (index, value)")
 
     def per_column(self, figures: DataFrame) -> DataFrame:
         """One row per header field, with the `figures` found for its file and `index`, if any."""
@@ -79,14 +77,12 @@ class CsvFiles:
         A column is the first header field of its name or, without `by_name`, the one in its place.
         """
         places = [
-            F.array_position("header", name).cast("int") if by_name else F.lit(place)
+            f"int(array_position(header, {text_literal(name)}))" if by_name else str(place)
             for place, name in enumerate(columns, 1)
         ]
         values = [
-            field_value(F.expr(f"element_at(fields, places[{number}])"))
-            .cast(spark_type(data_type))
-            .alias(name)
+            f"element_at(fields, places[{number}])::{spark_type(data_type)} AS {quoted(name)}"
             for number, (name, data_type) in enumerate(columns.items())
         ]
-        origin = [F.col("file_name").alias("_file_name"), F.col("position").alias("_position")]
-        return self.annotated("places", F.array(*places)).records().select(*values, *origin)
+        records = self.annotated("places", f"array({', '.join(places)})").records()
+        return records.selectExpr(*values, "file_name AS _file_name", "position AS _position")

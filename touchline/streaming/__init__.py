@@ -5,5 +5,5 @@ arrived and stops; the next run resumes from the checkpoint. With `inbox` it wat
 `<inbox>/<raw table>` for new Parquet files. Without, it backfills from the raw tables in `data_dir`
 in `waves` runs, in the order in which their rows were loaded.
 
-For a stream that keeps running, call `.start()` on the writer that the job is built from.
+For a stream that keeps running, pass the writer that the job is built from to `feed.start`.
 """

@@ -1,10 +1,11 @@
 """Raw tables as streams."""
 
 from collections.abc import Mapping, Sequence
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from touchline.frames import concurrently
 from touchline.functions.dates import epoch_micros
@@ -24,12 +25,20 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = Lock()
+
+
+def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream with the `STATE_SETTINGS`, and leave the session as it was."""
+    with _starting:
+        chosen = {name: spark.conf.get(name, text) for name, text in STATE_SETTINGS.items()}
+        with session_settings(spark, chosen):
+            return writer.start()
+
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
     """Start the stream from its checkpoint, work off all that has arrived, and stop it."""
-    unset = {name: text for name, text in STATE_SETTINGS.items() if not spark.conf.get(name, None)}
-    with session_settings(spark, unset):
-        query = writer.trigger(availableNow=True).start()
+    query = start(spark, writer.trigger(availableNow=True))
     try:
         query.awaitTermination()
     finally:

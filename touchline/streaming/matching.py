@@ -1,84 +1,96 @@
-"""Matching the stream of appearances with the stream of games, either of which may be ahead."""
+"""Matching the stream of appearances with the stream of games, either of which may be ahead.
 
-from datetime import datetime, timedelta
+A stream-stream outer join would keep every appearance in state, matched or not, and all rows of one
+game in one task. But a game comes only once, so an appearance is settled as soon as its game is
+known. Only the rest wait, beside the recent games, and each batch is an ordinary adaptive join.
+"""
+
+from dataclasses import dataclass
+from datetime import timedelta
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from touchline.frames import local_frame, time_literal, union_all
-from touchline.functions.dates import epoch_micros
-from touchline.sources.raw import RawTables
-from touchline.storage.table import table_at
-from touchline.streaming.feed import WAVES, Backfill, Feed
-from touchline.streaming.sinks import stream_append
+from touchline.frames import local_frame, union_all
+from touchline.operators.joins import lookup
+from touchline.storage.table import Properties, Table, table_at
+from touchline.streaming.feed import WAVES, open_feed
+from touchline.streaming.sinks import write_batches
 
 PATIENCE = timedelta(days=90)
-SALTS = 8
 
-# How far a stream may run behind its own latest load.
-DISORDER = "1 day"
-# A row with this load time and any game id says that its stream has ended.
-END_OF_STREAM = datetime(9000, 1, 1)
+_APPEARANCE = ("appearance_id", "player_id", "game_id")
+_GAME = ("season", "home_club_goals", "away_club_goals")
+_CLOCKS = ("appearance_loaded", "game_loaded")
+_EVENT_SCHEMA = """
+    appearance_id string, player_id bigint, game_id bigint, appearance_loaded timestamp_ntz,
+    game_loaded timestamp_ntz, season bigint, home_club_goals bigint, away_club_goals bigint
+"""
 
-_APPEARANCE_COLUMNS = ("appearance_id", "player_id", "game_id")
-_GAME_DETAILS = ("season", "home_club_goals", "away_club_goals")
 
+@dataclass(frozen=True)
+class GameMatcher:
+    """Appends each appearance to `table`, with its game if both were loaded within `patience`.
 
-def _watermarked(stream: DataFrame, event_time: str) -> DataFrame:
-    """Watermark by load time. The end marker moves the watermark and is then dropped."""
-    end = F.timestamp_micros(epoch_micros(F.expr(time_literal(END_OF_STREAM))))
-    timed = stream.withColumn(event_time, F.timestamp_micros(epoch_micros("loaded_timestamp")))
-    return timed.withWatermark(event_time, DISORDER).where(F.col(event_time) < end)
+    Each stream must come in load order; its latest load time is its watermark. The waiting rows
+    and both watermarks are committed together with the results.
+    """
 
+    table: Table
+    patience: timedelta = PATIENCE
 
-def match_games(
-    appearances: DataFrame, games: DataFrame, patience: timedelta = PATIENCE, salts: int = SALTS
-) -> DataFrame:
-    """Every appearance, with its game if the two were loaded at most `patience` apart.
+    def writer(self, appearances: DataFrame, games: DataFrame) -> DataStreamWriter:
+        events = [
+            appearances.selectExpr(*_APPEARANCE, "loaded_timestamp AS appearance_loaded"),
+            games.selectExpr("game_id", "loaded_timestamp AS game_loaded", *_GAME),
+        ]
+        self.table.declare(self._results(self._paired(self.waiting())).schema)
+        return write_batches(union_all(events), self.table, self._advance, "append")
 
-    State covers only that long, and an unmatched appearance comes out once it has passed. Adaptive
-    execution cannot split a streaming join, so each game's appearances are spread over `salts`
-    partitions; that number must not change between the runs of a stream.
-    """
-    left = _watermarked(appearances, "appearance_time").selectExpr(
-        *_APPEARANCE_COLUMNS,
-        "loaded_timestamp AS appearance_loaded",
-        "appearance_time",
-        f"int(rand(0) * {salts}) AS salt",
-    )
-    right = _watermarked(games, "game_time").selectExpr(
-        "game_id AS known_game_id",
-        "loaded_timestamp AS game_loaded",
-        *_GAME_DETAILS,
-        "game_time",
-        f"explode(sequence(0, {salts - 1})) AS game_salt",
-    )
-    # Event times shift with the session's daylight saving, so they only bound the state, loosely.
-    loose = f"INTERVAL {patience.days + 2} DAYS"
-    in_time = F.abs(F.col("game_loaded") - F.col("appearance_loaded")) <= F.lit(patience)
-    same_game = f"""
-        game_id IS NOT NULL AND game_id = known_game_id AND salt = game_salt
-        AND game_time >= appearance_time - {loose} AND game_time <= appearance_time + {loose}
-    """
-    return left.join(right, F.expr(same_game) & in_time, "left").selectExpr(
-        *_APPEARANCE_COLUMNS,
-        "appearance_loaded",
-        "game_loaded IS NOT NULL AS matched",
-        "game_loaded",
-        *_GAME_DETAILS,
-    )
-
-
-def _finite_feed(spark: SparkSession, data_dir: str, folder: str, waves: int) -> Feed:
-    """A backfill of both tables that ends with their end markers."""
-    raw = RawTables(spark, data_dir)
-    end = local_frame(spark, [(0, END_OF_STREAM)], "game_id bigint, loaded_timestamp timestamp_ntz")
-    columns = {"raw_appearances": _APPEARANCE_COLUMNS, "raw_games": ("game_id", *_GAME_DETAILS)}
-    tables = {
-        name: union_all([raw[name].select(*needed, "loaded_timestamp"), end])
-        for name, needed in columns.items()
-    }
-    return Backfill(spark, folder, tables, waves)
+    def waiting(self) -> DataFrame:
+        """The appearances whose game may still come, and the games that may still be asked for."""
+        folder = self.table.current().properties.get("waiting")
+        if folder is None:
+            return local_frame(self.table.spark, [], _EVENT_SCHEMA)
+        return self.table.spark.read.schema(_EVENT_SCHEMA).parquet(f"{self.table.path}/{folder}")
+
+    def close(self) -> None:
+        """Once both streams have ended, report the appearances that still wait as unmatched."""
+        self.table.append(self._results(self._paired(self.waiting())), {"waiting": None})
+
+    def _advance(self, batch: DataFrame, properties: Properties) -> None:
+        known = self.table.current().properties
+        latest = batch.agg(*[F.max(clock).cast("string") for clock in _CLOCKS]).first()
+        marks = {clock: mark or known.get(clock) for clock, mark in zip(_CLOCKS, latest)}
+        too_old = {
+            own: (F.col(own) + self.patience < F.lit(marks[other]).cast("timestamp_ntz")).eqNullSafe(True)
+            for own, other in zip(_CLOCKS, reversed(_CLOCKS))
+        }
+        events = union_all([self.waiting(), batch])
+        paired = self._paired(events)
+        settled = F.expr("game_id IS NULL OR game_loaded IS NOT NULL") | too_old["appearance_loaded"]
+        recent_games = events.where(F.isnotnull("game_loaded") & ~too_old["game_loaded"])
+
+        folder = f"_waiting/{uuid4().hex}"
+        union_all([paired.where(~settled), recent_games]).write.parquet(f"{self.table.path}/{folder}")
+        self.table.append(self._results(paired.where(settled)), {**properties, **marks, "waiting": folder})
+
+    @staticmethod
+    def _paired(events: DataFrame) -> DataFrame:
+        appearances = events.where("appearance_loaded IS NOT NULL")
+        games = events.where("game_loaded IS NOT NULL").select("game_id", "game_loaded", *_GAME)
+        return lookup(appearances.select(*_APPEARANCE, "appearance_loaded"), games, "game_id")
+
+    def _results(self, paired: DataFrame) -> DataFrame:
+        in_time = F.abs(F.col("game_loaded") - F.col("appearance_loaded")) <= self.patience
+        return paired.withColumn("matched", in_time.eqNullSafe(True)).selectExpr(
+            *_APPEARANCE,
+            "appearance_loaded",
+            "matched",
+            *[f"if(matched, {name}, NULL) AS {name}" for name in ("game_loaded", *_GAME)],
+        )
 
 
 def stream_match_appearances(
@@ -88,12 +100,12 @@ def stream_match_appearances(
     inbox: str | None = None,
     waves: int = WAVES,
     patience: timedelta = PATIENCE,
-    salts: int = SALTS,
 ) -> DataFrame:
     """Append each appearance with its game, or marked as unmatched if none comes in time."""
-    table = table_at(spark, target)
-    backfill = f"{table.path}/_backfill"
-    feed = Feed(spark, inbox) if inbox else _finite_feed(spark, data_dir, backfill, waves)
-    matches = match_games(feed.stream("raw_appearances"), feed.stream("raw_games"), patience, salts)
-    feed.run(stream_append(matches, table))
-    return table.read()
+    matcher = GameMatcher(table_at(spark, target), patience)
+    columns = {"raw_appearances": _APPEARANCE, "raw_games": ("game_id", *_GAME)}
+    feed = open_feed(matcher.table, data_dir, columns, inbox, waves)
+    feed.run(matcher.writer(*map(feed.stream, columns)))
+    if not inbox:
+        matcher.close()
+    return matcher.table.read()

@@ -41,12 +41,6 @@ def _empty_batch(stream: DataFrame) -> DataFrame:
     return local_frame(stream.sparkSession, [], stream.schema)
 
 
-def stream_append(stream: DataFrame, table: Table) -> DataStreamWriter:
-    """Append every batch."""
-    table.declare(stream.schema)
-    return write_batches(stream, table, table.append, "append")
-
-
 def stream_upsert(
     stream: DataFrame, build: Transform, table: Table, key: Sequence[str], newest_by: str
 ) -> DataStreamWriter:

@@ -61,7 +61,13 @@ FILES = {
     "competitions_2.csv": [",".join(RAW_COLUMNS["raw_competitions"]), "l2,,,Cup,cup,,,,yes,"],
     "games_1.csv": ["", ""],
     "games_2.csv": [",".join(RAW_COLUMNS["raw_games"])],
-    "players_1.csv": [PLAYER_HEADER, "99,10,A,,,,,,,", "2,,,,,,,,,", ",,Nobody,,,,,,,", "99,20,B,,,,,,,"],
+    "players_1.csv": [
+        PLAYER_HEADER,
+        "99,10,A,,,,,,,",
+        "2,,,,,,,,,",
+        ",,Nobody,,,,,,,",
+        "99,20,B,,,,,,,",
+    ],
     "players_2.csv": [PLAYER_HEADER, "3,10,C,,,,,180.0,,"],
     "player_valuations_1.csv": [VALUATION_HEADER, "1,10,2024-01-01,-0.5", "1,10,2024-01-01,-0.5"],
     "player_valuations_2.csv": [

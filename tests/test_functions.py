@@ -25,7 +25,9 @@ def test_surrogate_key_writes_nulls_and_dates_as_text(spark):
 def test_years_between(spark, mode, expected):
     born = date(2000, 12, 31)
     spans = [(born, date(2001, 1, 1)), (born, date(2021, 12, 31))]
-    assert evaluate(spark, dates.years_between("a", "b", mode), "a date, b date", *spans) == expected
+    assert evaluate(
+        spark, dates.years_between("a", "b", mode), "a date, b date", *spans
+    ) == expected
 
 
 def test_june_opens_a_season(spark):
@@ -34,7 +36,8 @@ def test_june_opens_a_season(spark):
 
 
 def test_date_key(spark):
-    assert evaluate(spark, dates.date_key("d"), "d date", date(2024, 3, 15), None) == [20240315, None]
+    keys = evaluate(spark, dates.date_key("d"), "d date", date(2024, 3, 15), None)
+    assert keys == [20240315, None]
 
 
 def test_ratios_round_halves_away_from_zero(spark):
@@ -78,7 +81,8 @@ def test_every_short_line_splits_as_it_does_by_hand(spark):
 def test_a_very_long_quoted_field_is_read_whole(spark):
     text = 'a,"b' * 100_000
     line = '1,"' + text.replace('"', '""') + '"'
-    assert evaluate(spark, F.expr(csv_text.split_fields("line")), "line string", line) == [["1", text]]
+    found = evaluate(spark, F.expr(csv_text.split_fields("line")), "line string", line)
+    assert found == [["1", text]]
 
 
 @pytest.mark.parametrize(

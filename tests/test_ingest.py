@@ -56,7 +56,10 @@ def test_a_rerun_loads_only_new_and_mended_files(spark, tmp_path, target):
 
 
 def test_a_load_stopped_between_tables_is_completed_by_the_next(spark, tmp_path, target):
-    files = {"player_valuations_1.csv": valuations(1), "players_1.csv": f"{PLAYER_HEADER}\n1,,,,,,,,,"}
+    files = {
+        "player_valuations_1.csv": valuations(1),
+        "players_1.csv": f"{PLAYER_HEADER}\n1,,,,,,,,,",
+    }
     landing = write_files(tmp_path / "landing", files)
     with stop_once(lambda table: table.path.endswith("raw_players")), pytest.raises(Stopped):
         load_landing_zone(spark, landing, target)

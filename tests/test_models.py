@@ -19,7 +19,9 @@ def warehouse(spark, tmp_path_factory) -> Warehouse:
     folder = write_tables(
         tmp_path_factory.mktemp("by_hand"),
         raw_clubs=records("club_id name", (10, "Alpha"), (20, "Beta")),
-        raw_competitions=records("competition_id name", ("L1", "League"), ("C1", "Cup"), ("C2", "Cup")),
+        raw_competitions=records(
+            "competition_id name", ("L1", "League"), ("C1", "Cup"), ("C2", "Cup")
+        ),
         raw_players=records(
             "player_id current_club_id date_of_birth",
             (1, 20, date(2000, 12, 31)),
@@ -35,7 +37,8 @@ def warehouse(spark, tmp_path_factory) -> Warehouse:
             (104, 10, 99, 2020, 1, 0),
         ),
         raw_appearances=records(
-            "appearance_id game_id player_id player_club_id competition_id goals minutes_played date",
+            """appearance_id game_id player_id player_club_id competition_id
+               goals minutes_played date""",
             ("a1", 100, 1, 10, "L1", 1, 90, day),
             ("a2", 101, 1, 10, "L1", 0, 31, day),
             ("a3", 102, 1, 10, "C1", 1, 120, day),
@@ -56,7 +59,9 @@ def warehouse(spark, tmp_path_factory) -> Warehouse:
 
 def test_staging_drops_rows_with_unknown_clubs_or_players(warehouse):
     assert rows_of(warehouse["stg_games"], "game_id") == [(100,), (101,), (102,), (103,)]
-    assert rows_of(warehouse["stg_appearances"], "appearance_id") == [(f"a{n}",) for n in range(1, 7)]
+    assert rows_of(warehouse["stg_appearances"], "appearance_id") == [
+        (f"a{n}",) for n in range(1, 7)
+    ]
 
 
 def test_missing_foot_and_coach_get_defaults(warehouse):
@@ -78,13 +83,16 @@ def test_sides_outcomes_and_results(warehouse):
 
 def test_an_appearance_names_the_club_played_for_but_links_the_current_one(warehouse):
     own = warehouse["int_player_appearances"].where("player_id = 1")
-    assert set(rows_of(own, "club_name", "club_id", "appearance_age_in_years")) == {("Alpha", 20, 21)}
+    found = rows_of(own, "club_name", "club_id", "appearance_age_in_years")
+    assert set(found) == {("Alpha", 20, 21)}
 
 
 def test_the_fact_merges_namesakes_and_drops_groups_without_minutes(warehouse):
     fact = warehouse["fct_player_performance"]
     figures = ["total_minutes_played", "avg_mins_per_appearance", "avg_goals_per_90_mins"]
-    assert rows_of(fact, "competition_name", *figures, "games_won", "games_lost", "games_drawn") == [
+    assert rows_of(
+        fact, "competition_name", *figures, "games_won", "games_lost", "games_drawn"
+    ) == [
         ("Cup", 200, 100, Decimal("0.5"), 1, 0, 1),
         ("League", 121, 61, Decimal("0.7"), 1, 1, 0),
     ]
@@ -97,13 +105,17 @@ def test_the_fact_merges_namesakes_and_drops_groups_without_minutes(warehouse):
 def test_transfers_keep_unknown_clubs_and_shared_keys(warehouse):
     names = rows_of(warehouse["int_player_transfers"], "from_club_name", "to_club_name")
     assert names == [(None, "Beta"), ("Alpha", "Beta")]
-    first, second = rows_of(warehouse["fct_player_transfers"], "transfer_date_key", "player_transfer_sk")
+    first, second = rows_of(
+        warehouse["fct_player_transfers"], "transfer_date_key", "player_transfer_sk"
+    )
     assert first == second and first[0] == 20240315
 
 
 def test_the_calendar_has_every_day_once(spark):
     days = gold.dim_transfer_date(spark)
-    counts = days.selectExpr("count(*)", "count(DISTINCT date_key)", "count(DISTINCT transfer_season)")
+    counts = days.selectExpr(
+        "count(*)", "count(DISTINCT date_key)", "count(DISTINCT transfer_season)"
+    )
     assert rows_of(counts) == [(14_975, 14_975, 42)]
 
 

@@ -46,21 +46,24 @@ def test_a_hot_key_is_split_even_if_the_next_step_groups_by_it(spark, skewed):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with session_settings(spark, small_thresholds):
-        joined = joins.lookup(skewed, spark.range(100).selectExpr("id AS key", "id AS label"), "key")
+        joined = joins.lookup(
+            skewed, spark.range(100).selectExpr("id AS key", "id AS label"), "key"
+        )
         assert "skew=true" in final_plan(joined.groupBy("key").sum("id", "label"))
 
 
 def test_copies_are_dropped_before_the_shuffle(skewed):
-    after_shuffle, before_shuffle = final_plan(latest_per_key(skewed, ["key"], ["id"])).split("Exchange")
+    plan = final_plan(latest_per_key(skewed, ["key"], ["id"]))
+    after_shuffle, before_shuffle = plan.split("Exchange")
     assert "WindowGroupLimit" in before_shuffle and "Window " in after_shuffle
 
 
 @pytest.mark.parametrize("slice_rows", [2, 40])
 def test_sliced_scan_equals_the_plain_window(spark, slice_rows):
-    pick = Random(slice_rows).choice
+    pick, amounts = Random(slice_rows).choice, [None, -1, 0, 5]
     rows = local_frame(
         spark,
-        [(pick([1, 1, 1, 2, None, n]), pick(range(9)), n, pick([None, -1, 0, 5])) for n in range(200)],
+        [(pick([1, 1, 1, 2, None, n]), pick(range(9)), n, pick(amounts)) for n in range(200)],
         "key bigint, day int, id bigint, x bigint",
     )
     measures = {
@@ -93,9 +96,17 @@ def test_no_slice_holds_much_of_a_hot_key(spark, skewed):
 
 def test_as_of_join_never_looks_ahead(spark):
     rows = local_frame(
-        spark, [(1, 4, "a"), (1, 5, "b"), (1, 9, "c"), (1, None, "d"), (2, 9, "e")], "k int, t int, id string"
+        spark, [
+            (1, 4, "a"),
+            (1, 5, "b"),
+            (1, 9, "c"),
+            (1, None, "d"),
+            (2, 9, "e"),
+        ], "k int, t int, id string"
+    )
+    history = local_frame(
+        spark, [(1, 5, 50), (1, 8, None), (1, 10, 100)], "k int, since int, v int"
     )
-    history = local_frame(spark, [(1, 5, 50), (1, 8, None), (1, 10, 100)], "k int, since int, v int")
     assert rows_of(as_of_join(rows, history, ["k"], "t", "since", "id"), "id", "since", "v") == [
         ("a", None, None),
         ("b", 5, 50),
@@ -111,7 +122,9 @@ def test_the_high_water_mark_is_strict_and_can_be_lowered(spark):
     stored = local_frame(spark, [(1, T1), (2, T2)], schema)
 
     def new_keys(target, **options):
-        return rows_of(merge.rows_after_high_water(source, target, "loaded", "loaded", **options), "key")
+        return rows_of(
+            merge.rows_after_high_water(source, target, "loaded", "loaded", **options), "key"
+        )
 
     assert new_keys(stored) == [(1,)]
     assert new_keys(stored, lookback=timedelta(days=1)) == [(1,), (3,)]
@@ -137,5 +150,7 @@ def test_value_counts_keep_tables_and_awkward_columns_apart(spark):
 
 
 def test_possibly_repeated_keeps_every_copy(spark):
-    rows = local_frame(spark, [(1, None), (1, None), (2, 2), (None, None), (None, None)], "a int, b int")
+    rows = local_frame(
+        spark, [(1, None), (1, None), (2, 2), (None, None), (None, None)], "a int, b int"
+    )
     assert rows_of(possibly_repeated(rows, ["a", "b"])) == [(None, None)] * 2 + [(1, None)] * 2

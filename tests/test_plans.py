@@ -9,6 +9,7 @@ from tests.support import Stopped, assert_matches_sql, rows_of, stop_once
 from touchline.plans import builds, maintenance, repairs
 from touchline.plans.migration import migrate_raw_tables
 from touchline.plans.refresh import refresh_from_landing
+from touchline.plans.trials import rebuild_changed_models
 from touchline.plans.warehouse import Warehouse
 from touchline.reports.performance import compare_player_seasons
 from touchline.sources.raw import RawTables
@@ -48,22 +49,22 @@ def test_a_trial_writes_only_dependents_and_leaves_production_alone(spark, odd_d
     production, trial = tmp_path / "production", tmp_path / "trial"
     Warehouse(spark, odd_dir, str(production)).build()
     files = sorted(production.rglob("*"))
-    report = builds.rebuild_changed_models(spark, odd_dir, ["int_clubs"], str(production), str(trial))
+    report = rebuild_changed_models(spark, odd_dir, ["int_clubs"], str(production), str(trial))
     assert rows_of(report.where("action = 'rebuilt'"), "model") == [("dim_clubs",), ("int_clubs",)]
     assert [path.relative_to(trial) for path in trial.glob("*/*")] == [Path("gold/dim_clubs")]
     assert sorted(production.rglob("*")) == files
 
 
 def test_a_trial_builds_everything_if_there_is_no_production(spark, odd_dir, target):
-    report = builds.rebuild_changed_models(spark, odd_dir, production=target)
+    report = rebuild_changed_models(spark, odd_dir, production=target)
     assert set(rows_of(report, "action", "production_rows")) == {("rebuilt", None)}
 
 
 def test_incremental_runs_survive_a_stop_and_repair_fills_their_gaps(spark, odd_dir, target):
     with stop_once(lambda table: table.current().number == 2), pytest.raises(Stopped):
         maintenance.incremental_player_appearances(spark, odd_dir, target)
-    for cutoffs in (maintenance.YEARLY_RUNS, ()):
-        stored = maintenance.incremental_player_appearances(spark, odd_dir, target, cutoffs)
+    for options in ({}, {"cutoffs": ()}):
+        stored = maintenance.incremental_player_appearances(spark, odd_dir, target, **options)
         assert_matches_sql(stored, odd_dir, "incremental_player_appearances")
 
     assert not repairs.repair_warehouse_games(spark, odd_dir, target).isEmpty()

@@ -41,20 +41,22 @@ def test_market_values(spark, data_dir, target, tmp_path):
         """WITH kept AS (SELECT *, market_value_in_eur::DOUBLE AS value FROM {{current_valuations}}
                          WHERE value > 0),
                 past AS (FROM kept WHERE date < '2025-07-01')
-           SELECT value, coalesce((SELECT arg_max(value, date) FROM past WHERE player_id = kept.player_id),
-                                  (SELECT median(value) FROM past)) AS naive
+           SELECT value, coalesce(
+               (SELECT arg_max(value, date) FROM past WHERE player_id = kept.player_id),
+               (SELECT median(value) FROM past)) AS naive
            FROM kept WHERE date >= '2025-07-01' ORDER BY player_id, date""",
     )
     assert found.actual_value.astype(float).tolist() == truth.value.tolist()
-    model, baseline = log_error(found.predicted_value, truth.value), log_error(truth.naive, truth.value)
+    model = log_error(found.predicted_value, truth.value)
+    baseline = log_error(truth.naive, truth.value)
     assert model < 0.97 * baseline
     assert_reported(spark, target, len(truth), model, baseline)
 
     other_future = altered(
         data_dir,
         tmp_path,
-        raw_player_valuations="""(market_value_in_eur * if(date >= '2025-07-01', 7, 1))::DECIMAL(18, 2)
-                                 AS market_value_in_eur""",
+        raw_player_valuations="""(market_value_in_eur * if(date >= '2025-07-01', 7, 1))
+                                 ::DECIMAL(18, 2) AS market_value_in_eur""",
         raw_appearances="if(date >= '2025-07-01', 9, goals) AS goals",
         raw_players="0::BIGINT AS last_season, 0::BIGINT AS current_club_id",
     )
@@ -75,8 +77,11 @@ def test_transfer_fees(spark, data_dir, target, tmp_path):
     assert model < 0.9 * baseline
     assert_reported(spark, target, len(truth), model, baseline)
 
-    dearer = "(transfer_fee * if(transfer_date >= '2024-07-01', 7, 1))::DECIMAL(18, 2) AS transfer_fee"
-    again = in_order(predict_transfer_fee(spark, altered(data_dir, tmp_path, raw_transfers=dearer)), *key)
+    dearer = """(transfer_fee * if(transfer_date >= '2024-07-01', 7, 1))::DECIMAL(18, 2)
+                AS transfer_fee"""
+    again = in_order(
+        predict_transfer_fee(spark, altered(data_dir, tmp_path, raw_transfers=dearer)), *key
+    )
     assert np.allclose(again.predicted_fee, found.predicted_fee, rtol=1e-9)
 
 
@@ -84,7 +89,8 @@ def test_game_outcomes(spark, data_dir, target, tmp_path):
     found = in_order(predict_game_outcome(spark, data_dir, target), "game_id")
     games = query(
         data_dir,
-        """SELECT season, ['away', 'draw', 'home'][2 + sign(home_club_goals - away_club_goals)] outcome
+        """SELECT season,
+                  ['away', 'draw', 'home'][2 + sign(home_club_goals - away_club_goals)] AS outcome
            FROM raw_games WHERE season + home_club_goals + away_club_goals IS NOT NULL
            ORDER BY game_id""",
     )
@@ -98,7 +104,9 @@ def test_game_outcomes(spark, data_dir, target, tmp_path):
     assert_reported(spark, target, len(found), model, baseline)
 
     routs = "home_club_goals + if(season >= 2025, 9, 0) AS home_club_goals"
-    again = in_order(predict_game_outcome(spark, altered(data_dir, tmp_path, raw_games=routs)), "game_id")
+    again = in_order(
+        predict_game_outcome(spark, altered(data_dir, tmp_path, raw_games=routs)), "game_id"
+    )
     assert np.allclose(again[chances.columns], chances, rtol=1e-9)
 
 
@@ -135,6 +143,8 @@ def test_odd_rows_get_positive_finite_predictions(spark, odd_dir, name, column):
     assert len(predictions) and (predictions > 0).all() and np.isfinite(predictions).all()
 
 
-@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if "scouting" in job.__module__])
+@pytest.mark.parametrize(
+    "name", [name for name, job in JOBS.items() if "scouting" in job.__module__]
+)
 def test_no_input_gives_no_rows(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).isEmpty()

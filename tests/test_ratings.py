@@ -28,7 +28,13 @@ def exact_club_ratings(folder: str) -> list[tuple]:
         penalty = np.diag([1.0] * len(clubs) + [0.0])
         *values, advantage = np.linalg.solve(design.T @ design + penalty, design.T @ games.margin)
         expected += [
-            (season, club, played, pytest.approx(value, abs=1e-3), pytest.approx(advantage, abs=1e-3))
+            (
+                season,
+                club,
+                played,
+                pytest.approx(value, abs=1e-3),
+                pytest.approx(advantage, abs=1e-3),
+            )
             for club, played, value in zip(clubs, abs(sides).sum(0), values)
         ]
     return expected
@@ -72,7 +78,9 @@ def test_network_rank(spark, folder):
     counts = pd.crosstab(moves.to_club_id, moves.from_club_id)
     counts = counts.reindex(index=clubs, columns=clubs, fill_value=0)
     flow = (counts / counts.sum()).fillna(1 / len(clubs)).to_numpy()
-    exact = np.linalg.solve(np.eye(len(clubs)) - 0.85 * flow, np.full(len(clubs), 0.15 / len(clubs)))
+    exact = np.linalg.solve(
+        np.eye(len(clubs)) - 0.85 * flow, np.full(len(clubs), 0.15 / len(clubs))
+    )
     scores = [pytest.approx(score, rel=1e-9) for score in exact]
     expected = list(zip(clubs, counts.sum(axis=1), counts.sum(), scores))
     assert rows_of(transfer_network_rank(spark, folder)) == expected
@@ -92,7 +100,9 @@ def test_similar_players(spark, folder):
     features = standard_styles(folder)
     distances = np.linalg.norm(features.to_numpy()[:, None] - features.to_numpy(), axis=2)
     found = styles.similar_players(spark, folder).toPandas().sort_values(["player_id", "place"])
-    own, other = (features.index.get_indexer(found[name]) for name in ("player_id", "similar_player_id"))
+    own, other = (
+        features.index.get_indexer(found[name]) for name in ("player_id", "similar_player_id")
+    )
     assert found.place.tolist() == [1, 2, 3, 4, 5] * len(features)
     assert found.groupby("player_id").distance.is_monotonic_increasing.all()
     assert (own != other).all() and np.allclose(found.distance, distances[own, other], atol=1e-9)
@@ -107,7 +117,9 @@ def test_style_clusters(spark, folder):
     centres = features.groupby(found.cluster_id).mean()
     distances = np.linalg.norm(features.to_numpy()[:, None] - centres.to_numpy(), axis=2)
     assert centres.index.tolist() == [0, 1, 2, 3, 4, 5]
-    assert np.allclose(found.distance, distances[np.arange(len(found)), found.cluster_id], atol=1e-9)
+    assert np.allclose(
+        found.distance, distances[np.arange(len(found)), found.cluster_id], atol=1e-9
+    )
     assert (distances.argmin(1) == found.cluster_id).mean() >= 0.95
     assert (found.distance**2).sum() <= 0.45 * (features**2).to_numpy().sum()
 

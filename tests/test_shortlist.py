@@ -15,7 +15,11 @@ def test_the_lookup_by_price_finds_what_trying_every_player_finds(spark):
         (number, club, "Attack", Decimal(random.randrange(1, 10**5)), random.random() + (club == 1))
         for number, club in enumerate(random.choices(clubs, k=300))
     ]
-    needs = [(1, "Attack", Decimal(10**4)), (2, "Attack", Decimal(10**3)), (3, "Attack", Decimal(10**6))]
+    needs = [
+        (1, "Attack", Decimal(10**4)),
+        (2, "Attack", Decimal(10**3)),
+        (3, "Attack", Decimal(10**6)),
+    ]
     expected = []
     for club, _, budget in needs:
         offers = [player for player in players if player[1] != club and player[3] <= budget]

@@ -62,7 +62,9 @@ def test_a_frequent_value_is_found_among_far_more_values_than_the_sketch_holds(s
         "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 ELSE id END AS key"
     )
     found = sketches.estimate_frequent_values({"t": keys}, 0.01)
-    assert rows_of(found, "value_text", "count_estimate") == [("-1", pytest.approx(5_000, abs=1_000))]
+    assert rows_of(found, "value_text", "count_estimate") == [
+        ("-1", pytest.approx(5_000, abs=1_000))
+    ]
 
 
 def test_player_rollup(spark, folder):

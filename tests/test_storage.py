@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 
 from tests.support import rows_of
 from touchline.frames import local_frame
+from touchline.operators.merge import without_outdated
 from touchline.sources.seed import load_seed, write_seed
 from touchline.storage import table as tables
 from touchline.storage.scratch import Scratch, shared_folder
@@ -23,7 +24,9 @@ def table(spark, target, frame) -> Table:
     return stored
 
 
-@pytest.mark.parametrize("write", [Table.replace, Table.append, lambda t, rows: t.merge(rows, ["key"])])
+@pytest.mark.parametrize(
+    "write", [Table.replace, Table.append, lambda t, rows: t.merge(rows, ["key"])]
+)
 def test_a_failed_write_changes_nothing(spark, table, write):
     failing = spark.range(100).selectExpr("int(id) key", "if(id < 99, 1, raise_error('stop')) x")
     with pytest.raises(PySparkException):
@@ -58,8 +61,8 @@ def test_merge_writes_only_its_batch(spark, table, frame):
 
 
 def test_an_older_version_does_not_replace_a_newer_one(table, frame):
-    table.merge(frame((1, 9), (2, 25)), ["key"], newest_by="x")
-    table.merge(frame((2, 22)), ["key"], newest_by="x")
+    for batch in (frame((1, 9), (2, 25)), frame((2, 22))):
+        table.merge(without_outdated(batch, table.read_with_superseded(), ["key"], "x"), ["key"])
     assert rows_of(table.read()) == [(None, 0), (1, 10), (2, 25)]
 
 

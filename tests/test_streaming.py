@@ -76,7 +76,9 @@ def test_a_watched_folder_survives_a_bad_file(spark, tmp_path: Path, target):
         files = {f"player_valuations_{number}.csv": f"{VALUATION_HEADER}\n{record}", "x_1.csv": "y"}
         stored = stream_ingest_valuations(spark, write_files(tmp_path / "landing", files), target)
     assert rows_of(stored, "player_id") == [(1,), (3,)]
-    assert [status for _, status in rows_of(Loader(spark, target).log(), "file_name", "status")] == [
+    assert [
+        status for _, status in rows_of(Loader(spark, target).log(), "file_name", "status")
+    ] == [
         "loaded",
         "bad_record",
         "loaded",

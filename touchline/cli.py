@@ -34,8 +34,11 @@ _OPTION_TYPES = {
 }
 
 
-def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter, now: datetime) -> None:
-    flag, kind, default = "--" + parameter.name.replace("_", "-"), parameter.annotation, parameter.default
+def _add_option(
+    parser: argparse.ArgumentParser, parameter: inspect.Parameter, now: datetime
+) -> None:
+    flag = "--" + parameter.name.replace("_", "-")
+    kind, default = parameter.annotation, parameter.default
     if kind is bool:
         parser.add_argument(flag, action="store_true")
         return
@@ -64,7 +67,9 @@ def _add_job(commands, name: str, job: Callable, now: datetime) -> None:
         if parameter.kind is not parameter.KEYWORD_ONLY:
             _add_option(parser, parameter, now)
     parser.add_argument("--output", metavar="FOLDER", help="store the whole result as a table")
-    parser.add_argument("--master", metavar="URL", help="the Spark master, unless spark-submit sets it")
+    parser.add_argument(
+        "--master", metavar="URL", help="the Spark master, unless spark-submit sets it"
+    )
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import reduce
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -39,6 +39,12 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]
 
 
+def as_literal(rows: DataFrame, aggregate: Column) -> Column:
+    """Compute an aggregate now and give it as a constant, which scans can use to skip data."""
+    result = rows.agg(aggregate.alias("value"))
+    return F.lit(result.selectExpr("string(value)").first()[0]).cast(result.schema[0].dataType)
+
+
 def local_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:
@@ -60,3 +66,8 @@ def concurrently(
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
+    """Run unrelated jobs at once, and give their results in order."""
+    return concurrently(spark, lambda job: job(), jobs)

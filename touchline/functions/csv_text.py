@@ -14,10 +14,11 @@ NULL_TOKENS = ("", "NULL", "null")
 _FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+),'
 
 # The written form of each type but string, in the order in which inference prefers them.
+_DECIMAL_DIGITS = 16
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TYPE_PATTERNS = {
     "bigint": r"-?[0-9]+",
-    "decimal(18,2)": r"-?[0-9]{1,16}(\.[0-9]{1,2})?",
+    "decimal(18,2)": rf"-?[0-9]{{1,{_DECIMAL_DIGITS}}}(\.[0-9][0-9]?)?",
     "date": _DAY,
     "timestamp": _DAY + r" ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]",
     "boolean": r"(?i:true|false)",
@@ -35,7 +36,7 @@ def split_fields(line: str) -> str:
     fields = f"regexp_extract_all({line} || ',', {text_literal(_FIELD)})"
     if_whole_line = f"get(filter(array({fields}), found -> array_join(found, ',') = {line}), 0)"
     inner = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
-    unquoted = f"""transform({if_whole_line}, field -> if(startswith(field, '"'), {inner}, field))"""
+    unquoted = f"""transform({if_whole_line}, field -> if(field LIKE '"%', {inner}, field))"""
     return f"""if(contains({line}, '"'), {unquoted}, split({line}, ','))"""
 
 
@@ -61,6 +62,15 @@ def fits_named_type(value: str, data_type: str) -> str:
 
 
 def narrowest_type(value: str) -> str:
-    """Aggregate: the first type that all values fit, or `string` if there are none."""
-    cases = " ".join(f"WHEN bool_and({fits(value, name)}) THEN '{name}'" for name in TYPE_PATTERNS)
-    return f"CASE WHEN count({value}) = 0 THEN 'string' {cases} ELSE 'string' END"
+    """Aggregate: the first type that all values fit, or `string` if there are none.
+
+    Each value gives one bit per type that it fits. Only integers fit two, so most values are
+    settled by the first test.
+    """
+    bits = {name: 2**place for place, name in enumerate(TYPE_PATTERNS)}
+    short = f"length(ltrim('-', {value})) <= {_DECIMAL_DIGITS}"
+    masks = bits | {"bigint": f"{bits['bigint']} + if({short}, {bits['decimal(18,2)']}, 0)"}
+    tests = " ".join(f"WHEN {fits(value, name)} THEN {mask}" for name, mask in masks.items())
+    common = f"bit_and(CASE WHEN {value} IS NULL THEN NULL {tests} ELSE 0 END)"
+    names = " ".join(f"WHEN {common} & {bit} != 0 THEN '{name}'" for name, bit in bits.items())
+    return f"CASE {names} ELSE 'string' END"

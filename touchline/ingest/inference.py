@@ -113,7 +113,8 @@ def _reload(files: CsvFiles, schema: Row, target: str, loaded_at: datetime) -> l
     table = Table(records.sparkSession, f"{target}/{quote(table_name, safe='')}")
     stored = table.replace(with_lineage(records, loaded_at))
 
-    rows, *filled = stored.agg(F.count("*"), *[F.count(quoted(name)) for name in stored.columns]).first()
+    counts = [F.count(quoted(name)) for name in stored.columns]
+    rows, *filled = stored.agg(F.count("*"), *counts).first()
     columns = zip([*schema.header, *LINEAGE_COLUMNS], stored.dtypes, filled)
     return [
         (table_name, place, name, kind.removesuffix("_ntz"), schema.file_name, rows, rows - values)

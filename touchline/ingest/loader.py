@@ -5,27 +5,31 @@ from dataclasses import dataclass
 from datetime import datetime
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.frames import concurrently, local_frame, time_literal, union_all
+from touchline.frames import concurrently, local_frame, named, time_literal, union_all
 from touchline.ingest import validation
 from touchline.ingest.validation import ALREADY_LOADED, EMPTY, IGNORED, LOADED
 from touchline.operators.dedupe import latest_per_key
 from touchline.operators.projection import filter_not_null
 from touchline.sources.csv_files import CsvFiles
 from touchline.sources.landing import LandingFolder
-from touchline.sources.raw import RAW_COLUMNS
+from touchline.sources.raw import RAW_COLUMNS, raw_schema
 from touchline.storage.scratch import Scratch
 from touchline.storage.table import Table
 
 _LOG_SCHEMA = "file_name string, table_name string, status string, loaded_timestamp timestamp_ntz"
+_ACCEPTED = f"status = '{LOADED}'"
 
 
 def with_lineage(records: DataFrame, loaded_at: datetime) -> DataFrame:
     """Typed CSV records with the load time and their file's name as the last two columns."""
-    lineage = {"loaded_timestamp": F.expr(time_literal(loaded_at)), "source_file": F.col("_file_name")}
-    return records.withColumns(lineage).drop("_file_name", "_position")
+    return records.selectExpr(
+        "* EXCEPT (_file_name, _position)",
+        f"{time_literal(loaded_at)} AS loaded_timestamp",
+        "_file_name AS source_file",
+    )
 
 
 @dataclass(frozen=True)
@@ -53,49 +57,60 @@ class Loader:
         new = meant - self._loaded_among(meant)
         outcomes = self.load_lines(folder.lines(sorted(new)), loaded_at)
 
-        def unread(name: str) -> tuple:
+        def without_outcome(name: str) -> tuple:
             if name not in meant:
                 return name, None, IGNORED
             return name, validation.table_of(name), EMPTY if name in new else ALREADY_LOADED
 
-        listing = local_frame(
-            self.spark, map(unread, folder.names()), "file_name string, table_name string, fate string"
-        )
+        schema = "file_name string, table_name string, fallback string"
+        listing = local_frame(self.spark, map(without_outcome, folder.names()), schema)
         return listing.join(outcomes, "file_name", "left").selectExpr(
             "file_name",
             "table_name",
-            "coalesce(status, fate) AS status",
+            "coalesce(status, fallback) AS status",
             "coalesce(rows_loaded, 0) AS rows_loaded",
         )
 
     def load_lines(self, lines: DataFrame, loaded_at: datetime) -> DataFrame:
         """Load whole files given as lines. Gives the status and rows of each that has a header."""
+        entry = uuid4().hex
         with Scratch(self.spark) as scratch:
             files = validation.declared_files(scratch.materialize(lines), scratch)
-            judged = scratch.materialize(self._without_repeats(validation.with_status(files)))
-            entry = uuid4().hex
-            logged = judged.withColumn("loaded_timestamp", F.expr(time_literal(loaded_at)))
-            logged.select("file_name", "table_name", "status", "loaded_timestamp").write.parquet(
-                f"{self.target}/_loads/{entry}"
-            )
-            accepted = CsvFiles(files.lines, judged.where(F.col("status") == LOADED))
-            written = concurrently(
-                self.spark, lambda name: self._publish(name, accepted, loaded_at, entry), self.tables
-            )
-        counts = (
-            union_all(rows.selectExpr("source_file AS file_name") for rows in written)
-            .groupBy("file_name")
-            .agg(F.count("*").alias("rows_loaded"))
-        )
-        return self._read_log([entry]).select("file_name", "status").join(counts, "file_name", "left")
+            verdicts, supplied = self._log_verdicts(files, loaded_at, entry)
+            accepted = CsvFiles(files.lines, verdicts.where(_ACCEPTED))
 
-    def log(self) -> DataFrame:
-        """The verdicts of all loads so far, rejected files included."""
-        return self._read_log(["*"])
+            def publish(name: str) -> DataFrame:
+                if name in supplied:
+                    return self._publish(name, accepted, loaded_at, entry)
+                self.table(name).declare(raw_schema(name))
+                return local_frame(self.spark, [], "source_file string")
+
+            written = concurrently(self.spark, publish, self.tables)
+        origins = union_all(rows.selectExpr("source_file AS file_name") for rows in written)
+        counts = origins.groupBy("file_name").agg(*named(rows_loaded="count(*)"))
+        return verdicts.select("file_name", "status").join(counts, "file_name", "left")
 
-    def _read_log(self, entries: Sequence[str]) -> DataFrame:
-        paths = [f"{self.target}/_loads/{entry}" for entry in entries]
-        return self.spark.read.schema(_LOG_SCHEMA).parquet(*paths)
+    def log(self, entries: Sequence[str] = ("*",)) -> DataFrame:
+        """The verdicts of all loads so far, rejected files included."""
+        return self.spark.read.schema(_LOG_SCHEMA).parquet(*map(self._log_path, entries))
+
+    def _log_path(self, entry: str) -> str:
+        return f"{self.target}/_loads/{entry}"
+
+    def _log_verdicts(
+        self, files: CsvFiles, loaded_at: datetime, entry: str
+    ) -> tuple[DataFrame, list[str]]:
+        """Validate the files. Gives the verdicts as logged, and the tables that have rows due."""
+        verdicts = validation.with_status(files)
+        if (loaded := self._loaded_files()) is not None:
+            repeats = loaded.withColumn("repeat", F.lit(ALREADY_LOADED))
+            verdicts = verdicts.join(repeats, "file_name", "left")
+            verdicts = verdicts.withColumn("status", F.coalesce("repeat", "status")).drop("repeat")
+        verdicts = verdicts.withColumn("loaded_timestamp", F.expr(time_literal(loaded_at)))
+        seen, path = Observation(), self._log_path(entry)
+        supplied = named(tables=f"collect_set(if({_ACCEPTED}, table_name, NULL))")
+        verdicts.observe(seen, *supplied).write.parquet(path)
+        return self.spark.read.schema(verdicts.schema).parquet(path), list(seen.get["tables"])
 
     def _applied_entries(self, name: str) -> list[str]:
         return self.table(name).current().properties.get("loads", [])
@@ -103,13 +118,11 @@ class Loader:
     def _loaded_files(self) -> DataFrame | None:
         """The names of the files that are in their tables; None before the first load."""
         logs = [
-            self._read_log(entries).where(F.col("table_name") == name)
+            self.log(entries).where(F.col("table_name") == name)
             for name in self.tables
             if (entries := self._applied_entries(name))
         ]
-        if not logs:
-            return None
-        return union_all(logs).where(F.col("status") == LOADED).select("file_name")
+        return union_all(logs).where(_ACCEPTED).select("file_name") if logs else None
 
     def _loaded_among(self, names: Collection[str]) -> set[str]:
         """Which of a folder listing's names need not even be read again."""
@@ -119,13 +132,6 @@ class Loader:
         listed = local_frame(self.spark, [(name,) for name in names], "file_name string")
         return {row.file_name for row in listed.join(loaded, "file_name", "left_semi").collect()}
 
-    def _without_repeats(self, judged: DataFrame) -> DataFrame:
-        loaded = self._loaded_files()
-        if loaded is None:
-            return judged
-        marked = judged.join(loaded.withColumn("repeat", F.lit(ALREADY_LOADED)), "file_name", "left")
-        return marked.withColumn("status", F.coalesce("repeat", "status")).drop("repeat")
-
     def _publish(self, name: str, accepted: CsvFiles, loaded_at: datetime, entry: str) -> DataFrame:
         files = CsvFiles(
             accepted.lines.where(F.col("file_name").startswith(validation.file_prefix(name))),
@@ -137,4 +143,4 @@ class Loader:
             return self.table(name).append(with_lineage(records, loaded_at), properties)
         key = records.columns[:1]
         winners = latest_per_key(filter_not_null(records, key), key, ["_file_name", "_position"])
-        return self.table(name).merge(with_lineage(winners, loaded_at), key, properties=properties)
+        return self.table(name).merge(with_lineage(winners, loaded_at), key, properties)

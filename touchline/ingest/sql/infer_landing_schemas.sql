@@ -9,7 +9,8 @@ SELECT file_name, column_position, columns.column_name,
             ELSE 'string' END AS inferred_type,
        count(line_no) - count(value) AS null_count
 FROM (
-    SELECT file_name, unnest(header) AS column_name, generate_subscripts(header, 1) AS column_position
+    SELECT file_name, unnest(header) AS column_name,
+           generate_subscripts(header, 1) AS column_position
     FROM {{landed_files}}
     WHERE file_name LIKE '%.csv'
 ) columns

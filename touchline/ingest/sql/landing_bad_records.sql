@@ -1,4 +1,5 @@
-SELECT file_name, line_no, 'bad_value' AS reason, arg_min(column_name, column_position) AS column_name,
+SELECT file_name, line_no, 'bad_value' AS reason,
+       arg_min(column_name, column_position) AS column_name,
        arg_min(value, column_position) AS bad_value, line_text
 FROM {{misfit_values}}
 GROUP BY ALL

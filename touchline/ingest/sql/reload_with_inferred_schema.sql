@@ -12,6 +12,7 @@ SELECT table_name, column_position, column_name, inferred_type AS data_type,
        file_name AS loaded_from, row_count, null_count
 FROM last_files JOIN {{infer_landing_schemas}} USING (file_name)
 UNION ALL
-SELECT table_name, width + 1, 'loaded_timestamp', 'timestamp', file_name, row_count, 0 FROM last_files
+SELECT table_name, width + 1, 'loaded_timestamp', 'timestamp', file_name, row_count, 0
+FROM last_files
 UNION ALL
 SELECT table_name, width + 2, 'source_file', 'string', file_name, row_count, 0 FROM last_files

@@ -2,9 +2,9 @@
 
 from touchline.ingest import inference, loads, validation
 from touchline.models import jobs as models
-from touchline.plans import builds, maintenance, migration, refresh, repairs
+from touchline.plans import builds, maintenance, migration, refresh, repairs, trials
 from touchline.profiling import columns, distributions, files, relations, rows, sketches
-from touchline.quality import audits, freshness, suite
+from touchline.quality import audits, consistency, deliveries, freshness, suite
 from touchline.reports import form, performance, standings, transfers, valuations
 from touchline.scouting import classifiers, networks, prices, ratings, shortlist, styles
 from touchline.streaming import appearances, landing, matching
@@ -41,7 +41,8 @@ _JOBS = (
     # Building and maintaining the warehouse
     builds.build_warehouse,
     builds.build_with_test_gates,
-    builds.rebuild_changed_models,
+    trials.rebuild_changed_models,
+    trials.diff_changed_models,
     maintenance.incremental_player_appearances,
     maintenance.merge_valuations,
     maintenance.merge_with_new_column,
@@ -58,6 +59,11 @@ _JOBS = (
     audits.quarantine_appearances,
     audits.appearance_loss_audit,
     audits.reconcile_game_goals,
+    consistency.reconcile_appearance_games,
+    consistency.transfer_chain_breaks,
+    consistency.valuation_spikes,
+    deliveries.source_load_history,
+    deliveries.appearance_corrections,
     freshness.check_source_freshness,
     suite.check_source_layer,
     suite.check_staging_layer,

@@ -42,7 +42,8 @@ def performance_fact(raw: Tables, appearances: DataFrame | None = None) -> DataF
         staging.stg_games(raw["raw_games"], raw["raw_clubs"]),
     )
     totals = gold.performance_totals(results, ["player_id", "season", "competition_name"])
-    clubs = raw["raw_players"].selectExpr("player_id", "current_club_id AS club_id")
+    players = staging.stg_players(raw["raw_players"])
+    clubs = players.selectExpr("player_id", "current_club_id AS club_id")
     return gold.keyed_performance(lookup(totals, clubs, "player_id", "inner"))
 
 

@@ -1,5 +1,7 @@
 """Connected components by repeated contraction."""
 
+from itertools import islice
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -9,9 +11,12 @@ from touchline.frames import named
 from touchline.operators.joins import join_null_safe
 from touchline.storage.scratch import Scratch, materialize
 
+# How many Arrow batches of edges a task holds in memory at a time.
+BATCHES_PER_CHUNK = 200
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """A `component` label for every `node` of the stored `edges` (`a`, `b`); which one is arbitrary.
+    """A `component` label for every `node` of the stored `edges` (`a`, `b`).
 
     Each task merges the nodes that its own edges connect. A node that several tasks saw links
     their labels, and these links are the next, smaller graph. Neither a hub nor a giant component
@@ -36,22 +41,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _local_labels(edges: DataFrame, seed: int) -> DataFrame:
-    """Per task, each node's `label`: the node with the lowest hash that it is connected to there."""
+    """Per chunk of edges, each node's `label`: the lowest-hashed node it is connected to there."""
 
-    def label(batches):
-        chunks = list(batches)
-        if not chunks:
-            return
-        own = pd.concat(chunks)
-        nodes, first, ends = np.unique(own[["a", "b"]].to_numpy().ravel(), True, True)
-        by_hash = np.argsort(own[["hash_a", "hash_b"]].to_numpy().ravel()[first], kind="stable")
+    def label_chunk(chunk: pd.DataFrame) -> pd.DataFrame:
+        ids, hashes = (chunk[pair].to_numpy().ravel() for pair in (["a", "b"], ["ha", "hb"]))
+        nodes, first, ends = np.unique(ids, return_index=True, return_inverse=True)
+        by_hash = np.argsort(hashes[first], kind="stable")
         a, b = np.argsort(by_hash)[ends].reshape(-1, 2).T
         root = np.arange(len(nodes))
         while (root[a] != root[b]).any():
             np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
             while (root[root] != root).any():
                 root = root[root]
-        yield pd.DataFrame({"node": nodes[by_hash], "label": nodes[by_hash][root]})
+        return pd.DataFrame({"node": nodes[by_hash], "label": nodes[by_hash][root]})
+
+    def label(batches):
+        while chunk := list(islice(batches, BATCHES_PER_CHUNK)):
+            yield label_chunk(pd.concat(chunk))
 
-    hashed = edges.selectExpr("a", "b", f"xxhash64(a, {seed}) hash_a", f"xxhash64(b, {seed}) hash_b")
+    hashed = edges.select("a", "b", *named(ha=f"xxhash64(a, {seed})", hb=f"xxhash64(b, {seed})"))
     return hashed.mapInPandas(label, "node bigint, label bigint")

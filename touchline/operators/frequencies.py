@@ -76,7 +76,9 @@ def pair_counts(rows: DataFrame, as_type: str = "string") -> DataFrame:
     return (
         rows.groupBy(*map(quoted, rows.columns))
         .agg(F.count("*").alias("_rows"))
-        .selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (column_a, column_b, a, b)", "_rows")
+        .selectExpr(
+            f"stack({len(pairs)}, {', '.join(pairs)}) AS (column_a, column_b, a, b)", "_rows"
+        )
         .where("a IS NOT NULL AND b IS NOT NULL")
         .groupBy("column_a", "column_b", "a", "b")
         .agg(F.sum("_rows").alias("row_count"))

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.frames import quoted, union_all
-from touchline.operators.dedupe import latest_per_key
+from touchline.frames import as_literal, quoted, union_all
 from touchline.operators.joins import join_null_safe
 
 
@@ -24,29 +23,30 @@ def rows_after_high_water(
     `lookback` lowers the mark, to catch rows that showed up behind it. The mark is put into the
     plan as a literal, so the scan skips the files and row groups of earlier loads.
     """
-    mark = target.agg(F.max(target_time).cast("string")).first()[0]
-    if mark is None:
-        return source
-    threshold = F.lit(mark).cast(target.schema[target_time].dataType) - F.lit(lookback)
-    return source.where(F.col(source_time) > threshold)
+    mark = as_literal(target, F.max(target_time) - lookback)
+    return source.where(mark.isNull() | (F.col(source_time) > mark))
 
 
 def merge_upsert(
-    target: DataFrame, updates: DataFrame, key: Sequence[str], newest_by: str | None = None
+    target: DataFrame, updates: DataFrame, key: Sequence[str], touched: DataFrame | None = None
 ) -> DataFrame:
-    """Replace the target's rows whose key is in `updates`, and add the other updates.
+    """Drop the target's rows whose key is in `touched`, by default `updates`, and add the updates.
 
-    `updates` holds each key once, and null is a key value like any other. With `newest_by`, a
-    target row with a greater value in that column stays. Columns that only one side has are kept,
-    and are null in the rows from the other side.
+    Null is a key value like any other. Columns that only one side has are kept, and are null in
+    the rows from the other side.
     """
-    keys = updates.select(*key)
-    untouched = join_null_safe(target, keys, key, "left_anti")
-    if newest_by:
-        matched = join_null_safe(target, keys, key, "left_semi")
-        rivals = union_all([matched, updates.withColumn("_is_update", F.lit(True))])
-        updates = latest_per_key(rivals, key, [newest_by, "_is_update"]).drop("_is_update")
-    return union_all([untouched, updates])
+    keys = (updates if touched is None else touched).select(*key)
+    return union_all([join_null_safe(target, keys, key, "left_anti"), updates])
+
+
+def without_outdated(
+    updates: DataFrame, stored: DataFrame, key: Sequence[str], version: str
+) -> DataFrame:
+    """The updates whose key is not stored with a greater `version`."""
+    newest = stored.groupBy(*key).agg(F.max(version).alias("_stored_version"))
+    compared = join_null_safe(updates, newest, key, "left")
+    current = f"(_stored_version > {quoted(version)}) IS NOT TRUE"
+    return compared.where(current).drop("_stored_version")
 
 
 def widen_schema(stored: StructType, incoming: StructType) -> StructType:
@@ -71,3 +71,20 @@ def changed_rows(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFram
     change = "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END"
     differing = before.join(after, list(key), "full").where("NOT (old <=> new)")
     return differing.withColumn("change_type", F.expr(change))
+
+
+def compare_by_key(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's `change_type` between two versions of a table, `none` included. Keys may repeat.
+
+    Only the key and a sum of 64-bit row hashes are shuffled, however wide the rows are.
+    """
+    content = ", ".join(f"{quoted(name)}, {quoted(name)} IS NULL" for name in new.columns)
+    hashes = union_all(
+        rows.selectExpr(*map(quoted, key), f"xxhash64({content})::decimal(28,0) AS {side}")
+        for side, rows in {"_old": old, "_new": new}.items()
+    )
+    change = """
+        CASE WHEN sum(_old) IS NULL THEN 'insert' WHEN sum(_new) IS NULL THEN 'delete'
+             WHEN sum(_old) = sum(_new) THEN 'none' ELSE 'update' END
+    """
+    return hashes.groupBy(*key).agg(F.expr(change).alias("change_type"))

@@ -222,7 +222,9 @@ def _carries(
     summaries = (
         partial.where(F.col(SLICE).isNotNull())
         .groupBy(*key, stretch)
-        .agg(*[each.summary(F.col(f"_state_{name}")).alias(name) for name, each in measures.items()])
+        .agg(
+            *[each.summary(F.col(f"_state_{name}")).alias(name) for name, each in measures.items()]
+        )
     )
     window = Window.partitionBy(*key).orderBy(stretch)
     carries = [

@@ -29,13 +29,13 @@ def frequent_companions(
     attended = join_null_safe(attended, regulars, "member", "left_semi")
     crowds = materialize(attended.groupBy(*_GROUP).count().where(f"count > {small_group}"))
     if crowds.isEmpty():
-        return _count_occasions(_meetings(attended)).where(f"shared >= {min_occasions}").drop("shared")
+        return _often_enough(_meetings(attended), min_occasions)
 
     in_crowds = materialize(join_null_safe(attended, crowds, _GROUP))
     meetings = materialize(_meetings(join_null_safe(attended, crowds, _GROUP, "left_anti")))
     candidates = union_all([meetings.select("a", "b"), _prefix_pairs(in_crowds, min_occasions)])
     all_meetings = union_all([meetings, _meetings_in_crowds(candidates.distinct(), in_crowds)])
-    return _count_occasions(all_meetings).where(f"shared >= {min_occasions}").drop("shared")
+    return _often_enough(all_meetings, min_occasions)
 
 
 def _attendance(memberships: DataFrame) -> DataFrame:
@@ -51,9 +51,9 @@ def _tally(meetings: DataFrame) -> DataFrame:
     return meetings.groupBy("a", "b", *doubtful).agg(*named(meetings="count(*)"))
 
 
-def _count_occasions(tallies: DataFrame) -> DataFrame:
-    shared = "coalesce(sum(if(doubtful IS NULL, meetings, 0)), 0) + count(DISTINCT doubtful)"
-    return tallies.groupBy("a", "b").agg(*named(shared=shared))
+def _often_enough(tallies: DataFrame, min_occasions: int) -> DataFrame:
+    shared = named(shared="sum(if(doubtful IS NULL, meetings, 0)) + count(DISTINCT doubtful)")
+    return tallies.groupBy("a", "b").agg(*shared).where(f"shared >= {min_occasions}").drop("shared")
 
 
 def _meetings(in_small_groups: DataFrame) -> DataFrame:
@@ -86,8 +86,7 @@ def _meetings_in_crowds(pairs: DataFrame, in_crowds: DataFrame) -> DataFrame:
     loads = in_crowds.groupBy("member").agg(*named(crowds="count(*)"))
     for side in "ab":
         pairs = join_null_safe(pairs, loads.toDF(side, f"{side}_crowds"), side)
-    pairs = pairs.selectExpr("if(a_crowds <= b_crowds, struct(a, b), struct(b a, a b)) AS pair")
-    met = pairs.select("pair.*")
+    met = pairs.select(*named(a="if(a_crowds < b_crowds, a, b)", b="if(a_crowds < b_crowds, b, a)"))
     for side, known in (("a", []), ("b", _GROUP)):
         own = in_crowds.selectExpr(*_GROUP, f"member AS {side}", f"twice AS {side}_twice")
         met = join_null_safe(met, own, [side, *known])

@@ -61,7 +61,9 @@ def _by_joins(edges: DataFrame, damping: float, steps: int) -> DataFrame:
                 .groupBy("node")
                 .agg(*named(outgoing="max(outgoing)", before="max(score)"), score.alias("score"))
                 .observe(
-                    sums, *named(sent="sum(score * sign(outgoing))", moved="sum(abs(score - before))")
+                    sums, *named(
+                        sent="sum(score * sign(outgoing))", moved="sum(abs(score - before))"
+                    )
                 )
             )
             sent = sums.get["sent"]

@@ -9,10 +9,8 @@ exact one than `tolerance` over the smallest penalty.
 """
 
 from pyspark.sql import Column, DataFrame, Observation
-from pyspark.sql import functions as F
 
 from touchline.frames import named, union_all
-from touchline.operators.joins import join_null_safe
 from touchline.storage.scratch import Scratch, materialize
 
 MAX_STEPS = 2_000
@@ -20,21 +18,27 @@ MAX_STEPS = 2_000
 _STATE = ("value", "residual", "direction", "image", "diagonal", "penalty")
 
 
-def solve_ridge(terms: DataFrame, targets: DataFrame, penalty: Column, tolerance: float) -> DataFrame:
+def solve_ridge(
+    terms: DataFrame, targets: DataFrame, penalty: Column, tolerance: float
+) -> DataFrame:
     """The `value` of every `unknown`. Each step is two joins and two sums over the stored `terms`.
 
     This is the form of Chronopoulos and Gear (1989) with a diagonal preconditioner. It needs all
     its inner products at the same point, so they are observed while a step's state is written.
     """
-    state = (
-        join_null_safe(terms, targets, "equation")
-        .groupBy("unknown")
-        .agg(*named(residual="sum(weight * target)", squares="sum(weight * weight)"))
-        .withColumn("penalty", penalty.cast("double"))
-        .selectExpr("*", "0D value", "0D direction", "0D image", "squares + penalty AS diagonal")
-    )
     with Scratch(terms.sparkSession) as scratch:
-        state = scratch.advance(state.select("unknown", *_STATE))
+        # Each sum reads a copy that is sorted by its own key, so it is mostly done on the map side.
+        by_equation, by_unknown = (
+            scratch.materialize(terms.select(*order, "weight").orderBy(*order))
+            for order in (["equation", "unknown"], ["unknown", "equation"])
+        )
+        state = scratch.advance(
+            by_unknown.join(targets.select("equation", "target"), "equation")
+            .groupBy("unknown")
+            .agg(*named(residual="sum(weight * target)", squares="sum(weight * weight)"))
+            .withColumn("penalty", penalty.cast("double"))
+            .selectExpr("*", "0D value", "0D direction", "0D image", "squares + penalty diagonal")
+        )
         previous_fit = step = None
         for _ in range(MAX_STEPS):
             sums = Observation()
@@ -43,7 +47,8 @@ def solve_ridge(terms: DataFrame, targets: DataFrame, penalty: Column, tolerance
                 fit="sum(residual * residual / diagonal)",
                 curvature="sum(residual * response / diagonal)",
             )
-            state = scratch.advance(_with_response(state, terms).observe(sums, *products))
+            state = _with_response(state, by_equation, by_unknown)
+            state = scratch.advance(state.observe(sums, *products))
             error, fit, curvature = (sums.get[name] for name in ("error", "fit", "curvature"))
             if error is None or error <= tolerance:
                 return materialize(state.select("unknown", "value"))
@@ -53,30 +58,29 @@ def solve_ridge(terms: DataFrame, targets: DataFrame, penalty: Column, tolerance
     raise ArithmeticError(f"no solution within {MAX_STEPS} steps")
 
 
-def _with_response(state: DataFrame, terms: DataFrame) -> DataFrame:
+def _with_response(state: DataFrame, by_equation: DataFrame, by_unknown: DataFrame) -> DataFrame:
     """Add `response`: the normal matrix times the preconditioned residual."""
-    probes = state.selectExpr("unknown", "residual / diagonal AS probe")
     effects = (
-        join_null_safe(terms, probes, "unknown")
+        by_equation.join(state.selectExpr("unknown", "residual / diagonal AS probe"), "unknown")
         .groupBy("equation")
         .agg(*named(effect="sum(weight * probe)"))
     )
     parts = [
-        join_null_safe(terms, effects, "equation").selectExpr("unknown", "weight * effect response"),
-        state.withColumn("response", F.expr("penalty * residual / diagonal")),
+        by_unknown.join(effects, "equation").selectExpr("unknown", "weight * effect AS response"),
+        state.selectExpr("unknown", *_STATE, "penalty * residual / diagonal AS response"),
     ]
     sums = {name: f"sum({name})" for name in (*_STATE, "response")}
     return union_all(parts).groupBy("unknown").agg(*named(**sums))
 
 
 def _moved(state: DataFrame, inertia: float, step: float) -> DataFrame:
-    direction = F.expr("residual / diagonal") + inertia * F.col("direction")
-    image = F.col("response") + inertia * F.col("image")
-    return state.withColumns(
-        {
-            "direction": direction,
-            "image": image,
-            "value": F.col("value") + step * direction,
-            "residual": F.col("residual") - step * image,
-        }
+    turned = state.selectExpr(
+        "* EXCEPT (direction, image)",
+        f"residual / diagonal + {inertia}D * direction AS direction",
+        f"response + {inertia}D * image AS image",
+    )
+    return turned.selectExpr(
+        "* EXCEPT (value, residual)",
+        f"value + {step}D * direction AS value",
+        f"residual - {step}D * image AS residual",
     )

@@ -1,23 +1,20 @@
 """Jobs that build the whole warehouse from the raw tables in `data_dir`."""
 
-from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.defaults import RUN_DATE
-from touchline.frames import concurrently, local_frame
-from touchline.models.definitions import MODELS, by_layer, with_dependents
+from touchline.frames import local_frame, side_by_side
+from touchline.models.definitions import MODELS, by_layer
 from touchline.plans.warehouse import Warehouse
 from touchline.quality.declarations import checks_on
 from touchline.quality.runner import count_failures, report
-from touchline.sources.raw import RAW_COLUMNS, RawTables, loaded_before
+from touchline.sources.raw import RAW_COLUMNS
 
 PASSED, FAILED, SKIPPED = "passed", "failed", "skipped"
 
-LAST_RELEASE = datetime(2026, 1, 1)
-
 
 class NodeResult(NamedTuple):
     """How a raw table or model fared in a gated build."""
@@ -57,13 +54,10 @@ def build_with_test_gates(
     failures = {}
 
     def test(names: list[str]) -> None:
-        found, sizes = concurrently(
+        found, sizes = side_by_side(
             spark,
-            lambda job: job(),
-            [
-                lambda: count_failures(spark, warehouse, checks_on(names)),
-                lambda: warehouse.row_counts(names),
-            ],
+            lambda: count_failures(spark, warehouse, checks_on(names)),
+            lambda: warehouse.row_counts(names),
         )
         failures.update(found)
         for name in names:
@@ -83,52 +77,3 @@ def build_with_test_gates(
     schema = "node string, status string, failed_tests bigint, row_count bigint"
     nodes = local_frame(spark, results.values(), schema)
     return warehouse.record("run_results", nodes, "How each node fared in the latest gated build.")
-
-
-def build_trial(
-    spark: SparkSession,
-    data_dir: str,
-    changed: Sequence[str],
-    production: str | None,
-    trial: str | None,
-    released_at: datetime,
-    run_date: date,
-) -> tuple[Warehouse, list[str]]:
-    """A trial warehouse that defers to production, and the models that were built in it."""
-    raw = RawTables(spark, data_dir)
-    live = Warehouse(spark, loaded_before(raw, released_at), production, run_date)
-    if production is None:
-        live.build()
-    usable = production is None or live.attach()
-    sandbox = Warehouse(
-        spark, raw, trial, run_date, view_prefix="trial_", defer_to=live if usable else None
-    )
-    rebuilt = with_dependents(changed) if usable else list(MODELS)
-    sandbox.build(rebuilt, full_refresh=True)
-    return sandbox, rebuilt
-
-
-def rebuild_changed_models(
-    spark: SparkSession,
-    data_dir: str,
-    changed: Sequence[str] = ("stg_appearances",),
-    production: str | None = None,
-    trial: str | None = None,
-    released_at: datetime = LAST_RELEASE,
-    run_date: date = RUN_DATE,
-) -> DataFrame:
-    """Build the `changed` models and their dependents below `trial`, reading all else from production.
-
-    Production sees the games and appearances loaded before `released_at`, and is built first if no
-    folder is given for it. If the given folder holds no complete build, the trial builds everything.
-    """
-    sandbox, rebuilt = build_trial(spark, data_dir, changed, production, trial, released_at, run_date)
-    production_rows = sandbox.defer_to.row_counts(MODELS) if sandbox.defer_to else {}
-    trial_rows = sandbox.row_counts(rebuilt)
-    rows = [
-        (name, "rebuilt" if name in rebuilt else "deferred", production_rows.get(name), trial_rows.get(name))
-        for name in MODELS
-    ]
-    return local_frame(
-        spark, rows, "model string, action string, production_rows bigint, trial_rows bigint"
-    )

@@ -32,4 +32,4 @@ def materialize_incremental(
         return
     stored = target.read_with_superseded()
     new_rows = rows_after_high_water(source, stored, source_time, target_time, lookback)
-    target.merge(build(new_rows), key, properties=properties)
+    target.merge(build(new_rows), key, properties)

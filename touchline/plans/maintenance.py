@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from touchline.defaults import START_OF_2024, START_OF_2025, START_OF_2026
 from touchline.models import staging
 from touchline.models.versions import APPEARANCE_KEY, VALUATION_KEY, current_appearances
 from touchline.operators.dedupe import latest_per_key
@@ -20,16 +21,12 @@ from touchline.sources.raw import RawTables, loaded_before, loaded_between, scan
 from touchline.storage.scratch import scratch_path
 from touchline.storage.table import materialize_table, table_at
 
-YEARLY_RUNS = (datetime(2024, 1, 1), datetime(2025, 1, 1), datetime(2026, 1, 1))
-TWO_YEARLY_RUNS = (datetime(2024, 1, 1), datetime(2026, 1, 1))
-CONTRIBUTIONS_ADDED_AT = datetime(2025, 1, 1)
-
 
 def incremental_player_appearances(
     spark: SparkSession,
     data_dir: str,
     target: str | None = None,
-    cutoffs: Sequence[datetime] = YEARLY_RUNS,
+    cutoffs: Sequence[datetime] = (START_OF_2024, START_OF_2025, START_OF_2026),
     full_refresh: bool = False,
 ) -> DataFrame:
     """Merge the appearances loaded after the enriched table's high-water mark into it.
@@ -47,9 +44,9 @@ def merge_valuations(
     spark: SparkSession,
     data_dir: str,
     target: str | None = None,
-    cutoffs: Sequence[datetime] = TWO_YEARLY_RUNS,
+    cutoffs: Sequence[datetime] = (START_OF_2024, START_OF_2026),
 ) -> DataFrame:
-    """Keep one valuation per player and date. A later load replaces an earlier one, even by null."""
+    """Keep one valuation per player and date. A later load replaces an earlier, even by null."""
     valuations = scan_source(spark, data_dir, "raw_player_valuations")
     values = ["current_club_id", "market_value_in_eur", "loaded_timestamp", "source_file"]
     precedence = ["loaded_timestamp", "market_value_in_eur", "current_club_id", "source_file"]
@@ -68,7 +65,7 @@ def merge_with_new_column(
     spark: SparkSession,
     data_dir: str,
     target: str | None = None,
-    added_at: datetime = CONTRIBUTIONS_ADDED_AT,
+    added_at: datetime = START_OF_2025,
 ) -> DataFrame:
     """Keep appearance figures in a table that gains `goal_contributions` at `added_at`.
 

@@ -9,7 +9,7 @@ from touchline.storage.table import Table
 
 
 def clone_tables(spark: SparkSession, tables: Tables, destination: str) -> dict[str, str]:
-    """Copy each table that `destination` lacks. Tells for each whether it `exists` or was `copied`."""
+    """Copy the tables that `destination` lacks. Tells of each if it `exists` or was `copied`."""
 
     def clone(name: str) -> str:
         if source_exists(spark, destination, name):

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.defaults import RUN_TIME
+from touchline.frames import side_by_side
 from touchline.ingest.loader import Loader
 from touchline.plans.migration import clone_tables
 from touchline.plans.warehouse import Warehouse
@@ -32,9 +33,12 @@ def refresh_from_landing(
     """
     target = target or scratch_path(spark)
     raw_dir = f"{target}/raw"
-    clone_tables(spark, RawTables(spark, data_dir), raw_dir)
-    loader = Loader(spark, raw_dir, merged=MERGED_BY_ID)
-    files = loader.load(open_landing(spark, landing or data_dir), loaded_at)
+    folder, _ = side_by_side(
+        spark,
+        lambda: open_landing(spark, landing or data_dir),
+        lambda: clone_tables(spark, RawTables(spark, data_dir), raw_dir),
+    )
+    files = Loader(spark, raw_dir, merged=MERGED_BY_ID).load(folder, loaded_at)
 
     warehouse = Warehouse(spark, raw_dir, target, loaded_at.date())
     warehouse.record("landed_files", files, "What the latest refresh did with each landed file.")

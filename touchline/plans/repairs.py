@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.defaults import START_OF_2025
 from touchline.models import direct, staging
 from touchline.models.gold import PERFORMANCE_GRAIN
 from touchline.models.intermediate import GAME_COLUMNS, game_details, with_results
@@ -17,8 +18,6 @@ from touchline.sources.raw import RawTables, Tables, loaded_before, loaded_betwe
 from touchline.storage.scratch import materialize
 from touchline.storage.table import DELETED, Table, table_at
 
-FACT_BUILT_AT = datetime(2025, 1, 1)
-
 _LOAD_TIME = "appearance_loaded_timestamp"
 _FACT_KEY = "player_performance_sk"
 
@@ -35,7 +34,8 @@ def fill_in_games(table: Table, key: list[str], raw: Tables) -> DataFrame:
     Only the repaired rows are written. Returns what was repaired, and how late each game was.
     """
     stored = table.read()
-    delivered = fill_defaults(raw["raw_appearances"], {"player_club_id": staging.NO_CLUB}).selectExpr(
+    appearances = fill_defaults(raw["raw_appearances"], {"player_club_id": staging.NO_CLUB})
+    delivered = appearances.selectExpr(
         *APPEARANCE_KEY, f"loaded_timestamp AS {_LOAD_TIME}", "game_id", "player_club_id"
     )
     early = lookup(delivered, _games(raw), "game_id", "inner").where(f"game_loaded > {_LOAD_TIME}")
@@ -64,7 +64,7 @@ def appearances_as_loaded(raw: Tables) -> DataFrame:
 
 
 def repair_late_games(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Keep each appearance's result in a table, and repair those whose game was loaded after them."""
+    """Keep each appearance's result in a table, and repair those whose game came after them."""
     raw, table = RawTables(spark, data_dir), table_at(spark, target)
     if not table.exists():
         table.create(appearances_as_loaded(raw))
@@ -98,7 +98,7 @@ def update_performance_fact(table: Table, raw: Tables, since: datetime) -> DataF
 
 
 def performance_fact_changes(
-    spark: SparkSession, data_dir: str, target: str | None = None, since: datetime = FACT_BUILT_AT
+    spark: SparkSession, data_dir: str, target: str | None = None, since: datetime = START_OF_2025
 ) -> DataFrame:
     """Apply the appearances loaded `since` to the stored performance fact, and list what changed.
 

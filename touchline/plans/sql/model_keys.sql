@@ -2,7 +2,8 @@
 SELECT 'stg_appearances' AS model, appearance_player_sk AS key FROM {{stg_appearances}}
 UNION ALL SELECT 'stg_games', game_sk FROM {{stg_games}}
 UNION ALL SELECT 'stg_player_valuations', player_valuation_sk FROM {{stg_player_valuations}}
-UNION ALL SELECT unnest(['stg_players', 'int_players', 'dim_players']), player_sk FROM {{stg_players}}
+UNION ALL SELECT unnest(['stg_players', 'int_players', 'dim_players']),
+                 player_sk FROM {{stg_players}}
 UNION ALL SELECT unnest(['stg_clubs', 'int_clubs', 'dim_clubs']), club_sk FROM {{stg_clubs}}
 UNION ALL SELECT unnest(['stg_competitions', 'int_competitions', 'dim_competitions']),
                  competition_sk FROM {{stg_competitions}}

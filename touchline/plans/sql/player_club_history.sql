@@ -6,7 +6,8 @@ WITH days AS (
 ), spells AS (
     SELECT player_id, club_id, min(date) AS valid_from, count(*) AS observations
     FROM (SELECT *, rank() OVER (PARTITION BY player_id ORDER BY date)
-                    - rank() OVER (PARTITION BY player_id, club_id ORDER BY date) AS spell FROM days)
+                    - rank() OVER (PARTITION BY player_id, club_id ORDER BY date) AS spell
+          FROM days)
     GROUP BY player_id, club_id, spell
 )
 SELECT player_id, rank() OVER career AS version, club_id, valid_from,

@@ -86,7 +86,7 @@ class Warehouse:
         return rows
 
     def record(self, name: str, rows: DataFrame, description: str) -> DataFrame:
-        """Keep a report about the warehouse at `<target>/reports/<name>`, and return it as stored."""
+        """Keep a report at `<target>/reports/<name>`, and return it as stored."""
         return materialize_table(rows, f"{self.target}/reports/{name}", description)
 
     def row_counts(self, names: Iterable[str]) -> dict[str, int]:

@@ -68,7 +68,11 @@ def describe_top_values(tables: Tables, limit: int) -> DataFrame:
     counts = value_counts(tables).where("value IS NOT NULL")
     top = top_per_group(counts, COLUMN, [F.desc("row_count"), "value"], limit)
     return top.join(per_column(tables, filled="count({x})"), COLUMN).selectExpr(
-        *COLUMN, "place", "value AS value_text", "row_count AS value_count", "row_count / filled share"
+        *COLUMN,
+        "place",
+        "value AS value_text",
+        "row_count AS value_count",
+        "row_count / filled AS share",
     )
 
 

@@ -107,4 +107,6 @@ def profile_histograms(spark: SparkSession, data_dir: str, bins: int = 50) -> Da
 def profile_load_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each load of appearances departs from the one before, to spot a changed source."""
     appearances = scan_source(spark, data_dir, "raw_appearances")
-    return describe_drift(appearances.select("loaded_timestamp", *DRIFT_COLUMNS), "loaded_timestamp")
+    return describe_drift(
+        appearances.select("loaded_timestamp", *DRIFT_COLUMNS), "loaded_timestamp"
+    )

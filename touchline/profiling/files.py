@@ -29,7 +29,7 @@ def describe_files(files: CsvFiles, names: list[str]) -> DataFrame:
             )
         )
     )
-    status = "CASE WHEN header IS NULL THEN 'empty' WHEN malformed THEN 'unreadable' ELSE 'profiled' END"
+    status = "if(header IS NULL, 'empty', if(malformed, 'unreadable', 'profiled'))"
     listed = local_frame(figures.sparkSession, [(name,) for name in names], "file_name string")
     return (
         listed.join(files.headers, "file_name", "left")
@@ -60,7 +60,9 @@ def describe_fields(files: CsvFiles) -> DataFrame:
     )
 
 
-def profile_landing_files(spark: SparkSession, data_dir: str, reports: str | None = None) -> DataFrame:
+def profile_landing_files(
+    spark: SparkSession, data_dir: str, reports: str | None = None
+) -> DataFrame:
     """Profile every CSV file. Writes the tables `files`, which is returned, and `columns`.
 
     An empty or unreadable file is reported as such and has no bearing on the others.
@@ -73,7 +75,9 @@ def profile_landing_files(spark: SparkSession, data_dir: str, reports: str | Non
         overview = materialize_table(
             describe_files(files, names), f"{reports}/files", "One row per landed CSV file."
         )
-        readable = files.headers.join(overview.where("status = 'profiled'"), "file_name", "left_semi")
+        readable = files.headers.join(
+            overview.where("status = 'profiled'"), "file_name", "left_semi"
+        )
         materialize_table(
             describe_fields(CsvFiles(files.lines, readable)),
             f"{reports}/columns",

@@ -43,7 +43,9 @@ def column_list(tables: Tables) -> DataFrame:
         for place, name in enumerate(rows.columns, 1)
     ]
     spark = next(iter(tables.values())).sparkSession
-    return local_frame(spark, columns, "table_name string, column_name string, column_position bigint")
+    return local_frame(
+        spark, columns, "table_name string, column_name string, column_position bigint"
+    )
 
 
 def per_column(tables: Tables, **statistics: str) -> DataFrame:
@@ -51,7 +53,9 @@ def per_column(tables: Tables, **statistics: str) -> DataFrame:
 
     def one_table(table: str, rows: DataFrame) -> DataFrame:
         def one_column(name: str) -> str:
-            figures = [f"{sql.format(x=quoted(name))} AS {alias}" for alias, sql in statistics.items()]
+            figures = [
+                f"{sql.format(x=quoted(name))} AS {alias}" for alias, sql in statistics.items()
+            ]
             return f"struct({text_literal(name)} AS column_name, {', '.join(figures)})"
 
         wide = rows.selectExpr(f"array({', '.join(map(one_column, rows.columns))}) AS columns")

@@ -3,6 +3,7 @@
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.frames import named
 from touchline.operators.joins import lookup
@@ -34,14 +35,11 @@ def estimate_frequent_values(tables: Tables, share: float) -> DataFrame:
     midway between the two bounds.
     """
     reported, tracked = ceil(4 / share), ceil(40 / share)
-    sketches = per_column(
-        tables, top=f"approx_top_k({{x}}, {reported}, {tracked})::array<struct<item string, n long>>",
-        table_rows="count(*)",
-    )
-    return (
-        sketches.selectExpr(*COLUMN, "inline(top) AS (value_text, count_estimate)", "table_rows")
-        .where(f"value_text IS NOT NULL AND count_estimate >= {0.75 * share} * table_rows")
+    top = f"approx_top_k({{x}}, {reported}, {tracked})::array<struct<item string, rows bigint>>"
+    estimates = per_column(tables, top=top, table_rows="count(*)").selectExpr(
+        *COLUMN, "inline(top) AS (value_text, count_estimate)", "table_rows"
     )
+    return estimates.dropna().where(f"count_estimate >= {0.75 * share} * table_rows")
 
 
 def player_sketches(appearances: DataFrame) -> DataFrame:
@@ -70,7 +68,7 @@ def approx_column_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """The key values that dominate the appearances, such as catch-all ids and giant competitions."""
+    """The key values that dominate the appearances, like catch-all ids and giant competitions."""
     keys = raw_columns(spark, data_dir, {"raw_appearances": KEY_COLUMNS})
     return estimate_frequent_values(keys, share).drop("table_name")
 
@@ -79,16 +77,18 @@ def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper quantiles of market value per year and position."""
     raw = RawTables(spark, data_dir)
     valuations = filter_not_null(raw["raw_player_valuations"], ["date", "market_value_in_eur"])
-    estimates = f"percentile_approx(market_value_in_eur, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})"
+    estimates = F.percentile_approx("market_value_in_eur", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
         lookup(valuations, raw["raw_players"].select("player_id", "position"), "player_id")
         .groupBy(*named(valuation_year="bigint(year(date))", position="nvl(position, 'Missing')"))
-        .agg(*named(valuations="count(*)", q=estimates))
+        .agg(*named(valuations="count(*)"), estimates.alias("q"))
         .selectExpr("* EXCEPT (q)", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
     )
 
 
-def approx_players_rollup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def approx_players_rollup(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Store a sketch of the players per competition and year, and answer all grains from those."""
     sketches = player_sketches(scan_source(spark, data_dir, "raw_appearances"))
     return roll_up_sketches(materialize_table(sketches, target, "Mergeable sketches of players."))

@@ -1,6 +1,7 @@
 WITH amounts(table_name, column_name, cents) AS (
     SELECT 'raw_appearances', 'minutes_played', minutes_played::HUGEINT * 100 FROM raw_appearances
-    UNION ALL SELECT 'raw_appearances', 'date', (date - DATE '1970-01-01') * 100 FROM raw_appearances
+    UNION ALL SELECT 'raw_appearances', 'date', (date - DATE '1970-01-01') * 100
+              FROM raw_appearances
     UNION ALL SELECT 'raw_transfers', 'transfer_fee', (transfer_fee::DECIMAL(30, 2) * 100)::HUGEINT
               FROM raw_transfers
     UNION ALL SELECT 'raw_player_valuations', 'market_value_in_eur',

@@ -1,5 +1,6 @@
 WITH shares AS (
-    SELECT *, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY at_load, column_name) AS share
+    SELECT *, count(*) AS n,
+           count(*) / sum(count(*)) OVER (PARTITION BY at_load, column_name) AS share
     FROM (SELECT loaded_timestamp AS at_load,
                  unnest(['competition_id', 'goals', 'minutes_played']) AS column_name,
                  unnest([competition_id, goals::TEXT, minutes_played::TEXT]) AS value

@@ -122,7 +122,9 @@ def quarantine_appearances(
         key = f"{parent}_id"
         rows = flag_existing(rows, key, raw[f"raw_{parent}s"], key, f"known_{parent}")
     broken = [F.when(F.expr(test), reason) for reason, test in QUARANTINE_RULES.items()]
-    judged = rows.select(*raw["raw_appearances"].columns, F.concat_ws(",", *broken).alias("reasons"))
+    judged = rows.select(
+        *raw["raw_appearances"].columns, F.concat_ws(",", *broken).alias("reasons")
+    )
 
     target = target or scratch_path(spark)
     parts = {
@@ -166,7 +168,9 @@ def appearance_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         kept.groupBy(*fact_row, "known_game", "source_file")
         .agg(*named(n="count(*)", minutes="sum(minutes_played)"))
         .withColumn("total_minutes", F.sum("minutes").over(Window.partitionBy(*fact_row)))
-        .selectExpr("source_file", f"stack(2, {late_fate}, n, 'superseded', -n) AS (fate, row_count)")
+        .selectExpr(
+            "source_file", f"stack(2, {late_fate}, n, 'superseded', -n) AS (fate, row_count)"
+        )
     )
     totals = union_all([early, late]).groupBy("source_file", "fate")
     return totals.agg(*named(row_count="sum(row_count)")).where("row_count > 0")

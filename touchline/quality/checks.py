@@ -1,4 +1,4 @@
-"""The kinds of data test. Each selects its offenders from the tables, and passes if it finds none."""
+"""The kinds of data test. Each selects its offenders, and passes if there are none."""
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass

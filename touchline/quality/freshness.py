@@ -33,7 +33,9 @@ def check_freshness(
     status = F.when(older_than(warn_after), "warn").otherwise("pass")
     if error_after is not None:
         status = F.when(older_than(error_after), "error").otherwise(status)
-    return latest.withColumns({"age_seconds": F.expr(f"bigint(floor({seconds}))"), "status": status})
+    return latest.withColumns(
+        {"age_seconds": F.expr(f"bigint(floor({seconds}))"), "status": status}
+    )
 
 
 def check_source_freshness(

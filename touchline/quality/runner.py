@@ -22,7 +22,9 @@ REPORT_SCHEMA = (
 )
 
 
-def count_failures(spark: SparkSession, tables: Tables, checks: Sequence[Check]) -> dict[Check, int]:
+def count_failures(
+    spark: SparkSession, tables: Tables, checks: Sequence[Check]
+) -> dict[Check, int]:
     """How many offenders each test has."""
     counters = {
         RowCheck: _row_failures,
@@ -61,7 +63,9 @@ def orphan_values(
     """The `value_counts` of the values that lack their parent, with their link's `check_no`."""
     parents = list(dict.fromkeys((link.parent, link.parent_column) for link in links))
     keys = union_all(
-        tables[table].select(F.lit(number).alias("parent_no"), F.col(column).cast("string").alias("value"))
+        tables[table].select(
+            F.lit(number).alias("parent_no"), F.col(column).cast("string").alias("value")
+        )
         for number, (table, column) in enumerate(parents)
     )
     numbers = [parents.index((link.parent, link.parent_column)) for link in links]

@@ -38,7 +38,7 @@ WITH tests(table_name, column_names, rule, detail) AS (VALUES
     SELECT table_name, unnest(json_keys(record)) AS column_name, unnest(record ->> '$.*') AS value
     FROM records
 )
-SELECT * FROM {{test_verdicts}}
+SELECT * FROM {{check_verdicts}}
 UNION ALL
 SELECT 'fct_player_performance', '*', 'non_negative', count(*), if(count(*) = 0, 'pass', 'fail')
 FROM {{fct_player_performance}}

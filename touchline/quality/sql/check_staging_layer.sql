@@ -40,9 +40,10 @@ WITH tests(table_name, column_names, rule, detail) AS (VALUES
     FROM (SELECT player_transfer_sk, player_id FROM {{stg_transfers}}) tested
     UNION ALL
     SELECT 'stg_player_valuations', to_json(tested)
-    FROM (SELECT player_valuation_sk, player_id, current_club_id FROM {{stg_player_valuations}}) tested
+    FROM (SELECT player_valuation_sk, player_id, current_club_id
+          FROM {{stg_player_valuations}}) tested
 ), cells AS (
     SELECT table_name, unnest(json_keys(record)) AS column_name, unnest(record ->> '$.*') AS value
     FROM records
 )
-SELECT * FROM {{test_verdicts}}
+SELECT * FROM {{check_verdicts}}

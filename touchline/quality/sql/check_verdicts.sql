@@ -1,4 +1,4 @@
--- Reads `tests` and `cells` (table_name, column_name, value), which the enclosing statement defines.
+-- Reads `tests` and `cells` (table_name, column_name, value), defined by the enclosing statement.
 -- A test's rule is 'key', 'required', 'link', 'required link' or 'list'.
 WITH counts AS (SELECT *, count(*) AS n FROM cells GROUP BY ALL),
      checks AS (
@@ -14,7 +14,8 @@ SELECT checks.table_name, checks.column_name, check_name,
            WHEN own.value IS NULL THEN if(check_name = 'not_null', own.n, 0)
            WHEN check_name = 'unique' THEN (own.n > 1)::INT
            WHEN check_name = 'relationship' THEN if(parent.n IS NULL, own.n, 0)
-           WHEN check_name = 'accepted_values' THEN (own.value NOT IN string_split(detail, ' '))::INT
+           WHEN check_name = 'accepted_values'
+               THEN (own.value NOT IN string_split(detail, ' '))::INT
        END), 0)::BIGINT AS failures,
        if(failures = 0, 'pass', 'fail') AS status
 FROM checks

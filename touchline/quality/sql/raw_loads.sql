@@ -1,5 +1,6 @@
 -- The rows and the latest load of each raw table.
-SELECT 'raw_appearances' AS table_name, count(*) AS row_count, max(loaded_timestamp) AS max_loaded_at
+SELECT 'raw_appearances' AS table_name, count(*) AS row_count,
+       max(loaded_timestamp) AS max_loaded_at
 FROM raw_appearances
 UNION ALL SELECT 'raw_games', count(*), max(loaded_timestamp) FROM raw_games
 UNION ALL SELECT 'raw_players', count(*), max(loaded_timestamp) FROM raw_players

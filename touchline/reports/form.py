@@ -1,36 +1,14 @@
-"""Following players from one appearance to the next.
-
-One catch-all player id can hold a large share of all appearances, so these jobs use `scan` in
-place of a window per player.
-"""
-
-from collections.abc import Mapping
+"""Following players from one appearance to the next."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.frames import named
-from touchline.models.versions import current_appearances
-from touchline.operators.ordered import (
-    Measure,
-    RowNumber,
-    RunningSum,
-    SumOfLastDays,
-    SumOfLastRows,
-    scan,
-)
+from touchline.models.histories import along_careers
+from touchline.operators.ordered import RowNumber, RunningSum, SumOfLastDays, SumOfLastRows
 from touchline.sources.raw import scan_source
 
 
-def _along_careers(appearances: DataFrame, measures: Mapping[str, Measure], *inputs: str) -> DataFrame:
-    """Compute `measures` from the columns `inputs` over each player's dated appearances in order."""
-    order = ["day", "appearance_id"]
-    numbered = appearances.withColumn("day", F.unix_date("date"))
-    dated = current_appearances(numbered).where("day IS NOT NULL").select("player_id", *order, *inputs)
-    measured = scan(dated, ["player_id"], order, measures, spread_like=numbered)
-    return measured.withColumn("date", F.date_from_unix_date("day"))
-
-
 def player_rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """At every appearance, the player's career goals, last five games and four-week workload."""
     measures = {
@@ -41,7 +19,7 @@ def player_rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
         "minutes_last_28_days": SumOfLastDays("minutes_played", "day", 28),
     }
     appearances = scan_source(spark, data_dir, "raw_appearances")
-    form = _along_careers(appearances, measures, "goals", "assists", "minutes_played")
+    form = along_careers(appearances, measures, "goals", "assists", "minutes_played")
     return form.select("player_id", "appearance_id", "date", *measures)
 
 
@@ -52,7 +30,7 @@ def scoring_streaks(spark: SparkSession, data_dir: str, min_length: int = 3) ->
     """
     blanks = {"blanks": RunningSum(F.expr("int((goals > 0) IS NOT TRUE)"))}
     return (
-        _along_careers(scan_source(spark, data_dir, "raw_appearances"), blanks, "goals")
+        along_careers(scan_source(spark, data_dir, "raw_appearances"), blanks, "goals")
         .where("goals > 0")
         .groupBy("player_id", "blanks")
         .agg(

@@ -103,7 +103,9 @@ def position_percentiles(
         .agg(*sums_or_zero(**_FACT_TOTALS, games_won="games_won"))
         .where(f"minutes >= {min_minutes}")
     )
-    positions = _players(spark, data_dir, "position").where(F.col("position").isin(*PLAYING_POSITIONS))
+    positions = _players(spark, data_dir, "position").where(
+        F.col("position").isin(*PLAYING_POSITIONS)
+    )
     figures = materialize(
         seasons.join(positions, "player_id").select(
             "player_id",
@@ -115,7 +117,10 @@ def position_percentiles(
         )
     )
     peers = ["season", "position"]
-    percentiles = {"contributions_per_90": "contributions_percentile", "win_share": "win_percentile"}
+    percentiles = {
+        "contributions_per_90": "contributions_percentile",
+        "win_share": "win_percentile",
+    }
     counts = (
         figures.unpivot(peers, list(percentiles), "figure", "value")
         .groupBy(*peers, "figure", "value")
@@ -176,13 +181,16 @@ def performance_by_club_played(spark: SparkSession, data_dir: str) -> DataFrame:
     The performance fact credits every season to the player's current club instead.
     """
     raw = RawTables(spark, data_dir)
-    games = raw["raw_games"].where("season IS NOT NULL").selectExpr(
-        "game_id", "season", "home_club_id", "away_club_id", "home_club_goals - away_club_goals margin"
-    )
-    at_home, away = "(player_club_id = home_club_id) IS TRUE", "(player_club_id = away_club_id) IS TRUE"
+    margin = "home_club_goals - away_club_goals AS margin"
+    games = raw["raw_games"].selectExpr("game_id", "season", "home_club_id", "away_club_id", margin)
+    # 1 at home and -1 away; null if the club is neither side, or both.
+    side = """
+        nullif(if(player_club_id = home_club_id, 1, 0) - if(player_club_id = away_club_id, 1, 0), 0)
+    """
     return (
         lookup(current_appearances(raw["raw_appearances"]), games, "game_id", "inner")
-        .withColumn("lead", F.expr(f"margin * nullif(int({at_home}) - int({away}), 0)"))
+        .where("season IS NOT NULL")
+        .withColumn("lead", F.expr(f"margin * {side}"))
         .groupBy("player_id", "player_club_id", "season", "competition_id")
         .agg(
             *named(appearances="count(*)"),
@@ -203,8 +211,9 @@ def age_curve(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("player_id", *named(year="year(date)"))
         .agg(*named(appearances="count(*)"), *sums_or_zero(**totals))
     )
+    players = _players(spark, data_dir, "position", "year(date_of_birth) AS born")
     return (
-        years.join(_players(spark, data_dir, "position", "year(date_of_birth) AS born"), "player_id")
+        years.join(players, "player_id")
         .withColumn("age", F.expr("bigint(year - born)"))
         .where("age IS NOT NULL")
         .groupBy("position", "age")

@@ -6,7 +6,8 @@ WITH sides AS (
     WHERE type = 'league' AND home_club_id != away_club_id
       AND season + home_club_goals + away_club_goals IS NOT NULL
 ), totals AS (
-    SELECT competition_id, season, club_id, count(*) AS played, count(*) FILTER (own > other) AS won,
+    SELECT competition_id, season, club_id, count(*) AS played,
+           count(*) FILTER (own > other) AS won,
            count(*) FILTER (own = other) AS drawn, count(*) FILTER (own < other) AS lost,
            sum(own)::BIGINT AS goals_for, sum(other)::BIGINT AS goals_against,
            3 * won + drawn AS points

@@ -2,7 +2,8 @@ WITH played AS (
     SELECT a.*, season,
            CASE WHEN home_club_id = away_club_id THEN NULL
                 WHEN player_club_id = home_club_id THEN home_club_goals - away_club_goals
-                WHEN player_club_id = away_club_id THEN away_club_goals - home_club_goals END AS margin
+                WHEN player_club_id = away_club_id THEN away_club_goals - home_club_goals
+                    END AS margin
     FROM {{current_appearances}} a JOIN raw_games USING (game_id)
     WHERE season IS NOT NULL
 )

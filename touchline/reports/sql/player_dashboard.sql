@@ -1,6 +1,7 @@
 SELECT * FROM (
     SELECT player_id, name AS player_name, count(season) AS seasons,
-           ifnull(sum(appearances), 0)::BIGINT AS appearances, ifnull(sum(goals), 0)::BIGINT AS goals,
+           ifnull(sum(appearances), 0)::BIGINT AS appearances,
+           ifnull(sum(goals), 0)::BIGINT AS goals,
            ifnull(sum(assists), 0)::BIGINT AS assists, ifnull(sum(minutes), 0)::BIGINT AS minutes,
            first(season ORDER BY goals DESC, season DESC) AS best_season
     FROM raw_players LEFT JOIN {{player_seasons}} USING (player_id)

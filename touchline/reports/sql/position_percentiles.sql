@@ -1,4 +1,5 @@
-SELECT player_id, season, position, minutes, (goals + assists) * 90 / minutes AS contributions_per_90,
+SELECT player_id, season, position, minutes,
+       (goals + assists) * 90 / minutes AS contributions_per_90,
        wins / appearances AS win_share, count(*) OVER alike AS peers,
        percent_rank() OVER (alike ORDER BY (goals + assists) / minutes) AS contributions_percentile,
        percent_rank() OVER (alike ORDER BY wins / appearances) AS win_percentile

@@ -31,7 +31,8 @@ def league_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     league_season = ["competition_id", "season"]
     totals = (
-        keep_existing(games.where("season IS NOT NULL"), "competition_id", leagues, "competition_id")
+        keep_existing(games, "competition_id", leagues, "competition_id")
+        .where("season IS NOT NULL")
         .selectExpr(*league_season, both_sides)
         .groupBy(*league_season, "club_id")
         .agg(*named(**figures))

@@ -1,7 +1,5 @@
 """The money side of transfers."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,28 +7,14 @@ from touchline.frames import named
 from touchline.functions.dates import date_key
 from touchline.functions.numbers import parse_euros
 from touchline.models import direct, gold
+from touchline.models.histories import MOVE, along_moves
 from touchline.models.staging import UNKNOWN
 from touchline.models.versions import current_transfers
 from touchline.operators.joins import join_calendar
-from touchline.operators.ordered import Measure, Previous, RowNumber, RunningSum, scan
+from touchline.operators.ordered import Previous, RowNumber, RunningSum
 from touchline.plans.warehouse import Warehouse
 from touchline.sources.raw import RawTables, scan_source
 
-MOVE_COLUMNS = ("transfer_date", "from_club_id", "to_club_id", "transfer_fee", "market_value_in_eur")
-
-
-def _along_moves(spark: SparkSession, data_dir: str, measures: Mapping[str, Measure]) -> DataFrame:
-    """Compute `measures` over each player's dated transfers in order."""
-    transfers = scan_source(spark, data_dir, "raw_transfers")
-    moves = current_transfers(transfers).where("transfer_date IS NOT NULL")
-    return scan(
-        moves.select("player_id", *MOVE_COLUMNS),
-        ["player_id"],
-        ["transfer_date", "to_club_id"],
-        measures,
-        spread_like=transfers,
-    )
-
 
 def transfer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's moves in order, with the fees so far and the change in market value."""
@@ -40,10 +24,10 @@ def transfer_history(spark: SparkSession, data_dir: str) -> DataFrame:
         "previous_date": Previous("transfer_date"),
         "previous_value": Previous("market_value_in_eur"),
     }
-    return _along_moves(spark, data_dir, measures).selectExpr(
+    return along_moves(scan_source(spark, data_dir, "raw_transfers"), measures).selectExpr(
         "player_id",
         "move_no",
-        *MOVE_COLUMNS,
+        *MOVE,
         "fees::decimal(38,2) AS running_fees",
         "bigint(datediff(transfer_date, previous_date)) AS days_since_previous",
         "market_value_in_eur - previous_value AS value_change",
@@ -57,8 +41,8 @@ def resale_profit(spark: SparkSession, data_dir: str) -> DataFrame:
         "bought_on": Previous("transfer_date"),
         "bought_for": Previous("transfer_fee"),
     }
-    sales = _along_moves(spark, data_dir, purchase).where("from_club_id = club_id")
-    return sales.selectExpr(
+    moves = along_moves(scan_source(spark, data_dir, "raw_transfers"), purchase)
+    return moves.where("from_club_id = club_id").selectExpr(
         "player_id",
         "club_id",
         "bought_on",
@@ -74,7 +58,7 @@ def fee_vs_market_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered transfer's fee against the player's value. A fee of 0 is a free transfer."""
     return direct.transfer_fact(RawTables(spark, data_dir)).selectExpr(
         "player_id",
-        *MOVE_COLUMNS,
+        *MOVE,
         "transfer_fee - market_value_in_eur AS premium",
         "try_divide(double(transfer_fee), double(market_value_in_eur)) AS fee_to_value",
     )
@@ -115,11 +99,12 @@ def transfers_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def club_transfer_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each club's transfer income and spending, beside the balance that its master record states."""
+    """Each club's transfer income and spending, beside the balance its master record states."""
     raw = RawTables(spark, data_dir)
+    both_sides = "stack(2, to_club_id, true, from_club_id, false) AS (club_id, buys)"
     totals = (
         current_transfers(raw["raw_transfers"])
-        .selectExpr("transfer_fee", "stack(2, to_club_id, true, from_club_id, false) AS (club_id, buys)")
+        .selectExpr("transfer_fee", both_sides)
         .groupBy("club_id")
         .agg(
             *named(
@@ -130,7 +115,9 @@ def club_transfer_balance(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
     )
-    clubs = raw["raw_clubs"].select("club_id", parse_euros(F.col("net_transfer_record")).alias("stated"))
+    clubs = raw["raw_clubs"].select(
+        "club_id", parse_euros(F.col("net_transfer_record")).alias("stated")
+    )
     return (
         clubs.join(totals, "club_id", "left")
         .fillna(0, totals.columns)

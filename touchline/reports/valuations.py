@@ -97,8 +97,9 @@ def transfer_impact(spark: SparkSession, data_dir: str, days: int = YEAR_DAYS) -
         for name in totals
         for label, end in periods.items()
     }
+    in_period = f"datediff(date, valued_on) < {days}"
     values = {
-        f"value_{label}": f"max(if(period = {end} AND datediff(date, valued_on) < {days}, value, NULL))"
+        f"value_{label}": f"max(value) FILTER (WHERE period = {end} AND {in_period})"
         for label, end in periods.items()
     }
     return (
@@ -109,7 +110,10 @@ def transfer_impact(spark: SparkSession, data_dir: str, days: int = YEAR_DAYS) -
 
 
 def squad_value_by_month(
-    spark: SparkSession, data_dir: str, first_month: date = FIRST_MONTH, last_month: date = LAST_MONTH
+    spark: SparkSession,
+    data_dir: str,
+    first_month: date = FIRST_MONTH,
+    last_month: date = LAST_MONTH,
 ) -> DataFrame:
     """Each club's squad value at every month's end.
 

@@ -38,7 +38,9 @@ def predict_game_outcome(
     ).withColumn("outcome", outcome)
     played = f"season < {season}"
     later = f"explode(sequence(greatest(season + 1, {season - CALIBRATION_SEASONS}), {season}))"
-    ratings = materialize(rate_clubs(games.where(played).selectExpr("*", f"{later} period"), PRIOR_GAMES))
+    ratings = materialize(
+        rate_clubs(games.where(played).selectExpr("*", f"{later} period"), PRIOR_GAMES)
+    )
 
     rated = games.withColumn("period", F.least("season", F.lit(season)))
     for side in (HOME, AWAY):
@@ -66,7 +68,9 @@ def predict_game_outcome(
     )
 
 
-def impute_player_position(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def impute_player_position(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Guess each regular player's position from their playing figures, height and foot.
 
     `split` tells whether the player's known position trained the model (`train`), was held out to

@@ -36,7 +36,9 @@ def fit_linear(examples: DataFrame, features: Sequence[str], label: str) -> Colu
     """Fit a ridge regression in one pass, and give its prediction; 0 if there are no examples."""
     values = _values(features)
     with Scratch(examples.sparkSession) as scratch:
-        stored = scratch.materialize(examples.select(F.array(*values).alias("x"), *named(label=label)))
+        stored = scratch.materialize(
+            examples.select(F.array(*values).alias("x"), *named(label=label))
+        )
         count = stored.count()
         if not count:
             return F.lit(0.0)
@@ -61,7 +63,9 @@ def fit_classifier(
         "x array<double>, label bigint, count bigint",
     )
     with Scratch(spark) as scratch:
-        stored = scratch.materialize(examples.groupBy(values.alias("x"), number).count().union(prior))
+        stored = scratch.materialize(
+            examples.groupBy(values.alias("x"), number).count().union(prior)
+        )
         strength = _regularisation(stored.agg(F.sum("count")).first()[0])
         regression = LogisticRegression(weightCol="count", regParam=strength, tol=1e-4)
         model = regression.fit(stored.withColumn("features", array_to_vector("x")))
@@ -74,7 +78,13 @@ def fit_classifier(
 
 
 def publish(
-    predictions: DataFrame, target: str | None, measure: str, *, rows: str, model: str, baseline: str
+    predictions: DataFrame,
+    target: str | None,
+    measure: str,
+    *,
+    rows: str,
+    model: str,
+    baseline: str,
 ) -> DataFrame:
     """Write the tables `predictions` and `evaluation` below `target`, and return the former.
 

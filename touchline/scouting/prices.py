@@ -50,12 +50,13 @@ def _record_before_each_year(valuations: DataFrame, appearances: DataFrame) -> D
     )
     career = Window.partitionBy("player_id").orderBy("year")
     earlier = career.rowsBetween(Window.unboundedPreceding, -1)
+    last_year = career.rangeBetween(-1, -1)
     return yearly.select(
         "player_id",
         "year",
         *[F.last(name, True).over(earlier).alias(name) for name in ("last_date", "last_level")],
         F.avg("mean_level").over(career.rangeBetween(-2, -1)).alias("recent_level"),
-        *[F.sum(name).over(career.rangeBetween(-1, -1)).alias(name) for name in ("minutes", "involvements")],
+        *[F.sum(name).over(last_year).alias(name) for name in ("minutes", "involvements")],
     )
 
 
@@ -102,7 +103,9 @@ def predict_market_value(
     cases = materialize(
         _with_player(join_null_safe(valuations, history, ["player_id", "year"]), raw, "date")
     ).withColumn("baseline", F.coalesce("last_level", F.ln(F.lit(median.value if median else 1.0))))
-    change = fit_linear(cases.where("year < 0"), _value_features(), clamp("level - baseline", -3, 3))
+    change = fit_linear(
+        cases.where("year < 0"), _value_features(), clamp("level - baseline", -3, 3)
+    )
     forecast = F.exp(F.col("baseline") + F.greatest(F.least(change, F.lit(5)), F.lit(-5)))
     predictions = cases.where("year = 0").select(
         "player_id", "date", "actual_value", forecast.alias("predicted_value"), "baseline"

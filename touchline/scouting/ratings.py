@@ -81,7 +81,8 @@ def _rate_by_joins(pairings: DataFrame, penalty: float) -> DataFrame:
     # The home advantage has no penalty, but any one game ties it to the ratings this firmly.
     firmness = penalty / (3 + penalty)
     penalties = F.when(F.col("unknown.club_id").isNull(), 0).otherwise(penalty)
-    solution = solve_ridge(terms, equations, penalties, ACCURACY * firmness).select("unknown.*", "value")
+    solution = solve_ridge(terms, equations, penalties, ACCURACY * firmness)
+    solution = solution.select("unknown.*", "value")
     advantages = solution.where("club_id IS NULL").selectExpr("period", "value AS home_advantage")
     return solution.withColumnRenamed("value", "rating").join(advantages, "period")
 

@@ -52,7 +52,9 @@ def _proven_players(raw: Tables, fact: DataFrame, run_date: date) -> DataFrame:
         .agg(*figures)
         .where(f"minutes >= {MIN_MINUTES}")
         .join(players, "player_id")
-        .selectExpr(*players.columns, "minutes", "involvements / minutes attack", "points / games form")
+        .selectExpr(
+            *players.columns, "minutes", "involvements / minutes attack", "points / games form"
+        )
     )
     norms = records.groupBy("position").agg(
         *[F.avg(name).alias(f"{name}_mean") for name in ("attack", "form")],
@@ -63,7 +65,9 @@ def _proven_players(raw: Tables, fact: DataFrame, run_date: date) -> DataFrame:
     valued = raw["raw_player_valuations"].where(
         (F.col("market_value_in_eur") > 0) & (F.col("date") <= run_date)
     )
-    values = latest_per_key(valued, ["player_id"], ["date", "loaded_timestamp", "market_value_in_eur"])
+    values = latest_per_key(
+        valued, ["player_id"], ["date", "loaded_timestamp", "market_value_in_eur"]
+    )
     return (
         records.join(F.broadcast(norms), "position")
         .selectExpr(*players.columns, f"{blend} * minutes / (minutes + {MIN_MINUTES}) AS quality")
@@ -74,10 +78,14 @@ def _proven_players(raw: Tables, fact: DataFrame, run_date: date) -> DataFrame:
 def _needs(raw: Tables, players: DataFrame, run_date: date) -> DataFrame:
     """Per club and position: the `budget`, the players short of depth, and the present quality.
 
-    A club can afford the highest fee it paid lately, or the value of its best player if that is more.
+    A club can afford the highest fee it paid lately, or its dearest player's value if that is more.
     """
-    lately = F.col("transfer_date").between(F.add_months(F.lit(run_date), -12 * RECENT_YEARS), run_date)
-    fees = current_transfers(raw["raw_transfers"]).where(lately).select("to_club_id", "transfer_fee")
+    lately = F.col("transfer_date").between(
+        F.add_months(F.lit(run_date), -12 * RECENT_YEARS), run_date
+    )
+    fees = current_transfers(raw["raw_transfers"]).where(lately).select(
+        "to_club_id", "transfer_fee"
+    )
     amounts = fees.union(players.select("current_club_id", "market_value_in_eur"))
     budgets = (
         amounts.toDF("club_id", "amount")
@@ -137,7 +145,9 @@ def transfer_target_shortlist(
     raw = RawTables(spark, data_dir)
     fact = performance_fact(spark, data_dir, warehouse)
     players = materialize(_proven_players(raw, fact, run_date))
-    for_sale = players.where(f"age BETWEEN 16 AND {MAX_AGE} AND market_value_in_eur > 0").selectExpr(
+    for_sale = players.where(
+        f"age BETWEEN 16 AND {MAX_AGE} AND market_value_in_eur > 0"
+    ).selectExpr(
         "*", f"quality + ({MAX_AGE} - age) / 20 AS appeal"
     )
     targets = (

@@ -22,7 +22,9 @@ def playing_styles(appearances: DataFrame, min_minutes: int = MIN_MINUTES) -> Da
     totals = sums_or_zero(
         minutes="minutes_played", goals="goals", assists="assists", cards="yellow_cards"
     )
-    careers = current_appearances(appearances).groupBy("player_id").agg(*totals, *named(n="count(*)"))
+    careers = current_appearances(appearances).groupBy("player_id").agg(
+        *totals, *named(n="count(*)")
+    )
     return careers.where(f"minutes >= {max(min_minutes, 1)}").select(
         "player_id",
         "minutes",

@@ -59,7 +59,9 @@ class CsvFiles:
 
         A record with a wrong number of fields gives a single row whose `index` is null.
         """
-        return self.records().selectExpr("* EXCEPT (fields)", "posexplode_outer(fields) (index, value)")
+        return self.records().selectExpr(
+            "* EXCEPT (fields)", "posexplode_outer(fields) (index, value)"
+        )
 
     def per_column(self, figures: DataFrame) -> DataFrame:
         """One row per header field, with the `figures` found for its file and `index`, if any."""
@@ -81,8 +83,8 @@ class CsvFiles:
             for place, name in enumerate(columns, 1)
         ]
         values = [
-            f"element_at(fields, places[{number}])::{spark_type(data_type)} AS {quoted(name)}"
-            for number, (name, data_type) in enumerate(columns.items())
+            f"try_cast(fields[places[{number}] - 1] AS {spark_type(kind)}) AS {quoted(name)}"
+            for number, (name, kind) in enumerate(columns.items())
         ]
         records = self.annotated("places", f"array({', '.join(places)})").records()
         return records.selectExpr(*values, "file_name AS _file_name", "position AS _position")

@@ -141,7 +141,7 @@ def _with_origin(text: DataFrame) -> DataFrame:
     )
     in_parts = F.col("tail").startswith(_PARTS_PREFIX)
     folder_name = F.substr(F.substring_index("tail", "/", 1), F.lit(len(_PARTS_PREFIX) + 1))
-    part_number = F.substring_index(F.substring_index("leaf", "-", 2), "-", -1).cast("int")
+    part_number = F.substring_index(F.substring_index("leaf", "-", 2), "-", -1).try_cast("int")
     return located.select(
         F.when(in_parts, _unquote(folder_name)).otherwise(F.col("leaf")).alias("file_name"),
         F.when(in_parts, part_number).otherwise(0).alias("part"),

@@ -43,7 +43,6 @@ class Commit:
     base: Sequence[str] = ()
     merges: Sequence[str] = ()
     key: Sequence[str] = ()
-    newest_by: str | None = None
     properties: Properties = field(default_factory=dict)
 
     @property
@@ -62,14 +61,15 @@ class Table:
         self.spark = spark
         self.path = path
         self._commits = Location(spark, f"{path}/_commits")
+        self._last_seen: int | None = None
 
     def exists(self) -> bool:
-        return self._newest_commit_file() is not None
+        return self._newest_number() > 0
 
     def current(self) -> Commit:
         """The newest commit; number 0 if the table does not exist."""
-        name = self._newest_commit_file()
-        return Commit(**json.loads((self._commits / name).read_text())) if name else Commit()
+        number = self._newest_number()
+        return Commit(**json.loads(self._commit_file(number).read_text())) if number else Commit()
 
     def read(self) -> DataFrame:
         """The rows as they stand now. Later writes do not affect the returned frame."""
@@ -115,25 +115,17 @@ class Table:
         return self._scan([folder], rows.schema)
 
     def merge(
-        self,
-        rows: DataFrame,
-        key: Sequence[str],
-        *,
-        newest_by: str | None = None,
-        properties: Properties | None = None,
+        self, rows: DataFrame, key: Sequence[str], properties: Properties | None = None
     ) -> DataFrame:
         """Replace or insert `rows`, which hold each key once. One marked `DELETED` removes its key.
 
         Only the batch is written; it is applied when the table is read, so a merge costs as much
-        as its batch however large the table is. With `newest_by`, a row does not replace one with
-        a greater value in that column. New columns are added, and are null in untouched rows.
-        Returns `rows` as read back.
+        as its batch however large the table is. New columns are added, and are null in untouched
+        rows. Returns `rows` as read back.
         """
-        if newest_by and DELETED in rows.columns:
-            raise ValueError("deletes carry no version, so they cannot be ordered by newest_by")
         commit = self.current()
-        if (list(commit.key), commit.newest_by) != (list(key), newest_by):
-            commit = replace(self._compacted(commit), key=list(key), newest_by=newest_by)
+        if list(commit.key) != list(key):
+            commit = replace(self._compacted(commit), key=list(key))
         schema = widen_schema(commit.columns, rows.drop(DELETED).schema)
         commit = replace(commit, schema=schema.jsonValue())
         if not commit.base:
@@ -150,8 +142,17 @@ class Table:
         if commit.merges:
             self._commit(self._compacted(commit))
 
-    def _newest_commit_file(self) -> str | None:
-        return max((name for name in self._commits.names() if name.endswith(".json")), default=None)
+    def _commit_file(self, number: int) -> Location:
+        return self._commits / f"{number:012d}.json"
+
+    def _newest_number(self) -> int:
+        """The commits are listed only once; after that it is enough to look for a successor."""
+        if self._last_seen is None:
+            numbers = [name.removesuffix(".json") for name in self._commits.names()]
+            self._last_seen = max(map(int, filter(str.isdigit, numbers)), default=0)
+        while self._commit_file(successor := self._last_seen + 1).exists():
+            self._last_seen = successor
+        return self._last_seen
 
     def _published(self) -> Commit:
         commit = self.current()
@@ -163,7 +164,7 @@ class Table:
         """Publish the successor of `commit`. This fails if another writer did so first."""
         merged = {**commit.properties, **(properties or {})}
         successor = replace(commit, number=commit.number + 1, properties=merged)
-        (self._commits / f"{successor.number:012d}.json").create_text(json.dumps(asdict(successor)))
+        self._commit_file(successor.number).create_text(json.dumps(asdict(successor)))
 
     def _write(self, rows: DataFrame) -> str:
         folder = f"data-{uuid4().hex}"
@@ -179,19 +180,17 @@ class Table:
         return self.spark.read.schema(schema).parquet(*map(self._resolve, folders))
 
     def _pending(self, commit: Commit) -> DataFrame:
-        """The winning row or delete marker of every key that the merges touch."""
+        """The last row or delete marker of every key that the merges touch."""
         schema = commit.columns.add(_COMMIT_NO, "long").add(DELETED, "boolean")
         rows = self._scan(commit.merges, schema)
-        if len(commit.merges) == 1:
-            return rows
-        order = [commit.newest_by, _COMMIT_NO] if commit.newest_by else [_COMMIT_NO]
-        return latest_per_key(rows, commit.key, order)
+        return rows if len(commit.merges) == 1 else latest_per_key(rows, commit.key, [_COMMIT_NO])
 
     def _rows(self, commit: Commit) -> DataFrame:
         base = self._scan(commit.base, commit.columns)
         if not commit.merges:
             return base
-        return _live(merge_upsert(base, self._pending(commit), commit.key, commit.newest_by))
+        touched = self._scan(commit.merges, commit.columns)
+        return merge_upsert(base, _live(self._pending(commit)), commit.key, touched)
 
     def _compacted(self, commit: Commit) -> Commit:
         if not commit.merges:

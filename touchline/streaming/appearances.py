@@ -34,7 +34,9 @@ def enriched_writer(appearances: DataFrame, raw: Tables, table: Table) -> DataSt
     def enrich(batch: DataFrame) -> DataFrame:
         return enforce_contract(direct.enriched_appearances(raw, batch), model.contract, model.name)
 
-    return stream_upsert(appearances, enrich, table, [model.key], model.high_water_column)
+    return stream_upsert(
+        appearances, enrich, table, [model.key], target_time=model.high_water_column
+    )
 
 
 def player_totals_writer(appearances: DataFrame, table: Table) -> DataStreamWriter:

@@ -24,7 +24,9 @@ from touchline.streaming.feed import catch_up
 FILE_WAVES = 2
 
 
-def stream_ingest(folder: str, loader: Loader, loaded_at: datetime | None = None) -> DataStreamWriter:
+def stream_ingest(
+    folder: str, loader: Loader, loaded_at: datetime | None = None
+) -> DataStreamWriter:
     """Load each file that arrives in `folder` for one of the loader's tables, exactly once.
 
     A rejected file is noted in `loader.log()` and the stream goes on. Without `loaded_at`, rows
@@ -37,7 +39,8 @@ def stream_ingest(folder: str, loader: Loader, loaded_at: datetime | None = None
 
     meant = F.col("file_name").rlike(rf"\A{deliveries_for(loader.tables)}\z")
     writer = watch_lines(loader.spark, folder).where(meant).writeStream.foreachBatch(load)
-    return writer.option("checkpointLocation", f"{loader.target}/_checkpoints/{'+'.join(loader.tables)}")
+    checkpoint = f"{loader.target}/_checkpoints/{'-'.join(loader.tables)}"
+    return writer.option("checkpointLocation", checkpoint)
 
 
 def _ingest_archive(archive: DataFrame, loader: Loader, loaded_at: datetime, waves: int) -> None:
@@ -68,7 +71,8 @@ def stream_ingest_valuations(
     loader = Loader(spark, target or scratch_path(spark), tables=[name])
     loader.table(name).declare(raw_schema(name))
     if holds_archive(spark, data_dir):
-        _ingest_archive(read_archive(spark, data_dir, deliveries_for([name])), loader, loaded_at, waves)
+        archive = read_archive(spark, data_dir, deliveries_for([name]))
+        _ingest_archive(archive, loader, loaded_at, waves)
     else:
         catch_up(spark, stream_ingest(data_dir, loader, loaded_at))
     return loader.table(name).read()

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -64,18 +64,25 @@ class GameMatcher:
         known = self.table.current().properties
         latest = batch.agg(*[F.max(clock).cast("string") for clock in _CLOCKS]).first()
         marks = {clock: mark or known.get(clock) for clock, mark in zip(_CLOCKS, latest)}
-        too_old = {
-            own: (F.col(own) + self.patience < F.lit(marks[other]).cast("timestamp_ntz")).eqNullSafe(True)
-            for own, other in zip(_CLOCKS, reversed(_CLOCKS))
-        }
+
+        def overdue(own: str, other: str) -> Column:
+            mark = F.lit(marks[other]).cast("timestamp_ntz")
+            return F.coalesce(F.col(own) + self.patience < mark, F.lit(False))
+
         events = union_all([self.waiting(), batch])
         paired = self._paired(events)
-        settled = F.expr("game_id IS NULL OR game_loaded IS NOT NULL") | too_old["appearance_loaded"]
-        recent_games = events.where(F.isnotnull("game_loaded") & ~too_old["game_loaded"])
+        decided = F.expr("game_id IS NULL OR game_loaded IS NOT NULL")
+        settled = decided | overdue("appearance_loaded", "game_loaded")
+        games = events.where("game_loaded IS NOT NULL")
+        waiting = [
+            paired.where(~settled),
+            games.where(~overdue("game_loaded", "appearance_loaded")),
+        ]
 
         folder = f"_waiting/{uuid4().hex}"
-        union_all([paired.where(~settled), recent_games]).write.parquet(f"{self.table.path}/{folder}")
-        self.table.append(self._results(paired.where(settled)), {**properties, **marks, "waiting": folder})
+        union_all(waiting).write.parquet(f"{self.table.path}/{folder}")
+        results = self._results(paired.where(settled))
+        self.table.append(results, {**properties, **marks, "waiting": folder})
 
     @staticmethod
     def _paired(events: DataFrame) -> DataFrame:
@@ -85,7 +92,7 @@ class GameMatcher:
 
     def _results(self, paired: DataFrame) -> DataFrame:
         in_time = F.abs(F.col("game_loaded") - F.col("appearance_loaded")) <= self.patience
-        return paired.withColumn("matched", in_time.eqNullSafe(True)).selectExpr(
+        return paired.withColumn("matched", F.coalesce(in_time, F.lit(False))).selectExpr(
             *_APPEARANCE,
             "appearance_loaded",
             "matched",

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from touchline.frames import local_frame, named, union_all
+from touchline.frames import as_literal, local_frame, named, union_all
 from touchline.operators.aggregates import sums_or_zero
 from touchline.operators.joins import join_null_safe
+from touchline.operators.merge import without_outdated
 from touchline.storage.scratch import Scratch
 from touchline.storage.table import DELETED, Properties, Table
 
@@ -42,12 +43,27 @@ def _empty_batch(stream: DataFrame) -> DataFrame:
 
 
 def stream_upsert(
-    stream: DataFrame, build: Transform, table: Table, key: Sequence[str], newest_by: str
+    stream: DataFrame,
+    build: Transform,
+    table: Table,
+    key: Sequence[str],
+    source_time: str = "loaded_timestamp",
+    target_time: str = "loaded_timestamp",
 ) -> DataStreamWriter:
-    """Merge `build(batch)` by `key`. A row never replaces one that is greater in `newest_by`."""
+    """Merge `build(batch)` by `key`, except where the table has a row that was loaded later.
+
+    Only stored rows later than the batch's earliest can matter. While rows arrive in load order
+    there are none, which Parquet's statistics show without the table being read.
+    """
 
     def merge(batch: DataFrame, properties: Properties) -> None:
-        table.merge(build(batch), key, newest_by=newest_by, properties=properties)
+        later = table.read_with_superseded().where(
+            F.col(target_time) > as_literal(batch, F.min(source_time))
+        )
+        rows = build(batch)
+        if not later.isEmpty():
+            rows = without_outdated(rows, later, key, target_time)
+        table.merge(rows, key, properties)
 
     table.declare(build(_empty_batch(stream)).schema)
     return write_batches(stream, table, merge)
@@ -66,7 +82,7 @@ def stream_fold(
         with Scratch(table.spark) as scratch:
             news = scratch.materialize(summarise(batch))
             stored = join_null_safe(table.read(), news, key, "left_semi")
-            table.merge(combine(news, stored), key, properties=properties)
+            table.merge(combine(news, stored), key, properties)
 
     return write_batches(stream, table, merge)
 

@@ -54,7 +54,11 @@ def current_valuations_writer(valuations: DataFrame, table: Table) -> DataStream
     one row per player is therefore all the state there is.
     """
     entries = valuations.selectExpr(
-        "player_id", "date", "market_value_in_eur value", "loaded_timestamp loaded", "false is_stored"
+        "player_id",
+        "date",
+        "market_value_in_eur AS value",
+        "loaded_timestamp AS loaded",
+        "false AS is_stored",
     )
     table.declare(_SCHEMA)
     return stream_fold(entries.dropna(), _last_two, _changed_players, table, ["player_id"])
@@ -69,6 +73,8 @@ def stream_current_valuations(
 ) -> DataFrame:
     """Each player's live current and previous market value, despite late and corrected rows."""
     table = table_at(spark, target)
-    feed = open_feed(table, data_dir, {SOURCE: [*VALUATION_KEY, "market_value_in_eur"]}, inbox, waves)
+    feed = open_feed(
+        table, data_dir, {SOURCE: [*VALUATION_KEY, "market_value_in_eur"]}, inbox, waves
+    )
     feed.run(current_valuations_writer(feed.stream(SOURCE), table))
     return table.read().drop("current_loaded", "previous_loaded")

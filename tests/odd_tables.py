@@ -92,6 +92,7 @@ FILES = {
     ],
     "odd name+%20[x]_2.csv": ["a", "1,2"],
     "one_column.csv": ["a", " ", '""', "NULL", "a"],
+    "players_4.csv": ["\ufeff" + PLAYER_HEADER, "4,,,,,,,,,"],
     "players_3.txt": ["A note, not a delivery"],
     "players_x.csv": [PLAYER_HEADER],
 }

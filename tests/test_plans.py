@@ -30,6 +30,8 @@ def test_a_stopped_build_is_completed_by_the_next(spark, odd_dir, empty_dir, tar
 
     from_stored_fact = compare_player_seasons(spark, empty_dir, warehouse=target)
     assert_matches_sql(from_stored_fact, odd_dir, "compare_player_seasons")
+    by_name = builds.query_warehouse(spark.newSession(), empty_dir, f"FROM {FACT}", target)
+    assert_matches_sql(by_name, odd_dir, FACT)
 
 
 def test_a_gate_keeps_the_earlier_version_of_a_skipped_model(spark, odd_dir, empty_dir, target):

@@ -41,6 +41,7 @@ _JOBS = (
     # Building and maintaining the warehouse
     builds.build_warehouse,
     builds.build_with_test_gates,
+    builds.query_warehouse,
     trials.rebuild_changed_models,
     trials.diff_changed_models,
     maintenance.incremental_player_appearances,

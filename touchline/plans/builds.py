@@ -12,6 +12,7 @@ from touchline.plans.warehouse import Warehouse
 from touchline.quality.declarations import checks_on
 from touchline.quality.runner import count_failures, report
 from touchline.sources.raw import RAW_COLUMNS
+from touchline.storage.catalog import materialize_view
 
 PASSED, FAILED, SKIPPED = "passed", "failed", "skipped"
 
@@ -77,3 +78,21 @@ def build_with_test_gates(
     schema = "node string, status string, failed_tests bigint, row_count bigint"
     nodes = local_frame(spark, results.values(), schema)
     return warehouse.record("run_results", nodes, "How each node fared in the latest gated build.")
+
+
+def query_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    sql: str,
+    warehouse: str | None = None,
+    run_date: date = RUN_DATE,
+) -> DataFrame:
+    """Run SQL in which every raw table and model is available by name. Nothing is built.
+
+    Models are read from the built `warehouse` where it has them, and otherwise computed on the fly.
+    """
+    models = Warehouse(spark, data_dir, warehouse, run_date)
+    models.attach()
+    for name in (*RAW_COLUMNS, *MODELS):
+        materialize_view(models[name], name)
+    return spark.sql(sql)

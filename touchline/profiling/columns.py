@@ -17,6 +17,8 @@ from touchline.profiling.selection import (
 )
 from touchline.sources.raw import RAW_COLUMNS, RawTables, Tables
 
+_SKEWNESS = "if(min({x}) < max({x}), skewness({x}), NULL)"
+
 
 def describe_columns(tables: Tables) -> DataFrame:
     """Each column's rows, nulls, exact distinct values, and values that occur only once."""
@@ -42,7 +44,7 @@ def describe_numbers(tables: Tables) -> DataFrame:
         maximum="double(max({x}))",
         mean="avg(double({x}))",
         std_dev="stddev_samp({x})",
-        skewness="if(min({x}) < max({x}), skewness({x}), NULL)",
+        skewness=_SKEWNESS,
         kurtosis="if(min({x}) < max({x}), kurtosis({x}), NULL)",
     )
 
@@ -80,14 +82,15 @@ def describe_alerts(
     tables: Tables, missing_above: float, zeros_above: float, skewed_beyond: float
 ) -> DataFrame:
     """One row per column and finding that deserves a look, with the figure behind it."""
-    null_share, zero_share = "null_count / row_count", "try_divide(zero_count, value_count)"
+    null_share = "null_count / row_count"
+    shapes = per_column(of_type(tables, NumericType), zeros="avg(int({x} = 0))", skew=_SKEWNESS)
     alerts = {
         "empty": ("distinct_count = 0", "distinct_count"),
         "constant": ("distinct_count = 1", "distinct_count"),
         "unique": ("distinct_count = row_count", "distinct_count"),
         "missing": (f"{null_share} > {missing_above}", null_share),
-        "zeros": (f"{zero_share} > {zeros_above}", zero_share),
-        "skewed": (f"abs(skewness) > {skewed_beyond}", "skewness"),
+        "zeros": (f"zeros > {zeros_above}", "zeros"),
+        "skewed": (f"abs(skew) > {skewed_beyond}", "skew"),
     }
     stacked = ", ".join(
         f"'{alert}', if({test}, double({figure}), NULL)" for alert, (test, figure) in alerts.items()
@@ -95,7 +98,7 @@ def describe_alerts(
     return (
         describe_columns(tables)
         .where("row_count > 0")
-        .join(describe_numbers(tables), COLUMN, "left")
+        .join(shapes, COLUMN, "left")
         .selectExpr(*COLUMN, f"stack({len(alerts)}, {stacked}) AS (alert, measure)")
         .where("measure IS NOT NULL")
     )

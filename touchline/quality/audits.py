@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.frames import concurrently, named, union_all
+from touchline.frames import named, union_all
 from touchline.models import staging
 from touchline.models.versions import TRANSFER_KEY, VALUATION_KEY, current_appearances
 from touchline.operators.aggregates import sums_or_zero
@@ -15,7 +15,7 @@ from touchline.quality.declarations import FEET, POSITIONS
 from touchline.quality.runner import orphan_values
 from touchline.sources.raw import RAW_COLUMNS, RawTables, Tables
 from touchline.storage.scratch import scratch_path
-from touchline.storage.table import Table
+from touchline.storage.table import split_into_tables
 
 _PLAYER = ("raw_players", "player_id")
 _CLUB = ("raw_clubs", "club_id")
@@ -104,12 +104,11 @@ def unaccepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _with_known_parties(raw: Tables) -> DataFrame:
-    """Raw appearances with `known_club` and `known_player` as staging would judge them."""
+def _with_known_club(raw: Tables) -> DataFrame:
+    """Raw appearances with `known_club` as staging would judge it."""
     rows = raw["raw_appearances"].withColumn("club_id", F.col("player_club_id"))
     rows = fill_defaults(rows, {"club_id": staging.NO_CLUB})
-    rows = flag_existing(rows, "club_id", raw["raw_clubs"], "club_id", "known_club")
-    return flag_existing(rows, "player_id", raw["raw_players"], "player_id", "known_player")
+    return flag_existing(rows, "club_id", raw["raw_clubs"], "club_id", "known_club")
 
 
 def quarantine_appearances(
@@ -117,63 +116,59 @@ def quarantine_appearances(
 ) -> DataFrame:
     """Split the raw appearances into the tables `clean` and `quarantine`, and return the latter."""
     raw = RawTables(spark, data_dir)
-    rows = _with_known_parties(raw)
-    for parent in ("game", "competition"):
+    rows = _with_known_club(raw)
+    for parent in ("competition", "player", "game"):
         key = f"{parent}_id"
         rows = flag_existing(rows, key, raw[f"raw_{parent}s"], key, f"known_{parent}")
     broken = [F.when(F.expr(test), reason) for reason, test in QUARANTINE_RULES.items()]
-    judged = rows.select(
-        *raw["raw_appearances"].columns, F.concat_ws(",", *broken).alias("reasons")
+    columns = raw["raw_appearances"].columns
+    tables = split_into_tables(
+        rows.select(*columns, F.concat_ws(",", *broken).alias("reasons")),
+        F.expr("if(reasons = '', 'clean', 'quarantine')"),
+        {"clean": columns, "quarantine": [*columns, "reasons"]},
+        target or scratch_path(spark),
     )
-
-    target = target or scratch_path(spark)
-    parts = {
-        "quarantine": judged.where("reasons != ''"),
-        "clean": judged.where("reasons = ''").drop("reasons"),
-    }
-    quarantine, _ = concurrently(
-        spark, lambda name: Table(spark, f"{target}/{name}").replace(parts[name]), parts
-    )
-    return quarantine
+    return tables["quarantine"].read()
 
 
 def appearance_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per source file the appearances that reach the performance fact, and why others do not.
 
     Superseded rows are counted as the eligible ones minus the kept ones, which spares numbering
-    every copy of a much-repeated appearance.
+    every copy of a much-repeated appearance. Players are looked up last, for the counts alone.
     """
     raw = RawTables(spark, data_dir)
-    early_fate = """
-        CASE WHEN NOT known_club THEN 'unknown_club' WHEN NOT known_player THEN 'unknown_player'
-             WHEN appearance_id IS NULL THEN 'no_id' ELSE 'superseded' END
-    """
-    rows = _with_known_parties(raw).withColumn("fate", F.expr(early_fate))
-    early = rows.groupBy("source_file", "fate").agg(*named(row_count="count(*)"))
+    origin = ["source_file", "player_id"]
+    rows = _with_known_club(raw)
+    early_fate = "if(known_club, nvl2(appearance_id, 'superseded', 'no_id'), 'unknown_club')"
+    early = rows.groupBy(*origin, *named(fate=early_fate)).agg(*named(n="count(*)"))
 
     games = staging.stg_games(raw["raw_games"], raw["raw_clubs"])
     kept = star_enrich(
-        current_appearances(rows.where("known_club AND known_player")),
+        current_appearances(rows.where("known_club")),
         {
             "game_id": games.selectExpr("game_id", "season", "true AS known_game"),
             "competition_id": raw["raw_competitions"].select("competition_id", "name"),
         },
     )
-    fact_row = ["player_id", "season", "name"]
+    fact_row = Window.partitionBy("player_id", "season", "name")
     late_fate = """
         CASE WHEN known_game IS NULL THEN 'no_game' WHEN season IS NULL THEN 'no_season'
              WHEN total_minutes > 0 THEN 'counted' ELSE 'no_minutes' END
     """
     late = (
-        kept.groupBy(*fact_row, "known_game", "source_file")
-        .agg(*named(n="count(*)", minutes="sum(minutes_played)"))
-        .withColumn("total_minutes", F.sum("minutes").over(Window.partitionBy(*fact_row)))
-        .selectExpr(
-            "source_file", f"stack(2, {late_fate}, n, 'superseded', -n) AS (fate, row_count)"
-        )
+        kept.groupBy(*origin, "season", "name", "known_game")
+        .agg(*named(kept="count(*)", minutes="sum(minutes_played)"))
+        .withColumn("total_minutes", F.sum("minutes").over(fact_row))
+        .selectExpr(*origin, f"stack(2, {late_fate}, kept, 'superseded', -kept) AS (fate, n)")
+    )
+
+    counts = flag_existing(
+        union_all([early, late]), "player_id", raw["raw_players"], "player_id", "known_player"
     )
-    totals = union_all([early, late]).groupBy("source_file", "fate")
-    return totals.agg(*named(row_count="sum(row_count)")).where("row_count > 0")
+    fate = "if(known_player OR fate = 'unknown_club', fate, 'unknown_player')"
+    totals = counts.groupBy("source_file", *named(fate=fate)).agg(*named(row_count="sum(n)"))
+    return totals.where("row_count > 0")
 
 
 def reconcile_game_goals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,10 +44,12 @@ def read_archive(spark: SparkSession, data_dir: str, pattern: str | None = None)
 
 def write_files(archive: DataFrame, folder: str) -> None:
     """Lay archived lines out as files in the new `folder`. Many tasks share a large file."""
+    # Readers drop a byte order mark that opens a part, so an empty line goes before such text.
+    text = r"if(startswith(line_text, '\uFEFF'), '\r\n' || line_text, line_text) AS line_text"
     (
         archive.repartitionByRange("file_name", "line_no")
         .sortWithinPartitions("file_name", "line_no")
-        .select("line_text", "file_name")
+        .selectExpr(text, "file_name")
         .write.partitionBy("file_name")
         .option("maxRecordsPerFile", 0)
         .text(folder, lineSep="\r\n")

@@ -12,7 +12,7 @@ from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -99,9 +99,13 @@ class Table:
 
     def replace(self, rows: DataFrame, properties: Properties | None = None) -> DataFrame:
         """Make `rows` the whole table, and return them as read back."""
-        commit = replace(
-            self.current(), schema=rows.schema.jsonValue(), base=[self._write(rows)], merges=()
-        )
+        return self.adopt([self._write(rows)], rows.schema, properties)
+
+    def adopt(
+        self, folders: Sequence[str], schema: StructType, properties: Properties | None = None
+    ) -> DataFrame:
+        """Make the Parquet `folders`, given relative to the table, its whole content."""
+        commit = replace(self.current(), schema=schema.jsonValue(), base=folders, merges=())
         self._commit(commit, properties)
         return self._rows(commit)
 
@@ -220,3 +224,17 @@ def table_at(spark: SparkSession, target: str | None) -> Table:
 def materialize_table(rows: DataFrame, target: str | None, description: str = "") -> DataFrame:
     """Replace the table at `target`, or a scratch table, by `rows` and return them as read back."""
     return table_at(rows.sparkSession, target).replace(rows, {"description": description})
+
+
+def split_into_tables(
+    rows: DataFrame, table_name: Column, columns: Mapping[str, Sequence[str]], target: str
+) -> dict[str, Table]:
+    """Replace several tables below `target` in one pass, each by its rows and its `columns`."""
+    spark, run = rows.sparkSession, f"data-{uuid4().hex}"
+    rows.withColumn("part", table_name).write.partitionBy("part").parquet(f"{target}/{run}")
+    written = Location(spark, f"{target}/{run}").names()
+    tables = {name: Table(spark, f"{target}/{name}") for name in columns}
+    for name, table in tables.items():
+        folders = [f"../{run}/part={name}"] if f"part={name}" in written else []
+        table.adopt(folders, rows.select(*columns[name]).schema)
+    return tables

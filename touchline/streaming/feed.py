@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from threading import Lock
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -15,6 +15,7 @@ from touchline.storage.files import Location
 from touchline.storage.table import Table
 
 WAVES = 3
+ROWS_PER_PARTITION = 500_000
 
 # Unless the session says otherwise, state lives in RocksDB, where it may outgrow the heap.
 STATE_SETTINGS = {
@@ -25,20 +26,28 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _starting = Lock()
 
 
-def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a stream with the `STATE_SETTINGS`, and leave the session as it was."""
+def start(
+    spark: SparkSession, writer: DataStreamWriter, partitions: int | None = None
+) -> StreamingQuery:
+    """Start a stream with the `STATE_SETTINGS`, and leave the session as it was.
+
+    A stream keeps the number of shuffle `partitions` of its first start, by default the session's.
+    """
     with _starting:
         chosen = {name: spark.conf.get(name, text) for name, text in STATE_SETTINGS.items()}
+        if partitions:
+            chosen[_PARTITIONS] = str(partitions)
         with session_settings(spark, chosen):
             return writer.start()
 
 
-def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
+def catch_up(spark: SparkSession, writer: DataStreamWriter, partitions: int | None = None) -> None:
     """Start the stream from its checkpoint, work off all that has arrived, and stop it."""
-    query = start(spark, writer.trigger(availableNow=True))
+    query = start(spark, writer.trigger(availableNow=True), partitions)
     try:
         query.awaitTermination()
     finally:
@@ -64,7 +73,10 @@ class Feed:
 
 
 class Backfill(Feed):
-    """A feed that delivers stored tables in `waves` of consecutive loads, by way of `folder`."""
+    """A feed that delivers stored tables in `waves` of consecutive loads, by way of `folder`.
+
+    Waves are cut so that they share the first table's rows about equally.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, tables: Tables, waves: int):
         super().__init__(spark, f"{folder}/delivered")
@@ -74,7 +86,11 @@ class Backfill(Feed):
 
     def run(self, writer: DataStreamWriter) -> None:
         """Deliver the waves that still wait, and let the stream catch up after each."""
-        wave = self._wave_number()
+        load = epoch_micros("loaded_timestamp")
+        shares = [number / self._waves for number in range(1, self._waves + 1)]
+        first = next(iter(self._tables.values()))
+        rows, ends = first.agg(F.count("*"), F.percentile_approx(load, shares, 100)).first()
+        wave = sum(((load > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
 
         def split(name: str) -> None:
             parts = self._tables[name].withColumn("wave", wave).write.partitionBy("wave")
@@ -86,15 +102,12 @@ class Backfill(Feed):
                 part = self._waiting / name / f"wave={number}"
                 if part.exists():
                     part.move_to(self.inbox / name / f"wave-{number}")
-            catch_up(self.spark, writer)
+            catch_up(self.spark, writer, self._partitions(rows))
 
-    def _wave_number(self) -> Column:
-        """Waves are cut so that they share the first table's rows about equally."""
-        load = epoch_micros("loaded_timestamp")
-        shares = [number / self._waves for number in range(1, self._waves + 1)]
-        first = next(iter(self._tables.values()))
-        ends = first.agg(F.percentile_approx(load, shares, accuracy=100)).first()[0] or []
-        return sum(((load > end).cast("int") for end in ends[:-1]), F.lit(0))
+    def _partitions(self, rows: int) -> int:
+        """Spark cannot coalesce state partitions, so a small history gets fewer to begin with."""
+        enough = max(rows // ROWS_PER_PARTITION, self.spark.sparkContext.defaultParallelism)
+        return min(enough, int(self.spark.conf.get(_PARTITIONS)))
 
 
 def open_feed(

@@ -2,12 +2,14 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from tests.support import rows_of
+from tests.support import final_plan, rows_of
 from touchline.frames import local_frame
 from touchline.operators.merge import without_outdated
 from touchline.sources.seed import load_seed, write_seed
 from touchline.storage import table as tables
+from touchline.storage.catalog import register_table
 from touchline.storage.scratch import Scratch, shared_folder
 from touchline.storage.table import DELETED, Table
 
@@ -84,6 +86,31 @@ def test_piled_up_merges_are_combined(table, frame, monkeypatch, pending_share):
     assert rows_of(table.read()) == [(None, 0), (1, 2)]
 
 
+def test_a_partitioned_table_is_pruned_and_lets_rows_change_partition(table, frame):
+    table.replace(frame((1, 10), (2, 20), (3, None)).select("x", "key"), partition_by=["x"])
+    assert "PartitionFilters: [isnotnull(x" in final_plan(table.read().where("x = 10"))
+    table.merge(frame((1, 20)), ["key"])
+    table.compact()
+    assert rows_of(table.read()) == [(None, 3), (20, 1), (20, 2)]
+
+
+@pytest.mark.parametrize("rows", [[], [(1, 10)]])
+def test_a_catalog_name_follows_its_table(spark, table, frame, rows):
+    register_table(table, "shop", "stock")
+    table.replace(frame(*rows), partition_by=["key"])
+    register_table(table, "shop", "stock")
+    assert rows_of(spark.newSession().table("shop.stock")) == rows
+
+
+def test_a_split_empties_the_table_that_gets_no_rows(target, frame):
+    parts = {"small": ["key"], "large": ["key", "x"]}
+    for x in (100, 1):
+        split = tables.split_into_tables(
+            frame((1, x)), F.expr("if(x < 10, 'small', 'large')"), parts, target
+        )
+    assert (rows_of(split["small"].read()), rows_of(split["large"].read())) == ([(1,)], [])
+
+
 def test_scratch_space_is_in_the_shared_folder_and_cleans_up_after_itself(spark, frame):
     with Scratch(spark) as scratch:
         stored = scratch.materialize(frame((1, 1))).inputFiles()[0]

@@ -45,11 +45,16 @@ def as_literal(rows: DataFrame, aggregate: Column) -> Column:
     return F.lit(result.selectExpr("string(value)").first()[0]).cast(result.schema[0].dataType)
 
 
+def as_schema(schema: StructType | str) -> StructType:
+    """A schema that may be given in DDL form."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def local_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:
     """A DataFrame of a few known rows. It goes through Arrow, so Spark knows its size."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    struct = as_schema(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 

@@ -35,6 +35,7 @@ class Model:
     takes_run_date: bool = False
     from_raw: Callable[..., DataFrame] | None = None
     high_water_column: str | None = None
+    partition_by: tuple[str, ...] = ()
 
     @property
     def name(self) -> str:
@@ -91,6 +92,7 @@ _MODELS = (
         contracts.PERFORMANCE_FACT,
         TABLE,
         from_raw=direct.performance_fact,
+        partition_by=("season",),
     ),
     Model(
         gold.fct_player_transfers,

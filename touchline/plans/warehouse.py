@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from touchline.defaults import RUN_DATE
 from touchline.frames import concurrently, local_frame, named, union_all
-from touchline.models.definitions import INCREMENTAL, MODELS, VIEW, Model, by_layer
+from touchline.models.definitions import INCREMENTAL, MODELS, TABLE, VIEW, Model, by_layer
 from touchline.plans.incremental import materialize_incremental
 from touchline.quality.contract import enforce_contract
 from touchline.sources.raw import RawTables, Tables
@@ -22,8 +22,8 @@ class Warehouse:
     """The models over one set of raw tables, published to one place.
 
     Each layer has its own namespace. Stored models go to `<target>/<layer>/<model>`, and with a
-    `catalog` also into the database `<catalog>_<layer>`. Every published model is a session view
-    named `<view_prefix><model>` too, where the model's own prefix tells the layer.
+    `catalog` the gold ones also into the database `<catalog>_gold`. Every published model is a
+    session view named `<view_prefix><model>` too, where the model's own prefix tells the layer.
 
     Models that this warehouse has not published are read from `defer_to`, if there is one, and
     are otherwise computed on the fly.
@@ -138,10 +138,10 @@ class Warehouse:
                 properties=properties,
             )
         elif model.parents:
-            table.replace(self._define(model), properties)
+            table.replace(self._define(model), properties, model.partition_by)
         else:
             table.replace(self._seed(model), properties)
-        if self.catalog:
+        if self.catalog and model.stored_as == TABLE:
             register_table(table, f"{self.catalog}_{model.layer}", model.name)
         return table.read()
 

@@ -105,7 +105,7 @@ def unaccepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_known_club(raw: Tables) -> DataFrame:
-    """Raw appearances with `known_club` as staging would judge it."""
+    """Raw appearances with `known_club` by the rule that staging applies."""
     rows = raw["raw_appearances"].withColumn("club_id", F.col("player_club_id"))
     rows = fill_defaults(rows, {"club_id": staging.NO_CLUB})
     return flag_existing(rows, "club_id", raw["raw_clubs"], "club_id", "known_club")

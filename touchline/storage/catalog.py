@@ -14,23 +14,24 @@ def materialize_view(rows: DataFrame, name: str) -> DataFrame:
 
 
 def register_table(table: Table, database: str, name: str) -> None:
-    """Point `database.name` in the catalog at the table's current files, with its descriptions.
+    """Point `database.name` in the catalog at a table that was just replaced, with descriptions.
 
     The name is a permanent view, because a view can be switched to new files in one step.
     """
-    table.compact()
     spark, commit = table.spark, table.current()
-    columns = ", ".join(
-        f"{quoted(column.name)} COMMENT {text_literal(column.metadata.get('comment', ''))}"
-        for column in commit.columns
-    )
-    files = " UNION ALL ".join(
-        f"SELECT * FROM parquet.{quoted(Location(spark, folder).absolute())}"
-        for folder in table.folders()
-    )
-    description = text_literal(commit.properties.get("description", ""))
+    (folder,) = table.folders()
+    # A partitioned table without rows has no file to select from.
+    has_files = bool(table.read().inputFiles())
+    files = quoted(Location(spark, folder).absolute())
+    source = f"FROM parquet.{files}" if has_files else "LIMIT 0"
+    columns, values = [], []
+    for column in commit.columns:
+        own, comment = quoted(column.name), text_literal(column.metadata.get("comment", ""))
+        columns.append(f"{own} COMMENT {comment}")
+        values.append(f"{own if has_files else 'NULL'}::{column.dataType.simpleString()} AS {own}")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
     spark.sql(
-        f"CREATE OR REPLACE VIEW {quoted(database)}.{quoted(name)} ({columns}) "
-        f"COMMENT {description} AS {files}"
+        f"CREATE OR REPLACE VIEW {quoted(database)}.{quoted(name)} ({', '.join(columns)}) "
+        f"COMMENT {text_literal(commit.properties.get('description', ''))} "
+        f"AS SELECT {', '.join(values)} {source}"
     )

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.frames import local_frame
+from touchline.frames import as_schema, local_frame, union_all
 from touchline.operators.dedupe import latest_per_key
 from touchline.operators.merge import merge_upsert, widen_schema
 from touchline.storage.files import Location
@@ -40,6 +40,7 @@ class Commit:
 
     number: int = 0
     schema: dict = field(default_factory=StructType().jsonValue)
+    partition_by: Sequence[str] = ()
     base: Sequence[str] = ()
     merges: Sequence[str] = ()
     key: Sequence[str] = ()
@@ -49,6 +50,10 @@ class Commit:
     def columns(self) -> StructType:
         return StructType.fromJson(self.schema)
 
+    def widened(self, rows: DataFrame) -> "Commit":
+        """This version with any columns added that only `rows` has."""
+        return replace(self, schema=widen_schema(self.columns, rows.schema).jsonValue())
+
 
 class Table:
     """The table in the folder `path`.
@@ -78,7 +83,7 @@ class Table:
     def read_with_superseded(self) -> DataFrame:
         """The stored rows before merges are applied: a plain scan, enough for a high-water mark."""
         commit = self._published()
-        return self._scan([*commit.base, *commit.merges], commit.columns)
+        return self._scan(commit, [*commit.base, *commit.merges])
 
     def folders(self) -> list[str]:
         """The folders the table reads now. Retention may remove any other data folder."""
@@ -88,35 +93,38 @@ class Table:
     def declare(self, schema: StructType | str) -> None:
         """Make the table exist, without rows, so that it can be read before its first write."""
         if not self.exists():
-            columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._commit(Commit(schema=columns.jsonValue()))
+            self.adopt([], as_schema(schema))
 
     def create(self, rows: DataFrame) -> None:
         """Write a table that must not exist yet."""
         if self.exists():
             raise FileExistsError(self.path)
-        self._commit(Commit(schema=rows.schema.jsonValue(), base=[self._write(rows)]))
-
-    def replace(self, rows: DataFrame, properties: Properties | None = None) -> DataFrame:
-        """Make `rows` the whole table, and return them as read back."""
-        return self.adopt([self._write(rows)], rows.schema, properties)
-
-    def adopt(
-        self, folders: Sequence[str], schema: StructType, properties: Properties | None = None
+        commit = Commit(schema=rows.schema.jsonValue())
+        self._commit(replace(commit, base=[self._write(commit, rows)]))
+
+    def replace(
+        self,
+        rows: DataFrame,
+        properties: Properties | None = None,
+        partition_by: Sequence[str] = (),
     ) -> DataFrame:
-        """Make the Parquet `folders`, given relative to the table, its whole content."""
-        commit = replace(self.current(), schema=schema.jsonValue(), base=folders, merges=())
+        """Make `rows` the whole table, and return them as read back."""
+        commit = replace(self.current(), schema=rows.schema.jsonValue(), partition_by=partition_by)
+        commit = replace(commit, base=[self._write(commit, rows)], merges=())
         self._commit(commit, properties)
         return self._rows(commit)
 
+    def adopt(self, folders: Sequence[str], schema: StructType) -> None:
+        """Make unpartitioned Parquet `folders`, given relative to the table, its whole content."""
+        content = {"schema": schema.jsonValue(), "partition_by": (), "base": folders, "merges": ()}
+        self._commit(replace(self.current(), **content))
+
     def append(self, rows: DataFrame, properties: Properties | None = None) -> DataFrame:
         """Add `rows`, and any columns the table lacks. Returns the added rows as read back."""
-        commit = self._compacted(self.current())
-        schema = widen_schema(commit.columns, rows.schema)
-        folder = self._write(rows)
-        commit = replace(commit, schema=schema.jsonValue(), base=[*commit.base, folder])
-        self._commit(commit, properties)
-        return self._scan([folder], rows.schema)
+        commit = self._compacted(self.current()).widened(rows)
+        folder = self._write(commit, rows)
+        self._commit(replace(commit, base=[*commit.base, folder]), properties)
+        return self._scan(commit, [folder])
 
     def merge(
         self, rows: DataFrame, key: Sequence[str], properties: Properties | None = None
@@ -128,15 +136,12 @@ class Table:
         rows. Returns `rows` as read back.
         """
         commit = self.current()
+        if not commit.base:
+            return self.append(_live(rows) if DELETED in rows.columns else rows, properties)
         if list(commit.key) != list(key):
             commit = replace(self._compacted(commit), key=list(key))
-        schema = widen_schema(commit.columns, rows.drop(DELETED).schema)
-        commit = replace(commit, schema=schema.jsonValue())
-        if not commit.base:
-            folder = self._write(_live(rows) if DELETED in rows.columns else rows)
-            self._commit(replace(commit, base=[folder]), properties)
-            return self._scan([folder], commit.columns)
-        folder = self._write(rows.withColumn(_COMMIT_NO, F.lit(commit.number).cast("long")))
+        commit = commit.widened(rows.drop(DELETED))
+        folder = self._write(commit, rows.withColumn(_COMMIT_NO, F.lit(commit.number).cast("long")))
         self._commit(self._tidied(replace(commit, merges=[*commit.merges, folder])), properties)
         return _live(self._pending(replace(commit, merges=[folder])))
 
@@ -170,48 +175,56 @@ class Table:
         successor = replace(commit, number=commit.number + 1, properties=merged)
         self._commit_file(successor.number).create_text(json.dumps(asdict(successor)))
 
-    def _write(self, rows: DataFrame) -> str:
-        folder = f"data-{uuid4().hex}"
-        rows.write.parquet(self._resolve(folder))
-        return folder
-
     def _resolve(self, folder: str) -> str:
         return f"{self.path}/{folder}"
 
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+    def _write(self, commit: Commit, rows: DataFrame) -> str:
+        folder = _new_folder()
+        rows.write.partitionBy(*commit.partition_by).parquet(self._resolve(folder))
+        return folder
+
+    def _scan(self, commit: Commit, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            return local_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*map(self._resolve, folders))
+            return local_frame(self.spark, [], commit.columns)
+        reader, paths = self.spark.read.schema(commit.columns), map(self._resolve, folders)
+        if not commit.partition_by:
+            return reader.parquet(*paths)
+        # Spark finds partitions below only one root at a time, and puts their columns last.
+        return union_all(map(reader.parquet, paths)).select(commit.columns.names)
 
     def _pending(self, commit: Commit) -> DataFrame:
         """The last row or delete marker of every key that the merges touch."""
         schema = commit.columns.add(_COMMIT_NO, "long").add(DELETED, "boolean")
-        rows = self._scan(commit.merges, schema)
+        rows = self._scan(replace(commit, schema=schema.jsonValue()), commit.merges)
         return rows if len(commit.merges) == 1 else latest_per_key(rows, commit.key, [_COMMIT_NO])
 
     def _rows(self, commit: Commit) -> DataFrame:
-        base = self._scan(commit.base, commit.columns)
+        base = self._scan(commit, commit.base)
         if not commit.merges:
             return base
-        touched = self._scan(commit.merges, commit.columns)
+        touched = self._scan(commit, commit.merges)
         return merge_upsert(base, _live(self._pending(commit)), commit.key, touched)
 
     def _compacted(self, commit: Commit) -> Commit:
         if not commit.merges:
             return commit
-        return replace(commit, base=[self._write(self._rows(commit))], merges=())
+        return replace(commit, base=[self._write(commit, self._rows(commit))], merges=())
 
     def _tidied(self, commit: Commit) -> Commit:
         if len(commit.merges) < MAX_PENDING_MERGES:
             return commit
         if self._size(commit.merges) > MAX_PENDING_SHARE * self._size(commit.base):
             return self._compacted(commit)
-        return replace(commit, merges=[self._write(self._pending(commit))])
+        return replace(commit, merges=[self._write(commit, self._pending(commit))])
 
     def _size(self, folders: Sequence[str]) -> int:
         return sum(Location(self.spark, self._resolve(folder)).size() for folder in folders)
 
 
+def _new_folder() -> str:
+    return f"data-{uuid4().hex}"
+
+
 def _live(rows: DataFrame) -> DataFrame:
     return rows.where(f"{DELETED} IS NOT TRUE").drop(_COMMIT_NO, DELETED)
 
@@ -230,11 +243,11 @@ def split_into_tables(
     rows: DataFrame, table_name: Column, columns: Mapping[str, Sequence[str]], target: str
 ) -> dict[str, Table]:
     """Replace several tables below `target` in one pass, each by its rows and its `columns`."""
-    spark, run = rows.sparkSession, f"data-{uuid4().hex}"
-    rows.withColumn("part", table_name).write.partitionBy("part").parquet(f"{target}/{run}")
-    written = Location(spark, f"{target}/{run}").names()
+    spark, shared = rows.sparkSession, _new_folder()
+    rows.withColumn("part", table_name).write.partitionBy("part").parquet(f"{target}/{shared}")
+    written = Location(spark, f"{target}/{shared}").names()
     tables = {name: Table(spark, f"{target}/{name}") for name in columns}
     for name, table in tables.items():
-        folders = [f"../{run}/part={name}"] if f"part={name}" in written else []
+        folders = [f"../{shared}/part={name}"] if f"part={name}" in written else []
         table.adopt(folders, rows.select(*columns[name]).schema)
     return tables

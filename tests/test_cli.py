@@ -16,6 +16,11 @@ def test_failing_data_tests_set_the_exit_code(spark, odd_dir, empty_dir):
     assert main(["run_quality_suite", empty_dir, *options]) == 0
 
 
+def test_missing_input_is_reported_in_one_line(spark, target, capsys):
+    assert main(["league_standings", target]) == 1
+    assert capsys.readouterr().err.startswith(f"no table at {target}")
+
+
 def test_options_are_typed_and_times_default_to_now():
     options = build_parser().parse_args(["check_source_freshness", "in", "--error-after", "1.5"])
     assert options.error_after == timedelta(hours=36)

@@ -83,14 +83,14 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and show the start of its result. Gives 1 if a test or contract failed."""
+    """Run one job and show the start of its result. Gives 1 if the data is missing or fails."""
     options = vars(build_parser().parse_args(arguments))
     job, output, master = JOBS[options.pop("job")], options.pop("output"), options.pop("master")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("touchline").setLevel(logging.INFO)
     try:
         result = job(get_session(master), **options)
-    except (DataTestError, ContractError) as failure:
+    except (DataTestError, ContractError, FileNotFoundError) as failure:
         print(failure, file=sys.stderr)
         return 1
     if output:

@@ -16,16 +16,25 @@ from touchline.ingest.loader import Loader, with_lineage
 from touchline.operators.joins import flag_existing
 from touchline.sources.csv_files import CsvFiles
 from touchline.sources.landing import open_landing
-from touchline.sources.raw import RAW_COLUMNS, scan_source
+from touchline.sources.raw import RAW_COLUMNS, TABLES_WITH_ID, scan_source
 from touchline.storage.scratch import Scratch, scratch_path
 from touchline.storage.table import Table
 
 
 def load_landing_zone(
-    spark: SparkSession, data_dir: str, target: str | None = None, loaded_at: datetime = RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    loaded_at: datetime = RUN_TIME,
+    merge_by_id: bool = False,
 ) -> DataFrame:
-    """Append every valid new file to its raw table, and report what became of each file."""
-    loader = Loader(spark, target or scratch_path(spark))
+    """Append every valid new file to its raw table, and report what became of each file.
+
+    With `merge_by_id`, a record that has an id replaces the rows with that id. This keeps the
+    master lists unique when they are delivered again.
+    """
+    merged = TABLES_WITH_ID if merge_by_id else ()
+    loader = Loader(spark, target or scratch_path(spark), merged=merged)
     return loader.load(open_landing(spark, data_dir), loaded_at)
 
 

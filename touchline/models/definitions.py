@@ -106,9 +106,16 @@ _MODELS = (
 MODELS = {model.name: model for model in _MODELS}
 
 
+def _known(names: Iterable[str]) -> set[str]:
+    names = set(names)
+    if unknown := names - MODELS.keys():
+        raise ValueError(f"no such model: {', '.join(sorted(unknown))}")
+    return names
+
+
 def by_layer(names: Iterable[str]) -> list[list[str]]:
     """The models grouped by layer, in build order. Models of one layer never read each other."""
-    wanted = {MODELS[name].name for name in names}
+    wanted = _known(names)
     layers = dict.fromkeys(MODELS[name].layer for name in MODELS if name in wanted)
     return [
         [name for name in MODELS if name in wanted and layer_of(name) == layer] for layer in layers
@@ -117,7 +124,7 @@ def by_layer(names: Iterable[str]) -> list[list[str]]:
 
 def with_dependents(names: Iterable[str]) -> list[str]:
     """The named models and all that read them, directly or not, in build order."""
-    affected = {MODELS[name].name for name in names}
+    affected = _known(names)
     for model in _MODELS:
         if affected.intersection(model.parents):
             affected.add(model.name)

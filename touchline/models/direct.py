@@ -5,9 +5,10 @@ master lists being unique, which the source tests verify.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchline.models import gold, intermediate, staging
-from touchline.models.versions import current_appearances
+from touchline.models.versions import current_figures
 from touchline.operators.joins import lookup
 from touchline.sources.raw import Tables
 
@@ -32,13 +33,22 @@ def performance_fact(raw: Tables, appearances: DataFrame | None = None) -> DataF
     """`fct_player_performance` for the given raw appearances, by default all of them.
 
     The players are joined after aggregating, when even the busiest player id is down to one row
-    per season and competition.
+    per season and competition. Known competitions go by a number while versions are resolved,
+    because rows without text need no sorting for that.
     """
     if appearances is None:
         appearances = raw["raw_appearances"]
+    competitions = staging.stg_competitions(raw["raw_competitions"])
+    number = F.xxhash64("competition_id")
+    staged = lookup(
+        staging.appearances_at_known_clubs(appearances, raw["raw_clubs"]),
+        competitions.select("competition_id", number.alias("competition_no")),
+        "competition_id",
+    )
+    figures = ["competition_no", "game_id", "player_club_id", "loaded_timestamp", *gold.MEASURES]
     results = intermediate.with_game_results(
-        current_appearances(staging.appearances_at_known_clubs(appearances, raw["raw_clubs"])),
-        staging.stg_competitions(raw["raw_competitions"]),
+        current_figures(staged, *figures).withColumnRenamed("competition_no", "competition_id"),
+        competitions.withColumn("competition_id", number),
         staging.stg_games(raw["raw_games"], raw["raw_clubs"]),
     )
     totals = gold.performance_totals(results, ["player_id", "season", "competition_name"])

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.models.versions import current_appearances, current_transfers
+from touchline.models.versions import current_figures, current_transfers
 from touchline.operators.ordered import Measure, scan
 
 MOVE = ("transfer_date", "from_club_id", "to_club_id", "transfer_fee", "market_value_in_eur")
@@ -21,8 +21,7 @@ def along_careers(
     """Compute `measures` from the columns `inputs` and `day` over the dated appearances."""
     order = ["day", "appearance_id"]
     numbered = appearances.withColumn("day", F.unix_date("date"))
-    current = current_appearances(numbered).select("player_id", *order, *inputs)
-    dated = current.where("day IS NOT NULL")
+    dated = current_figures(numbered, "day", *inputs).where("day IS NOT NULL")
     measured = scan(dated, ["player_id"], order, measures, spread_like=numbered)
     return measured.withColumn("date", F.date_from_unix_date("day"))
 

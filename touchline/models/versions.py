@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from touchline.operators.dedupe import latest_per_key
+from touchline.operators.dedupe import latest_per_key, newest_values
 from touchline.operators.projection import filter_not_null
 
 APPEARANCE_KEY = ("player_id", "appearance_id")
@@ -16,6 +16,12 @@ def current_appearances(appearances: DataFrame) -> DataFrame:
     return latest_per_key(identified, APPEARANCE_KEY, ["loaded_timestamp"])
 
 
+def current_figures(appearances: DataFrame, *columns: str) -> DataFrame:
+    """The key and some numeric or date `columns` of the `current_appearances`, found faster."""
+    identified = filter_not_null(appearances, APPEARANCE_KEY)
+    return newest_values(identified, APPEARANCE_KEY, "loaded_timestamp", columns)
+
+
 def current_transfers(transfers: DataFrame) -> DataFrame:
     """One row per player, day and buying club: the latest-loaded, then the most valuable."""
     order = ["loaded_timestamp", "transfer_fee", "market_value_in_eur", "from_club_id"]

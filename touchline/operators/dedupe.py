@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.frames import named, quoted
+
 
 def top_per_group(
     rows: DataFrame,
@@ -31,3 +33,15 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
 def latest_per_key(rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> DataFrame:
     """One row per key: the greatest by the columns `by`, with nulls lowest."""
     return first_per_key(rows, key, [F.desc(name) for name in by])
+
+
+def newest_values(
+    rows: DataFrame, key: Sequence[str], version: str, columns: Sequence[str]
+) -> DataFrame:
+    """Each key's `columns` at its greatest non-null `version`. Tied rows must be equal.
+
+    For numbers and dates this is a hash aggregate, which spares the two sorts of `latest_per_key`.
+    For text it is not, and is the slower of the two.
+    """
+    newest = {name: f"max_by({quoted(name)}, {quoted(version)})" for name in columns}
+    return rows.groupBy(*key).agg(*named(**newest))

@@ -1,10 +1,10 @@
 """Lookups and existence tests that stay balanced when one key holds much of a table.
 
-Nothing here forces a broadcast: Spark broadcasts a side whose size is under its threshold and
-shuffles otherwise, and adaptive execution then splits oversized partitions. It declines to split
-them, though, if the next aggregate or window could reuse the join's partitioning, and the hot key
-would end up in one task after all. These joins therefore compare with `<=>`, whose partitioning
-later steps cannot reuse, and exclude null keys beforehand where nulls must not match.
+Spark broadcasts a side whose size is under its threshold and shuffles otherwise, and adaptive
+execution then splits oversized partitions. It declines to split them, though, if the join shares
+its partitioning with an aggregate or window next to it, and the hot key would end up in one task
+after all. These joins therefore compare with `<=>`, whose partitioning no other step can share,
+and exclude null keys beforehand where nulls must not match.
 """
 
 from collections.abc import Mapping, Sequence

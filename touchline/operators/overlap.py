@@ -21,8 +21,8 @@ def frequent_companions(
 
     `memberships` has the non-null columns `occasion`, `group` and `member`, and may repeat rows.
     Members with too few occasions are set aside first. Small groups then count towards their pairs
-    directly. A crowded group is never expanded that way: it is only looked up for pairs that are
-    already candidates.
+    directly. Crowded groups are only looked up, for the pairs that met in a small group or pass
+    the prefix filter.
     """
     attended = materialize(_attendance(memberships))
     regulars = attended.groupBy("member").count().where(f"count >= {min_occasions}")

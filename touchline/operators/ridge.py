@@ -11,6 +11,7 @@ exact one than `tolerance` over the smallest penalty.
 from pyspark.sql import Column, DataFrame, Observation
 
 from touchline.frames import named, union_all
+from touchline.operators.joins import join_null_safe
 from touchline.storage.scratch import Scratch, materialize
 
 MAX_STEPS = 2_000
@@ -65,8 +66,9 @@ def _with_response(state: DataFrame, by_equation: DataFrame, by_unknown: DataFra
         .groupBy("equation")
         .agg(*named(effect="sum(weight * probe)"))
     )
+    weighted = join_null_safe(by_unknown, effects, "equation")
     parts = [
-        by_unknown.join(effects, "equation").selectExpr("unknown", "weight * effect AS response"),
+        weighted.selectExpr("unknown", "weight * effect AS response"),
         state.selectExpr("unknown", *_STATE, "penalty * residual / diagonal AS response"),
     ]
     sums = {name: f"sum({name})" for name in (*_STATE, "response")}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from touchline.defaults import START_OF_2024, START_OF_2025, START_OF_2026
 from touchline.models import staging
-from touchline.models.versions import APPEARANCE_KEY, VALUATION_KEY, current_appearances
+from touchline.models.versions import APPEARANCE_KEY, VALUATION_KEY, current_figures
 from touchline.operators.dedupe import latest_per_key
 from touchline.operators.projection import filter_not_null
 from touchline.plans.incremental import materialize_incremental
@@ -76,8 +76,8 @@ def merge_with_new_column(
     load_time = "appearance_loaded_timestamp"
 
     def figures(batch: DataFrame) -> DataFrame:
-        measures = ["goals", "assists", "minutes_played", f"loaded_timestamp AS {load_time}"]
-        return current_appearances(batch).selectExpr(*APPEARANCE_KEY, *measures)
+        current = current_figures(batch, "goals", "assists", "minutes_played", "loaded_timestamp")
+        return current.withColumnRenamed("loaded_timestamp", load_time)
 
     def with_contributions(batch: DataFrame) -> DataFrame:
         contributions = F.expr("coalesce(goals, 0) + coalesce(assists, 0)")

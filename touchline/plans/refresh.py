@@ -10,12 +10,9 @@ from touchline.ingest.loader import Loader
 from touchline.plans.migration import clone_tables
 from touchline.plans.warehouse import Warehouse
 from touchline.sources.landing import open_landing
-from touchline.sources.raw import RawTables
+from touchline.sources.raw import TABLES_WITH_ID, RawTables
 from touchline.storage.scratch import scratch_path
 
-# Transfers and valuations have no id, so their records are appended instead.
-MERGED_BY_ID = ("raw_appearances", "raw_games", "raw_players", "raw_clubs", "raw_competitions")
-
 
 def refresh_from_landing(
     spark: SparkSession,
@@ -38,7 +35,7 @@ def refresh_from_landing(
         lambda: open_landing(spark, landing or data_dir),
         lambda: clone_tables(spark, RawTables(spark, data_dir), raw_dir),
     )
-    files = Loader(spark, raw_dir, merged=MERGED_BY_ID).load(folder, loaded_at)
+    files = Loader(spark, raw_dir, merged=TABLES_WITH_ID).load(folder, loaded_at)
 
     warehouse = Warehouse(spark, raw_dir, target, loaded_at.date())
     warehouse.record("landed_files", files, "What the latest refresh did with each landed file.")

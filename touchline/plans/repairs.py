@@ -9,7 +9,7 @@ from touchline.defaults import START_OF_2025
 from touchline.models import direct, staging
 from touchline.models.gold import PERFORMANCE_GRAIN
 from touchline.models.intermediate import GAME_COLUMNS, game_details, with_results
-from touchline.models.versions import APPEARANCE_KEY, current_appearances
+from touchline.models.versions import APPEARANCE_KEY, current_figures
 from touchline.operators.joins import keep_existing, lookup
 from touchline.operators.merge import changed_rows
 from touchline.operators.projection import fill_defaults
@@ -55,7 +55,8 @@ def appearances_as_loaded(raw: Tables) -> DataFrame:
     staged = staging.stg_appearances(raw["raw_appearances"], raw["raw_clubs"], raw["raw_players"])
     games = _games(raw)
     known = F.col("game_loaded") <= F.col("loaded_timestamp")
-    then = lookup(current_appearances(staged), games, "game_id").withColumns(
+    current = current_figures(staged, "game_id", "player_club_id", "loaded_timestamp")
+    then = lookup(current, games, "game_id").withColumns(
         {name: F.when(known, F.col(name)) for name in games.columns}
     )
     return with_results(then).selectExpr(

@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from touchline.frames import named, union_all
 from touchline.models import staging
-from touchline.models.versions import TRANSFER_KEY, VALUATION_KEY, current_appearances
+from touchline.models.versions import (
+    TRANSFER_KEY,
+    VALUATION_KEY,
+    current_appearances,
+    current_figures,
+)
 from touchline.operators.aggregates import sums_or_zero
 from touchline.operators.frequencies import possibly_repeated, value_counts
 from touchline.operators.joins import flag_existing, star_enrich
@@ -180,7 +185,7 @@ def reconcile_game_goals(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sides = raw["raw_games"].where("home_club_id != away_club_id").selectExpr("game_id", both_sides)
     scored = (
-        current_appearances(raw["raw_appearances"])
+        current_figures(raw["raw_appearances"], "game_id", "player_club_id", "goals")
         .groupBy("game_id", F.col("player_club_id").alias("club_id"))
         .agg(*sums_or_zero(player_goals="goals"), *named(appearances="count(*)"))
     )

@@ -8,7 +8,7 @@ from touchline.frames import named
 from touchline.functions.numbers import per_90
 from touchline.models import direct
 from touchline.models.staging import PLAYING_POSITIONS
-from touchline.models.versions import current_appearances, current_transfers
+from touchline.models.versions import current_appearances, current_figures, current_transfers
 from touchline.operators.aggregates import sums_or_zero
 from touchline.operators.dedupe import top_per_group
 from touchline.operators.joins import join_null_safe, lookup
@@ -207,7 +207,7 @@ def age_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = {"minutes": "minutes_played", "goals": "goals", "assists": "assists"}
     # A player has one age a year, so after this step counting rows counts distinct players.
     years = (
-        current_appearances(scan_source(spark, data_dir, "raw_appearances"))
+        current_figures(scan_source(spark, data_dir, "raw_appearances"), "date", *totals.values())
         .groupBy("player_id", *named(year="year(date)"))
         .agg(*named(appearances="count(*)"), *sums_or_zero(**totals))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.frames import named, union_all
-from touchline.models.versions import current_appearances, current_valuations
+from touchline.models.versions import current_figures, current_valuations
 from touchline.operators.aggregates import sums_or_zero
 from touchline.operators.asof import as_of_join
 from touchline.sources.raw import RawTables, scan_source
@@ -45,7 +45,7 @@ def valuation_at_appearance(spark: SparkSession, data_dir: str) -> DataFrame:
     delivered = raw["raw_appearances"].withColumnRenamed("date", "appearance_date")
     valuations = current_valuations(raw["raw_player_valuations"])
     valued = as_of_join(
-        current_appearances(delivered).select("player_id", "appearance_id", "appearance_date"),
+        current_figures(delivered, "appearance_date"),
         valuations.selectExpr("player_id", "date AS valuation_date", "market_value_in_eur"),
         key=["player_id"],
         time="appearance_date",
@@ -66,7 +66,7 @@ def transfer_impact(spark: SparkSession, data_dir: str, days: int = YEAR_DAYS) -
     raw = RawTables(spark, data_dir)
     totals = {"appearances": "1", "minutes": "minutes_played", "goals": "goals"}
     played = (
-        current_appearances(raw["raw_appearances"])
+        current_figures(raw["raw_appearances"], "date", "minutes_played", "goals")
         .where("date IS NOT NULL")
         .groupBy("player_id", "date")
         .agg(*sums_or_zero(**totals))

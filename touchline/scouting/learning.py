@@ -1,4 +1,4 @@
-"""Fitting and judging models. Features are SQL expressions, in which null counts as 0."""
+"""Fitting and evaluating models. Features are SQL expressions, in which null counts as 0."""
 
 import logging
 from collections.abc import Callable, Sequence

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.frames import named
-from touchline.models.versions import current_appearances
+from touchline.models.versions import current_figures
 from touchline.operators.components import connected_components
 from touchline.operators.joins import join_null_safe
 from touchline.operators.overlap import frequent_companions
@@ -32,7 +32,8 @@ def transfer_network_rank(spark: SparkSession, data_dir: str, damping: float = 0
 
 def teammate_groups(spark: SparkSession, data_dir: str, min_games: int = 20) -> DataFrame:
     """Group the players who are linked by chains of partnerships of at least `min_games` games."""
-    line_ups = current_appearances(scan_source(spark, data_dir, "raw_appearances")).selectExpr(
+    appearances = scan_source(spark, data_dir, "raw_appearances")
+    line_ups = current_figures(appearances, "game_id", "player_club_id").selectExpr(
         "game_id AS occasion", "player_club_id AS group", "player_id AS member"
     )
     partnerships = materialize(frequent_companions(line_ups.dropna(), min_games))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.frames import named, union_all
 from touchline.models.staging import PLAYING_POSITIONS
-from touchline.models.versions import current_appearances, current_transfers, current_valuations
+from touchline.models.versions import current_figures, current_transfers, current_valuations
 from touchline.operators.joins import join_null_safe, lookup
 from touchline.operators.quantiles import exact_quantiles
 from touchline.scouting.learning import clamp, fit_linear, publish
@@ -92,7 +92,8 @@ def predict_market_value(
         .where("market_value_in_eur > 0")
         .select("player_id", "date", year, *named(actual_value="market_value_in_eur"))
     ).withColumn("level", F.ln("actual_value"))
-    played = current_appearances(raw["raw_appearances"].where(F.col("date") < cutoff)).select(
+    earlier = raw["raw_appearances"].where(F.col("date") < cutoff)
+    played = current_figures(earlier, "date", "minutes_played", "goals", "assists").select(
         "player_id", year, "minutes_played", *named(involvements="nvl(goals, 0) + nvl(assists, 0)")
     )
     past = valuations.where("year < 0").groupBy(*named(past="true", value="double(actual_value)"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.frames import named
-from touchline.models.versions import current_appearances, decided_games
+from touchline.models.versions import current_figures, decided_games
 from touchline.operators.joins import lookup
 from touchline.operators.ridge import solve_ridge
 from touchline.sources.raw import RawTables, scan_source
@@ -104,11 +104,11 @@ def player_plus_minus(
     raw = RawTables(spark, data_dir)
     games = decided_games(raw["raw_games"])
     sides = games.select("game_id", "home_club_id", "away_club_id")
-    played = current_appearances(raw["raw_appearances"]).where("minutes_played > 0")
+    played = current_figures(raw["raw_appearances"], "game_id", "player_club_id", "minutes_played")
     signed = "if(player_club_id = home_club_id, minutes_played, -minutes_played)"
     terms = materialize(
         lookup(played, sides, "game_id", "inner")
-        .where("player_club_id IN (home_club_id, away_club_id)")
+        .where("minutes_played > 0 AND player_club_id IN (home_club_id, away_club_id)")
         .groupBy(*named(equation="game_id", unknown="player_id"))
         .agg(*named(weight=f"sum({signed}) / 90", rows="count(*)", minutes="sum(minutes_played)"))
     )

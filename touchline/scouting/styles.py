@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchline.defaults import MIN_MINUTES
 from touchline.frames import named
 from touchline.functions.numbers import per_90
-from touchline.models.versions import current_appearances
+from touchline.models.versions import current_figures
 from touchline.operators.aggregates import sums_or_zero
 from touchline.operators.neighbours import nearest_neighbours
 from touchline.sources.raw import scan_source
@@ -19,11 +19,16 @@ STYLE = ("goals_per_90", "assists_per_90", "cards_per_90", "minutes_per_appearan
 
 def playing_styles(appearances: DataFrame, min_minutes: int = MIN_MINUTES) -> DataFrame:
     """The career `minutes` and the `STYLE` figures of each player who has played enough."""
-    totals = sums_or_zero(
-        minutes="minutes_played", goals="goals", assists="assists", cards="yellow_cards"
-    )
-    careers = current_appearances(appearances).groupBy("player_id").agg(
-        *totals, *named(n="count(*)")
+    totals = {
+        "minutes": "minutes_played",
+        "goals": "goals",
+        "assists": "assists",
+        "cards": "yellow_cards",
+    }
+    careers = (
+        current_figures(appearances, *totals.values())
+        .groupBy("player_id")
+        .agg(*sums_or_zero(**totals), *named(n="count(*)"))
     )
     return careers.where(f"minutes >= {max(min_minutes, 1)}").select(
         "player_id",

@@ -29,7 +29,7 @@ _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 def holds_archive(spark: SparkSession, data_dir: str) -> bool:
     """Whether `data_dir` holds archived files, as opposed to being a landing folder itself."""
     if not Location(spark, data_dir).exists():
-        raise FileNotFoundError(data_dir)
+        raise FileNotFoundError(f"no folder at {data_dir}")
     return Location(spark, f"{data_dir}/landing_lines.parquet").exists()
 
 

@@ -96,6 +96,9 @@ RAW_COLUMNS = {
     },
 }
 
+# The tables whose first column is an id. Transfers and valuations have none.
+TABLES_WITH_ID = ("raw_appearances", "raw_games", "raw_players", "raw_clubs", "raw_competitions")
+
 # The columns that loading adds to every raw table.
 LINEAGE_COLUMNS = {"loaded_timestamp": "timestamp_ntz", "source_file": "string"}
 

@@ -1,7 +1,10 @@
+import re
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 from tests.support import assert_matches_sql
 from touchline.cli import build_parser, main
+from touchline.jobs import JOBS
 from touchline.storage.table import Table
 
 
@@ -29,3 +32,8 @@ def test_options_are_typed_and_times_default_to_now():
 
 def test_help_lists_the_jobs():
     assert "build_warehouse" in build_parser().format_help()
+
+
+def test_every_job_is_documented():
+    guide = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert re.findall(r"^### (\w+)$", guide, re.MULTILINE) == list(JOBS)

@@ -68,7 +68,8 @@ def test_sliced_scan_equals_the_plain_window(spark, slice_rows):
     )
     measures = {
         "number": ordered.RowNumber(),
-        "total": ordered.RunningSum("x"),
+        "so_far": ordered.RunningSum("x"),
+        "total": ordered.Total("x"),
         "previous": ordered.Previous("x"),
         "known": ordered.LastKnown("x"),
         "last_rows": ordered.SumOfLastRows("x", 12),
@@ -79,6 +80,7 @@ def test_sliced_scan_equals_the_plain_window(spark, slice_rows):
         "*",
         F.row_number().over(window),
         F.sum(amount).over(window),
+        F.sum(amount).over(Window.partitionBy("key")),
         F.lag("x").over(window),
         F.last("x", ignorenulls=True).over(window),
         F.sum(amount).over(window.rowsBetween(-11, 0)),

@@ -67,7 +67,9 @@ def test_only_unsettled_rows_wait_for_a_match(spark, tmp_path, target):
     assert deliver(0, appearances=[1, 2, 3], games=[1]) == [(1, True)]
     assert deliver(90, games=[2]) == [(1, True), (2, True)]
     assert deliver(91, appearances=[5], games=[4]) == [(1, True), (2, True), (3, False)]
-    assert rows_of(GameMatcher(Table(spark, target)).waiting(), "game_id") == [(2,), (4,), (5,)]
+    matcher = GameMatcher(Table(spark, target))
+    assert rows_of(matcher.waiting_games(), "game_id") == [(2,), (4,)]
+    assert rows_of(matcher.waiting_appearances(), "game_id") == [(5,)]
 
 
 def test_a_watched_folder_survives_a_bad_file(spark, tmp_path: Path, target):

@@ -40,7 +40,11 @@ def field_types(files: CsvFiles) -> DataFrame:
 def infer_landing_schemas(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Each CSV file's columns in order, with the narrowest type that all their values fit."""
+    """Each CSV file's columns in order, with the narrowest type that all their values fit.
+
+    Every record counts, so a single misfit changes the type. Records of a wrong length are left
+    out, and a column without values is text.
+    """
     folder = open_landing(spark, data_dir, CSV_FILE)
     with Scratch(spark) as scratch:
         files = CsvFiles.snapshot(folder.lines(folder.names(CSV_FILE)), scratch)

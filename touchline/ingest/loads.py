@@ -59,7 +59,11 @@ def reload_table(
 def load_appearance_files(
     spark: SparkSession, data_dir: str, target: str | None = None, loaded_at: datetime = RUN_TIME
 ) -> DataFrame:
-    """Replace `raw_appearances` by the typed records of all valid appearance files."""
+    """Replace `raw_appearances` by the typed records of all valid appearance files.
+
+    A file that lacks a column or has one bad record gives no rows at all, so that half a delivery
+    is never taken for a whole one.
+    """
     return reload_table(spark, data_dir, "raw_appearances", target, loaded_at)
 
 

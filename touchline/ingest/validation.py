@@ -88,7 +88,11 @@ def _numbered_deliveries(spark: SparkSession, data_dir: str, scratch: Scratch) -
 
 
 def landing_bad_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Quarantine the records that would abort a strict load, each with its first fault."""
+    """Quarantine the records that would abort a strict load, each with its first fault.
+
+    The `reason` is `field_count` or, with the leftmost column that does not fit, `bad_value`. Line
+    numbers let the sender mend the file.
+    """
     with Scratch(spark) as scratch:
         found = faults(_numbered_deliveries(spark, data_dir, scratch))
         records = first_per_key(found, ["file_name", "position"], ["index"]).selectExpr(
@@ -103,7 +107,11 @@ def landing_bad_records(spark: SparkSession, data_dir: str, target: str | None =
 
 
 def check_landing_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivery's missing, extra and mistyped columns. Column order is free."""
+    """Each delivery's missing, extra and mistyped columns. Column order is free.
+
+    This shows that a source has changed its layout before a load rejects the files. `misfits`
+    counts the values of a mistyped column that do not fit.
+    """
     files = _numbered_deliveries(spark, data_dir, Scratch(spark))
     undeclared = F.array_except("header", F.map_keys("declared"))
     unmatched = files.headers.withColumn(

@@ -45,6 +45,12 @@ class Model:
     def layer(self) -> str:
         return layer_of(self.name)
 
+    @property
+    def source(self) -> str:
+        """The raw table that the model's rows come from, by way of first parents."""
+        first = self.parents[0]
+        return MODELS[first].source if first in MODELS else first
+
     @property
     def key(self) -> str:
         return self.contract.names[0]

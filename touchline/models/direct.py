@@ -57,7 +57,10 @@ def performance_fact(raw: Tables, appearances: DataFrame | None = None) -> DataF
     return gold.keyed_performance(lookup(totals, clubs, "player_id", "inner"))
 
 
-def transfer_fact(raw: Tables) -> DataFrame:
-    """`fct_player_transfers`, which keeps no column of the three lookups before it."""
-    transfers = staging.stg_transfers(raw["raw_transfers"])
-    return gold.fct_player_transfers(transfers.withColumnsRenamed(intermediate.TRANSFER_LINEAGE))
+def transfer_fact(raw: Tables, transfers: DataFrame | None = None) -> DataFrame:
+    """`fct_player_transfers` for the given raw transfers, by default all of them.
+
+    The fact keeps no column of the three lookups before it, so they are left out.
+    """
+    staged = staging.stg_transfers(raw["raw_transfers"] if transfers is None else transfers)
+    return gold.fct_player_transfers(staged.withColumnsRenamed(intermediate.TRANSFER_LINEAGE))

@@ -18,7 +18,11 @@ def _publish(warehouse: Warehouse, *names: str) -> DataFrame:
 
 
 def stg_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keyed appearances whose player and club are known."""
+    """Keyed appearances whose player and club are known.
+
+    A missing club becomes club 0 first. Repeats and older versions stay, and games and competitions
+    go unchecked.
+    """
     return _publish(Warehouse(spark, data_dir), "stg_appearances")
 
 
@@ -103,12 +107,20 @@ def dim_competitions(spark: SparkSession, data_dir: str, target: str | None = No
 def fct_player_performance(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """The main fact: each player's totals, rates and results per season and competition."""
+    """The main fact: each player's totals, rates and results per season and competition.
+
+    Rows are keyed by the player's current club and by the competition's name. Appearances without a
+    season and groups without positive minutes are left out. Rates are rounded half away from zero.
+    """
     return _publish(Warehouse(spark, data_dir, target), "fct_player_performance")
 
 
 def fct_player_transfers(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """The transfer fact: fee, market value and calendar key of every delivered transfer."""
+    """The transfer fact: fee, market value and calendar key of every delivered transfer.
+
+    Nothing is filtered or merged, so repeats and unknown players or clubs stay for the data tests
+    to report.
+    """
     return _publish(Warehouse(spark, data_dir, target), "fct_player_transfers")

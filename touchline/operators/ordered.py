@@ -78,6 +78,19 @@ class RunningSum(Measure):
         return value + _or_zero(carry)
 
 
+class Total(RunningSum):
+    """The sum of `column` over all rows of the key; nulls count as 0."""
+
+    def value(self, rows):
+        return self.carry(_or_zero(self.column), rows)
+
+    def carry(self, summary, stretches):
+        return F.sum(summary).over(_up_to(stretches, Window.unboundedFollowing))
+
+    def corrected(self, value, carry):
+        return F.coalesce(carry, value)
+
+
 class RowNumber(RunningSum):
     """The row's place within its key, from 1. Unlike `row_number`, it counts in 64 bits."""
 

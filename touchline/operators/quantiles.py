@@ -9,16 +9,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import join_null_safe
-from touchline.operators.ordered import RunningSum, scan
+from touchline.operators.ordered import RunningSum, Total, scan
 
 
 def cumulative_counts(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     """Add `rows_below` and the group's `total_rows` to stored counts (`value`, `row_count`)."""
-    running = scan(counts, group, ["value"], {"rows_below": RunningSum("row_count")})
-    totals = counts.groupBy(*group).agg(F.sum("row_count").alias("total_rows"))
-    below = running.withColumn("rows_below", F.expr("rows_below - row_count"))
-    return join_null_safe(below, totals, group)
+    measures = {"rows_below": RunningSum("row_count"), "total_rows": Total("row_count")}
+    running = scan(counts, group, ["value"], measures)
+    return running.withColumn("rows_below", F.expr("rows_below - row_count"))
 
 
 def exact_quantiles(

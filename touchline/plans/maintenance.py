@@ -46,7 +46,11 @@ def merge_valuations(
     target: str | None = None,
     cutoffs: Sequence[datetime] = (START_OF_2024, START_OF_2026),
 ) -> DataFrame:
-    """Keep one valuation per player and date. A later load replaces an earlier, even by null."""
+    """Keep one valuation per player and date. A later load replaces an earlier, even by null.
+
+    Within one load the higher value wins, then the higher club id. A null date is a key like any
+    other.
+    """
     valuations = scan_source(spark, data_dir, "raw_player_valuations")
     values = ["current_club_id", "market_value_in_eur", "loaded_timestamp", "source_file"]
     precedence = ["loaded_timestamp", "market_value_in_eur", "current_club_id", "source_file"]
@@ -91,7 +95,11 @@ def merge_with_new_column(
 
 
 def player_club_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Each player's spells at clubs as gapless validity periods, told from the dated valuations."""
+    """Each player's spells at clubs as gapless validity periods, told from the dated valuations.
+
+    `valid_to` is exclusive, and null for the current spell. Returning to a club starts a new
+    `version`.
+    """
     dated = filter_not_null(
         scan_source(spark, data_dir, "raw_player_valuations"), ["date", "current_club_id"]
     )

@@ -42,7 +42,11 @@ def reconcile_row_counts(sources: Tables, copies: Tables) -> DataFrame:
 
 
 def migrate_raw_tables(spark: SparkSession, data_dir: str, destination: str) -> DataFrame:
-    """Copy the raw tables that `destination` lacks, and reconcile all of them with their source."""
+    """Copy the raw tables that `destination` lacks, and reconcile all of them with their source.
+
+    A table that is there already is never touched, however outdated; `matches` then tells that it
+    differs.
+    """
     sources = RawTables(spark, data_dir)
     actions = clone_tables(spark, sources, destination)
     return local_frame(spark, actions.items(), "table_name string, action string").join(

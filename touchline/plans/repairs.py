@@ -65,7 +65,11 @@ def appearances_as_loaded(raw: Tables) -> DataFrame:
 
 
 def repair_late_games(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Keep each appearance's result in a table, and repair those whose game came after them."""
+    """Keep each appearance's result in a table, and repair those whose game came after them.
+
+    A high-water mark never returns to such a row, so it would count as an away draw for good.
+    Returns the repaired rows; a second repair finds none.
+    """
     raw, table = RawTables(spark, data_dir), table_at(spark, target)
     if not table.exists():
         table.create(appearances_as_loaded(raw))

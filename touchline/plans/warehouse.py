@@ -111,30 +111,38 @@ class Warehouse:
         )
 
     def _define(self, model: Model, main_input: DataFrame | None = None) -> DataFrame:
-        """The model's rows under its contract. `main_input` stands in for its first parent."""
+        """The model's rows under its contract, for all of its `_main_input` or the given part."""
         if not model.parents:
             rows = model.build(self.spark)
-        elif model.from_raw and main_input is None and self._stands_alone(model):
-            rows = model.from_raw(self.raw)
         else:
-            first, *others = [self[parent] for parent in model.parents]
-            extra = [self.run_date] if model.takes_run_date else []
-            rows = model.build(first if main_input is None else main_input, *others, *extra)
+            main_input = self._main_input(model) if main_input is None else main_input
+            if self._skips_layers(model):
+                rows = model.from_raw(self.raw, main_input)
+            else:
+                others = [self[parent] for parent in model.parents[1:]]
+                extra = [self.run_date] if model.takes_run_date else []
+                rows = model.build(main_input, *others, *extra)
         return enforce_contract(rows, model.contract, model.name)
 
-    def _stands_alone(self, model: Model) -> bool:
-        return self.defer_to is None and not any(name in self._published for name in model.parents)
+    def _skips_layers(self, model: Model) -> bool:
+        """Whether the model can come straight from raw, as none of its parents is published."""
+        standing_alone = self.defer_to is None and self._published.keys().isdisjoint(model.parents)
+        return standing_alone and model.from_raw is not None
+
+    def _main_input(self, model: Model) -> DataFrame:
+        return self[model.source if self._skips_layers(model) else model.parents[0]]
 
     def _store(self, model: Model, full_refresh: bool) -> DataFrame:
         table = self.table(model.name)
         properties = {"description": model.description}
-        if model.stored_as == INCREMENTAL and not full_refresh:
+        if model.stored_as == INCREMENTAL:
             materialize_incremental(
                 lambda new_rows: self._define(model, new_rows),
-                self[model.parents[0]],
+                self._main_input(model),
                 table,
                 [model.key],
                 target_time=model.high_water_column,
+                full_refresh=full_refresh,
                 properties=properties,
             )
         elif model.parents:

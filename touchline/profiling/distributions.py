@@ -105,7 +105,10 @@ def profile_histograms(spark: SparkSession, data_dir: str, bins: int = 50) -> Da
 
 
 def profile_load_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each load of appearances departs from the one before, to spot a changed source."""
+    """How far each load of appearances departs from the one before, to spot a changed source.
+
+    The `distance` is 0 for equal distributions and 1 for disjoint ones; null counts as a value.
+    """
     appearances = scan_source(spark, data_dir, "raw_appearances")
     return describe_drift(
         appearances.select("loaded_timestamp", *DRIFT_COLUMNS), "loaded_timestamp"

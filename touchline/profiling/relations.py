@@ -104,7 +104,10 @@ def describe_associations(tables: Tables) -> DataFrame:
 
 
 def profile_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The linear and rank correlation between the measures of each raw table."""
+    """The linear and rank correlation between the measures of each raw table.
+
+    Each pair uses the rows that have both values. A column that does not vary there gives null.
+    """
     return describe_correlations(raw_columns(spark, data_dir, MEASURES))
 
 

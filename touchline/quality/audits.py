@@ -56,7 +56,11 @@ QUARANTINE_RULES = {
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that several rows of an event table hold. One version means plain repeats."""
+    """The keys that several rows of an event table hold. One version means plain repeats.
+
+    `key_text` joins the key's values by `|`. `versions` counts the distinct contents, leaving
+    lineage aside.
+    """
     raw = RawTables(spark, data_dir)
 
     def duplicates(name: str, key: tuple[str, ...], only: str = "true") -> DataFrame:
@@ -85,7 +89,11 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every foreign-key value without a parent, also in the links that no data test covers."""
+    """Every foreign-key value without a parent, also in the links that no data test covers.
+
+    Text compares exactly and nulls are never orphans. `first_loaded` tells since when a value has
+    been dangling.
+    """
     orphans = orphan_values(RawTables(spark, data_dir), RAW_LINKS, earliest="loaded_timestamp")
     return orphans.select(
         "table_name",
@@ -119,7 +127,11 @@ def _with_known_club(raw: Tables) -> DataFrame:
 def quarantine_appearances(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Split the raw appearances into the tables `clean` and `quarantine`, and return the latter."""
+    """Split the raw appearances into the tables `clean` and `quarantine`, and return the latter.
+
+    Every input row lands in exactly one of them. `reasons` lists all the `QUARANTINE_RULES` that a
+    row breaks.
+    """
     raw = RawTables(spark, data_dir)
     rows = _with_known_club(raw)
     for parent in ("competition", "player", "game"):
@@ -177,7 +189,11 @@ def appearance_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_game_goals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sides of games whose players' goals do not add up to the recorded score."""
+    """The sides of games whose players' goals do not add up to the recorded score.
+
+    A positive `difference` points to missing appearances or own goals, a negative one to wrong
+    figures. Sides without a score are left out.
+    """
     raw = RawTables(spark, data_dir)
     both_sides = """
         stack(2, 'home', home_club_id, home_club_goals, 'away', away_club_id, away_club_goals)

@@ -46,7 +46,10 @@ def check_source_freshness(
     warn_after: timedelta = WARN_AFTER,
     error_after: timedelta | None = None,
 ) -> DataFrame:
-    """Report the age of each watched source's latest load, and warn about the stale ones."""
+    """Report the age of each watched source's latest load, and warn about the stale ones.
+
+    A source is stale if that age is strictly above the threshold, or if it has no rows at all.
+    """
     raw = RawTables(spark, data_dir)
     ages = check_freshness({name: raw[name] for name in WATCHED}, as_of, warn_after, error_after)
     return materialize_table(ages, target, f"Source freshness as of {as_of}.")

@@ -10,7 +10,11 @@ from touchline.sources.raw import scan_source
 
 
 def player_rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At every appearance, the player's career goals, last five games and four-week workload."""
+    """At every appearance, the player's career goals, last five games and four-week workload.
+
+    Appearances are ordered by date, then id; undated ones are left out. All appearances of one day
+    share the workload.
+    """
     measures = {
         "appearance_no": RowNumber(),
         "career_goals": RunningSum("goals"),

@@ -40,7 +40,11 @@ def _players(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 def compare_player_seasons(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Each player's output per season, and its change since their previous season."""
+    """Each player's output per season, and its change since their previous season.
+
+    Rates are worked out again from the sums, since the fact's are rounded. The previous season is
+    the closest earlier one, even after a gap.
+    """
     seasons = (
         performance_fact(spark, data_dir, warehouse)
         .groupBy("player_id", "season")
@@ -61,7 +65,10 @@ def compare_player_seasons(
 def player_career_rollup(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Each player's output per competition, with a career subtotal and a grand total."""
+    """Each player's output per competition, with a career subtotal and a grand total.
+
+    `grain` tells the three levels apart, as a competition's name may itself be null.
+    """
     grain = "CASE grouping_id() WHEN 0 THEN 'competition' WHEN 1 THEN 'career' ELSE 'all' END"
     totals = (
         performance_fact(spark, data_dir, warehouse)
@@ -96,7 +103,11 @@ def top_scorers(
 def position_percentiles(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, min_minutes: int = MIN_MINUTES
 ) -> DataFrame:
-    """Rank players among peers of their position and season, which is fair to non-attackers."""
+    """Rank players among peers of their position and season, which is fair to non-attackers.
+
+    A percentile is the share of the other peers with a strictly lower figure. Ranks come from
+    counts of the figures, so no task has to sort a whole peer group.
+    """
     seasons = (
         performance_fact(spark, data_dir, warehouse)
         .groupBy("player_id", "season")
@@ -142,7 +153,11 @@ def position_percentiles(
 def player_dashboard(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, target: str | None = None
 ) -> DataFrame:
-    """Write the career dashboard's table: one row per player, with performance and transfers."""
+    """Write the career dashboard's table: one row per player, with performance and transfers.
+
+    Players who never played or moved have zeros. `best_season` has the most goals, and is the
+    latest such season.
+    """
     careers = (
         performance_fact(spark, data_dir, warehouse)
         .groupBy("player_id", "season")

@@ -13,7 +13,10 @@ POINTS_PER_WIN = 3
 
 
 def league_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each league season's table, ordered by points, goal difference and goals scored."""
+    """Each league season's table, ordered by points, goal difference and goals scored.
+
+    A game counts if it has a season, both scores and two different known clubs.
+    """
     raw = RawTables(spark, data_dir)
     leagues = raw["raw_competitions"].where("type = 'league'")
     games = decided_games(staging.stg_games(raw["raw_games"], raw["raw_clubs"]))

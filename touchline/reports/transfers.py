@@ -17,7 +17,11 @@ from touchline.sources.raw import RawTables, scan_source
 
 
 def transfer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's moves in order, with the fees so far and the change in market value."""
+    """Each player's moves in order, with the fees so far and the change in market value.
+
+    A resent transfer counts once and an undated one not at all. Unknown fees add nothing to
+    `running_fees`.
+    """
     measures = {
         "move_no": RowNumber(),
         "fees": RunningSum("transfer_fee"),
@@ -35,7 +39,10 @@ def transfer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resale_profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a club gained on each player whose very next move was away from that club."""
+    """What a club gained on each player whose very next move was away from that club.
+
+    A gap in the chain of moves gives no row, and an unknown fee gives no profit.
+    """
     purchase = {
         "club_id": Previous("to_club_id"),
         "bought_on": Previous("transfer_date"),
@@ -65,7 +72,10 @@ def fee_vs_market_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transfer_calendar(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Publish the calendar dimension from its seed file, and count the transfers of each day."""
+    """Publish the calendar dimension from its seed file, and count the transfers of each day.
+
+    Every day has a row. Transfers without a date or outside the calendar count nowhere.
+    """
     warehouse = Warehouse(spark, data_dir, target)
     daily = (
         warehouse["fct_player_transfers"]
@@ -77,7 +87,10 @@ def transfer_calendar(spark: SparkSession, data_dir: str, target: str | None = N
 
 
 def transfers_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transfers and their fees per season of the calendar, whatever season the source wrote."""
+    """Transfers and their fees per season of the calendar, whatever season the source wrote.
+
+    A season runs from June to May. Transfers that the calendar does not cover are `Unknown`.
+    """
     transfers = current_transfers(scan_source(spark, data_dir, "raw_transfers")).select(
         "player_id", "transfer_fee", date_key("transfer_date").alias("transfer_date_key")
     )
@@ -99,7 +112,10 @@ def transfers_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def club_transfer_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each club's transfer income and spending, beside the balance its master record states."""
+    """Each club's transfer income and spending, beside the balance its master record states.
+
+    Unknown fees count as 0. `stated_balance` is null where the record's text is not an amount.
+    """
     raw = RawTables(spark, data_dir)
     both_sides = "stack(2, to_club_id, true, from_club_id, false) AS (club_id, buys)"
     totals = (

@@ -18,7 +18,10 @@ YEAR_DAYS = 365
 
 
 def valuation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each valuation's change from the player's previous one, and the peak so far."""
+    """Each valuation's change from the player's previous one, and the peak so far.
+
+    The order is by date, not by load, so a late valuation takes its place in the history.
+    """
     history = Window.partitionBy("player_id").orderBy("date")
     valuations = current_valuations(scan_source(spark, data_dir, "raw_player_valuations"))
     return valuations.withColumns(
@@ -40,7 +43,10 @@ def valuation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def valuation_at_appearance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every appearance with the player's market value as it stood on that day."""
+    """Every appearance with the player's market value as it stood on that day.
+
+    That is the latest valuation on or before the day, however old; a later one is never used.
+    """
     raw = RawTables(spark, data_dir)
     delivered = raw["raw_appearances"].withColumnRenamed("date", "appearance_date")
     valuations = current_valuations(raw["raw_player_valuations"])

@@ -13,7 +13,11 @@ from touchline.storage.scratch import materialize
 
 
 def transfer_network_rank(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
-    """Rank clubs by their pull in the market: signing from sought-after clubs counts for more."""
+    """Rank clubs by their pull in the market: signing from sought-after clubs counts for more.
+
+    The score is PageRank over distinct moves, each of which leads from the selling to the buying
+    club.
+    """
     routes = materialize(
         scan_source(spark, data_dir, "raw_transfers")
         .where("from_club_id != to_club_id")
@@ -31,7 +35,10 @@ def transfer_network_rank(spark: SparkSession, data_dir: str, damping: float = 0
 
 
 def teammate_groups(spark: SparkSession, data_dir: str, min_games: int = 20) -> DataFrame:
-    """Group the players who are linked by chains of partnerships of at least `min_games` games."""
+    """Group the players who are linked by chains of partnerships of at least `min_games` games.
+
+    Partners played those games on the same side. A group goes by its lowest player id.
+    """
     appearances = scan_source(spark, data_dir, "raw_appearances")
     line_ups = current_figures(appearances, "game_id", "player_club_id").selectExpr(
         "game_id AS occasion", "player_club_id AS group", "player_id AS member"

@@ -88,7 +88,11 @@ def _rate_by_joins(pairings: DataFrame, penalty: float) -> DataFrame:
 
 
 def club_strength_ratings(spark: SparkSession, data_dir: str, penalty: float = 1.0) -> DataFrame:
-    """Rate clubs per season, adjusted for opponents and home advantage, so that leagues compare."""
+    """Rate clubs per season, adjusted for opponents and home advantage, so that leagues compare.
+
+    A rating is the margin in goals to be expected against an average club on neutral ground. It
+    comes from a ridge regression with the given `penalty`, so a season's ratings add up to 0.
+    """
     games = scan_source(spark, data_dir, "raw_games").where("season IS NOT NULL")
     ratings = rate_clubs(games.withColumnRenamed("season", "period"), penalty)
     return ratings.withColumnRenamed("period", "season")

@@ -64,7 +64,11 @@ def similar_players(spark: SparkSession, data_dir: str, limit: int = 5) -> DataF
 
 
 def player_style_clusters(spark: SparkSession, data_dir: str, clusters: int = 6) -> DataFrame:
-    """Group players into playing styles by k-means, with each one's distance from their centre."""
+    """Group players into playing styles by k-means, with each one's distance from their centre.
+
+    A style is goals, assists and yellow cards per 90 minutes and minutes per appearance, each
+    standardised.
+    """
     styles = _standardised_styles(spark, data_dir)
     if styles.isEmpty():
         return styles.selectExpr("player_id", "minutes", "0L AS cluster_id", "0D AS distance")

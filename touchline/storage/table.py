@@ -180,6 +180,9 @@ class Table:
 
     def _write(self, commit: Commit, rows: DataFrame) -> str:
         folder = _new_folder()
+        if commit.partition_by:
+            # Few files of even size per partition: Spark splits large ones and joins small ones.
+            rows = rows.hint("rebalance", *commit.partition_by)
         rows.write.partitionBy(*commit.partition_by).parquet(self._resolve(folder))
         return folder
 

@@ -88,7 +88,10 @@ def stream_upsert_appearances(
     inbox: str | None = None,
     waves: int = WAVES,
 ) -> DataFrame:
-    """Feed the enriched appearance table from the stream, merging corrections as they arrive."""
+    """Feed the enriched appearance table from the stream, merging corrections as they arrive.
+
+    The table ends equal to `int_player_appearances`, in whatever order rows come.
+    """
     table = table_at(spark, target)
     columns = [name for name in RAW_COLUMNS[SOURCE] if name != "player_name"]
     feed = open_feed(table, data_dir, {SOURCE: columns}, inbox, waves)
@@ -103,7 +106,10 @@ def stream_player_totals(
     inbox: str | None = None,
     waves: int = WAVES,
 ) -> DataFrame:
-    """Live career totals per player and competition, from each appearance's latest version."""
+    """Live career totals per player and competition, from each appearance's latest version.
+
+    A correction takes back the figures it replaces, and may move them to another competition.
+    """
     table = table_at(spark, target)
     feed = open_feed(table, data_dir, {SOURCE: _TOTALS_COLUMNS}, inbox, waves)
     feed.run(player_totals_writer(feed.stream(SOURCE), table))
@@ -117,7 +123,11 @@ def stream_weekly_activity(
     inbox: str | None = None,
     waves: int = WAVES,
 ) -> DataFrame:
-    """Live appearances, goals and minutes per competition and week, ignoring resent rows."""
+    """Live appearances, goals and minutes per competition and week, ignoring resent rows.
+
+    An appearance counts as first loaded, in its own week however late it comes. Rows must arrive in
+    load order.
+    """
     table = table_at(spark, target)
     feed = open_feed(table, data_dir, {SOURCE: _WEEKLY_COLUMNS}, inbox, waves)
     feed.run(weekly_activity_writer(feed.stream(SOURCE), table))

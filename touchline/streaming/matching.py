@@ -9,11 +9,11 @@ from dataclasses import dataclass
 from datetime import timedelta
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from touchline.frames import local_frame, union_all
+from touchline.frames import local_frame, named, union_all
 from touchline.operators.joins import lookup
 from touchline.storage.table import Properties, Table, table_at
 from touchline.streaming.feed import WAVES, open_feed
@@ -23,11 +23,15 @@ PATIENCE = timedelta(days=90)
 
 _APPEARANCE = ("appearance_id", "player_id", "game_id")
 _GAME = ("season", "home_club_goals", "away_club_goals")
-_CLOCKS = ("appearance_loaded", "game_loaded")
-_EVENT_SCHEMA = """
-    appearance_id string, player_id bigint, game_id bigint, appearance_loaded timestamp_ntz,
-    game_loaded timestamp_ntz, season bigint, home_club_goals bigint, away_club_goals bigint
+_APPEARANCE_SCHEMA = """
+    appearance_id string, player_id bigint, game_id bigint, appearance_loaded timestamp_ntz
 """
+_GAME_SCHEMA = """
+    game_id bigint, game_loaded timestamp_ntz,
+    season bigint, home_club_goals bigint, away_club_goals bigint
+"""
+# Each stream's load time, and that of the stream it waits for.
+_OTHER_CLOCK = {"appearance_loaded": "game_loaded", "game_loaded": "appearance_loaded"}
 
 
 @dataclass(frozen=True)
@@ -46,49 +50,57 @@ class GameMatcher:
             appearances.selectExpr(*_APPEARANCE, "loaded_timestamp AS appearance_loaded"),
             games.selectExpr("game_id", "loaded_timestamp AS game_loaded", *_GAME),
         ]
-        self.table.declare(self._results(self._paired(self.waiting())).schema)
+        self.table.declare(self._leftovers().schema)
         return write_batches(union_all(events), self.table, self._advance, "append")
 
-    def waiting(self) -> DataFrame:
-        """The appearances whose game may still come, and the games that may still be asked for."""
-        folder = self.table.current().properties.get("waiting")
-        if folder is None:
-            return local_frame(self.table.spark, [], _EVENT_SCHEMA)
-        return self.table.spark.read.schema(_EVENT_SCHEMA).parquet(f"{self.table.path}/{folder}")
+    def waiting_appearances(self) -> DataFrame:
+        """The appearances whose game may still come in time."""
+        return self._read(self.table.current().properties.get("appearances"), _APPEARANCE_SCHEMA)
+
+    def waiting_games(self) -> DataFrame:
+        """The games that a later appearance may still match."""
+        state = self.table.current().properties
+        games = self._read(state.get("games"), _GAME_SCHEMA)
+        return games.where(~self._overdue("game_loaded", state))
 
     def close(self) -> None:
         """Once both streams have ended, report the appearances that still wait as unmatched."""
-        self.table.append(self._results(self._paired(self.waiting())), {"waiting": None})
+        self.table.append(self._leftovers(), {"appearances": None})
 
     def _advance(self, batch: DataFrame, properties: Properties) -> None:
-        known = self.table.current().properties
-        latest = batch.agg(*[F.max(clock).cast("string") for clock in _CLOCKS]).first()
-        marks = {clock: mark or known.get(clock) for clock, mark in zip(_CLOCKS, latest)}
-
-        def overdue(own: str, other: str) -> Column:
-            mark = F.lit(marks[other]).cast("timestamp_ntz")
-            return F.coalesce(F.col(own) + self.patience < mark, F.lit(False))
-
-        events = union_all([self.waiting(), batch])
-        paired = self._paired(events)
+        latest = Observation()
+        clocks = named(**{clock: f"string(max({clock}))" for clock in _OTHER_CLOCK})
+        events = union_all([self.waiting_games(), batch]).observe(latest, *clocks)
+        state = {**self.table.current().properties, **properties}
+        state["games"] = self._store(events.where("game_loaded IS NOT NULL"))
+        state |= {clock: mark for clock, mark in latest.get.items() if mark}
+
+        waiting = self.waiting_appearances()
+        arrivals = batch.where("appearance_loaded IS NOT NULL").select(waiting.columns)
+        games = self._read(state["games"], _GAME_SCHEMA)
+        paired = lookup(waiting.union(arrivals), games, "game_id")
         decided = F.expr("game_id IS NULL OR game_loaded IS NOT NULL")
-        settled = decided | overdue("appearance_loaded", "game_loaded")
-        games = events.where("game_loaded IS NOT NULL")
-        waiting = [
-            paired.where(~settled),
-            games.where(~overdue("game_loaded", "appearance_loaded")),
-        ]
+        settled = decided | self._overdue("appearance_loaded", state)
+        state["appearances"] = self._store(paired.where(~settled))
+        self.table.append(self._results(paired.where(settled)), state)
 
+    def _overdue(self, clock: str, state: Properties) -> Column:
+        watermark = F.lit(state.get(_OTHER_CLOCK[clock])).cast("timestamp_ntz")
+        return F.coalesce(F.col(clock) + self.patience < watermark, F.lit(False))
+
+    def _store(self, rows: DataFrame) -> str:
         folder = f"_waiting/{uuid4().hex}"
-        union_all(waiting).write.parquet(f"{self.table.path}/{folder}")
-        results = self._results(paired.where(settled))
-        self.table.append(results, {**properties, **marks, "waiting": folder})
+        rows.write.parquet(f"{self.table.path}/{folder}")
+        return folder
+
+    def _read(self, folder: str | None, schema: str) -> DataFrame:
+        if folder is None:
+            return local_frame(self.table.spark, [], schema)
+        return self.table.spark.read.schema(schema).parquet(f"{self.table.path}/{folder}")
 
-    @staticmethod
-    def _paired(events: DataFrame) -> DataFrame:
-        appearances = events.where("appearance_loaded IS NOT NULL")
-        games = events.where("game_loaded IS NOT NULL").select("game_id", "game_loaded", *_GAME)
-        return lookup(appearances.select(*_APPEARANCE, "appearance_loaded"), games, "game_id")
+    def _leftovers(self) -> DataFrame:
+        no_games = self._read(None, _GAME_SCHEMA)
+        return self._results(lookup(self.waiting_appearances(), no_games, "game_id"))
 
     def _results(self, paired: DataFrame) -> DataFrame:
         in_time = F.abs(F.col("game_loaded") - F.col("appearance_loaded")) <= self.patience
@@ -108,7 +120,10 @@ def stream_match_appearances(
     waves: int = WAVES,
     patience: timedelta = PATIENCE,
 ) -> DataFrame:
-    """Append each appearance with its game, or marked as unmatched if none comes in time."""
+    """Append each appearance with its game, or marked as unmatched if none comes in time.
+
+    A backfill ends by reporting all that still wait. With an `inbox` they go on waiting.
+    """
     matcher = GameMatcher(table_at(spark, target), patience)
     columns = {"raw_appearances": _APPEARANCE, "raw_games": ("game_id", *_GAME)}
     feed = open_feed(matcher.table, data_dir, columns, inbox, waves)

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# How much text a task works on at a time. A longer text is a slice of its own.
+# How much text a task works on at a time.
 SLICE_BYTES = 2 << 20
 
 
@@ -69,15 +69,32 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return parts.filter(is_word), offsets_of(is_word)[offsets]
 
 
-def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Runs of whole texts with about `size` bytes each."""
-    offsets, start = offsets_of(pc.binary_length(texts).to_numpy()), 0
-    while start < len(texts):
+def slices(offsets: np.ndarray, size: int) -> Iterator[slice]:
+    """Runs of whole items with at most `size` values each. A larger item is a run of its own."""
+    start = 0
+    while start < len(offsets) - 1:
         stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1)
         yield slice(start, stop)
         start = stop
 
 
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Runs of whole texts with about `size` bytes each."""
+    return slices(offsets_of(pc.binary_length(texts).to_numpy()), size)
+
+
+def run_offsets(ordered: np.ndarray) -> np.ndarray:
+    """The offsets of the runs of equal values."""
+    starts = np.ones(len(ordered) + 1, bool)
+    starts[1:-1] = ordered[1:] != ordered[:-1]
+    return np.flatnonzero(starts)
+
+
+def positions_of(offsets: np.ndarray) -> np.ndarray:
+    """For every value, its place in its item, from 0."""
+    return np.arange(offsets[-1]) - np.repeat(offsets[:-1], np.diff(offsets))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of unsigned 64-bit integers. The constants are those of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

@@ -7,9 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def or_empty(column: str) -> Column:
+    """A column as strings, in which null is empty."""
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
 def text_of(column: str) -> Column:
-    """A text column in which null is empty and invalid bytes are replacement characters."""
-    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
+    """A text fit for Python: null is empty, and invalid bytes are replacement characters."""
+    return F.make_valid_utf8(or_empty(column))
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -1,27 +1,33 @@
 """Quality rules that compare a document with what is usual in its language.
 
 Two histograms are compared by Jensen-Shannon distance: one of character classes, and one of the
-language's commonest words with a last bin for all others. Everything is built-in SQL functions.
+language's common words with a last bin for all others. Texts are read once, by `measure`; the
+references and verdicts need only its counts. Everything is built-in SQL functions.
 """
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.frames import named
-from touchline.llm.columns import array_sum, bind, once, text_of, unused_name, with_fields
-from touchline.llm.text_counts import (
-    CLASSES,
-    class_counts,
-    duplicate_lines,
-    repeated_words,
-    words_of,
-)
-from touchline.storage.scratch import Scratch, materialize
-
-# A sample of n items from a distribution over k + 1 bins diverges from it by about this times k / n.
+from touchline.llm import text_counts
+from touchline.llm.columns import array_sum, bind, once, or_empty, unused_name, with_fields
+from touchline.storage.scratch import materialize
+
+# The most frequent function words of each language.
+COMMON_WORDS = {
+    "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als auch es",
+    "en": "the of and to a in is that it for was on with as be by this are at from have not",
+    "es": "de la que el en y a los se del las un por con no una su para es al lo como",
+    "fr": "de la le et les des en un du une que est pour qui dans par plus pas au sur ne se",
+    "it": "di e il la che in a per un è del non con i le si da una della al sono come",
+    "nl": "de van het een en in is dat op te zijn voor met die niet aan er om ook als bij door",
+    "pt": "de a o que e do da em um para é com não uma os no se na por mais as dos",
+}
+# A sample of n items over k + 1 bins diverges from its source by about this times k / n.
 SAMPLING_DIVERGENCE = 1 / (8 * math.log(2))
 
 
@@ -43,84 +49,97 @@ class Limits:
     noise_allowance: float = 2.0
 
 
-def fit_references(
-    docs: DataFrame,
-    common_words: int = 24,
-    min_documents: int = 10,
-    lang_col: str = "lang",
-    text_col: str = "text",
-) -> DataFrame:
-    """One row per `language`: `class_shares`, `common_words` and their `word_counts`.
+def measure(
+    text_col: str = "text", lang_col: str = "lang", common_words: Mapping[str, str] = COMMON_WORDS
+) -> Column:
+    """A struct of everything that the rules need to know about a document.
 
-    All of `docs` are counted. A class's share is the median over documents, so a minority of junk
-    does not move it. Null is a language of its own, and one with fewer than `min_documents` texts
-    that are not empty gets no reference.
+    It holds `language`, `n_words`, `word_chars`, `n_symbols`, `n_dup_lines`, `n_repeat_words` and
+    the histograms `class_counts` and `word_counts`. A null or empty text has counts of 0. Null is a
+    language of its own, and one without `common_words` has null `word_counts`.
     """
-    texts = docs.select(_language(lang_col).alias("language"), text_of(text_col).alias("text"))
-    counted = texts.select(
-        "language",
-        F.length("text").alias("length"),
-        once(class_counts(F.col("text"), words_of(F.col("text")))).alias("counts"),
+    text, language = or_empty(text_col), or_empty(lang_col)
+    lists = F.create_map(*(F.lit(part) for entry in common_words.items() for part in entry))
+    listed = F.split(F.try_element_at(lists, language), " ")
+    any_listed = {word for words in common_words.values() for word in words.split()}
+
+    def counts(words: Column, classes: Column) -> Column:
+        spaces, symbols = (classes[text_counts.CLASSES.index(name)] for name in ("space", "symbol"))
+        return F.struct(
+            language.alias("language"),
+            F.size(words).cast("bigint").alias("n_words"),
+            (array_sum(classes) - spaces).alias("word_chars"),
+            symbols.alias("n_symbols"),
+            text_counts.duplicate_lines(text).alias("n_dup_lines"),
+            text_counts.repeated_words(words).alias("n_repeat_words"),
+            classes.alias("class_counts"),
+            text_counts.word_histogram(words, listed, any_listed).alias("word_counts"),
+        )
+
+    return bind(
+        text_counts.words_of(text),
+        lambda words: bind(text_counts.class_counts(text, words), lambda own: counts(words, own)),
     )
+
+
+def fit_references(measured: DataFrame, min_documents: int = 10) -> DataFrame:
+    """One row per `language` with its usual `class_counts` and `word_counts`, up to a factor.
+
+    `measured` has the fields of `measure` as columns, and all its rows count. A character class
+    gets its median share, so that a minority of junk does not move it. A language with fewer than
+    `min_documents` texts that hold a word gets no reference.
+    """
     # Shares in thousandths keep the state of an exact median small.
     medians = [
-        F.median(F.round(F.try_divide(1000 * F.col("counts")[at], "length")))
-        for at in range(len(CLASSES))
+        F.median(F.round(1000 * F.col("class_counts")[at] / F.col("n_chars")))
+        for at in range(len(text_counts.CLASSES))
     ]
     characters = (
-        counted.groupBy("language")
-        .agg(F.array(*medians).alias("class_shares"), *named(documents="count_if(length > 0)"))
+        measured.where("n_words > 0")
+        .withColumn("n_chars", array_sum(F.col("class_counts")))
+        .groupBy("language")
+        .agg(F.array(*medians).alias("class_counts"), *named(documents="count(*)"))
         .where(F.col("documents") >= min_documents)
     )
-    with Scratch(docs.sparkSession) as scratch:
-        words = texts.select("language", F.explode(words_of(F.lower("text"))).alias("word"))
-        vocabulary = scratch.materialize(words.groupBy("language", "word").count())
-        by_frequency = Window.partitionBy("language").orderBy(F.desc("count"), "word")
-        commonest = (
-            vocabulary.where(F.col("word").rlike(r"^[\p{L}\p{M}]+\z"))
-            .withColumn("rank", F.row_number().over(by_frequency))
-            .where(F.col("rank") <= common_words)
-            .groupBy("language")
-            .agg(*named(top="sort_array(collect_list((rank, word, count)))", covered="sum(count)"))
-        )
-        totals = vocabulary.groupBy("language").agg(*named(total="sum(count)"))
-        return materialize(
-            characters.join(totals, "language")
-            .join(commonest, "language", "left")
-            .selectExpr(
-                "language",
-                "class_shares",
-                "top.word AS common_words",
-                "array_append(top.count, total - covered) AS word_counts",
-            )
-        )
+    words = (
+        measured.select("language", F.posexplode("word_counts").alias("bin", "count"))
+        .groupBy("language", "bin")
+        .agg(*named(total="sum(count)"))
+        .groupBy("language")
+        .agg(*named(word_counts="sort_array(collect_list((bin, total))).total"))
+    )
+    return materialize(characters.drop("documents").join(words, "language", "left"))
 
 
 def apply_rules(
     docs: DataFrame,
-    references: DataFrame,
+    references: DataFrame | None = None,
     limits: Limits = Limits(),
-    lang_col: str = "lang",
-    text_col: str = "text",
+    measures: Column | None = None,
+    keep: list[str] | None = None,
 ) -> DataFrame:
-    """Add each document's counts, its distances from its language's reference, and a verdict.
-
-    The counts are `n_words`, `word_chars`, `n_symbols`, `n_dup_lines` and `n_repeat_words`.
-    `char_distance` and `word_distance` lie between 0 and 1. They are null, and reject nothing, if
-    the text is too short or its language has no reference. `base_failed` marks too few or too many
-    repeated words, `divergent` too large a distance, and `kept` neither. A null or empty text has
-    counts of 0 and fails. Repeated rows are judged alike, and columns of these names are replaced.
+    """The columns `keep` (by default all) with each document's counts, distances and verdict.
+
+    Without `references` they are fitted on `docs`. Pass `measures=measure(...)` for other column
+    names or word lists. The five counts are those of `measure`. `char_distance` and `word_distance`
+    lie between 0 and 1; they are null, and reject nothing, if the text is too short or its language
+    has no reference. `base_failed` marks too few or too many repeated words, `divergent` too large
+    a distance, and `kept` neither. Null and empty texts fail, repeated rows are judged alike, and
+    input columns of these names are replaced.
     """
-    name, text = unused_name(), text_of(text_col)
-    reference = F.col(name)
-    joined = docs.join(
-        references.select(F.struct("*").alias(name)),
-        _language(lang_col) == reference.language,
-        "left",
-    )
-    measured = bind(words_of(text), lambda words: _measure(text, words, reference.common_words))
-    verdict = bind(measured, lambda counts: _judge(counts, reference, limits))
-    return with_fields(joined, once(verdict)).drop(name)
+    judged, verdict = _judged(docs, references, limits, measures, keep or ["*"])
+    return with_fields(judged, F.col(verdict)).drop(verdict)
+
+
+def drop_divergent(
+    docs: DataFrame,
+    references: DataFrame | None = None,
+    limits: Limits = Limits(),
+    measures: Column | None = None,
+) -> DataFrame:
+    """The rows that `apply_rules` keeps, with their columns unchanged."""
+    judged, verdict = _judged(docs, references, limits, measures, ["*"])
+    return judged.where(F.col(verdict).kept).drop(verdict)
 
 
 def jensen_shannon_distance(left: Column, right: Column) -> Column:
@@ -141,58 +160,54 @@ def jensen_shannon_distance(left: Column, right: Column) -> Column:
     return F.sqrt(F.abs(array_sum(terms, "double")) / 2)
 
 
-def _language(lang_col: str) -> Column:
-    return F.coalesce(F.col(lang_col).cast("string"), F.lit(""))
-
-
-def _measure(text: Column, words: Column, common_words: Column) -> Column:
-    def histogram(common: Column) -> Column:
-        counts = F.transform(
-            common_words, lambda word: F.size(common) - F.size(F.array_remove(common, word))
-        )
-        return F.array_append(counts, F.size(words) - F.size(common))
-
-    lowered = F.transform(words, lambda word: F.lower(word))
-    common = F.filter(lowered, lambda word: F.array_contains(common_words, word))
-    return F.struct(
-        F.size(words).cast("bigint").alias("n_words"),
-        class_counts(text, words).alias("classes"),
-        bind(common, histogram).alias("common"),
-        duplicate_lines(text).alias("n_dup_lines"),
-        repeated_words(words).alias("n_repeat_words"),
+def _judged(
+    docs: DataFrame,
+    references: DataFrame | None,
+    limits: Limits,
+    measures: Column | None,
+    keep: list[str],
+) -> tuple[DataFrame, str]:
+    """The columns `keep` and a struct of results, and that struct's name."""
+    own, usual, verdict = unused_name(), unused_name(), unused_name()
+    measured = docs.select(*keep, once(measure() if measures is None else measures).alias(own))
+    if references is None:
+        measured = materialize(measured)
+        references = fit_references(measured.select(f"{own}.*"))
+    paired = measured.join(
+        references.select(F.struct("*").alias(usual)),
+        F.col(own).language == F.col(usual).language,
+        "left",
     )
+    results = once(_verdict(F.col(own), F.col(usual), limits))
+    return paired.withColumn(verdict, results).drop(own, usual), verdict
 
 
-def _judge(counts: Column, reference: Column, limits: Limits) -> Column:
-    def too_far(distance: Column, limit: float, histogram: Column) -> Column:
-        noise = SAMPLING_DIVERGENCE * F.try_divide(F.size(histogram) - 1, array_sum(histogram))
-        return F.coalesce(distance**2 > limit**2 + limits.noise_allowance * noise, F.lit(False))
+def _verdict(own: Column, usual: Column, limits: Limits) -> Column:
+    def distance(histogram: str, min_size: int) -> Column:
+        apart = jensen_shannon_distance(own[histogram], usual[histogram])
+        return F.when(array_sum(own[histogram]) >= min_size, apart)
 
-    def verdict(distance: Column) -> Column:
-        divergent = too_far(distance.chars, limits.max_char_distance, counts.classes) | too_far(
-            distance.words, limits.max_word_distance, counts.common
-        )
+    def too_far(apart: Column, limit: float, counts: Column) -> Column:
+        noise = SAMPLING_DIVERGENCE * F.try_divide(F.size(counts) - 1, array_sum(counts))
+        return F.coalesce(apart**2 > limit**2 + limits.noise_allowance * noise, F.lit(False))
+
+    def results(apart: Column) -> Column:
+        odd_characters = too_far(apart.chars, limits.max_char_distance, own.class_counts)
+        divergent = odd_characters | too_far(apart.words, limits.max_word_distance, own.word_counts)
+        repetitive = 100 * own.n_repeat_words > limits.max_repeat_percent * own.n_words
+        base_failed = (own.n_words < limits.min_words) | repetitive
+        counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
         return F.struct(
-            counts.n_words.alias("n_words"),
-            (n_chars - counts.classes[CLASSES.index("space")]).alias("word_chars"),
-            counts.classes[CLASSES.index("symbol")].alias("n_symbols"),
-            counts.n_dup_lines.alias("n_dup_lines"),
-            counts.n_repeat_words.alias("n_repeat_words"),
+            *(own[name].alias(name) for name in counts),
             base_failed.alias("base_failed"),
             (~base_failed & ~divergent).alias("kept"),
-            distance.chars.alias("char_distance"),
-            distance.words.alias("word_distance"),
+            apart.chars.alias("char_distance"),
+            apart.words.alias("word_distance"),
             divergent.alias("divergent"),
         )
 
-    n_chars = array_sum(counts.classes)
-    base_failed = (counts.n_words < limits.min_words) | (
-        100 * counts.n_repeat_words > limits.max_repeat_percent * counts.n_words
-    )
-    char_distance = jensen_shannon_distance(counts.classes, reference.class_shares)
-    word_distance = jensen_shannon_distance(counts.common, reference.word_counts)
     distances = F.struct(
-        F.when(n_chars >= limits.min_histogram_chars, char_distance).alias("chars"),
-        F.when(counts.n_words >= limits.min_histogram_words, word_distance).alias("words"),
+        distance("class_counts", limits.min_histogram_chars).alias("chars"),
+        distance("word_counts", limits.min_histogram_words).alias("words"),
     )
-    return bind(distances, verdict)
+    return bind(distances, results)

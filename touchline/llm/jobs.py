@@ -11,13 +11,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm import bpe, divergence, packing, secret_scan
+from touchline.llm.labelled import is_held_out
+from touchline.llm.line_quality import MIN_QUALITY, LineQualityModel
+from touchline.llm.lm_scoring import LanguageModel
+from touchline.llm.near_duplicates import NearDuplicates
+from touchline.llm.pivot_search import PivotIndex, quantise
 from touchline.llm.token_store import TokenStore
 from touchline.llm.tokenizing import vocabulary_path
+from touchline.llm.toxicity import MIN_TOXICITY, ToxicityModel
 from touchline.storage.scratch import scratch_path
 
 BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
 PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 1
 STORE_TOKENIZER, STORE_END_ID = "byte_bpe_50k.json", 0
+# One document in this many is held out from training.
+CLASSIFIER_FOLDS, LANGUAGE_MODEL_FOLDS = 4, 7
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,13 +59,16 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns doc_id and the columns that `divergence.apply_rules` adds.
     """
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
-    return divergence.apply_rules(docs, divergence.fit_references(docs)).drop("lang", "text")
+    return divergence.apply_rules(read_table(spark, data_dir, "documents"), keep=["doc_id"])
 
 
-def packed_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """`docs` as sequences of 2048 ids of the word-level vocabulary."""
-    return packing.pack(docs, vocabulary_path(PACKING_TOKENIZER, tokenizer_dir), PACKING_END_ID)
+def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of `docs` in sequences of 2048 word-level ids, with their `ids` and a checksum."""
+    tokenizer = vocabulary_path(PACKING_TOKENIZER, tokenizer_dir)
+    pieces = packing.pieces_of(packing.pack(docs, tokenizer, PACKING_END_ID))
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
+    )
 
 
 def pack_documents(
@@ -67,10 +78,7 @@ def pack_documents(
 
     Returns doc_id, start, length, ids_crc32, doc_tokens, sequence_id and offset.
     """
-    sequences = packed_sequences(read_table(spark, data_dir, "documents"), tokenizer_dir)
-    return packing.pieces_of(sequences).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
-    )
+    return packed_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 
 
 def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,3 +125,69 @@ def store_tokens(
         STORE_END_ID,
     )
     return store.documents().select("doc_id", "start", "n_tokens", crc32("ids").alias("ids_crc32"))
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that classifiers may learn from."""
+    return read_table(spark, data_dir, "labels").where(~is_held_out(CLASSIFIER_FOLDS))
+
+
+def score_toxicity(
+    spark: SparkSession, data_dir: str, threshold: float = MIN_TOXICITY
+) -> DataFrame:
+    """Learn toxicity from the labels that are not held out, and score every document.
+
+    Returns doc_id, held_out, score and predicted (1 from `threshold` on).
+    """
+    docs = read_table(spark, data_dir, "documents")
+    model = ToxicityModel.fit(docs, training_labels(spark, data_dir))
+    return _predictions(model.score(docs.select("doc_id", "text")), threshold)
+
+
+def score_quality(spark: SparkSession, data_dir: str, threshold: float = MIN_QUALITY) -> DataFrame:
+    """Learn the quality of lines from the labels that are not held out, and score every document.
+
+    Returns doc_id, held_out, score and predicted (1 from `threshold` on).
+    """
+    docs = read_table(spark, data_dir, "documents")
+    model = LineQualityModel.fit(docs, training_labels(spark, data_dir))
+    return _predictions(model.score(docs.select("doc_id", "text")), threshold)
+
+
+def score_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn a language model from the documents that are not held out, and score every document.
+
+    Returns doc_id, held_out and the scores of `LanguageModel.score`.
+    """
+    docs, held_out = read_table(spark, data_dir, "documents"), is_held_out(LANGUAGE_MODEL_FOLDS)
+    scores = LanguageModel.fit(docs.where(~held_out)).score(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that share three quarters of their five-word shingles, directly or in chains.
+
+    Returns doc_id, n_shingles, component_id (the group's smallest id) and kept.
+    """
+    return NearDuplicates().classes(read_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(
+    spark: SparkSession, data_dir: str, k: int = 10, query_every: int = 100
+) -> DataFrame:
+    """Find the exact `k` best inner products of each vector whose id `query_every` divides.
+
+    Components count in units of 1/1024. Returns query_id, rank, vec_id and score.
+    """
+    embeddings = read_table(spark, data_dir, "embeddings")
+    index = PivotIndex.build(embeddings, F.col("vec_id"), quantise(F.col("embedding")))
+    return index.search(index.vectors.where(F.col("vec_id") % query_every == 0), k)
+
+
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    return scored.select(
+        "doc_id",
+        is_held_out(CLASSIFIER_FOLDS).alias("held_out"),
+        "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"),
+    )

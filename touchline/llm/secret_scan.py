@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.frames import named
-from touchline.llm.columns import bind, text_of, unused_name
+from touchline.llm.columns import bind, or_empty, unused_name
 from touchline.storage.scratch import materialize
 
 
@@ -105,22 +105,27 @@ def redact_secrets(
     ownership: Ownership = Ownership(),
     mask: str = "[SECRET]",
     text_col: str = "text",
+    length_col: str | None = None,
 ) -> DataFrame:
     """The same rows and columns, with every finding but widely copied examples replaced by `mask`.
 
-    Overlapping findings share one mask. Texts without a candidate, null ones included, pass
-    through unchanged and are not shuffled.
+    Overlapping findings share one mask. If there is a column `length_col`, it gets the new length
+    of a masked text. Texts without a candidate, null ones included, pass through unchanged and are
+    not shuffled.
     """
-    text, key, spans = text_of(text_col), unused_name(), unused_name()
+    text, key, spans = or_empty(text_col), unused_name(), unused_name()
     has_candidate = reduce(or_, (text.rlike(rule.pattern) for rule in RULES))
     suspect = docs.where(has_candidate)
     findings = _findings(_scan(suspect, repository, owner, F.lit(0), text_col), ownership).select(
         F.col("text_key").alias(key),
         F.filter("findings", lambda found: found.verdict != "example").alias(spans),
     )
-    masked = F.when(F.size(spans) > 0, _masked(text, F.col(spans), mask)).otherwise(F.col(text_col))
     redacted = suspect.join(findings, _text_key(text) == F.col(key), "left")
-    return redacted.withColumn(text_col, masked).drop(key, spans).union(docs.where(~has_candidate))
+    changes = {text_col: _masked(text, F.col(spans), mask), length_col: F.length(text_col)}
+    for column in filter(docs.columns.__contains__, changes):
+        changed = F.when(F.size(spans) > 0, changes[column]).otherwise(F.col(column))
+        redacted = redacted.withColumn(column, changed)
+    return redacted.drop(key, spans).union(docs.where(~has_candidate))
 
 
 def _text_key(text: Column) -> Column:
@@ -154,7 +159,7 @@ def _scan(
 ) -> DataFrame:
     """The one pass over the texts. Only rows with matches get a `text_key`."""
     matches = bind(
-        text_of(text_col),
+        or_empty(text_col),
         lambda text: F.concat(*(_matches(text, *numbered) for numbered in enumerate(RULES))),
     )
     scanned = docs.select(
@@ -164,7 +169,7 @@ def _scan(
         F.col(text_col).alias("text"),
         matches.alias("matches"),
     )
-    key = F.when(F.size("matches") > 0, _text_key(text_of("text")))
+    key = F.when(F.size("matches") > 0, _text_key(or_empty("text")))
     return materialize(scanned.withColumn("text_key", key).drop("text"))
 
 

@@ -1,5 +1,7 @@
 """Counts over one text, as built-in SQL expressions that need no shuffle."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,11 +54,27 @@ def duplicate_lines(text: Column) -> Column:
     return bind(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("bigint")
 
 
+def word_histogram(words: Column, listed: Column, any_listed: Collection[str]) -> Column:
+    """How often each of the `listed` words occurs, and last how many other words there are.
+
+    `any_listed` holds every word that can be listed, so that one lookup rules out all others.
+    """
+
+    def histogram(found: Column) -> Column:
+        counts = F.transform(listed, lambda word: F.size(found) - F.size(F.array_remove(found, word)))
+        return bind(counts, lambda own: F.array_append(own, F.size(words) - array_sum(own, "int")))
+
+    return bind(F.filter(words, lambda word: word.isin(sorted(any_listed))), histogram)
+
+
 def repeated_words(words: Column, window: int = REPEAT_WINDOW) -> Column:
-    """How many words lie in a run of `window` words that occurs at least twice."""
+    """How many words lie in a run of `window` words that occurs at least twice.
+
+    Runs are compared by 64-bit hashes, and only texts in which one repeats are sorted.
+    """
 
     def covered(starts: Column) -> Column:
-        """Each window adds the words that the one before it left uncovered."""
+        """Each run adds the words that the one before it left uncovered."""
         return array_sum(
             F.transform(
                 starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(window))
@@ -65,19 +83,21 @@ def repeated_words(words: Column, window: int = REPEAT_WINDOW) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(run: Column, at: Column) -> Column:
-            return (run.text == F.get(ordered, at - 1).text) | (
-                run.text == F.get(ordered, at + 1).text
-            )
+            before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
+            return (run.hash == before.hash) | (run.hash == after.hash)
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def count(runs: Column) -> Column:
-        placed = F.transform(runs, lambda run, at: F.struct(run.alias("text"), at.alias("start")))
+        placed = F.transform(runs, lambda run, at: F.struct(run.alias("hash"), at.alias("start")))
         found = bind(bind(F.sort_array(placed), repeated_starts), covered)
         return F.when(F.size(F.array_distinct(runs)) < F.size(runs), found).otherwise(0)
 
-    runs = F.transform(
-        F.sequence(F.lit(0), F.size(words) - window),
-        lambda start: F.concat_ws(" ", *(F.get(words, start + at) for at in range(window))),
-    )
+    def run_hashes(hashes: Column) -> Column:
+        return F.transform(
+            F.slice(hashes, 1, F.size(hashes) - window + 1),
+            lambda first, at: F.xxhash64(first, *(F.get(hashes, at + k) for k in range(1, window))),
+        )
+
+    runs = bind(F.transform(words, lambda word: F.xxhash64(word)), run_hashes)
     return F.when(F.size(words) > window, bind(runs, count)).otherwise(0).cast("bigint")

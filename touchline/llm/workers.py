@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 import touchline
 from touchline.frames import as_schema
-from touchline.llm.arrays import slices
+from touchline.llm.arrays import text_slices
 from touchline.llm.columns import text_of, with_fields
 from touchline.storage.files import Location
 from touchline.storage.scratch import scratch_path
@@ -66,7 +66,7 @@ def with_text_columns(
     @F.arrow_udf(struct)
     def from_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for rows in slices(texts):
+            for rows in text_slices(texts):
                 yield _record_batch(compute(texts[rows]), arrow_schema).to_struct_array()
 
     # The mark keeps the optimiser from calling the function a second time for a later filter.
@@ -92,5 +92,5 @@ def map_partitions(
 def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches whose column `text` is of a bounded size."""
     for batch in batches:
-        for rows in slices(batch["text"]):
+        for rows in text_slices(batch["text"]):
             yield batch[rows]

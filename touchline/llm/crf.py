@@ -77,13 +77,14 @@ def _filtered(potentials: np.ndarray, moves: np.ndarray, places: np.ndarray) ->
 
     The steps' matrices are multiplied by doubling, so a chain of n items takes log n passes.
     """
-    products = np.where(places[:, None, None] > 0, moves, 1.0) * potentials[:, None, :]
+    products = np.where(places > 0, moves[:, :, None], 1.0) * potentials.T
     reach = 1
     while (at := np.flatnonzero(places >= reach)).size:
-        longer = products[at - reach] @ products[at]
-        products[at] = longer / longer.sum(axis=(1, 2), keepdims=True)
+        earlier, later = products.take(at - reach, axis=2), products.take(at, axis=2)
+        longer = earlier[:, :1] * later[0] + earlier[:, 1:] * later[1]
+        products[:, :, at] = longer / longer.sum(axis=(0, 1))
         reach *= 2
-    return products[:, 0] / products[:, 0].sum(axis=1, keepdims=True)
+    return (products[0] / products[0].sum(axis=0)).T
 
 
 def _minimise(

@@ -15,7 +15,7 @@ from touchline.llm.arrays import raw_bytes, to_numpy
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 ID_BYTES = 4
 # The memory a worker spends on remembered words, and what Python needs to hold one.
-MEMORY_BYTES = 192 << 20
+MEMORY_BYTES = 144 << 20
 ENTRY_BYTES = 130
 WORDS_PER_CALL = 4096
 # A tokenizer is used word by word only if that does not change the ids of this text.

@@ -21,11 +21,23 @@ from touchline.storage.scratch import scratch_path
 # Result columns by name: Arrow arrays, NumPy arrays or lists.
 Columns = Mapping[str, object]
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the package and, unless the session sets their size, keep Arrow batches small.
+
+    A batch is held several times over outside the heap, where executors have little room.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, so it need only be installed for launching."""
     context, root = spark.sparkContext, Path(touchline.__file__).parent
     with _shipping:
@@ -59,7 +71,7 @@ def with_text_columns(
 
     Only the text goes to Python; all other columns stay in the JVM.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     struct = as_schema(schema)
     arrow_schema = to_arrow_schema(struct)
 
@@ -79,7 +91,7 @@ def map_partitions(
     schema: str,
 ) -> DataFrame:
     """Turn each partition's batches into any number of batches of `schema`."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     struct = as_schema(schema)
     arrow_schema = to_arrow_schema(struct)
 

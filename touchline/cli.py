@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime, timedelta
 from types import UnionType
 from typing import get_args, get_origin
@@ -17,6 +17,9 @@ from touchline.session import get_session
 from touchline.storage.table import materialize_table
 
 SHOWN_ROWS = 25
+PURPOSE = "A football data warehouse on Spark."
+
+Jobs = Mapping[str, Callable]
 
 
 def days(text: str) -> timedelta:
@@ -62,7 +65,7 @@ def _add_option(
 def _add_job(commands, name: str, job: Callable, now: datetime) -> None:
     description = inspect.getdoc(job)
     parser = commands.add_parser(name, help=description.split("\n")[0], description=description)
-    parser.add_argument("data_dir", help="the folder of the raw tables or landed files")
+    parser.add_argument("data_dir", help="the folder of the input tables or landed files")
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         if parameter.kind is not parameter.KEYWORD_ONLY:
             _add_option(parser, parameter, now)
@@ -72,20 +75,20 @@ def _add_job(commands, name: str, job: Callable, now: datetime) -> None:
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS, purpose: str = PURPOSE) -> argparse.ArgumentParser:
     """One subcommand per job. Run dates and load times default to the present."""
-    parser = argparse.ArgumentParser("touchline", description="A football data warehouse on Spark.")
+    parser = argparse.ArgumentParser("touchline", description=purpose)
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     now = datetime.now(UTC).replace(tzinfo=None)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         _add_job(commands, name, job, now)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS, purpose: str = PURPOSE) -> int:
     """Run one job and show the start of its result. Gives 1 if the data is missing or fails."""
-    options = vars(build_parser().parse_args(arguments))
-    job, output, master = JOBS[options.pop("job")], options.pop("output"), options.pop("master")
+    options = vars(build_parser(jobs, purpose).parse_args(arguments))
+    job, output, master = jobs[options.pop("job")], options.pop("output"), options.pop("master")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("touchline").setLevel(logging.INFO)
     try:

@@ -12,7 +12,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -142,18 +141,19 @@ def _fit_predictor(texts: DataFrame, contexts: Contexts) -> Predictor:
             learner.learn(_spelled(*_tokens(batch["text"])))
         if learner is None:
             return
-        group, counts = TaskContext.get().partitionId() // TASKS_PER_SUM, learner.counts.ravel()
+        counts = learner.counts.ravel()
         for block, first in enumerate(range(0, len(counts), BLOCK_SIZE)):
-            yield _block_row(block, group, counts[first : first + BLOCK_SIZE])
+            yield _block_row(block, counts[first : first + BLOCK_SIZE])
         units = np.rint(np.concatenate([part.ravel() for part in learner.mixer]) / WEIGHT_UNIT)
         kilobytes = -(-learner.seen_bytes // 1024)
-        yield _block_row(MIXER_BLOCK, group, np.append(units.astype(np.int64), 1) * kilobytes)
+        yield _block_row(MIXER_BLOCK, np.append(units.astype(np.int64), 1) * kilobytes)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return (_block_row(block, 0, total) for block, total in _block_sums(batches).items())
+        return (_block_row(block, total) for block, total in _block_sums(batches).items())
 
-    schema = "block int, group int, size int, numbers binary"
-    blocks = map_partitions(texts, train, schema)
+    schema = "block int, size int, numbers binary"
+    group = F.floor(F.spark_partition_id() / TASKS_PER_SUM)
+    blocks = map_partitions(texts, train, schema).withColumn("group", group)
     for keys in (["block", "group"], ["block"]):
         blocks = map_partitions(blocks.repartition(*keys), add_up, schema)
     totals = _block_sums(blocks.toArrow().to_batches())
@@ -169,10 +169,10 @@ def _fit_predictor(texts: DataFrame, contexts: Contexts) -> Predictor:
     return Predictor(contexts, context_mixing.log_odds(counts), context_mixing.levels(counts), mixer)
 
 
-def _block_row(block: int, group: int, numbers: np.ndarray) -> Columns:
+def _block_row(block: int, numbers: np.ndarray) -> Columns:
     wide = numbers.astype(np.int64)
     packed = pa.compress(wide, "zstd", asbytes=True)
-    return {"block": [block], "group": [group], "size": [wide.nbytes], "numbers": [packed]}
+    return {"block": [block], "size": [wide.nbytes], "numbers": [packed]}
 
 
 def _block_sums(batches: Iterator[pa.RecordBatch]) -> dict[int, np.ndarray]:

@@ -28,6 +28,13 @@ NEAR_WORDS = 5
 # Densities are taken over this many more words, so that one hit in a tiny text is not decisive.
 PRIOR_WORDS = 20
 
+# The columns of `dense_features`. All but the last are shares of a text's words. A hit is a word of
+# any lexicon, and `learned` counts those of the learned one by their weights.
+FEATURES = (
+    *("hits", *SEED_LEXICONS, "second_person", "hits_near_you"),
+    *("shouted", "emphatic", "obfuscated", "disguised_hits", "learned", "distinct_hits"),
+)
+
 # How surely each learned term marks a toxic text, from 0 to 1.
 Lexicon = Mapping[str, float]
 

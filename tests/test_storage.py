@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from tests.support import final_plan, rows_of
 from touchline.frames import local_frame
 from touchline.operators.merge import without_outdated
+from touchline.session import session_settings
 from touchline.sources.seed import load_seed, write_seed
 from touchline.storage import table as tables
-from touchline.storage.catalog import register_table
+from touchline.storage.catalog import create_namespace
+from touchline.storage.namespace import Namespace
 from touchline.storage.scratch import Scratch, shared_folder
 from touchline.storage.table import DELETED, Table
 
@@ -55,16 +57,26 @@ def test_merge_replaces_inserts_and_deletes_by_key(table, frame):
     assert rows_of(table.read()) == [(None, 1), (1, 10), (2, 21), (3, 31)]
 
 
-def test_merge_writes_only_its_batch(spark, table, frame):
+def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, table, frame):
+    table.replace(spark.range(0, 400, 1, 4).selectExpr("int(id) key", "0 x"))
     (base,) = table.folders()
-    table.merge(frame((1, 11)), ["key"])
-    kept, added = table.folders()
-    assert kept == base and spark.read.parquet(added).count() == 1
+    table.merge(frame((150, 1), (999, 1)), ["key"])
+    written = [spark.read.parquet(folder).count() for folder in table.folders() if folder != base]
+    assert sorted(written) == [2, 99]
+    assert rows_of(table.read().selectExpr("count(*)", "sum(x)")) == [(401, 2)]
+
+
+def test_a_merged_table_is_read_by_a_plain_scan(spark, table, frame):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for value in range(3):
+            table.merge(frame((1, value), (value + 3, 0)), ["key"])
+        plan = final_plan(table.read())
+    assert not any(step in plan for step in ("Exchange", "Join", "Window"))
 
 
 def test_an_older_version_does_not_replace_a_newer_one(table, frame):
     for batch in (frame((1, 9), (2, 25)), frame((2, 22))):
-        table.merge(without_outdated(batch, table.read_with_superseded(), ["key"], "x"), ["key"])
+        table.merge(without_outdated(batch, table.read(), ["key"], "x"), ["key"])
     assert rows_of(table.read()) == [(None, 0), (1, 10), (2, 25)]
 
 
@@ -75,32 +87,59 @@ def test_columns_are_added_but_never_dropped_or_retyped(spark, table):
         table.merge(local_frame(spark, [(1, "ten")], "key int, x string"), ["key"])
 
 
-@pytest.mark.parametrize("pending_share", [0.0, 1_000.0])
-def test_piled_up_merges_are_combined(table, frame, monkeypatch, pending_share):
-    monkeypatch.setattr(tables, "MAX_PENDING_MERGES", 2)
-    monkeypatch.setattr(tables, "MAX_PENDING_SHARE", pending_share)
+def test_piled_up_folders_are_combined(table, frame, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
     table.merge(frame((2, None, True), more=f", {DELETED} boolean"), ["key"])
     for value in range(3):
         table.merge(frame((1, value)), ["key"])
-    assert len(table.folders()) <= 2
+    assert len(table.folders()) <= 3
     assert rows_of(table.read()) == [(None, 0), (1, 2)]
 
 
+def test_provisional_rows_last_until_the_next_append(table, frame):
+    table.append(frame((3, 30)), provisional=True)
+    assert table.read().count() == 4
+    table.append(frame((4, 40)))
+    assert rows_of(table.read(), "key") == [(None,), (1,), (2,), (4,)]
+
+
 def test_a_partitioned_table_is_pruned_and_lets_rows_change_partition(table, frame):
     table.replace(frame((1, 10), (2, 20), (3, None)).select("x", "key"), partition_by=["x"])
     assert "PartitionFilters: [isnotnull(x" in final_plan(table.read().where("x = 10"))
     table.merge(frame((1, 20)), ["key"])
-    table.compact()
     assert rows_of(table.read()) == [(None, 3), (20, 1), (20, 2)]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, 10)]])
-def test_a_catalog_name_follows_its_table(spark, table, frame, rows):
-    register_table(table, "shop", "stock")
+def test_a_catalog_name_follows_its_table(spark, tmp_path, table, frame, rows):
+    create_namespace(spark, "shop", str(tmp_path / "shop"))
+    table.publish_as("shop.stock")
     table.replace(frame(*rows), partition_by=["key"])
-    register_table(table, "shop", "stock")
     assert rows_of(spark.newSession().table("shop.stock")) == rows
 
+    table.replace(spark.range(0, 4, 1, 2).selectExpr("int(id) key", "0 x"))
+    table.merge(frame((3, 1, "new"), more=", note string"), ["key"])
+    assert rows_of(spark.newSession().table("shop.stock")) == rows_of(table.read())
+
+    heir = Table(spark, str(tmp_path / "heir"))
+    heir.create(frame((7, 7)))
+    heir.publish_as("shop.stock")
+    table.append(frame((8, 8)))
+    assert rows_of(spark.table("shop.stock")) == [(7, 7)]
+
+
+def test_a_dropped_table_is_gone_for_readers_but_keeps_its_files(spark, tmp_path, frame):
+    frame((1, 1)).write.parquet(f"{tmp_path}/plain.parquet")
+    namespace = Namespace(spark, str(tmp_path))
+    namespace.table("own").create(frame((2, 2)))
+    assert list(namespace) == ["own", "plain"]
+    files = set(tmp_path.rglob("*"))
+    for name in namespace:
+        namespace.table(name).drop()
+        with pytest.raises(FileNotFoundError):
+            namespace.read(name)
+    assert not list(namespace) and files <= set(tmp_path.rglob("*"))
+
 
 def test_a_split_empties_the_table_that_gets_no_rows(target, frame):
     parts = {"small": ["key"], "large": ["key", "x"]}

@@ -1,15 +1,17 @@
 """Finding what is new, and merging it into what is stored."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, IntegralType, StringType, StructType
 
-from touchline.frames import as_literal, quoted, union_all
+from touchline.frames import as_literal, named, quoted, union_all
 from touchline.operators.joins import join_null_safe
 
+_EXACT_AS_TEXT = (IntegralType, StringType, DateType)
+
 
 def rows_after_high_water(
     source: DataFrame,
@@ -27,16 +29,33 @@ def rows_after_high_water(
     return source.where(mark.isNull() | (F.col(source_time) > mark))
 
 
-def merge_upsert(
-    target: DataFrame, updates: DataFrame, key: Sequence[str], touched: DataFrame | None = None
-) -> DataFrame:
-    """Drop the target's rows whose key is in `touched`, by default `updates`, and add the updates.
+def merge_upsert(target: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop the target's rows whose key is in `updates`, and add the updates.
 
     Null is a key value like any other. Columns that only one side has are kept, and are null in
-    the rows from the other side.
+    the rows from the other side. `Table.merge` does the same to a stored table.
     """
-    keys = (updates if touched is None else touched).select(*key)
-    return union_all([join_null_safe(target, keys, key, "left_anti"), updates])
+    return union_all([join_null_safe(target, updates.select(*key), key, "left_anti"), updates])
+
+
+def key_bounds(key: Sequence[str]) -> list[Column]:
+    """Aggregates for `within_bounds`: the number of `rows`, and the range of each key column."""
+    ends = {
+        f"{end}_{place}": f"string({end}({quoted(name)}))"
+        for place, name in enumerate(key)
+        for end in ("min", "max")
+    }
+    return named(rows="count(*)", **ends)
+
+
+def within_bounds(key: StructType, bounds: Mapping[str, object]) -> Column:
+    """A test on constants that every key with these `key_bounds` passes, so scans can skip data."""
+    test = F.lit(True)
+    for place, column in enumerate(key):
+        if isinstance(column.dataType, _EXACT_AS_TEXT) and f"min_{place}" in bounds:
+            ends = (F.lit(bounds[f"{end}_{place}"]).cast(column.dataType) for end in ("min", "max"))
+            test &= F.isnull(quoted(column.name)) | F.col(quoted(column.name)).between(*ends)
+    return test
 
 
 def without_outdated(

@@ -30,6 +30,5 @@ def materialize_incremental(
     if full_refresh or not target.exists():
         target.replace(build(source), properties)
         return
-    stored = target.read_with_superseded()
-    new_rows = rows_after_high_water(source, stored, source_time, target_time, lookback)
+    new_rows = rows_after_high_water(source, target.read(), source_time, target_time, lookback)
     target.merge(build(new_rows), key, properties)

@@ -7,8 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.frames import time_literal
-from touchline.storage.files import Location
-from touchline.storage.table import Table
+from touchline.storage.namespace import Namespace
 
 MONEY = "decimal(18,2)"
 
@@ -111,33 +110,23 @@ def raw_schema(name: str) -> str:
     return ", ".join(f"{column} {data_type}" for column, data_type in columns.items())
 
 
-def source_exists(spark: SparkSession, folder: str, name: str) -> bool:
-    """Whether `folder` holds the raw table in either of the forms that `scan_source` reads."""
-    plain = Location(spark, f"{folder}/{name}.parquet")
-    return plain.exists() or Table(spark, f"{folder}/{name}").exists()
-
-
 def scan_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a raw table: plain Parquet at `<folder>/<name>.parquet`, or what a load published."""
-    plain = f"{folder}/{name}.parquet"
-    if Location(spark, plain).exists():
-        return spark.read.schema(raw_schema(name)).parquet(plain)
-    return Table(spark, f"{folder}/{name}").read()
+    return Namespace(spark, folder).read(name, raw_schema(name))
 
 
 class RawTables(Tables):
     """The raw tables in a folder by name. Each is opened when it is first asked for."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._folder = folder
+        self.namespace = Namespace(spark, folder)
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in RAW_COLUMNS:
             raise KeyError(name)
         if name not in self._opened:
-            self._opened[name] = scan_source(self._spark, self._folder, name)
+            self._opened[name] = self.namespace.read(name, raw_schema(name))
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -147,6 +136,11 @@ class RawTables(Tables):
         return len(RAW_COLUMNS)
 
 
+def raw_tables(spark: SparkSession, source: Tables | str) -> Tables:
+    """The raw tables of a job's input, which is their folder or the tables themselves."""
+    return RawTables(spark, source) if isinstance(source, str) else source
+
+
 def loaded_between(rows: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
     """The rows loaded from `start` up to but not including `end`. None leaves that side open."""
     if start:

@@ -1,10 +1,19 @@
-"""Publishing under names that SQL users can query."""
+"""Publishing under names that SQL users can query.
 
-from pyspark.sql import DataFrame
+Lasting names are permanent views in Spark's catalog, because a view can be switched to new files
+or a new definition in one step.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from touchline.frames import quoted, text_literal
 from touchline.storage.files import Location
-from touchline.storage.table import Table
+
+_OWNER = "touchline.owner"
 
 
 def materialize_view(rows: DataFrame, name: str) -> DataFrame:
@@ -13,25 +22,66 @@ def materialize_view(rows: DataFrame, name: str) -> DataFrame:
     return rows
 
 
-def register_table(table: Table, database: str, name: str) -> None:
-    """Point `database.name` in the catalog at a table that was just replaced, with descriptions.
-
-    The name is a permanent view, because a view can be switched to new files in one step.
-    """
-    spark, commit = table.spark, table.current()
-    (folder,) = table.folders()
-    # A partitioned table without rows has no file to select from.
-    has_files = bool(table.read().inputFiles())
-    files = quoted(Location(spark, folder).absolute())
-    source = f"FROM parquet.{files}" if has_files else "LIMIT 0"
-    columns, values = [], []
-    for column in commit.columns:
-        own, comment = quoted(column.name), text_literal(column.metadata.get("comment", ""))
-        columns.append(f"{own} COMMENT {comment}")
-        values.append(f"{own if has_files else 'NULL'}::{column.dataType.simpleString()} AS {own}")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+def create_namespace(spark: SparkSession, name: str, folder: str) -> None:
+    """Create a database for views unless it exists. Its `folder` stays empty."""
+    location = text_literal(Location(spark, folder).absolute())
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {location}")
+
+
+def publish_view(
+    spark: SparkSession,
+    name: str,
+    query: str,
+    columns: StructType,
+    description: str,
+    owner: str = "",
+) -> None:
+    """Create or replace a permanent view, with the descriptions that its `columns` carry."""
+    described = ", ".join(
+        f"{quoted(column.name)} COMMENT {text_literal(column.metadata.get('comment', ''))}"
+        for column in columns
+    )
     spark.sql(
-        f"CREATE OR REPLACE VIEW {quoted(database)}.{quoted(name)} ({', '.join(columns)}) "
-        f"COMMENT {text_literal(commit.properties.get('description', ''))} "
-        f"AS SELECT {', '.join(values)} {source}"
+        f"CREATE OR REPLACE VIEW {name} ({described}) COMMENT {text_literal(description)} "
+        f"TBLPROPERTIES ('{_OWNER}' = {text_literal(owner)}) AS {query}"
     )
+
+
+def drop_view(spark: SparkSession, name: str) -> None:
+    """Take a view's name out of the catalog."""
+    spark.sql(f"DROP VIEW IF EXISTS {name}")
+
+
+def view_owner(spark: SparkSession, name: str) -> str | None:
+    """The `owner` that a view was last published with; None if there is no such view."""
+    if not spark.catalog.tableExists(name):
+        return None
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_OWNER)
+
+
+def select_files(spark: SparkSession, parts: Mapping[str, str], columns: StructType) -> str:
+    """A query for the `columns` of Parquet paths under conditions. Absent columns are null."""
+
+    def select(present: list[str]) -> str:
+        return "SELECT " + ", ".join(
+            f"{quoted(column.name) if column.name in present else 'NULL'}"
+            f"::{column.dataType.simpleString()} AS {quoted(column.name)}"
+            for column in columns
+        )
+
+    queries = [
+        f"{select(present)} FROM parquet.{quoted(Location(spark, path).absolute())} WHERE {test}"
+        for path, test in parts.items()
+        if (present := _stored_columns(spark, path))
+    ]
+    return " UNION ALL ".join(queries) or f"{select([])} LIMIT 0"
+
+
+def _stored_columns(spark: SparkSession, path: str) -> list[str]:
+    """No columns for a folder without files, as a partitioned write of no rows leaves it."""
+    try:
+        return spark.read.parquet(path).columns
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return []

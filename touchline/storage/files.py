@@ -32,6 +32,10 @@ class Location:
         entries = self.file_system.listStatus(self.hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def matches_any(self) -> bool:
+        """Whether this path, read as a pattern with wildcards, picks anything."""
+        return bool(self.file_system.globStatus(self.hadoop_path))
+
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
         return self.file_system.getContentSummary(self.hadoop_path).getLength()

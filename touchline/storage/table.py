@@ -1,9 +1,10 @@
 """Parquet tables whose writes take effect all or nothing.
 
 Stock Spark can neither merge into a Parquet table nor replace one safely. Here every write goes to
-a new subfolder, and only then is a small numbered commit file added that lists the subfolders in
-use. Readers follow the newest commit, so a write that fails or is stopped changes nothing. No
-published file is ever changed or removed. A table takes one writer at a time.
+a new subfolder, and only then is a small numbered commit file added that lists the files in use.
+Readers follow the newest commit, so a write that fails or is stopped changes nothing, and a read is
+always a plain scan. No published file is ever changed or removed. A table takes one writer at a
+time.
 """
 
 import json
@@ -12,48 +13,54 @@ from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.frames import as_schema, local_frame, union_all
-from touchline.operators.dedupe import latest_per_key
-from touchline.operators.merge import merge_upsert, widen_schema
+from touchline.frames import as_schema, local_frame, quoted, text_literal, union_all
+from touchline.operators.joins import join_null_safe
+from touchline.operators.merge import key_bounds, widen_schema, within_bounds
+from touchline.storage import catalog
 from touchline.storage.files import Location
-from touchline.storage.scratch import scratch_path
+from touchline.storage.scratch import Scratch, scratch_path
 
-# Merged batches are combined once this many have piled up: with each other while they are smaller
-# than the given share of the base, and into a new base after that.
-MAX_PENDING_MERGES = 16
-MAX_PENDING_SHARE = 0.2
+# A table with more folders than this has the smaller half of them combined into one.
+MAX_FOLDERS = 32
 
 # The boolean column by which a merged row asks for its key to be removed.
 DELETED = "_deleted"
-_COMMIT_NO = "_commit_no"
+_FILE_NAME = "_metadata.file_name"
 
 Properties = Mapping[str, Any]
+# Folders, each with the names of the files in it that merges have replaced.
+Folders = Mapping[str, Sequence[str]]
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table: its `base` rows, overridden per `key` by the rows in `merges`."""
+    """One version of a table. Without a `schema`, the table does not exist in this version."""
 
     number: int = 0
-    schema: dict = field(default_factory=StructType().jsonValue)
+    schema: dict | None = None
     partition_by: Sequence[str] = ()
-    base: Sequence[str] = ()
-    merges: Sequence[str] = ()
-    key: Sequence[str] = ()
+    folders: Folders = field(default_factory=dict)
+    provisional: str | None = None
+    names: Sequence[str] = ()
     properties: Properties = field(default_factory=dict)
 
     @property
     def columns(self) -> StructType:
-        return StructType.fromJson(self.schema)
+        return StructType.fromJson(self.schema) if self.schema else StructType()
 
     def widened(self, rows: DataFrame) -> "Commit":
         """This version with any columns added that only `rows` has."""
         return replace(self, schema=widen_schema(self.columns, rows.schema).jsonValue())
 
+    def with_folders(self, added: Folders, without: Sequence[str | None] = ()) -> "Commit":
+        """This version with some folders taken out and others added."""
+        kept = {folder: gone for folder, gone in self.folders.items() if folder not in without}
+        return replace(self, folders={**kept, **added})
+
 
 class Table:
     """The table in the folder `path`.
@@ -69,26 +76,20 @@ class Table:
         self._last_seen: int | None = None
 
     def exists(self) -> bool:
-        return self._newest_number() > 0
+        return self.current().schema is not None
 
     def current(self) -> Commit:
-        """The newest commit; number 0 if the table does not exist."""
+        """The newest commit; number 0 if there has been none."""
         number = self._newest_number()
         return Commit(**json.loads(self._commit_file(number).read_text())) if number else Commit()
 
     def read(self) -> DataFrame:
         """The rows as they stand now. Later writes do not affect the returned frame."""
-        return self._rows(self._published())
-
-    def read_with_superseded(self) -> DataFrame:
-        """The stored rows before merges are applied: a plain scan, enough for a high-water mark."""
-        commit = self._published()
-        return self._scan(commit, [*commit.base, *commit.merges])
+        return self._scan(self._published())
 
     def folders(self) -> list[str]:
         """The folders the table reads now. Retention may remove any other data folder."""
-        commit = self.current()
-        return [self._resolve(folder) for folder in (*commit.base, *commit.merges)]
+        return [self._resolve(folder) for folder in self.current().folders]
 
     def declare(self, schema: StructType | str) -> None:
         """Make the table exist, without rows, so that it can be read before its first write."""
@@ -99,8 +100,7 @@ class Table:
         """Write a table that must not exist yet."""
         if self.exists():
             raise FileExistsError(self.path)
-        commit = Commit(schema=rows.schema.jsonValue())
-        self._commit(replace(commit, base=[self._write(commit, rows)]))
+        self.replace(rows)
 
     def replace(
         self,
@@ -110,46 +110,65 @@ class Table:
     ) -> DataFrame:
         """Make `rows` the whole table, and return them as read back."""
         commit = replace(self.current(), schema=rows.schema.jsonValue(), partition_by=partition_by)
-        commit = replace(commit, base=[self._write(commit, rows)], merges=())
+        commit = replace(commit, folders=self._write(commit, rows))
         self._commit(commit, properties)
-        return self._rows(commit)
+        return self._scan(commit)
 
     def adopt(self, folders: Sequence[str], schema: StructType) -> None:
         """Make unpartitioned Parquet `folders`, given relative to the table, its whole content."""
-        content = {"schema": schema.jsonValue(), "partition_by": (), "base": folders, "merges": ()}
-        self._commit(replace(self.current(), **content))
+        commit = replace(self.current(), schema=schema.jsonValue(), partition_by=())
+        self._commit(replace(commit, folders=dict.fromkeys(folders, ())))
 
-    def append(self, rows: DataFrame, properties: Properties | None = None) -> DataFrame:
-        """Add `rows`, and any columns the table lacks. Returns the added rows as read back."""
-        commit = self._compacted(self.current()).widened(rows)
-        folder = self._write(commit, rows)
-        self._commit(replace(commit, base=[*commit.base, folder]), properties)
-        return self._scan(commit, [folder])
+    def append(
+        self, rows: DataFrame, properties: Properties | None = None, provisional: bool = False
+    ) -> DataFrame:
+        """Add `rows`, and any columns the table lacks. Returns the added rows as read back.
+
+        `provisional` rows are taken out again by the next append.
+        """
+        commit = self.current().widened(rows)
+        added = self._write(commit, rows)
+        commit = self._tidied(commit.with_folders({}, [commit.provisional])).with_folders(added)
+        self._commit(replace(commit, provisional=min(added) if provisional else None), properties)
+        return self._scan(commit, added)
 
     def merge(
         self, rows: DataFrame, key: Sequence[str], properties: Properties | None = None
     ) -> DataFrame:
         """Replace or insert `rows`, which hold each key once. One marked `DELETED` removes its key.
 
-        Only the batch is written; it is applied when the table is read, so a merge costs as much
-        as its batch however large the table is. New columns are added, and are null in untouched
-        rows. Returns `rows` as read back.
+        The key columns alone tell which files hold the batch's keys, and only those are rewritten.
+        Each batch has files of its own, so corrections to recent rows leave old files alone. New
+        columns are added, and are null in untouched rows. Returns the added rows as read back.
         """
+        commit = self.current().widened(rows.drop(DELETED))
+        bounds = Observation()
+        rows = rows.observe(bounds, *key_bounds(key))
+        with Scratch(self.spark) as scratch:
+            if DELETED in rows.columns:
+                batch = scratch.materialize(rows)
+                added = self._write(commit, batch.where(f"{DELETED} IS NOT TRUE").drop(DELETED))
+            else:
+                added = self._write(commit, rows)
+                batch = self._scan(commit, added)
+            if bounds.get.get("rows", 1):
+                keys = batch.select(*key)
+                commit = self._without(commit, keys, within_bounds(keys.schema, bounds.get))
+                commit = self._tidied(commit).with_folders(added)
+        self._commit(commit, properties)
+        return self._scan(commit, added)
+
+    def drop(self) -> None:
+        """End the table. Its files stay where they are, for retention to remove."""
         commit = self.current()
-        if not commit.base:
-            return self.append(_live(rows) if DELETED in rows.columns else rows, properties)
-        if list(commit.key) != list(key):
-            commit = replace(self._compacted(commit), key=list(key))
-        commit = commit.widened(rows.drop(DELETED))
-        folder = self._write(commit, rows.withColumn(_COMMIT_NO, F.lit(commit.number).cast("long")))
-        self._commit(self._tidied(replace(commit, merges=[*commit.merges, folder])), properties)
-        return _live(self._pending(replace(commit, merges=[folder])))
-
-    def compact(self) -> None:
-        """Rewrite the table with its merges applied, so that reading it is a plain scan again."""
+        self._commit(Commit(commit.number, names=commit.names))
+
+    def publish_as(self, name: str) -> None:
+        """Give the table a described name in the catalog, which every later write moves along."""
         commit = self._published()
-        if commit.merges:
-            self._commit(self._compacted(commit))
+        if name not in commit.names:
+            self._store(replace(commit, names=[*commit.names, name]))
+        self._point(name, commit)
 
     def _commit_file(self, number: int) -> Location:
         return self._commits / f"{number:012d}.json"
@@ -165,71 +184,94 @@ class Table:
 
     def _published(self) -> Commit:
         commit = self.current()
-        if not commit.number:
+        if commit.schema is None:
             raise FileNotFoundError(f"no table at {self.path}")
         return commit
 
     def _commit(self, commit: Commit, properties: Properties | None = None) -> None:
-        """Publish the successor of `commit`. This fails if another writer did so first."""
-        merged = {**commit.properties, **(properties or {})}
-        successor = replace(commit, number=commit.number + 1, properties=merged)
+        """Publish the successor of `commit`, and move the catalog names that are still its own."""
+        commit = replace(commit, properties={**commit.properties, **(properties or {})})
+        self._store(commit)
+        for name in commit.names:
+            if catalog.view_owner(self.spark, name) == self._commits.absolute():
+                self._point(name, commit)
+
+    def _store(self, commit: Commit) -> None:
+        """This fails if another writer has committed since `commit` was read."""
+        successor = replace(commit, number=commit.number + 1)
         self._commit_file(successor.number).create_text(json.dumps(asdict(successor)))
 
+    def _point(self, name: str, commit: Commit) -> None:
+        if commit.schema is None:
+            catalog.drop_view(self.spark, name)
+            return
+        parts = {self._resolve(folder): _is_live(gone) for folder, gone in commit.folders.items()}
+        query = catalog.select_files(self.spark, parts, commit.columns)
+        description, owner = commit.properties.get("description", ""), self._commits.absolute()
+        catalog.publish_view(self.spark, name, query, commit.columns, description, owner)
+
     def _resolve(self, folder: str) -> str:
         return f"{self.path}/{folder}"
 
-    def _write(self, commit: Commit, rows: DataFrame) -> str:
+    def _write(self, commit: Commit, rows: DataFrame) -> Folders:
         folder = _new_folder()
         if commit.partition_by:
             # Few files of even size per partition: Spark splits large ones and joins small ones.
             rows = rows.hint("rebalance", *commit.partition_by)
         rows.write.partitionBy(*commit.partition_by).parquet(self._resolve(folder))
-        return folder
+        return {folder: ()}
 
-    def _scan(self, commit: Commit, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, commit: Commit, folders: Folders | None = None, *extra: Column) -> DataFrame:
+        """The rows of some folders, by default all. Replaced files are skipped unread."""
+        folders = commit.folders if folders is None else folders
         if not folders:
             return local_frame(self.spark, [], commit.columns)
-        reader, paths = self.spark.read.schema(commit.columns), map(self._resolve, folders)
-        if not commit.partition_by:
-            return reader.parquet(*paths)
+
+        def scan(group: list[str]) -> DataFrame:
+            rows = self.spark.read.schema(commit.columns).parquet(*map(self._resolve, group))
+            gone = [name for folder in group for name in folders[folder]]
+            rows = rows.where(_is_live(gone)) if gone else rows
+            return rows.select(*map(quoted, commit.columns.names), *extra)
+
         # Spark finds partitions below only one root at a time, and puts their columns last.
-        return union_all(map(reader.parquet, paths)).select(commit.columns.names)
-
-    def _pending(self, commit: Commit) -> DataFrame:
-        """The last row or delete marker of every key that the merges touch."""
-        schema = commit.columns.add(_COMMIT_NO, "long").add(DELETED, "boolean")
-        rows = self._scan(replace(commit, schema=schema.jsonValue()), commit.merges)
-        return rows if len(commit.merges) == 1 else latest_per_key(rows, commit.key, [_COMMIT_NO])
-
-    def _rows(self, commit: Commit) -> DataFrame:
-        base = self._scan(commit, commit.base)
-        if not commit.merges:
-            return base
-        touched = self._scan(commit, commit.merges)
-        return merge_upsert(base, _live(self._pending(commit)), commit.key, touched)
-
-    def _compacted(self, commit: Commit) -> Commit:
-        if not commit.merges:
+        groups = [[folder] for folder in folders] if commit.partition_by else [list(folders)]
+        return union_all(map(scan, groups))
+
+    def _without(self, commit: Commit, keys: DataFrame, possible: Column) -> Commit:
+        """Rewrite the files that hold any of the `keys`, which only `possible` rows can have."""
+        if not commit.folders:
             return commit
-        return replace(commit, base=[self._write(commit, self._rows(commit))], merges=())
+        stored = self._scan(commit, None, F.col(_FILE_NAME).alias("_file"))
+        matches = join_null_safe(stored.where(possible), keys, keys.columns, "left_semi")
+        touched = {row._file for row in matches.select("_file").distinct().collect()}
+        if not touched:
+            return commit
+        affected = stored.where(F.col("_file").isin(touched)).drop("_file")
+        survivors = join_null_safe(affected, keys, keys.columns, "left_anti")
+        folders = dict(self._write(commit, survivors))
+        for folder, gone in commit.folders.items():
+            files = {path.rsplit("/")[-1] for path in self._scan(commit, {folder: ()}).inputFiles()}
+            if files - touched - set(gone):
+                folders[folder] = sorted(files & touched.union(gone))
+        return replace(commit, folders=folders)
 
     def _tidied(self, commit: Commit) -> Commit:
-        if len(commit.merges) < MAX_PENDING_MERGES:
+        if len(commit.folders) < MAX_FOLDERS:
             return commit
-        if self._size(commit.merges) > MAX_PENDING_SHARE * self._size(commit.base):
-            return self._compacted(commit)
-        return replace(commit, merges=[self._write(commit, self._pending(commit))])
-
-    def _size(self, folders: Sequence[str]) -> int:
-        return sum(Location(self.spark, self._resolve(folder)).size() for folder in folders)
+        sizes = {own: Location(self.spark, self._resolve(own)).size() for own in commit.folders}
+        smallest = sorted(sizes, key=sizes.get)[: len(sizes) // 2 + 1]
+        small = {folder: commit.folders[folder] for folder in smallest}
+        combined = self._write(commit, self._scan(commit, small))
+        return commit.with_folders(combined, list(small))
 
 
 def _new_folder() -> str:
     return f"data-{uuid4().hex}"
 
 
-def _live(rows: DataFrame) -> DataFrame:
-    return rows.where(f"{DELETED} IS NOT TRUE").drop(_COMMIT_NO, DELETED)
+def _is_live(replaced_files: Sequence[str]) -> str:
+    listed = ", ".join(map(text_literal, replaced_files))
+    return f"{_FILE_NAME} NOT IN ({listed})" if replaced_files else "true"
 
 
 def table_at(spark: SparkSession, target: str | None) -> Table:

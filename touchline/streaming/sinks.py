@@ -2,14 +2,14 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from touchline.frames import as_literal, local_frame, named, union_all
 from touchline.operators.aggregates import sums_or_zero
 from touchline.operators.joins import join_null_safe
-from touchline.operators.merge import without_outdated
+from touchline.operators.merge import key_bounds, within_bounds, without_outdated
 from touchline.storage.scratch import Scratch
 from touchline.storage.table import DELETED, Properties, Table
 
@@ -57,9 +57,7 @@ def stream_upsert(
     """
 
     def merge(batch: DataFrame, properties: Properties) -> None:
-        later = table.read_with_superseded().where(
-            F.col(target_time) > as_literal(batch, F.min(source_time))
-        )
+        later = table.read().where(F.col(target_time) > as_literal(batch, F.min(source_time)))
         rows = build(batch)
         if not later.isEmpty():
             rows = without_outdated(rows, later, key, target_time)
@@ -80,8 +78,10 @@ def stream_fold(
 
     def merge(batch: DataFrame, properties: Properties) -> None:
         with Scratch(table.spark) as scratch:
-            news = scratch.materialize(summarise(batch))
-            stored = join_null_safe(table.read(), news, key, "left_semi")
+            bounds = Observation()
+            news = scratch.materialize(summarise(batch).observe(bounds, *key_bounds(key)))
+            nearby = table.read().where(within_bounds(news.select(*key).schema, bounds.get))
+            stored = join_null_safe(nearby, news, key, "left_semi")
             table.merge(combine(news, stored), key, properties)
 
     return write_batches(stream, table, merge)

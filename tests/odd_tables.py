@@ -191,4 +191,24 @@ def odd_rows(seed: int = 0) -> dict[str, list[dict]]:
             ]
         ],
         "landing_lines": archive_of(FILES),
+        "player_master_loads": [
+            copy
+            for load in LOADS
+            for player in (-10, 1, 2, 3, 4, 5, 6)
+            for listed in [row(player_id=[player], name=["Ana"] * 6 + ["ana", "Ana ", None])]
+            for copy in [listed | {"loaded_timestamp": load}] * pick([0, 1, 1, 1, 1, 2])
+        ],
     }
+
+
+def early_rows() -> dict[str, list[dict]]:
+    """The same tables at an earlier time, with fewer loads and files and other master lists."""
+    tables = odd_rows()
+    for name in ("raw_appearances", "raw_games", "raw_player_valuations", "player_master_loads"):
+        tables[name] = [row for row in tables[name] if row["loaded_timestamp"] <= LOADS[2]]
+    tables["landing_lines"] = [row for row in tables["landing_lines"] if "_1" in row["file_name"]]
+    players, clubs = tables["raw_players"], tables["raw_clubs"]
+    players[2]["name"], players[3]["player_id"] = "Earlier", 99
+    clubs[1]["name"], clubs[3]["club_id"] = "Earlier", 77
+    tables["raw_competitions"][2]["name"] = "Earlier"
+    return tables

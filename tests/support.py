@@ -27,7 +27,8 @@ ARROW_TYPES = {
 }
 SPARK_TYPES = {"varchar": "string", "timestamp": "timestamp_ntz"}
 TABLES = {name: columns | LINEAGE_COLUMNS for name, columns in RAW_COLUMNS.items()} | {
-    "landing_lines": {"file_name": "string", "line_no": "bigint", "line_text": "string"}
+    "landing_lines": {"file_name": "string", "line_no": "bigint", "line_text": "string"},
+    "player_master_loads": RAW_COLUMNS["raw_players"] | LINEAGE_COLUMNS,
 }
 LINEAGE = {"loaded_timestamp": datetime(2020, 1, 1), "source_file": "first.csv"}
 

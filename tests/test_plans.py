@@ -5,17 +5,21 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import Stopped, assert_matches_sql, rows_of, stop_once
+from tests.support import Stopped, assert_matches_sql, records, rows_of, stop_once, write_tables
+from touchline.models.definitions import MODELS
 from touchline.plans import builds, maintenance, repairs
-from touchline.plans.migration import migrate_raw_tables
+from touchline.plans.master_history import player_master_history
+from touchline.plans.migration import clone_tables, migrate_raw_tables, retire_namespace
 from touchline.plans.refresh import refresh_from_landing
-from touchline.plans.trials import rebuild_changed_models
+from touchline.plans.trials import diff_changed_models, rebuild_changed_models
 from touchline.plans.warehouse import Warehouse
 from touchline.reports.performance import compare_player_seasons
-from touchline.sources.raw import RawTables
+from touchline.sources.raw import RawTables, loaded_before
+from touchline.storage.namespace import Namespace
 from touchline.storage.table import Table
 
 FACT, ENRICHED = "fct_player_performance", "int_player_appearances"
+NEW_YEAR = datetime(2025, 1, 1)
 
 
 def test_a_stopped_build_is_completed_by_the_next(spark, odd_dir, empty_dir, target):
@@ -34,6 +38,65 @@ def test_a_stopped_build_is_completed_by_the_next(spark, odd_dir, empty_dir, tar
     assert_matches_sql(by_name, odd_dir, FACT)
 
 
+def test_another_session_finds_every_model_by_name(spark, odd_dir, target):
+    dictionary = builds.publish_warehouse_catalog(spark, odd_dir, target, catalog="all").toPandas()
+    assert len(dictionary) == 230 and dictionary.model.nunique() == 18
+    assert dictionary.model_description.all() and dictionary.column_description.all()
+    warehouse, reader = Warehouse(spark, odd_dir, target), spark.newSession()
+    warehouse.attach()
+    for name, model in MODELS.items():
+        assert rows_of(reader.table(f"all_{model.layer}.{name}")) == rows_of(warehouse[name])
+
+
+def test_a_view_shows_rows_that_are_loaded_later(spark, empty_dir, odd_dir, tmp_path):
+    raw = Namespace(spark, str(tmp_path / "raw"))
+    clone_tables(spark, RawTables(spark, empty_dir), raw.folder.path)
+    builds.build_warehouse(spark, raw.folder.path, str(tmp_path / "live"))
+    raw.table("raw_clubs").append(RawTables(spark, odd_dir)["raw_clubs"])
+    clubs = spark.newSession().table("live_intermediate.int_clubs")
+    assert_matches_sql(clubs, odd_dir, "stg_clubs")
+
+
+def test_successive_runs_equal_a_full_rebuild(spark, early_dir, odd_dir, target):
+    # Going back to the earlier tables also takes loads away.
+    for folder in (early_dir, odd_dir, early_dir):
+        changes = builds.keep_warehouse_current(spark, folder, target)
+        for name in (ENRICHED, FACT):
+            assert_matches_sql(Warehouse(spark, folder, target).table(name).read(), folder, name)
+    assert all(all(counts) for counts in rows_of(changes, "inserted", "updated", "deleted"))
+    again = builds.keep_warehouse_current(spark, early_dir, target)
+    assert rows_of(again, "inserted", "updated", "deleted") == [(0, 0, 0)] * 2
+
+
+def test_master_history_tells_changes_from_absences(spark, tmp_path, target):
+    first, second, third, fourth = (datetime(2024, month, 1) for month in (1, 2, 3, 4))
+    loads = records(
+        "loaded_timestamp player_id name",
+        *[(first, 1, "Ana"), (second, 1, "Ana"), (third, 1, "ana"), (fourth, 1, "Ana")],
+        *[(first, 2, None), (third, 2, None), (third, 2, None), (second, 3, "Bo")],
+    )
+    for run, last in enumerate((second, fourth, fourth)):
+        known = [row for row in loads if row["loaded_timestamp"] <= last]
+        folder = write_tables(tmp_path / str(run), player_master_loads=known)
+        history = player_master_history(spark, folder, target)
+    assert rows_of(history, "player_id", "version", "valid_from", "valid_to", "end_reason") == [
+        (1, 1, first, third, "changed"),
+        (1, 2, third, fourth, "changed"),
+        (1, 3, fourth, None, None),
+        (2, 1, first, second, "removed"),
+        (2, 2, third, fourth, "removed"),
+        (3, 1, second, third, "removed"),
+    ]
+
+
+def test_a_column_added_later_is_null_in_untouched_rows(spark, odd_dir, target):
+    earlier = loaded_before(RawTables(spark, odd_dir), NEW_YEAR)
+    maintenance.merge_with_new_column(spark, earlier, target)
+    stored = maintenance.merge_with_new_column(spark, odd_dir, target, contributions=True)
+    kinds = stored.selectExpr("appearance_loaded_timestamp < '2025'", "goal_contributions IS NULL")
+    assert set(rows_of(kinds)) == {(True, True), (False, False)}
+
+
 def test_a_gate_keeps_the_earlier_version_of_a_skipped_model(spark, odd_dir, empty_dir, target):
     Warehouse(spark, empty_dir, target).publish(FACT)
     results = dict(rows_of(builds.build_with_test_gates(spark, odd_dir, target), "node", "status"))
@@ -54,20 +117,26 @@ def test_a_trial_writes_only_dependents_and_leaves_production_alone(spark, odd_d
     report = rebuild_changed_models(spark, odd_dir, ["int_clubs"], str(production), str(trial))
     assert rows_of(report.where("action = 'rebuilt'"), "model") == [("dim_clubs",), ("int_clubs",)]
     assert [path.relative_to(trial) for path in trial.glob("*/*")] == [Path("gold/dim_clubs")]
+    unchanged = diff_changed_models(spark, odd_dir, ["stg_appearances"], str(production))
+    assert set(rows_of(unchanged, "change_type")) == {("none",)}
     assert sorted(production.rglob("*")) == files
 
 
 def test_a_trial_builds_everything_if_there_is_no_production(spark, odd_dir, target):
-    report = rebuild_changed_models(spark, odd_dir, production=target)
+    report = rebuild_changed_models(spark, odd_dir, ["int_clubs"], target)
     assert set(rows_of(report, "action", "production_rows")) == {("rebuilt", None)}
 
 
 def test_incremental_runs_survive_a_stop_and_repair_fills_their_gaps(spark, odd_dir, target):
-    with stop_once(lambda table: table.current().number == 2), pytest.raises(Stopped):
+    earlier = loaded_before(RawTables(spark, odd_dir), NEW_YEAR)
+    maintenance.incremental_player_appearances(spark, earlier, target)
+    with stop_once(lambda table: True), pytest.raises(Stopped):
         maintenance.incremental_player_appearances(spark, odd_dir, target)
-    for options in ({}, {"cutoffs": ()}):
-        stored = maintenance.incremental_player_appearances(spark, odd_dir, target, **options)
-        assert_matches_sql(stored, odd_dir, "incremental_player_appearances")
+    once, again = (
+        rows_of(maintenance.incremental_player_appearances(spark, odd_dir, target))
+        for _ in range(2)
+    )
+    assert once == again
 
     assert not repairs.repair_warehouse_games(spark, odd_dir, target).isEmpty()
     assert_matches_sql(Warehouse(spark, odd_dir, target).table(ENRICHED).read(), odd_dir, ENRICHED)
@@ -75,7 +144,7 @@ def test_incremental_runs_survive_a_stop_and_repair_fills_their_gaps(spark, odd_
 
 
 def test_a_full_refresh_forgets_the_stored_rows(spark, small_dir, odd_dir, target):
-    maintenance.incremental_player_appearances(spark, small_dir, target, cutoffs=())
+    maintenance.incremental_player_appearances(spark, small_dir, target)
     stored = maintenance.incremental_player_appearances(spark, odd_dir, target, full_refresh=True)
     assert_matches_sql(stored, odd_dir, ENRICHED)
 
@@ -87,7 +156,11 @@ def test_merging_valuations_again_changes_nothing(spark, odd_dir, target):
 
 
 def test_the_updated_fact_equals_a_full_rebuild(spark, odd_dir, target):
+    earlier = loaded_before(RawTables(spark, odd_dir), NEW_YEAR, ["raw_appearances"])
+    Warehouse(spark, earlier, target).build()
+    Warehouse(spark, odd_dir, target).register("repaired")
     changes = repairs.performance_fact_changes(spark, odd_dir, target)
+    assert_matches_sql(spark.newSession().table(f"repaired_gold.{FACT}"), odd_dir, FACT)
     assert set(rows_of(changes, "change_type")) == {("insert",), ("update",), ("delete",)}
     assert_matches_sql(Warehouse(spark, odd_dir, target).table(FACT).read(), odd_dir, FACT)
     assert repairs.performance_fact_changes(spark, odd_dir, target).isEmpty()
@@ -111,3 +184,25 @@ def test_migration_resumes_and_never_overwrites(spark, odd_dir, target):
     assert rows_of(report.where("action = 'copied'"), "table_name") == [("raw_transfers",)]
     assert rows_of(report.where("NOT matches")) == [("raw_games", "exists", 40, 0, False, None)]
     assert rows_of(RawTables(spark, target)["raw_transfers"]) == rows_of(source["raw_transfers"])
+    assert rows_of(report.where("table_name = 'landing_lines'"), "matches") == [(True,)]
+
+
+def test_a_namespace_is_retired_only_when_every_row_is_in_its_copy(spark, tmp_path):
+    old, new = (Namespace(spark, str(tmp_path / name)) for name in ("old", "new"))
+    paths = old.folder.path, new.folder.path
+    old.table("notes").create(spark.sql("FROM VALUES ('a'), (NULL) AS t(note)"))
+    old.table("tally").create(spark.sql("FROM VALUES (1), (1), (2) AS t(n)"))
+    new.table("tally").create(spark.sql("FROM VALUES (1), (2), (2) AS t(n)"))
+    assert rows_of(retire_namespace(spark, *paths)) == [
+        ("notes", "copied", 2, 2, 0, True, False),
+        ("tally", "exists", 3, 3, 1, False, False),
+    ]
+    assert list(old) == ["notes", "tally"]
+
+    new.table("tally").drop()
+    with stop_once(lambda table: table.path.endswith("old/tally")), pytest.raises(Stopped):
+        retire_namespace(spark, *paths)
+    assert rows_of(retire_namespace(spark, *paths)) == [("tally", "exists", 3, 3, 0, True, True)]
+    assert not list(old) and old.successor() and list(new) == ["notes", "tally"]
+    with pytest.raises(ValueError):
+        retire_namespace(spark, new.folder.path, new.folder.path)

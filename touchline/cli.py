@@ -50,7 +50,7 @@ def _add_option(
     many = get_origin(kind) is Sequence
     parse, label = _OPTION_TYPES[get_args(kind)[0] if many or isinstance(kind, UnionType) else kind]
     required = default is parameter.empty
-    shown = " ".join(map(str, default)) if many else default
+    shown = " ".join(map(str, default)) if many and not required else default
     parser.add_argument(
         flag,
         type=parse,

@@ -7,10 +7,5 @@ from datetime import datetime
 RUN_TIME = datetime(2026, 7, 29, 12, 0, 0)
 RUN_DATE = RUN_TIME.date()
 
-# Jobs that maintain a table catch up on history in stages, by default up to some of these times.
-START_OF_2024 = datetime(2024, 1, 1)
-START_OF_2025 = datetime(2025, 1, 1)
-START_OF_2026 = datetime(2026, 1, 1)
-
 # Five full games. On fewer minutes, a player's rates are mostly luck.
 MIN_MINUTES = 450

@@ -10,7 +10,12 @@ NULL_MARKER = "_dbt_utils_surrogate_key_null_"
 SEPARATOR = "-"
 
 
+def surrogate_key_sql(*columns: str) -> str:
+    """The SQL text of `surrogate_key`."""
+    parts = ", ".join(f"coalesce(string({quoted(name)}), '{NULL_MARKER}')" for name in columns)
+    return f"md5(concat_ws('{SEPARATOR}', {parts}))"
+
+
 def surrogate_key(*columns: str) -> Column:
     """The lower-case hex MD5 of the columns' text. It is stable across runs and never null."""
-    parts = ", ".join(f"coalesce(string({quoted(name)}), '{NULL_MARKER}')" for name in columns)
-    return F.expr(f"md5(concat_ws('{SEPARATOR}', {parts}))")
+    return F.expr(surrogate_key_sql(*columns))

@@ -4,18 +4,33 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.defaults import RUN_DATE
-from touchline.frames import local_frame, side_by_side
-from touchline.models.definitions import MODELS, by_layer
-from touchline.plans.warehouse import Warehouse
+from touchline.frames import concurrently, local_frame, side_by_side
+from touchline.models.definitions import MODELS, by_layer, layer_of
+from touchline.operators.merge import compare_by_key
+from touchline.plans.warehouse import Warehouse, catalog_name
 from touchline.quality.declarations import checks_on
 from touchline.quality.runner import count_failures, report
-from touchline.sources.raw import RAW_COLUMNS
+from touchline.sources.raw import RAW_COLUMNS, Tables
 from touchline.storage.catalog import materialize_view
 
 PASSED, FAILED, SKIPPED = "passed", "failed", "skipped"
 
+# The main stored models, and the column of each that holds minutes played.
+_MINUTES = {
+    "int_player_appearances": "minutes_played",
+    "fct_player_performance": "total_minutes_played",
+}
+_CHANGES_SCHEMA = """
+    model string, inserted bigint, updated bigint, deleted bigint, row_count bigint, minutes bigint
+"""
+_DICTIONARY_SCHEMA = """
+    layer string, model string, column_name string, data_type string, row_count bigint,
+    null_count bigint, model_description string, column_description string
+"""
+
 
 class NodeResult(NamedTuple):
     """How a raw table or model fared in a gated build."""
@@ -36,11 +51,72 @@ def build_warehouse(
 ) -> DataFrame:
     """Publish every model, and report each one's rows and distinct keys.
 
-    Each table is published all or nothing, so after a stop the build is simply run again.
+    A later run computes only the appearances that changed, yet ends equal to a full rebuild. Each
+    table is published all or nothing, so after a stop the build is simply run again. Models are
+    named in the databases `<catalog>_<layer>`; `catalog` defaults to the target folder's name.
     """
-    warehouse = Warehouse(spark, data_dir, target, run_date, catalog=catalog)
+    warehouse = Warehouse(spark, data_dir, target, run_date)
     warehouse.build(full_refresh=full_refresh)
-    return warehouse.summary()
+    summary, _ = side_by_side(spark, warehouse.summary, lambda: warehouse.register(catalog))
+    return summary
+
+
+def keep_warehouse_current(
+    spark: SparkSession,
+    data_dir: Tables | str,
+    target: str | None = None,
+    run_date: date = RUN_DATE,
+) -> DataFrame:
+    """Bring the warehouse at `target` up to date, and count what changed in its two main tables.
+
+    Late games, corrections and changes to the master lists also reach appearances stored earlier.
+    Names that `build_warehouse` has put into the catalog show the new rows.
+    """
+    warehouse = Warehouse(spark, data_dir, target, run_date)
+    tables = {name: warehouse.table(name) for name in _MINUTES}
+    before = {name: table.read() for name, table in tables.items() if table.exists()}
+    warehouse.build()
+
+    def changes(name: str) -> tuple:
+        after = tables[name].read()
+        compared = compare_by_key(before.get(name, after.limit(0)), after, [MODELS[name].key])
+        found = dict(compared.groupBy("change_type").count().collect())
+        totals = after.selectExpr("count(*)", f"nvl(sum({_MINUTES[name]}), 0)").first()
+        return name, *(found.get(kind, 0) for kind in ("insert", "update", "delete")), *totals
+
+    counted = local_frame(spark, concurrently(spark, changes, tables), _CHANGES_SCHEMA)
+    return warehouse.record("changes", counted, "What the latest run changed.")
+
+
+def publish_warehouse_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    run_date: date = RUN_DATE,
+    catalog: str | None = None,
+) -> DataFrame:
+    """Name all models in the catalog, and list the data dictionary that a new session finds there.
+
+    The warehouse at `target` is built only if it is not complete yet.
+    """
+    warehouse = Warehouse(spark, data_dir, target, run_date)
+    if not warehouse.attach():
+        warehouse.build()
+    catalog = warehouse.register(catalog)
+    reader = spark.newSession()
+
+    def describe(name: str) -> list[tuple]:
+        full_name = catalog_name(catalog, name)
+        rows, description = reader.table(full_name), reader.catalog.getTable(full_name).description
+        size, *filled = rows.agg(F.count("*"), *map(F.count, rows.columns)).first()
+        columns = reader.sql(f"DESCRIBE {full_name}").collect()
+        return [
+            (layer_of(name), name, column, kind, size, size - values, description, meaning)
+            for (column, kind, meaning), values in zip(columns, filled, strict=True)
+        ]
+
+    entries = [row for rows in concurrently(spark, describe, MODELS) for row in rows]
+    return local_frame(spark, entries, _DICTIONARY_SCHEMA)
 
 
 def build_with_test_gates(

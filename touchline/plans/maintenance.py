@@ -1,57 +1,44 @@
 """Jobs that keep stored tables current without rebuilding them.
 
-They take the loads in `data_dir` in several runs, each of which sees only what was loaded before
-its cutoff, as a scheduled job would have. Pass no cutoffs for a single run over everything.
+Each call is one run, which takes in what was loaded since the run before it.
 """
 
-from collections.abc import Sequence
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.defaults import START_OF_2024, START_OF_2025, START_OF_2026
 from touchline.models import staging
 from touchline.models.versions import APPEARANCE_KEY, VALUATION_KEY, current_figures
 from touchline.operators.dedupe import latest_per_key
 from touchline.operators.projection import filter_not_null
 from touchline.plans.incremental import materialize_incremental
 from touchline.plans.warehouse import Warehouse
-from touchline.sources.raw import RawTables, loaded_before, loaded_between, scan_source
-from touchline.storage.scratch import scratch_path
+from touchline.sources.raw import Tables, raw_tables, scan_source
 from touchline.storage.table import materialize_table, table_at
 
 
 def incremental_player_appearances(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables | str,
     target: str | None = None,
-    cutoffs: Sequence[datetime] = (START_OF_2024, START_OF_2025, START_OF_2026),
     full_refresh: bool = False,
 ) -> DataFrame:
     """Merge the appearances loaded after the enriched table's high-water mark into it.
 
     Stored rows are not enriched again, so one whose game came later stays without it until
-    `repair_warehouse_games` or a `full_refresh` runs.
+    `build_warehouse`, `repair_warehouse_games` or a `full_refresh` runs.
     """
-    raw, target = RawTables(spark, data_dir), target or scratch_path(spark)
-    for cutoff in () if full_refresh else cutoffs:
-        Warehouse(spark, loaded_before(raw, cutoff), target).publish("int_player_appearances")
-    return Warehouse(spark, raw, target).publish("int_player_appearances", full_refresh)
+    return Warehouse(spark, data_dir, target).merge_new_rows("int_player_appearances", full_refresh)
 
 
 def merge_valuations(
-    spark: SparkSession,
-    data_dir: str,
-    target: str | None = None,
-    cutoffs: Sequence[datetime] = (START_OF_2024, START_OF_2026),
+    spark: SparkSession, data_dir: Tables | str, target: str | None = None
 ) -> DataFrame:
     """Keep one valuation per player and date. A later load replaces an earlier, even by null.
 
     Within one load the higher value wins, then the higher club id. A null date is a key like any
     other.
     """
-    valuations = scan_source(spark, data_dir, "raw_player_valuations")
+    valuations = raw_tables(spark, data_dir)["raw_player_valuations"]
     values = ["current_club_id", "market_value_in_eur", "loaded_timestamp", "source_file"]
     precedence = ["loaded_timestamp", "market_value_in_eur", "current_club_id", "source_file"]
 
@@ -59,38 +46,32 @@ def merge_valuations(
         return latest_per_key(batch, VALUATION_KEY, precedence).select(*VALUATION_KEY, *values)
 
     table = table_at(spark, target)
-    for cutoff in (*cutoffs, None):
-        visible = loaded_between(valuations, None, cutoff)
-        materialize_incremental(winners, visible, table, VALUATION_KEY)
+    materialize_incremental(winners, valuations, table, VALUATION_KEY)
     return table.read()
 
 
 def merge_with_new_column(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables | str,
     target: str | None = None,
-    added_at: datetime = START_OF_2025,
+    contributions: bool = False,
 ) -> DataFrame:
-    """Keep appearance figures in a table that gains `goal_contributions` at `added_at`.
+    """Keep appearance figures in a table that gains `goal_contributions` with `contributions`.
 
     No stored file is rewritten for the new column; rows that no later run touches read as null.
     """
-    raw = RawTables(spark, data_dir)
+    raw = raw_tables(spark, data_dir)
     staged = staging.stg_appearances(raw["raw_appearances"], raw["raw_clubs"], raw["raw_players"])
     load_time = "appearance_loaded_timestamp"
 
     def figures(batch: DataFrame) -> DataFrame:
         current = current_figures(batch, "goals", "assists", "minutes_played", "loaded_timestamp")
-        return current.withColumnRenamed("loaded_timestamp", load_time)
-
-    def with_contributions(batch: DataFrame) -> DataFrame:
-        contributions = F.expr("coalesce(goals, 0) + coalesce(assists, 0)")
-        return figures(batch).withColumn("goal_contributions", contributions)
+        current = current.withColumnRenamed("loaded_timestamp", load_time)
+        added = F.expr("coalesce(goals, 0) + coalesce(assists, 0)")
+        return current.withColumn("goal_contributions", added) if contributions else current
 
     table = table_at(spark, target)
-    for build, cutoff in ((figures, added_at), (with_contributions, None)):
-        visible = loaded_between(staged, None, cutoff)
-        materialize_incremental(build, visible, table, APPEARANCE_KEY, target_time=load_time)
+    materialize_incremental(figures, staged, table, APPEARANCE_KEY, target_time=load_time)
     return table.read()
 
 

@@ -1,33 +1,42 @@
-"""Moving raw tables to another namespace without putting either side at risk."""
+"""Moving tables to another namespace without putting either side at risk."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.frames import concurrently, local_frame, named, union_all
-from touchline.sources.raw import RawTables, Tables, source_exists
-from touchline.storage.table import Table
+from touchline.frames import concurrently, local_frame, named, quoted, union_all
+from touchline.sources.raw import Tables
+from touchline.storage.namespace import Namespace
+
+_RETIREMENT_SCHEMA = """
+    table_name string, action string, source_rows bigint, copy_rows bigint, missing_rows bigint,
+    matches boolean
+"""
 
 
 def clone_tables(spark: SparkSession, tables: Tables, destination: str) -> dict[str, str]:
     """Copy the tables that `destination` lacks. Tells of each if it `exists` or was `copied`."""
+    copies, names = Namespace(spark, destination), list(tables)
+    if successor := copies.successor():
+        raise FileExistsError(f"{destination} was retired in favour of {successor}")
 
     def clone(name: str) -> str:
-        if source_exists(spark, destination, name):
+        if name in copies:
             return "exists"
-        Table(spark, f"{destination}/{name}").create(tables[name])
+        copies.table(name).create(tables[name])
         return "copied"
 
-    return dict(zip(tables, concurrently(spark, clone, tables)))
+    return dict(zip(names, concurrently(spark, clone, names)))
 
 
 def reconcile_row_counts(sources: Tables, copies: Tables) -> DataFrame:
-    """Each table's rows at the source and in its copy, and the copy's latest load."""
+    """Each table's rows at the source and in its copy, and the copy's latest load if it has any."""
 
     def figures(name: str) -> list[DataFrame]:
-        label = F.lit(name).alias("table_name")
+        label, copy = F.lit(name).alias("table_name"), copies[name]
+        load = "loaded_timestamp" if "loaded_timestamp" in copy.columns else "NULL"
         return [
             sources[name].agg(label, *named(source="count(*)")),
-            copies[name].agg(label, *named(copy="count(*)", latest="max(loaded_timestamp)")),
+            copy.agg(label, *named(copy="count(*)", latest=f"max({load}::timestamp_ntz)")),
         ]
 
     sides = union_all(side for name in sources for side in figures(name))
@@ -41,14 +50,56 @@ def reconcile_row_counts(sources: Tables, copies: Tables) -> DataFrame:
     )
 
 
-def migrate_raw_tables(spark: SparkSession, data_dir: str, destination: str) -> DataFrame:
-    """Copy the raw tables that `destination` lacks, and reconcile all of them with their source.
+def migrate_raw_tables(spark: SparkSession, data_dir: Tables | str, destination: str) -> DataFrame:
+    """Copy the tables that `destination` lacks, and reconcile all of them with their source.
 
-    A table that is there already is never touched, however outdated; `matches` then tells that it
-    differs.
+    Every table in `data_dir` is found, whether or not it has a declared schema. One that is at the
+    destination already is never touched, however outdated; `matches` then tells that it differs.
     """
-    sources = RawTables(spark, data_dir)
+    sources = dict(Namespace(spark, data_dir) if isinstance(data_dir, str) else data_dir)
+    if not sources:
+        raise FileNotFoundError(f"no tables in {data_dir}")
     actions = clone_tables(spark, sources, destination)
     return local_frame(spark, actions.items(), "table_name string, action string").join(
-        reconcile_row_counts(sources, RawTables(spark, destination)), "table_name"
+        reconcile_row_counts(sources, Namespace(spark, destination)), "table_name"
     )
+
+
+def retire_namespace(spark: SparkSession, data_dir: str, destination: str) -> DataFrame:
+    """Move all tables to `destination`, and drop the originals only if every copy is verified.
+
+    Each source row needs an equal row of its own in the copy; one mismatch keeps all sources. The
+    findings are added to `<destination>/_retirements` before anything is dropped. Dropping ends the
+    tables and then the namespace for all readers, and leaves removing their files to retention.
+    """
+    source, copies = Namespace(spark, data_dir), Namespace(spark, destination)
+    if f"{copies.folder.absolute()}/".startswith(f"{source.folder.absolute()}/"):
+        raise ValueError("the destination must lie outside the namespace that is retired")
+    if not source.folder.exists():
+        raise FileNotFoundError(f"no folder at {data_dir}")
+    originals = dict(source)
+    actions = clone_tables(spark, originals, destination)
+
+    def verify(name: str) -> tuple:
+        rows, copied, missing = _compare(originals[name], copies[name])
+        return name, actions[name], rows, copied, missing, rows == copied and not missing
+
+    findings = concurrently(spark, verify, actions)
+    report = copies.table("_retirements").append(local_frame(spark, findings, _RETIREMENT_SCHEMA))
+    if verified := all(matches for *_, matches in findings):
+        for name in actions:
+            source.table(name).drop()
+        source.retire(copies.folder.absolute())
+    return report.withColumn("source_dropped", F.lit(verified))
+
+
+def _compare(original: DataFrame, copy: DataFrame) -> tuple[int, int, int]:
+    """The rows of both sides, and how many of the original's the copy lacks."""
+    if sorted(original.dtypes) != sorted(copy.dtypes):
+        rows = original.count()
+        return rows, copy.count(), rows
+    row = f"struct({', '.join(map(quoted, original.columns))}) AS row"
+    sides = original.selectExpr(row, "1 own", "0 copied").union(copy.selectExpr(row, "0", "1"))
+    per_row = sides.groupBy("row").agg(*named(own="sum(own)", copied="sum(copied)"))
+    totals = per_row.selectExpr("sum(own)", "sum(copied)", "sum(greatest(own - copied, 0))")
+    return tuple(total or 0 for total in totals.first())

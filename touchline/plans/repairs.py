@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.defaults import START_OF_2025
 from touchline.models import direct, staging
 from touchline.models.gold import PERFORMANCE_GRAIN
 from touchline.models.intermediate import GAME_COLUMNS, game_details, with_results
@@ -14,7 +13,7 @@ from touchline.operators.joins import keep_existing, lookup
 from touchline.operators.merge import changed_rows
 from touchline.operators.projection import fill_defaults
 from touchline.plans.warehouse import Warehouse
-from touchline.sources.raw import RawTables, Tables, loaded_before, loaded_between
+from touchline.sources.raw import RawTables, Tables, loaded_between
 from touchline.storage.scratch import materialize
 from touchline.storage.table import DELETED, Table, table_at
 
@@ -83,7 +82,7 @@ def repair_warehouse_games(spark: SparkSession, data_dir: str, target: str) -> D
     return fill_in_games(table, ["player_appearance_sk"], warehouse.raw)
 
 
-def update_performance_fact(table: Table, raw: Tables, since: datetime) -> DataFrame:
+def update_performance_fact(table: Table, raw: Tables, since: datetime | None) -> DataFrame:
     """Bring the stored fact up to date with the appearances loaded `since`; gives `changed_rows`.
 
     An appearance can change its season or competition but never its player, so only the players
@@ -103,17 +102,15 @@ def update_performance_fact(table: Table, raw: Tables, since: datetime) -> DataF
 
 
 def performance_fact_changes(
-    spark: SparkSession, data_dir: str, target: str | None = None, since: datetime = START_OF_2025
+    spark: SparkSession, data_dir: Tables | str, target: str, since: datetime | None = None
 ) -> DataFrame:
-    """Apply the appearances loaded `since` to the stored performance fact, and list what changed.
+    """Apply new appearances to the performance fact stored at `target`, and list what changed.
 
-    If the warehouse at `target` has no such fact yet, it is first built from the earlier loads.
+    New are those loaded `since`, by default from the latest load that the stored fact names.
     """
-    raw = RawTables(spark, data_dir)
-    warehouse = Warehouse(spark, loaded_before(raw, since, ["raw_appearances"]), target)
-    table = warehouse.table("fct_player_performance")
-    if not table.exists():
-        warehouse.publish("fct_player_performance")
+    warehouse = Warehouse(spark, data_dir, target)
+    raw, table = warehouse.raw, warehouse.table("fct_player_performance")
+    since = since or table.read().agg(F.max("first_appearance_loaded_timestamp")).first()[0]
     totals = {"appearances": "appearances", "goals": "goals", "minutes": "minutes_played"}
     return update_performance_fact(table, raw, since).selectExpr(
         _FACT_KEY,

@@ -1,63 +1,53 @@
 """Trying a change to some models beside production, without rebuilding the rest.
 
-Production sees the games and appearances loaded before `released_at`, and is built first if no
-folder is given for it. If the given folder holds no complete build, the trial builds everything.
+`production` is the folder of a built warehouse, whose stored models are read as they stand and
+whose views show the raw tables in `data_dir`. From Python it may also be a `Warehouse`.
 """
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.defaults import RUN_DATE, START_OF_2026
+from touchline.defaults import RUN_DATE
 from touchline.frames import local_frame, named, side_by_side, union_all
 from touchline.models.definitions import MODELS, with_dependents
 from touchline.operators.merge import compare_by_key
 from touchline.plans.warehouse import Warehouse
-from touchline.sources.raw import RawTables, loaded_before
 
 
-def _build_trial(
+def _open_trial(
     spark: SparkSession,
     data_dir: str,
-    changed: Sequence[str],
-    production: str | None,
+    production: str | Warehouse,
     trial: str | None,
-    released_at: datetime,
     run_date: date,
-) -> tuple[Warehouse, list[str]]:
-    """A trial warehouse that defers to production if it can, and the models built in it."""
-    raw = RawTables(spark, data_dir)
-    live = Warehouse(spark, loaded_before(raw, released_at), production, run_date)
-    if production is None:
-        live.build()
-    usable = production is None or live.attach()
-    sandbox = Warehouse(
-        spark, raw, trial, run_date, view_prefix="trial_", defer_to=live if usable else None
-    )
-    rebuilt = with_dependents(changed) if usable else list(MODELS)
-    sandbox.build(rebuilt, full_refresh=True)
-    return sandbox, rebuilt
+) -> Warehouse:
+    """An empty trial warehouse, which defers to production if that holds a complete build."""
+    if isinstance(production, str):
+        production = Warehouse(spark, data_dir, production, run_date)
+    live = production if production.attach() else None
+    return Warehouse(spark, data_dir, trial, run_date, view_prefix="trial_", defer_to=live)
 
 
 def rebuild_changed_models(
     spark: SparkSession,
     data_dir: str,
-    changed: Sequence[str] = ("stg_appearances",),
-    production: str | None = None,
+    changed: Sequence[str],
+    production: str | Warehouse,
     trial: str | None = None,
-    released_at: datetime = START_OF_2026,
     run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Build the `changed` models and their dependents below `trial`, and count every model's rows.
 
-    All other models are read from `production`, which the trial leaves as it is.
+    All other models are read from `production`, which the trial leaves as it is. If that holds no
+    complete build, the trial builds everything.
     """
-    sandbox, rebuilt = _build_trial(
-        spark, data_dir, changed, production, trial, released_at, run_date
-    )
+    sandbox = _open_trial(spark, data_dir, production, trial, run_date)
     live = sandbox.defer_to
+    rebuilt = with_dependents(changed) if live else list(MODELS)
+    sandbox.build(rebuilt, full_refresh=True)
     before, after = side_by_side(
         spark, lambda: live.row_counts(MODELS) if live else {}, lambda: sandbox.row_counts(rebuilt)
     )
@@ -72,21 +62,20 @@ def rebuild_changed_models(
 def diff_changed_models(
     spark: SparkSession,
     data_dir: str,
-    changed: Sequence[str] = ("stg_appearances",),
-    production: str | None = None,
+    changed: Sequence[str],
+    production: str | Warehouse,
     trial: str | None = None,
-    released_at: datetime = START_OF_2026,
     run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Try the `changed` models, and count the keys that each rebuilt model adds, drops or alters.
 
     Row counts alone would not show a change that alters values.
     """
-    sandbox, rebuilt = _build_trial(
-        spark, data_dir, changed, production, trial, released_at, run_date
-    )
+    sandbox = _open_trial(spark, data_dir, production, trial, run_date)
     if sandbox.defer_to is None:
         raise FileNotFoundError(f"no complete build at {production} to compare with")
+    rebuilt = with_dependents(changed)
+    sandbox.build(rebuilt, full_refresh=True)
     verdicts = union_all(
         compare_by_key(sandbox.defer_to[name], sandbox[name], [MODELS[name].key]).select(
             F.lit(name).alias("model"), "change_type"

@@ -1,29 +1,47 @@
 """Publishing the models."""
 
+import re
 from collections.abc import Iterable
 from datetime import date
+from functools import partial
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.defaults import RUN_DATE
-from touchline.frames import concurrently, local_frame, named, union_all
-from touchline.models.definitions import INCREMENTAL, MODELS, TABLE, VIEW, Model, by_layer
+from touchline.frames import concurrently, local_frame, named, quoted, union_all
+from touchline.models.definitions import (
+    INCREMENTAL,
+    LAYER_NAMES,
+    MODELS,
+    VIEW,
+    Model,
+    by_layer,
+    layer_of,
+)
+from touchline.models.views import view_query
 from touchline.plans.incremental import materialize_incremental
+from touchline.plans.reconcile import DIGESTS, reconcile_appearances
 from touchline.quality.contract import enforce_contract
-from touchline.sources.raw import RawTables, Tables
+from touchline.sources.raw import RawTables, Tables, raw_tables
 from touchline.sources.seed import load_seed, write_seed
-from touchline.storage.catalog import materialize_view, register_table
+from touchline.storage.catalog import create_namespace, materialize_view, publish_view, select_files
 from touchline.storage.scratch import scratch_path
 from touchline.storage.table import Table, materialize_table
 
 
+def catalog_name(catalog: str, name: str) -> str:
+    """The SQL name of a raw table or model, in the database of its layer."""
+    return f"{quoted(f'{catalog}_{layer_of(name)}')}.{name}"
+
+
 class Warehouse:
     """The models over one set of raw tables, published to one place.
 
-    Each layer has its own namespace. Stored models go to `<target>/<layer>/<model>`, and with a
-    `catalog` the gold ones also into the database `<catalog>_gold`. Every published model is a
-    session view named `<view_prefix><model>` too, where the model's own prefix tells the layer.
+    Each layer has its own namespace. Stored models go to `<target>/<layer>/<model>`, and `register`
+    gives all models lasting names in one database per layer. Every published model is a session
+    view named `<view_prefix><model>` too, where the model's own prefix tells the layer.
 
     Models that this warehouse has not published are read from `defer_to`, if there is one, and
     are otherwise computed on the fly.
@@ -37,15 +55,13 @@ class Warehouse:
         run_date: date = RUN_DATE,
         *,
         view_prefix: str = "",
-        catalog: str | None = None,
         defer_to: "Warehouse | None" = None,
     ):
         self.spark = spark
-        self.raw = RawTables(spark, raw) if isinstance(raw, str) else raw
+        self.raw = raw_tables(spark, raw)
         self.target = target or scratch_path(spark)
         self.run_date = run_date
         self.view_prefix = view_prefix
-        self.catalog = catalog
         self.defer_to = defer_to
         self._published: dict[str, DataFrame] = {}
         self._computed: dict[str, DataFrame] = {}
@@ -85,6 +101,51 @@ class Warehouse:
         self._published[name] = materialize_view(rows, self.view_prefix + name)
         return rows
 
+    def merge_new_rows(self, name: str, full_refresh: bool = False) -> DataFrame:
+        """Publish an incremental model from only the rows loaded after its high-water mark."""
+        model, table = MODELS[name], self.table(name)
+        materialize_incremental(
+            lambda new_rows: self._define(model, new_rows),
+            self._main_input(model),
+            table,
+            [model.key],
+            target_time=model.high_water_column,
+            full_refresh=full_refresh,
+            properties={"description": model.description, DIGESTS: None},
+        )
+        self._published[name] = materialize_view(table.read(), self.view_prefix + name)
+        return self._published[name]
+
+    def register(self, catalog: str | None = None) -> str:
+        """Name the raw tables and the built models in the databases `<catalog>_<layer>`.
+
+        Views stay views, over the names of their parents. A stored table moves its name along with
+        every later write. So each name shows the current rows, in every session. Returns
+        `catalog`, which defaults to the name of the target folder.
+        """
+        if not isinstance(self.raw, RawTables):
+            raise TypeError("only raw tables that are stored in a folder can be given names")
+        catalog = catalog or re.sub(r"[^a-z0-9]", "_", PurePosixPath(self.target).name.lower())
+
+        def give_name(name: str) -> None:
+            full_name, model = catalog_name(catalog, name), MODELS.get(name)
+            if model and model.stored_as == VIEW:
+                query = view_query(model, partial(catalog_name, catalog), self.run_date)
+                enforce_contract(self.spark.sql(query), model.contract, name)
+                publish_view(self.spark, full_name, query, model.contract, model.description)
+            elif model:
+                self.table(name).publish_as(full_name)
+            elif plain := self.raw.namespace.plain_path(name):
+                query = select_files(self.spark, {plain: "true"}, self.raw[name].schema)
+                publish_view(self.spark, full_name, query, self.raw[name].schema, "As loaded.")
+            else:
+                self.raw.namespace.table(name).publish_as(full_name)
+
+        for layer, names in zip(LAYER_NAMES, [list(self.raw), *by_layer(MODELS)], strict=True):
+            create_namespace(self.spark, f"{catalog}_{layer}", f"{self.target}/_catalog/{layer}")
+            concurrently(self.spark, give_name, names)
+        return catalog
+
     def record(self, name: str, rows: DataFrame, description: str) -> DataFrame:
         """Keep a report at `<target>/reports/<name>`, and return it as stored."""
         return materialize_table(rows, f"{self.target}/reports/{name}", description)
@@ -135,22 +196,16 @@ class Warehouse:
     def _store(self, model: Model, full_refresh: bool) -> DataFrame:
         table = self.table(model.name)
         properties = {"description": model.description}
-        if model.stored_as == INCREMENTAL:
-            materialize_incremental(
-                lambda new_rows: self._define(model, new_rows),
-                self._main_input(model),
-                table,
-                [model.key],
-                target_time=model.high_water_column,
-                full_refresh=full_refresh,
-                properties=properties,
-            )
+        if model.stored_as == INCREMENTAL and self.defer_to is None:
+
+            def enrich(rows: DataFrame) -> DataFrame:
+                return enforce_contract(model.from_raw(self.raw, rows), model.contract, model.name)
+
+            reconcile_appearances(table, self, enrich, full_refresh, properties)
         elif model.parents:
             table.replace(self._define(model), properties, model.partition_by)
         else:
             table.replace(self._seed(model), properties)
-        if self.catalog and model.stored_as == TABLE:
-            register_table(table, f"{self.catalog}_{model.layer}", model.name)
         return table.read()
 
     def _seed(self, model: Model) -> DataFrame:

@@ -1,6 +1,7 @@
 import json
 from collections import Counter
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql.types import StructType
@@ -8,13 +9,19 @@ from pyspark.sql.types import StructType
 from tests.support import rows_of, run_sql
 from touchline.expected import expected_sql
 from touchline.frames import local_frame
+from touchline.plans.warehouse import Warehouse
 from touchline.quality import checks
 from touchline.quality.audits import quarantine_appearances
 from touchline.quality.contract import ContractError, check_contract, enforce_contract
 from touchline.quality.declarations import CHECKS
 from touchline.quality.freshness import check_freshness
 from touchline.quality.runner import count_failures
-from touchline.quality.suite import DataTestError, run_quality_suite, store_test_failures
+from touchline.quality.suite import (
+    DataTestError,
+    check_stored_warehouse,
+    run_quality_suite,
+    store_test_failures,
+)
 from touchline.sources.raw import scan_source
 from touchline.storage.table import Table
 
@@ -100,3 +107,35 @@ def test_clean_and_quarantined_rows_are_exactly_the_input(spark, odd_dir, target
     quarantined = quarantine_appearances(spark, odd_dir, target).drop("reasons")
     together = quarantined.union(Table(spark, f"{target}/clean").read())
     assert rows_of(together) == rows_of(scan_source(spark, odd_dir, "raw_appearances"))
+
+
+def test_rows_planted_in_a_stored_fact_fail_each_kind_of_test(spark, empty_dir, target):
+    warehouse = Warehouse(spark, empty_dir, target)
+    with pytest.raises(FileNotFoundError):
+        check_stored_warehouse(spark, empty_dir, target)
+    warehouse.build()
+    planted = [("twice", 7, 8, -1), ("twice", None, None, 0), (None, 7, None, 0)]
+    schema = "player_performance_sk string, player_id bigint, club_id bigint, total_goals bigint"
+    warehouse.table("fct_player_performance").append(local_frame(spark, planted, schema))
+    files = sorted(Path(target, "gold").rglob("*"))
+
+    with pytest.raises(DataTestError):
+        check_stored_warehouse(spark, empty_dir, target, ["gold"], strict=True)
+    failed = Table(spark, f"{target}/reports/stored_test_results").read().where("status = 'fail'")
+    assert set(rows_of(failed, "table_name", "tested_rows")) == {("fct_player_performance", 3)}
+    assert rows_of(failed, "column_name", "check_name", "failures") == [
+        ("*", "non_negative", 1),
+        ("club_id", "not_null", 2),
+        ("club_id", "relationship", 1),
+        ("competition_name", "not_null", 3),
+        ("first_appearance_loaded_timestamp", "not_null", 3),
+        ("player_id", "not_null", 1),
+        ("player_id", "relationship", 2),
+        ("player_performance_sk", "not_null", 1),
+        ("player_performance_sk", "unique", 1),
+        ("season", "not_null", 3),
+    ]
+    offenders = store_test_failures(spark, empty_dir, layers=["gold"], warehouse=target)
+    assert offenders.where("check_name = 'non_negative'").count() == 1
+    run_quality_suite(spark, empty_dir, target, ["gold"], strict=True)
+    assert sorted(Path(target, "gold").rglob("*")) == files

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.defaults import RUN_DATE
-from touchline.frames import union_all
-from touchline.models.definitions import LAYER_NAMES, MODELS, layer_of
+from touchline.frames import local_frame, side_by_side, union_all
+from touchline.models.definitions import LAYER_NAMES, MODELS, VIEW, layer_of
 from touchline.plans.warehouse import Warehouse
-from touchline.quality.checks import Check
+from touchline.quality.checks import Check, Relationship
 from touchline.quality.declarations import CHECKS
 from touchline.quality.runner import count_failures, report
 from touchline.storage.table import materialize_table
@@ -20,33 +20,60 @@ class DataTestError(RuntimeError):
     """At least one data test failed."""
 
 
-def _prepare(warehouse: Warehouse, layers: Sequence[str], checks: Sequence[Check]) -> list[Check]:
-    """Build the models of the chosen layers, and give the tests that apply to those layers."""
-    unknown = set(layers) - set(LAYER_NAMES)
-    if unknown:
+def _applying_to(layers: Sequence[str], checks: Sequence[Check]) -> list[Check]:
+    if unknown := set(layers) - set(LAYER_NAMES):
         raise ValueError(f"no such layer: {', '.join(sorted(unknown))}")
-    warehouse.build(name for name in MODELS if layer_of(name) in layers)
     return [check for check in checks if layer_of(check.table) in layers]
 
 
-def _check_layer(spark: SparkSession, data_dir: str, layer: str) -> DataFrame:
-    warehouse = Warehouse(spark, data_dir)
-    return report(spark, count_failures(spark, warehouse, _prepare(warehouse, [layer], CHECKS)))
+def _built(models: Warehouse, layers: Sequence[str]) -> Warehouse:
+    models.build(name for name in MODELS if layer_of(name) in layers)
+    return models
+
+
+def _as_stored(models: Warehouse, checks: Sequence[Check]) -> Warehouse:
+    """The warehouse as it stands. A tested table that is not there must not be computed instead."""
+    models.attach()
+    tested = {check.table for check in checks}
+    tested |= {check.parent for check in checks if isinstance(check, Relationship)}
+    for name in sorted(tested & MODELS.keys()):
+        if MODELS[name].stored_as != VIEW and not models.table(name).exists():
+            raise FileNotFoundError(f"no table at {models.table(name).path}")
+    return models
+
+
+def _to_test(
+    spark: SparkSession, data_dir: str, warehouse: str | None, layers: Sequence[str]
+) -> tuple[Warehouse, list[Check]]:
+    """The stored `warehouse`, or else a build in scratch space, and the tests of its `layers`."""
+    checks, models = _applying_to(layers, CHECKS), Warehouse(spark, data_dir, warehouse)
+    return _as_stored(models, checks) if warehouse else _built(models, layers), checks
+
+
+def _check_layer(
+    spark: SparkSession, data_dir: str, warehouse: str | None, layer: str
+) -> DataFrame:
+    return report(spark, count_failures(spark, *_to_test(spark, data_dir, warehouse, [layer])))
+
+
+def _insist_on(failures: dict[Check, int]) -> None:
+    if failed := [f"{each.table}.{each.column} {each.name}" for each in failures if failures[each]]:
+        raise DataTestError(f"{len(failed)} of {len(failures)} tests failed: {', '.join(failed)}")
 
 
 def check_source_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the keys of the raw tables."""
-    return _check_layer(spark, data_dir, "source")
+    return _check_layer(spark, data_dir, None, "source")
 
 
 def check_staging_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the staging models' keys, required columns, links and accepted values."""
-    return _check_layer(spark, data_dir, "staging")
+    return _check_layer(spark, data_dir, None, "staging")
 
 
-def check_gold_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test the dimensions, the calendar and the facts."""
-    return _check_layer(spark, data_dir, "gold")
+def check_gold_layer(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Test the dimensions, the calendar and the facts, as stored in `warehouse` or newly built."""
+    return _check_layer(spark, data_dir, warehouse, "gold")
 
 
 def run_quality_suite(
@@ -59,16 +86,49 @@ def run_quality_suite(
     *,
     checks: Sequence[Check] = CHECKS,
 ) -> DataFrame:
-    """Build the models of `layers` below `target`, run all their tests and write one report.
+    """Build the models of `layers` in scratch space, run all their tests and write one report.
 
-    With `strict`, a failure raises `DataTestError` once the report has been written.
+    The report goes below `target`, where no model is touched. With `strict`, a failure raises
+    `DataTestError` once the report has been written.
     """
-    warehouse = Warehouse(spark, data_dir, target, run_date)
-    failures = count_failures(spark, warehouse, _prepare(warehouse, layers, checks))
-    results = warehouse.record("test_results", report(spark, failures), "The latest data tests.")
-    failed = [f"{each.table}.{each.column} {each.name}" for each in failures if failures[each]]
-    if strict and failed:
-        raise DataTestError(f"{len(failed)} of {len(failures)} tests failed: {', '.join(failed)}")
+    checks = _applying_to(layers, checks)
+    models = _built(Warehouse(spark, data_dir, run_date=run_date), layers)
+    failures = count_failures(spark, models, checks)
+    results = Warehouse(spark, data_dir, target).record(
+        "test_results", report(spark, failures), "The latest data tests."
+    )
+    if strict:
+        _insist_on(failures)
+    return results
+
+
+def check_stored_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str,
+    layers: Sequence[str] = LAYER_NAMES,
+    strict: bool = False,
+    run_date: date = RUN_DATE,
+) -> DataFrame:
+    """Test the rows that analysts read: the tables of `warehouse` as stored, and its views.
+
+    Nothing is built, and only the report is written. With `strict`, a failure raises
+    `DataTestError` after that.
+    """
+    checks = _applying_to(layers, CHECKS)
+    models = _as_stored(Warehouse(spark, data_dir, warehouse, run_date), checks)
+    failures, sizes = side_by_side(
+        spark,
+        lambda: count_failures(spark, models, checks),
+        lambda: models.row_counts(check.table for check in checks),
+    )
+    sized = report(spark, failures).join(
+        local_frame(spark, sizes.items(), "table_name string, tested_rows bigint"), "table_name"
+    )
+    columns = ["table_name", "column_name", "check_name", "tested_rows", "failures", "status"]
+    results = models.record("stored_test_results", sized.select(columns), "Tests of stored rows.")
+    if strict:
+        _insist_on(failures)
     return results
 
 
@@ -77,16 +137,17 @@ def store_test_failures(
     data_dir: str,
     target: str | None = None,
     layers: Sequence[str] = LAYER_NAMES,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Keep what each failing test objects to, as JSON, so that someone can look into it.
 
-    An offender is a whole row or, for `unique` and `accepted_values`, a value with its row count.
+    Models are tested as stored in `warehouse`, or newly built. An offender is a whole row or, for
+    `unique` and `accepted_values`, a value with its row count.
     """
-    warehouse = Warehouse(spark, data_dir)
-    checks = _prepare(warehouse, layers, CHECKS)
-    failing = [check for check, count in count_failures(spark, warehouse, checks).items() if count]
+    models, checks = _to_test(spark, data_dir, warehouse, layers)
+    failing = [check for check, count in count_failures(spark, models, checks).items() if count]
     offenders = union_all(
-        check.offenders(warehouse).select(
+        check.offenders(models).select(
             F.lit(check.table).alias("table_name"),
             F.lit(check.column).alias("column_name"),
             F.lit(check.name).alias("check_name"),

@@ -26,6 +26,9 @@ from touchline.streaming.matching import GameMatcher, stream_match_appearances
         ("stream_weekly_activity", True),
         ("stream_match_appearances", True),
         ("stream_ingest_valuations", True),
+        ("stream_upsert_appearances", False),
+        ("stream_load_quality", True),
+        ("stream_current_valuations", True),
     ],
 )
 def test_a_batch_that_was_cut_short_is_applied_once(spark, odd_dir, target, name, after_commit):
@@ -35,6 +38,13 @@ def test_a_batch_that_was_cut_short_is_applied_once(spark, odd_dir, target, name
     assert_matches_sql(JOBS[name](spark, odd_dir, target, waves=2), odd_dir, name)
 
 
+@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
+def test_a_rerun_takes_in_what_was_loaded_since(spark, early_dir, odd_dir, target, name):
+    assert_matches_sql(JOBS[name](spark, early_dir, target, waves=1), early_dir, name)
+    for _ in range(2):
+        assert_matches_sql(JOBS[name](spark, odd_dir, target, waves=1), odd_dir, name)
+
+
 @pytest.mark.parametrize(
     ("name", "source"),
     [

@@ -3,7 +3,7 @@
 Each job keeps its table at `target`, with the stream's checkpoint inside, works off what has
 arrived and stops; the next run resumes from the checkpoint. With `inbox` it watches
 `<inbox>/<raw table>` for new Parquet files. Without, it backfills from the raw tables in `data_dir`
-in `waves` runs, in the order in which their rows were loaded.
+in `waves` runs, in the order in which their rows were loaded, taking in each load once.
 
 For a stream that keeps running, pass the writer that the job is built from to `feed.start`.
 """

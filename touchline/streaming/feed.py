@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from threading import Lock
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +10,17 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from touchline.frames import concurrently
 from touchline.functions.dates import epoch_micros
+from touchline.operators.joins import join_null_safe
 from touchline.session import session_settings
-from touchline.sources.raw import Tables, raw_schema, scan_source
+from touchline.sources.raw import LINEAGE_COLUMNS, Tables, raw_schema, scan_source
 from touchline.storage.files import Location
+from touchline.storage.scratch import materialize
 from touchline.storage.table import Table
 
 WAVES = 3
 ROWS_PER_PARTITION = 500_000
+# The session setting that cuts an inbox's backlog into batches of so many bytes, oldest file first.
+BATCH_BYTES_SETTING = "spark.touchline.maxBatchBytes"
 
 # Unless the session says otherwise, state lives in RocksDB, where it may outgrow the heap.
 STATE_SETTINGS = {
@@ -65,45 +70,65 @@ class Feed:
         """The rows of one raw table as they arrive, under its declared schema."""
         (self.inbox / name).make_folder()
         reader = self.spark.readStream.schema(raw_schema(name)).option("recursiveFileLookup", True)
-        return reader.parquet((self.inbox / name).path)
+        return reader.options(**self._limits()).parquet((self.inbox / name).path)
 
     def run(self, writer: DataStreamWriter) -> None:
         """Bring the writer's stream up to date."""
         catch_up(self.spark, writer)
 
+    def _limits(self) -> dict[str, str]:
+        limit = self.spark.conf.get(BATCH_BYTES_SETTING, None)
+        return {"maxBytesPerTrigger": limit} if limit else {}
+
 
 class Backfill(Feed):
     """A feed that delivers stored tables in `waves` of consecutive loads, by way of `folder`.
 
-    Waves are cut so that they share the first table's rows about equally.
+    Each run delivers the loaded files that no earlier run has. Waves are cut so that they share the
+    first table's new rows about equally.
     """
 
     def __init__(self, spark: SparkSession, folder: str, tables: Tables, waves: int):
         super().__init__(spark, f"{folder}/delivered")
-        self._waiting = Location(spark, f"{folder}/waiting")
+        self._folder = Location(spark, folder)
         self._tables = tables
         self._waves = waves
 
     def run(self, writer: DataStreamWriter) -> None:
-        """Deliver the waves that still wait, and let the stream catch up after each."""
+        """Stage what is new, deliver it wave by wave, and let the stream catch up after each."""
+        new = {name: self._undelivered(name) for name in self._tables}
         load = epoch_micros("loaded_timestamp")
         shares = [number / self._waves for number in range(1, self._waves + 1)]
-        first = next(iter(self._tables.values()))
+        first = next(iter(new.values()))
         rows, ends = first.agg(F.count("*"), F.percentile_approx(load, shares, 100)).first()
         wave = sum(((load > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
+        run = uuid4().hex
+        waiting = self._folder / f"waiting-{run}"
 
         def split(name: str) -> None:
-            parts = self._tables[name].withColumn("wave", wave).write.partitionBy("wave")
-            (self._waiting / name).write_once(parts.parquet)
+            parts = new[name].withColumn("wave", wave).write.partitionBy("wave")
+            parts.parquet((waiting / name).path)
 
-        concurrently(self.spark, split, self._tables)
-        for number in range(self._waves):
-            for name in self._tables:
-                part = self._waiting / name / f"wave={number}"
+        concurrently(self.spark, split, new)
+        for number in range(self._waves if rows else 1):
+            for name in new:
+                part = waiting / name / f"wave={number}"
                 if part.exists():
-                    part.move_to(self.inbox / name / f"wave-{number}")
+                    part.move_to(self.inbox / name / f"wave-{run}-{number}")
             catch_up(self.spark, writer, self._partitions(rows))
 
+    def _limits(self) -> dict[str, str]:
+        """A wave's files are not in load order, so it must be one batch. More waves are smaller."""
+        return {}
+
+    def _undelivered(self, name: str) -> DataFrame:
+        rows, folder = self._tables[name], self.inbox / name
+        if not folder.names():
+            return rows
+        reader = self.spark.read.schema(rows.schema).option("recursiveFileLookup", True)
+        delivered = reader.parquet(folder.path).select(*LINEAGE_COLUMNS).distinct()
+        return join_null_safe(rows, materialize(delivered), list(LINEAGE_COLUMNS), "left_anti")
+
     def _partitions(self, rows: int) -> int:
         """Spark cannot coalesce state partitions, so a small history gets fewer to begin with."""
         enough = max(rows // ROWS_PER_PARTITION, self.spark.sparkContext.defaultParallelism)
@@ -118,7 +143,7 @@ def open_feed(
     if inbox:
         return Feed(spark, inbox)
     tables = {
-        name: scan_source(spark, data_dir, name).select(*needed, "loaded_timestamp")
+        name: scan_source(spark, data_dir, name).select(sorted({*needed, *LINEAGE_COLUMNS}))
         for name, needed in columns.items()
     }
     return Backfill(spark, f"{table.path}/_backfill", tables, waves)

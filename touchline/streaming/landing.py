@@ -1,6 +1,7 @@
 """Loading files as they land."""
 
 from datetime import UTC, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from touchline.defaults import RUN_TIME
 from touchline.ingest.loader import Loader
 from touchline.ingest.validation import deliveries_for
+from touchline.operators.joins import join_null_safe
 from touchline.sources.landing import (
     holds_archive,
     positioned_lines,
@@ -44,16 +46,21 @@ def stream_ingest(
 
 
 def _ingest_archive(archive: DataFrame, loader: Loader, loaded_at: datetime, waves: int) -> None:
-    """Deliver archived files to a watched folder in waves, with one run of the stream for each."""
-    waiting = Location(loader.spark, f"{loader.target}/_backfill/waiting")
-    landing = Location(loader.spark, f"{loader.target}/_backfill/delivered")
-    waiting.write_once(lambda path: write_files(archive, path))
+    """Deliver the archived files that are new to a watched folder, and run the stream per wave."""
+    folder = Location(loader.spark, f"{loader.target}/_backfill")
+    landing = folder / "delivered"
     landing.make_folder()
-    entries = [name for name in waiting.names() if name[0] not in "_."]
+    writer = stream_ingest(landing.path, loader, loaded_at)
+    if landing.names():
+        # Once the stream has caught up, the log knows every file that was delivered before.
+        catch_up(loader.spark, writer)
+        archive = join_null_safe(archive, loader.log(), "file_name", "left_anti")
     for wave in range(waves):
-        for entry in entries[wave::waves]:
-            (waiting / entry).move_to(landing / entry)
-        catch_up(loader.spark, stream_ingest(landing.path, loader, loaded_at))
+        name = f"wave-{uuid4().hex}"
+        files = archive.where(F.pmod(F.xxhash64("file_name"), waves) == wave)
+        write_files(files, (folder / name).path)
+        (folder / name).move_to(landing / name)
+        catch_up(loader.spark, writer)
 
 
 def stream_ingest_valuations(

@@ -5,7 +5,7 @@ game in one task. But a game comes only once, so an appearance is settled as soo
 known. Only the rest wait, beside the recent games, and each batch is an ordinary adaptive join.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import timedelta
 from uuid import uuid4
 
@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from touchline.frames import local_frame, named, union_all
 from touchline.operators.joins import lookup
+from touchline.storage.files import Location
 from touchline.storage.table import Properties, Table, table_at
 from touchline.streaming.feed import WAVES, open_feed
 from touchline.streaming.sinks import write_batches
@@ -44,6 +45,7 @@ class GameMatcher:
 
     table: Table
     patience: timedelta = PATIENCE
+    _written: list[str] = field(default_factory=list, init=False)
 
     def writer(self, appearances: DataFrame, games: DataFrame) -> DataStreamWriter:
         events = [
@@ -64,8 +66,8 @@ class GameMatcher:
         return games.where(~self._overdue("game_loaded", state))
 
     def close(self) -> None:
-        """Once both streams have ended, report the appearances that still wait as unmatched."""
-        self.table.append(self._leftovers(), {"appearances": None})
+        """Report the appearances that still wait as unmatched, unless another batch follows."""
+        self.table.append(self._leftovers(), provisional=True)
 
     def _advance(self, batch: DataFrame, properties: Properties) -> None:
         latest = Observation()
@@ -83,6 +85,10 @@ class GameMatcher:
         settled = decided | self._overdue("appearance_loaded", state)
         state["appearances"] = self._store(paired.where(~settled))
         self.table.append(self._results(paired.where(settled)), state)
+        # Of the waiting rows that this run has stored, only the two newest folders are needed.
+        while len(self._written) > 2:
+            outdated = Location(self.table.spark, f"{self.table.path}/{self._written.pop(0)}")
+            outdated.file_system.delete(outdated.hadoop_path, True)
 
     def _overdue(self, clock: str, state: Properties) -> Column:
         watermark = F.lit(state.get(_OTHER_CLOCK[clock])).cast("timestamp_ntz")
@@ -91,6 +97,7 @@ class GameMatcher:
     def _store(self, rows: DataFrame) -> str:
         folder = f"_waiting/{uuid4().hex}"
         rows.write.parquet(f"{self.table.path}/{folder}")
+        self._written.append(folder)
         return folder
 
     def _read(self, folder: str | None, schema: str) -> DataFrame:
@@ -122,7 +129,8 @@ def stream_match_appearances(
 ) -> DataFrame:
     """Append each appearance with its game, or marked as unmatched if none comes in time.
 
-    A backfill ends by reporting all that still wait. With an `inbox` they go on waiting.
+    A backfill ends by reporting all that still wait, until a later run brings more rows. With an
+    `inbox` they simply go on waiting.
     """
     matcher = GameMatcher(table_at(spark, target), patience)
     columns = {"raw_appearances": _APPEARANCE, "raw_games": ("game_id", *_GAME)}

@@ -6,9 +6,9 @@ import pytest
 
 from tests.odd_tables import PLAYER_HEADER, VALUATION_HEADER
 from tests.support import Stopped, archive_of, rows_of, stop_once, write_files, write_tables
-from touchline.ingest.inference import reload_with_inferred_schema
+from touchline.ingest.inference import reload_named_tables, reload_with_inferred_schema
 from touchline.ingest.loader import Loader
-from touchline.ingest.loads import load_landing_zone, upsert_players_from_landing
+from touchline.ingest.loads import load_landing_zone, reload_table, upsert_players_from_landing
 from touchline.ingest.validation import landing_bad_records
 from touchline.profiling.files import profile_landing_files
 from touchline.session import session_settings
@@ -125,3 +125,32 @@ def test_only_readable_files_get_column_profiles(spark, tmp_path, target):
 def test_a_missing_folder_is_an_error_and_not_an_empty_delivery(spark, target):
     with pytest.raises(FileNotFoundError):
         load_landing_zone(spark, target)
+
+
+def test_a_file_of_any_name_is_loaded_into_a_named_table(spark, tmp_path, target):
+    files = {"players.csv": f"{PLAYER_HEADER}\n7,10,Ana,,,,,,,", "players_1.csv": "other"}
+    folder = write_files(tmp_path / "landing", files)
+    stored = reload_table(spark, folder, "raw_players", target, pattern="players.csv")
+    assert rows_of(stored, "player_id", "source_file") == [(7, f"file:{folder}/players.csv")]
+    with pytest.raises(FileNotFoundError):
+        reload_table(spark, folder, "raw_players", target, pattern="misspelt.csv")
+
+
+def test_all_files_of_a_pattern_share_one_schema_or_abort_together(spark, tmp_path, target):
+    write_files(tmp_path / "1", {"fees.csv": "id,fee\n1,2\n01,", "notes.csv": "a\nx"})
+    write_files(tmp_path / "2", {"fees.csv": "fee,paid,fee\n2.0,TRUE,many", "blank.csv": "\n"})
+    names = ["fees", "notes", "blank", "absent"]
+    request = str(tmp_path), names, [f"*/{name}.csv" for name in names], target
+    assert rows_of(reload_named_tables(spark, *request)) == [
+        ("absent", "no_files", *[None] * 5),
+        ("blank", "no_files", *[None] * 5),
+        ("fees", "loaded", "fee", "decimal(18,2)", 3, 1, 1),
+        ("fees", "loaded", "id", "bigint", 3, 1, 1),
+        ("fees", "loaded", "paid", "boolean", 3, 2, 1),
+        ("notes", "loaded", "a", "string", 1, 0, 1),
+    ]
+    # The record with a field too many is made up for the test.
+    write_files(tmp_path / "3", {"notes.csv": "a\ny,z"})
+    again = reload_named_tables(spark, *request)
+    assert ("notes", "aborted") in rows_of(again, "table_name", "status")
+    assert rows_of(Table(spark, f"{target}/notes").read(), "a") == [("x",)]

@@ -1,6 +1,6 @@
 """Loading without a declared schema: names come from the header and types from every value."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 from urllib.parse import quote
 
@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.defaults import RUN_TIME
-from touchline.frames import concurrently, local_frame, named, quoted
+from touchline.frames import concurrently, local_frame, named, quoted, union_all
 from touchline.functions.csv_text import narrowest_type
 from touchline.ingest.loader import with_lineage
-from touchline.ingest.validation import ANY_DELIVERY, table_of
+from touchline.ingest.validation import ANY_DELIVERY, LOADED, table_of
 from touchline.operators.dedupe import latest_per_key
+from touchline.operators.frequencies import value_counts
 from touchline.sources.csv_files import CSV_FILE, CsvFiles
-from touchline.sources.landing import open_landing
+from touchline.sources.landing import lines_matching, open_landing
 from touchline.sources.raw import LINEAGE_COLUMNS
 from touchline.storage.scratch import Scratch, scratch_path
 from touchline.storage.table import Table, materialize_table
@@ -23,6 +24,10 @@ _DESCRIPTION_SCHEMA = """
     table_name string, column_position bigint, column_name string, data_type string,
     loaded_from string, row_count bigint, null_count bigint
 """
+_RELOAD_SCHEMA = """
+    table_name string, status string, column_name string, data_type string,
+    row_count bigint, null_count bigint, distinct_count bigint
+"""
 
 
 def field_types(files: CsvFiles) -> DataFrame:
@@ -73,6 +78,64 @@ def reload_with_inferred_schema(
     return local_frame(spark, [row for rows in descriptions for row in rows], _DESCRIPTION_SCHEMA)
 
 
+def reload_named_tables(
+    spark: SparkSession,
+    data_dir: str,
+    tables: Sequence[str],
+    patterns: Sequence[str],
+    target: str | None = None,
+    loaded_at: datetime = RUN_TIME,
+) -> DataFrame:
+    """Replace each of `tables` by all the files that its pattern picks, and describe it as stored.
+
+    A table gets every column that any of its files names, typed by the values of all of them. One
+    record of a wrong length makes it `aborted`; that, or `no_files`, leaves the table as it was.
+    """
+    target = target or scratch_path(spark)
+
+    def reload(request: tuple[str, str]) -> list[tuple]:
+        name, pattern = request
+        with Scratch(spark) as scratch:
+            files = CsvFiles.snapshot(lines_matching(spark, data_dir, pattern), scratch)
+            types = _shared_types(files)
+            if not types or None in types:
+                return [(name, "aborted" if types else "no_files", *[None] * 5)]
+            columns = dict(zip(_storable_names(types), types.values()))
+            rows = with_lineage(files.typed(columns, types), loaded_at)
+            stored = Table(spark, f"{target}/{name}").replace(rows)
+        size, figures = stored.count(), _filled_and_distinct(stored.drop(*LINEAGE_COLUMNS))
+        return [
+            (name, LOADED, field, kind, size, size - filled, distinct)
+            for (field, kind), (filled, distinct) in zip(types.items(), figures, strict=True)
+        ]
+
+    described = concurrently(spark, reload, zip(tables, patterns, strict=True))
+    return local_frame(spark, [row for rows in described for row in rows], _RELOAD_SCHEMA)
+
+
+def _shared_types(files: CsvFiles) -> dict[str | None, str]:
+    """The type of every field name of any file. The key None stands for malformed records."""
+    first_of_its_name = "array_position(header, header[index]) = index + 1"
+    values = files.cells().where(f"index IS NULL OR {first_of_its_name}")
+    cells = union_all(
+        [
+            values.selectExpr("index", "header[index] AS name", "value"),
+            files.headers.selectExpr("posexplode(header) AS (index, name)"),
+        ]
+    )
+    types = cells.groupBy("name").agg(*named(kind=narrowest_type("value"), place="min(index)"))
+    return dict(types.orderBy("place", "name").select("name", "kind").collect())
+
+
+def _filled_and_distinct(rows: DataFrame) -> list[tuple[int, int]]:
+    """Per column, how many values it has and how many different ones."""
+    numbered = rows.toDF(*(f"c{place}" for place in range(len(rows.columns))))
+    values = value_counts({"rows": numbered}).where("value IS NOT NULL")
+    counts = values.groupBy("column_name").agg(F.sum("row_count"), F.count("*"))
+    found = {name: figures for name, *figures in counts.collect()}
+    return [tuple(found.get(name, (0, 0))) for name in numbered.columns]
+
+
 def _schema_per_table(files: CsvFiles) -> DataFrame:
     """The name, header and field types of each table's last well-formed file."""
     typed = (
@@ -112,7 +175,7 @@ def _reload(files: CsvFiles, schema: Row, target: str, loaded_at: datetime) -> l
     table_name = table_of(schema.file_name)
     types = schema.types or ["string"] * len(schema.header)
     records = files.where(F.col("file_name") == schema.file_name).typed(
-        dict(zip(_storable_names(schema.header), types)), by_name=False
+        dict(zip(_storable_names(schema.header), types)), range(1, len(types) + 1)
     )
     table = Table(records.sparkSession, f"{target}/{quote(table_name, safe='')}")
     stored = table.replace(with_lineage(records, loaded_at))

@@ -13,9 +13,10 @@ from touchline.ingest import validation
 from touchline.ingest.validation import ALREADY_LOADED, EMPTY, IGNORED, LOADED
 from touchline.operators.dedupe import latest_per_key
 from touchline.operators.projection import filter_not_null
-from touchline.sources.csv_files import CsvFiles
+from touchline.sources.csv_files import CsvFiles, with_fields
 from touchline.sources.landing import LandingFolder
 from touchline.sources.raw import RAW_COLUMNS, raw_schema
+from touchline.storage.files import Location
 from touchline.storage.scratch import Scratch
 from touchline.storage.table import Table
 
@@ -75,7 +76,7 @@ class Loader:
         """Load whole files given as lines. Gives the status and rows of each that has a header."""
         entry = uuid4().hex
         with Scratch(self.spark) as scratch:
-            files = validation.declared_files(scratch.materialize(lines), scratch)
+            files = validation.declared_files(scratch.materialize(with_fields(lines)), scratch)
             verdicts, supplied = self._log_verdicts(files, loaded_at, entry)
             accepted = CsvFiles(files.lines, verdicts.where(_ACCEPTED))
 
@@ -92,6 +93,8 @@ class Loader:
 
     def log(self, entries: Sequence[str] = ("*",)) -> DataFrame:
         """The verdicts of all loads so far, rejected files included."""
+        if not Location(self.spark, self._log_path("")).exists():
+            return local_frame(self.spark, [], _LOG_SCHEMA)
         return self.spark.read.schema(_LOG_SCHEMA).parquet(*map(self._log_path, entries))
 
     def _log_path(self, entry: str) -> str:

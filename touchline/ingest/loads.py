@@ -14,8 +14,8 @@ from touchline.frames import time_literal
 from touchline.ingest import validation
 from touchline.ingest.loader import Loader, with_lineage
 from touchline.operators.joins import flag_existing
-from touchline.sources.csv_files import CsvFiles
-from touchline.sources.landing import open_landing
+from touchline.sources.csv_files import CsvFiles, with_fields
+from touchline.sources.landing import lines_matching, open_landing
 from touchline.sources.raw import RAW_COLUMNS, TABLES_WITH_ID, scan_source
 from touchline.storage.scratch import Scratch, scratch_path
 from touchline.storage.table import Table
@@ -44,13 +44,24 @@ def reload_table(
     table: str,
     target: str | None = None,
     loaded_at: datetime = RUN_TIME,
+    pattern: str | None = None,
 ) -> DataFrame:
-    """Replace one raw table by the records of all its valid files."""
-    pattern = validation.deliveries_for([table])
-    folder = open_landing(spark, data_dir, pattern)
+    """Replace one raw table by the records of all its valid files.
+
+    These are the files that `pattern` picks, such as `players.csv` or `2026-*/p*.csv`. By default
+    they are those named like `players_7.csv`.
+    """
+    if pattern:
+        lines = lines_matching(spark, data_dir, pattern)
+        if lines.isEmpty():
+            raise FileNotFoundError(f"no lines in {data_dir}/{pattern}")
+    else:
+        by_name = validation.deliveries_for([table])
+        folder = open_landing(spark, data_dir, by_name)
+        lines = folder.lines(folder.names(by_name))
     with Scratch(spark) as scratch:
-        lines = scratch.materialize(folder.lines(folder.names(pattern)))
-        judged = validation.with_status(validation.declared_files(lines, scratch))
+        lines = scratch.materialize(with_fields(lines))
+        judged = validation.with_status(validation.declared_files(lines, scratch, table))
         accepted = scratch.materialize(judged.where(F.col("status") == validation.LOADED))
         rows = with_lineage(CsvFiles(lines, accepted).typed(RAW_COLUMNS[table]), loaded_at)
         return Table(spark, f"{target or scratch_path(spark)}/{table}").replace(rows)

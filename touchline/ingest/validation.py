@@ -39,15 +39,19 @@ def deliveries_for(tables: Iterable[str]) -> str:
     return rf"(?:{'|'.join(map(file_prefix, tables))})[0-9]+\.csv"
 
 
-def declared_files(lines: DataFrame, scratch: Scratch) -> CsvFiles:
-    """The files meant for a declared table, with its `table_name` and `declared` column types."""
+def declared_files(lines: DataFrame, scratch: Scratch, table: str | None = None) -> CsvFiles:
+    """The files meant for a declared table, with its `table_name` and `declared` column types.
+
+    A file's name tells its table, unless all are for the given `table`.
+    """
     schemas = local_frame(
         lines.sparkSession,
         [(name, list(columns.items())) for name, columns in RAW_COLUMNS.items()],
         "table_name string, declared map<string, string>",
     )
     subject = F.regexp_extract("file_name", rf"\A{ANY_DELIVERY}\z", 1)
-    headers = read_headers(lines).withColumn("table_name", F.concat(F.lit("raw_"), subject))
+    meant_for = F.lit(table) if table else F.concat(F.lit("raw_"), subject)
+    headers = read_headers(lines).withColumn("table_name", meant_for)
     return CsvFiles(lines, scratch.materialize(headers.join(F.broadcast(schemas), "table_name")))
 
 
@@ -55,15 +59,20 @@ def _missing_columns() -> Column:
     return F.array_except(F.map_keys("declared"), "header")
 
 
+def _with_types(files: CsvFiles) -> CsvFiles:
+    """Add each header field's declared type, which is null for a field that is not loaded."""
+    first_of_its_name = "array_position(header, name) = index + 1"
+    types = f"transform(header, (name, index) -> if({first_of_its_name}, declared[name], NULL))"
+    return files.annotated("types", types)
+
+
 def faults(files: CsvFiles) -> DataFrame:
     """The values that do not fit their declared type, and the records of a wrong length.
 
     The latter have no `index` and no `column_name`.
     """
-    first_of_its_name = "array_position(header, name) = index + 1"
-    types = f"transform(header, (name, index) -> if({first_of_its_name}, declared[name], NULL))"
     return (
-        files.annotated("types", types)
+        _with_types(files)
         .cells()
         .selectExpr("*", "types[index] AS declared_type", "header[index] AS column_name")
         .where(f"index IS NULL OR NOT {fits_named_type('value', 'declared_type')}")
@@ -73,8 +82,11 @@ def faults(files: CsvFiles) -> DataFrame:
 def with_status(files: CsvFiles) -> DataFrame:
     """The headers with the `status` that a strict load gives each file."""
     lacks_columns = F.size(_missing_columns()) > 0
+    fitting = f"zip_with(fields, types, (value, kind) -> {fits_named_type('value', 'kind')})"
     faulty = (
-        faults(CsvFiles(files.lines, files.headers.where(~lacks_columns)))
+        _with_types(CsvFiles(files.lines, files.headers.where(~lacks_columns)))
+        .records()
+        .where(f"fields IS NULL OR array_contains({fitting}, false)")
         .select("file_name", F.lit(BAD_RECORD).alias("status"))
         .distinct()
     )

@@ -1,6 +1,6 @@
 """Many CSV files read at once, each by its own header."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,14 @@ from touchline.storage.scratch import Scratch
 CSV_FILE = r"(?s).*\.csv"
 
 
+def with_fields(lines: DataFrame) -> DataFrame:
+    """The non-empty lines with their `fields`. Once these are stored, no line is split again."""
+    if "fields" in lines.columns:
+        return lines
+    fields = F.expr(field_values(split_fields("line_text")))
+    return lines.where("line_text != ''").withColumn("fields", fields)
+
+
 def read_headers(lines: DataFrame) -> DataFrame:
     """`header`, the field names, and `header_position` of each file that has a non-empty line."""
     first_lines = first_per_key(lines.where("line_text != ''"), ["file_name"], ["position"])
@@ -34,7 +42,7 @@ class CsvFiles:
     @classmethod
     def snapshot(cls, lines: DataFrame, scratch: Scratch) -> "CsvFiles":
         """Read the files just once, so that every later step sees the same lines."""
-        stored = scratch.materialize(lines)
+        stored = scratch.materialize(with_fields(lines))
         return cls(stored, scratch.materialize(read_headers(stored)))
 
     def where(self, name_test: Column) -> "CsvFiles":
@@ -47,12 +55,9 @@ class CsvFiles:
 
     def records(self) -> DataFrame:
         """One row per record. `fields` is null unless the record has as many as its header."""
-        lines = lookup(self.lines.where("line_text != ''"), self.headers, "file_name", "inner")
-        return (
-            lines.where("position != header_position")
-            .withColumn("fields", F.expr(field_values(split_fields("line_text"))))
-            .withColumn("fields", F.expr("if(size(fields) = size(header), fields, NULL)"))
-        )
+        lines = lookup(with_fields(self.lines), self.headers, "file_name", "inner")
+        if_complete = F.expr("if(size(fields) = size(header), fields, NULL)")
+        return lines.where("position != header_position").withColumn("fields", if_complete)
 
     def cells(self) -> DataFrame:
         """One row per field, with its `index` from 0 and its `value`.
@@ -73,17 +78,20 @@ class CsvFiles:
             "* EXCEPT (file_name, index, name)",
         )
 
-    def typed(self, columns: Mapping[str, str], by_name: bool = True) -> DataFrame:
+    def typed(self, columns: Mapping[str, str], fields: Iterable[str | int] = ()) -> DataFrame:
         """Valid files' records as `columns`, plus `_file_name` and `_position`.
 
-        A column is the first header field of its name or, without `by_name`, the one in its place.
+        A column is the first header field of its name, and null in a file without one. `fields`
+        says otherwise for each column in turn, by a field's name or its place from 1.
         """
         places = [
-            f"int(array_position(header, {text_literal(name)}))" if by_name else str(place)
-            for place, name in enumerate(columns, 1)
+            str(field)
+            if isinstance(field, int)
+            else f"int(array_position(header, {text_literal(field)}))"
+            for field in fields or columns
         ]
         values = [
-            f"try_cast(fields[places[{number}] - 1] AS {spark_type(kind)}) AS {quoted(name)}"
+            f"try_cast(get(fields, places[{number}] - 1) AS {spark_type(kind)}) AS {quoted(name)}"
             for number, (name, kind) in enumerate(columns.items())
         ]
         records = self.annotated("places", f"array({', '.join(places)})").records()

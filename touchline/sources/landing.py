@@ -89,6 +89,21 @@ def open_landing(spark: SparkSession, data_dir: str, pattern: str | None = None)
     return LandingFolder(spark, folder)
 
 
+def lines_matching(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The lines of the files that a pattern such as `*/players.csv` picks below `folder`.
+
+    `file_name` is a file's whole path here, since files in different folders may share a name.
+    """
+    parent, _, name = f"{_without_wildcards(folder)}/{pattern}".rpartition("/")
+    forms = (f"{parent}/{name}", f"{parent}/{_PARTS_PREFIX}{name}")
+    paths = [path for path in forms if Location(spark, path).matches_any()]
+    if not paths:
+        return local_frame(spark, [], _LINES_SCHEMA)
+    either = paths[0] if len(paths) == 1 else f"{parent}/{{{_PARTS_PREFIX},}}{name}"
+    text = spark.read.options(**_TEXT_OPTIONS).text(either)
+    return positioned_lines(_with_origin(text, whole_path=True))
+
+
 def numbered_lines(spark: SparkSession, data_dir: str, pattern: str, scratch: Scratch) -> DataFrame:
     """The matching files of an archive or a landing folder, with line numbers for people."""
     if holds_archive(spark, data_dir):
@@ -134,18 +149,21 @@ def _unquote(text: Column) -> Column:
     return F.when(text.contains("%"), decoded).otherwise(text)
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
+def _with_origin(text: DataFrame, whole_path: bool = False) -> DataFrame:
     located = text.select(
         _unquote(F.col("_metadata.file_name")).alias("leaf"),
         _unquote(F.substring_index("_metadata.file_path", "/", -2)).alias("tail"),
+        _unquote(F.col("_metadata.file_path")).alias("path"),
         F.col("_metadata.file_block_start").alias("offset"),
         F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text"),
     )
     in_parts = F.col("tail").startswith(_PARTS_PREFIX)
     folder_name = F.substr(F.substring_index("tail", "/", 1), F.lit(len(_PARTS_PREFIX) + 1))
     part_number = F.substring_index(F.substring_index("leaf", "-", 2), "-", -1).try_cast("int")
+    name = F.when(in_parts, _unquote(folder_name)).otherwise(F.col("leaf"))
+    parent = F.regexp_replace("path", rf"(/{_PARTS_PREFIX}[^/]*)?/[^/]*\z", "/")
     return located.select(
-        F.when(in_parts, _unquote(folder_name)).otherwise(F.col("leaf")).alias("file_name"),
+        (F.concat(parent, name) if whole_path else name).alias("file_name"),
         F.when(in_parts, part_number).otherwise(0).alias("part"),
         "offset",
         "line_text",

@@ -58,8 +58,7 @@ def test_a_giant_group_is_not_expanded_into_its_pairs(spark):
     assert rows_of(pairs.selectExpr("count(*)", "max(b - a)")) == [(50_000, 1)]
 
 
-@pytest.mark.parametrize("max_edges_per_task", [0, 100])
-def test_page_rank_solves_its_equations(spark, max_edges_per_task):
+def test_page_rank_solves_its_equations(spark):
     edges, damping = [(0, 1, 3), (0, 2, 1), (1, 0, 1), (1, 2, 1), (3, 0, 2), (3, 1, 2)], 0.85
     flow = np.zeros((4, 4))
     for source, target, weight in edges:
@@ -68,7 +67,7 @@ def test_page_rank_solves_its_equations(spark, max_edges_per_task):
     exact = np.linalg.solve(np.eye(4) - damping * flow / flow.sum(0), np.full(4, (1 - damping) / 4))
 
     graph = local_frame(spark, edges, "source bigint, target bigint, weight bigint")
-    scores = dict(page_rank(graph, damping, max_edges_per_task).collect())
+    scores = dict(page_rank(graph, damping).collect())
     assert scores == pytest.approx(dict(enumerate(exact)), rel=1e-9)
 
 

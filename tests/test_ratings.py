@@ -7,7 +7,6 @@ import pytest
 from tests.support import query, records, rows_of, write_tables
 from touchline.scouting import ratings, styles
 from touchline.scouting.networks import transfer_network_rank
-from touchline.sources.raw import scan_source
 
 GAMES = """(SELECT *, home_club_goals - away_club_goals AS margin FROM raw_games
             WHERE home_club_id != away_club_id AND margin IS NOT NULL)"""
@@ -44,12 +43,6 @@ def test_club_ratings(spark, folder):
     assert rows_of(ratings.club_strength_ratings(spark, folder)) == exact_club_ratings(folder)
 
 
-def test_club_ratings_when_a_season_is_too_large_for_a_task(spark, odd_dir):
-    games = scan_source(spark, odd_dir, "raw_games").selectExpr("*", "season AS period")
-    rated = ratings.rate_clubs(games.where("period IS NOT NULL"), 1.0, max_clubs_per_task=1)
-    assert rows_of(rated) == exact_club_ratings(odd_dir)
-
-
 def test_plus_minus(spark, folder):
     played = query(
         folder,

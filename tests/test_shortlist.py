@@ -15,11 +15,11 @@ def test_the_lookup_by_price_finds_what_trying_every_player_finds(spark):
         (number, club, "Attack", Decimal(random.randrange(1, 10**5)), random.random() + (club == 1))
         for number, club in enumerate(random.choices(clubs, k=300))
     ]
-    needs = [
-        (1, "Attack", Decimal(10**4)),
-        (2, "Attack", Decimal(10**3)),
-        (3, "Attack", Decimal(10**6)),
-    ]
+    # Some budgets are exactly the price of one of the best players, and some a cent below.
+    prices = [player[3] for player in sorted(players, key=lambda row: -row[4])[:10]]
+    budgets = [Decimal(random.randrange(1, 10**5)) for _ in range(40)] + [Decimal(10**4)]
+    budgets += prices + [price - Decimal("0.01") for price in prices]
+    needs = [(club, "Attack", budget) for club, budget in enumerate(budgets, 1)]
     expected = []
     for club, _, budget in needs:
         offers = [player for player in players if player[1] != club and player[3] <= budget]

@@ -2,46 +2,23 @@
 
 from math import ceil, log
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from touchline.frames import named, union_all
+from touchline.frames import local_frame, named, union_all
 from touchline.operators.joins import join_null_safe
 from touchline.storage.scratch import Scratch, materialize
 
-# Up to this many edges, some 20 MB, one task iterates faster than a cluster can start its stages.
-MAX_EDGES_PER_TASK = 1_000_000
 TOLERANCE = 1e-13
 
 
-def page_rank(
-    edges: DataFrame, damping: float, max_edges_per_task: int = MAX_EDGES_PER_TASK
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float) -> DataFrame:
     """The `score` of every `node` of the stored `edges` (`source`, `target`, `weight`).
 
-    Scores add up to 1. A node without outgoing edges hands its score to all nodes alike.
+    Scores add up to 1. A node without outgoing edges hands its score to all nodes alike. This is
+    power iteration with one join and one sum per step.
     """
     steps = ceil(log(TOLERANCE) / log(damping))
-    if edges.count() > max_edges_per_task:
-        return _by_joins(edges, damping, steps)
-
-    def iterate(graph: pd.DataFrame) -> pd.DataFrame:
-        nodes, ends = np.unique(graph[["source", "target"]].to_numpy(), return_inverse=True)
-        source, target = ends.reshape(-1, 2).T
-        share = graph.weight.to_numpy() / np.bincount(source, graph.weight)[source]
-        score = np.full(len(nodes), 1 / len(nodes))
-        for _ in range(steps):
-            received = damping * np.bincount(target, score[source] * share, len(nodes))
-            score = received + (1 - received.sum()) / len(nodes)
-        return pd.DataFrame({"node": nodes, "score": score})
-
-    return edges.groupBy().applyInPandas(iterate, "node bigint, score double")
-
-
-def _by_joins(edges: DataFrame, damping: float, steps: int) -> DataFrame:
-    """Power iteration with one join and one sum per step."""
     with Scratch(edges.sparkSession) as scratch:
         nodes = scratch.advance(
             edges.selectExpr("stack(2, source, double(weight), target, 0D) AS (node, outgoing)")
@@ -49,6 +26,8 @@ def _by_joins(edges: DataFrame, damping: float, steps: int) -> DataFrame:
             .agg(*named(outgoing="sum(outgoing)"))
         )
         count, senders = nodes.selectExpr("count(*)", "count_if(outgoing > 0)").first()
+        if not count:
+            return local_frame(edges.sparkSession, [], "node bigint, score double")
         state, sent = nodes.withColumn("score", F.lit(1 / count)), senders / count
         for _ in range(steps):
             flows = join_null_safe(edges, state, {"source": "node"}).selectExpr(

@@ -16,7 +16,6 @@ from touchline.storage.scratch import materialize
 
 OUTCOMES = (HOME, DRAW, AWAY)
 FIRST_TEST_SEASON = 2025
-CALIBRATION_SEASONS = 5
 # A club's rating is believed as if it had also drawn this many games against average opponents.
 PRIOR_GAMES = 8.0
 
@@ -29,15 +28,18 @@ def predict_game_outcome(
 ) -> DataFrame:
     """Home, draw and away chances for the games from `season` on, learned from earlier seasons.
 
-    Clubs are rated as of the start of each of the last few seasons, and those seasons' games then
-    show what a gap in ratings is worth. So the calibration never sees a rating shaped by its game.
+    Clubs are rated as of the start of every season, and each season's games then show what a gap
+    in ratings is worth. So the calibration never sees a rating shaped by its own game. A club that
+    has not played before counts as average, there and in the predictions.
     """
     outcome = classify_outcome(F.col("home_club_goals"), F.col("away_club_goals"))
     games = filter_not_null(
         scan_source(spark, data_dir, "raw_games"), ["season", "home_club_goals", "away_club_goals"]
     ).withColumn("outcome", outcome)
     played = f"season < {season}"
-    later = f"explode(sequence(greatest(season + 1, {season - CALIBRATION_SEASONS}), {season}))"
+    seasons = [row.season for row in games.where(played).select("season").distinct().collect()]
+    starts = ", ".join(f"{start}L" for start in [*seasons, season])
+    later = f"explode(filter(array({starts}), start -> start > season))"
     ratings = materialize(
         rate_clubs(games.where(played).selectExpr("*", f"{later} period"), PRIOR_GAMES)
     )

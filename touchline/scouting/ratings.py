@@ -1,7 +1,5 @@
 """Rating clubs and players by the goal margins of their games."""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,15 +14,10 @@ from touchline.storage.scratch import materialize
 ACCURACY = 0.0009
 PLAYER_PENALTY = 50.0
 
-# A period of up to this many clubs has at most 4 million pairings and is solved within one task.
-MAX_CLUBS_PER_TASK = 2_000
-
 _MARGIN = "home_club_goals - away_club_goals"
 
 
-def rate_clubs(
-    games: DataFrame, penalty: float, max_clubs_per_task: int = MAX_CLUBS_PER_TASK
-) -> DataFrame:
+def rate_clubs(games: DataFrame, penalty: float) -> DataFrame:
     """Per `period` and club, its `games`, its `rating` and the period's `home_advantage`.
 
     A game's margin is modelled as the home advantage plus the difference of the ratings, and
@@ -40,38 +33,10 @@ def rate_clubs(
         .groupBy("period", "club_id")
         .agg(*named(games="sum(games)"))
     )
-    small = clubs.groupBy("period").count().where(f"count > {max_clubs_per_task}").isEmpty()
-    if small:
-        return _rate_within_tasks(pairings, penalty)
-    return clubs.join(_rate_by_joins(pairings, penalty), ["period", "club_id"])
-
-
-def _rate_within_tasks(pairings: DataFrame, penalty: float) -> DataFrame:
-    def rate(period: pd.DataFrame) -> pd.DataFrame:
-        clubs, sides = np.unique(period[["home", "away"]].to_numpy().ravel(), return_inverse=True)
-        # Each pairing involves three unknowns: both ratings and, numbered last, the home advantage.
-        unknowns = np.column_stack([sides.reshape(-1, 2), np.full(len(period), len(clubs))])
-        signs, games = np.array([1.0, -1.0, 1.0]), period["games"].to_numpy()
-        normal, moments = np.diag([penalty] * len(clubs) + [0.0]), np.zeros(len(clubs) + 1)
-        cells = (unknowns[:, :, None], unknowns[:, None, :])
-        np.add.at(normal, cells, games[:, None, None] * np.outer(signs, signs))
-        np.add.at(moments, unknowns, np.outer(period["margin"], signs))
-        *ratings, home_advantage = np.linalg.solve(normal, moments)
-        return pd.DataFrame(
-            {
-                "period": period["period"].iloc[0],
-                "club_id": clubs,
-                "games": np.bincount(sides, games.repeat(2)).astype("int64"),
-                "rating": ratings,
-                "home_advantage": home_advantage,
-            }
-        )
-
-    schema = "period bigint, club_id bigint, games bigint, rating double, home_advantage double"
-    return pairings.groupBy("period").applyInPandas(rate, schema)
+    return clubs.join(_rate_pairings(pairings, penalty), ["period", "club_id"])
 
 
-def _rate_by_joins(pairings: DataFrame, penalty: float) -> DataFrame:
+def _rate_pairings(pairings: DataFrame, penalty: float) -> DataFrame:
     equations = pairings.selectExpr(
         "*", "struct(period, home, away) AS equation", "margin / sqrt(games) AS target"
     )

@@ -12,7 +12,7 @@ from touchline.models.staging import NO_CLUB
 from touchline.models.versions import current_transfers
 from touchline.operators.aggregates import sums_or_zero
 from touchline.operators.dedupe import latest_per_key, top_per_group
-from touchline.operators.joins import keep_existing
+from touchline.operators.joins import keep_existing, lookup
 from touchline.reports.performance import performance_fact
 from touchline.sources.raw import RawTables, Tables
 from touchline.storage.scratch import materialize
@@ -22,7 +22,7 @@ WANTED_DEPTH = {"Goalkeeper": 2, "Defender": 7, "Midfield": 6, "Attack": 5}
 RECENT_YEARS = 3
 MAX_AGE = 31
 
-# Prices and budgets are compared on a scale with this many steps per tenfold increase.
+# Prices and budgets are grouped on a scale with this many steps per tenfold increase.
 _STEPS_PER_DECADE = 10
 _HIGHEST_STEP = 16 * _STEPS_PER_DECADE
 
@@ -109,24 +109,31 @@ def _needs(raw: Tables, players: DataFrame, run_date: date) -> DataFrame:
 def best_affordable(needs: DataFrame, players: DataFrame, limit: int) -> DataFrame:
     """For each club and position, the players of highest `appeal` elsewhere within its `budget`.
 
-    Prices are rounded up and budgets down to steps, and each step keeps a few contenders: with at
-    most `limit` per club, twice that many always include the best `limit` from outside any one
-    club. So clubs look their candidates up, and are never paired with all players.
+    Each group of prices keeps a few contenders: with at most `limit` per club, twice that many
+    always include the best `limit` from outside any one club. A club looks up the contenders of all
+    cheaper steps, and those of its own step that cost no more than its budget. There, the budgets
+    themselves bound the groups. So the result is exact, and no club is paired with all players.
     """
     order = [F.desc("appeal"), "player_id"]
 
-    def contenders(rows: DataFrame) -> DataFrame:
-        per_club = top_per_group(rows, ["position", "step", "current_club_id"], order, limit)
-        return top_per_group(per_club, ["position", "step"], order, 2 * limit).drop("place")
+    def contenders(rows: DataFrame, *within: str) -> DataFrame:
+        group = ["position", "step", *within]
+        per_club = top_per_group(rows, [*group, "current_club_id"], order, limit)
+        return top_per_group(per_club, group, order, 2 * limit).drop("place", *within)
 
-    priced = players.withColumn("step", F.ceil(_STEPS_PER_DECADE * F.log10("market_value_in_eur")))
-    dearer_steps = F.explode(F.sequence("step", F.lit(_HIGHEST_STEP)))
-    offers = (
-        needs.withColumn("step", F.floor(_STEPS_PER_DECADE * F.log10("budget")))
-        .join(contenders(contenders(priced).withColumn("step", dearer_steps)), ["position", "step"])
-        .where("current_club_id IS DISTINCT FROM club_id")
-    )
-    return top_per_group(offers, ["club_id", "position"], order, limit)
+    def with_step(rows: DataFrame, amount: str) -> DataFrame:
+        return rows.withColumn("step", F.floor(_STEPS_PER_DECADE * F.log10(amount)))
+
+    priced = with_step(players, "market_value_in_eur")
+    needs = materialize(with_step(needs, "budget"))
+    dearer_steps = F.explode(F.sequence(F.col("step") + 1, F.lit(_HIGHEST_STEP + 1)))
+    cheaper = contenders(contenders(priced).withColumn("step", dearer_steps))
+    budgets = needs.groupBy("position", "step").agg(*named(budgets="collect_set(budget)"))
+    enough = F.expr("array_min(filter(budgets, budget -> budget >= market_value_in_eur))")
+    alike = lookup(priced, budgets, ["position", "step"], "inner").withColumn("budgets", enough)
+    offers = needs.join(cheaper.unionByName(contenders(alike, "budgets")), ["position", "step"])
+    affordable = offers.where("market_value_in_eur <= budget AND NOT current_club_id <=> club_id")
+    return top_per_group(affordable, ["club_id", "position"], order, limit)
 
 
 def transfer_target_shortlist(
@@ -139,8 +146,7 @@ def transfer_target_shortlist(
     """Each club's ranked transfer targets: the best it can afford who add depth or quality.
 
     The `score` adds the `upgrade` over the club's present players in that position, a twentieth
-    for each year of youth, and the share of the position's places that are unfilled. Prices are
-    rounded up and budgets down to steps of about a quarter, so no target exceeds the budget.
+    for each year of youth, and the share of the position's places that are unfilled.
     """
     raw = RawTables(spark, data_dir)
     fact = performance_fact(spark, data_dir, warehouse)

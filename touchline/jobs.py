@@ -2,7 +2,7 @@
 
 from touchline.ingest import inference, loads, validation
 from touchline.models import jobs as models
-from touchline.plans import builds, maintenance, migration, refresh, repairs, trials
+from touchline.plans import builds, maintenance, master_history, migration, refresh, repairs, trials
 from touchline.profiling import columns, distributions, files, relations, rows, sketches
 from touchline.quality import audits, consistency, deliveries, freshness, suite
 from touchline.reports import form, performance, standings, transfers, valuations
@@ -14,6 +14,7 @@ _JOBS = (
     # Landing files to raw tables
     inference.infer_landing_schemas,
     inference.reload_with_inferred_schema,
+    inference.reload_named_tables,
     loads.load_landing_zone,
     loads.load_appearance_files,
     loads.reload_table,
@@ -40,6 +41,8 @@ _JOBS = (
     models.fct_player_transfers,
     # Building and maintaining the warehouse
     builds.build_warehouse,
+    builds.keep_warehouse_current,
+    builds.publish_warehouse_catalog,
     builds.build_with_test_gates,
     builds.query_warehouse,
     trials.rebuild_changed_models,
@@ -48,7 +51,9 @@ _JOBS = (
     maintenance.merge_valuations,
     maintenance.merge_with_new_column,
     maintenance.player_club_history,
+    master_history.player_master_history,
     migration.migrate_raw_tables,
+    migration.retire_namespace,
     refresh.refresh_from_landing,
     repairs.repair_late_games,
     repairs.repair_warehouse_games,
@@ -70,6 +75,7 @@ _JOBS = (
     suite.check_staging_layer,
     suite.check_gold_layer,
     suite.run_quality_suite,
+    suite.check_stored_warehouse,
     suite.store_test_failures,
     # Profiling
     columns.profile_columns,

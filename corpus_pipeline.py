@@ -21,7 +21,7 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_unusual_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are very short, repetitive, or far from what is usual in their language."""
+    """Drop documents that are very short, repetitive, or unusual for their language."""
     return drop_divergent(docs)
 
 

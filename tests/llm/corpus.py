@@ -1,4 +1,4 @@
-"""Small corpora for the tests. All texts are made up for them, the junk and the insults included."""
+"""Small corpora. All texts are made up for the tests, the junk included."""
 
 import re
 from random import Random
@@ -23,7 +23,7 @@ ODD_TEXTS = [
     " " * 300 + "'s's'll" * 60,
 ]
 # Ids that are missing, negative or shared, and a row that is there twice.
-ODD_ROWS = [*enumerate(ODD_TEXTS), (None, "has no id"), (-1, "twice"), (-1, "twice"), (3, "same id")]
+ODD_ROWS = [*enumerate(ODD_TEXTS), (None, "no id"), (-1, "twice"), (-1, "twice"), (3, "same id")]
 
 
 def words_in(text: str | None) -> list[str]:

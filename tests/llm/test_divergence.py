@@ -33,7 +33,8 @@ def counted_plainly(text: str | None) -> tuple:
 def test_counts_equal_those_of_a_plain_loop(spark):
     random = Random(2)
     tangled = ["".join(random.choices("ab#  \n", k=size)) for size in range(0, 400, 8)]
-    edges = ["a " * 5, "a " * 6, "x\nx\r\nx\n \n \nx", "a b c d e " * 2 + prose(1, 40), prose(5, 30_000)]
+    edges = ["a " * 5, "a " * 6, "x\nx\r\nx\n \n \nx", "a b c d e " * 2 + prose(1, 40)]
+    edges.append(prose(5, 30_000))
     rows = [*ODD_ROWS, *enumerate(tangled + edges, 200)]
     judged = divergence.apply_rules(with_clashes(documents(spark, rows), "kept n_words language"))
     found = Counter(rows_of(judged, "doc_id", "language", *COUNTS))
@@ -53,7 +54,8 @@ def test_odd_characters_and_odd_words_are_rejected_but_short_texts_are_not_judge
     odd = [junk(0), junk(1), no_function_words, "A B C D E F G H I J K"]
     docs = documents(spark, [*CLEAN, *enumerate(odd)])
     judged = divergence.apply_rules(docs)
-    assert rows_of(judged.where("NOT kept"), "doc_id", "base_failed") == [(at, False) for at in range(3)]
+    rejected = rows_of(judged.where("NOT kept"), "doc_id", "base_failed")
+    assert rejected == [(0, False), (1, False), (2, False)]
     assert rows_of(judged.where("doc_id = 3"), "char_distance", "word_distance") == [(None, None)]
 
     kept = divergence.drop_divergent(with_clashes(docs, "kept"))

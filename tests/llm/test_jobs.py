@@ -13,7 +13,6 @@ from tests.llm.corpus import ODD_ROWS, documents, junk, prose, with_clashes
 from tests.llm.test_secret_scan import ACCESS, base_spans
 from tests.llm.test_tokenizing import library_ids
 from tests.support import rows_of
-from touchline.frames import local_frame
 from touchline.llm import jobs
 from touchline.llm.__main__ import main
 from touchline.storage.table import Table
@@ -48,7 +47,7 @@ def test_rule_counts_from_the_command_line(spark, small_dir, texts, target):
 
 
 def test_checksums_of_packed_pieces(spark, small_dir, texts):
-    ids = {doc_id: library_ids(jobs.PACKING_TOKENIZER, text) + [1] for doc_id, text in texts.items()}
+    ids = {at: library_ids(jobs.PACKING_TOKENIZER, text) + [1] for at, text in texts.items()}
     pieces, total = jobs.pack_documents(spark, small_dir).collect(), sum(map(len, ids.values()))
     for piece in pieces:
         assert piece.ids_crc32 == crc32(ids[piece.doc_id][piece.start :][: piece.length])
@@ -79,11 +78,13 @@ def test_classes_of_the_sample(spark, small_dir, texts):
 
 def test_neighbours_in_the_sample(spark, small_dir):
     rows = rows_of(jobs.read_table(spark, small_dir, "embeddings"), "vec_id", "embedding")
-    assert rows_of(jobs.nearest_vectors(spark, small_dir)) == test_pivot_search.by_brute_force(rows, 100)
+    expected = test_pivot_search.by_brute_force(rows, 100)
+    assert rows_of(jobs.nearest_vectors(spark, small_dir)) == expected
 
 
 @pytest.mark.parametrize(
-    ("job", "label", "rare"), [(jobs.score_quality, "quality", 0), (jobs.score_toxicity, "toxic", 1)]
+    ("job", "label", "rare"),
+    [(jobs.score_quality, "quality", 0), (jobs.score_toxicity, "toxic", 1)],
 )
 def test_held_out_accuracy(spark, data_dir, job, label, rare):
     labels = jobs.read_table(spark, data_dir, "labels")
@@ -106,8 +107,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     planted = [prose(5000, 60) * 2, prose(101) + " More.", f"{prose(5001)} {ACCESS} {prose(5002)}"]
     docs = documents(spark, [*ODD_ROWS, *rows, rows[1], *enumerate(planted, 300)])
     docs = with_clashes(docs, "score kept member").withColumn("n_chars", F.length("text"))
-    labels = [(at, int(at % 4 > 0)) for at, _ in rows]
-    local_frame(spark, labels, "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    labels = documents(spark, rows).selectExpr("doc_id", "int(doc_id % 4 > 0) AS quality")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
 
     clean, left = {at for at, _ in rows if at % 4}, []
     for name, stage in corpus_pipeline.STAGES:

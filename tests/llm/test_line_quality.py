@@ -23,15 +23,18 @@ def model(spark) -> LineQualityModel:
 
 def test_forward_backward_equals_the_sum_over_all_labellings():
     random, offsets = np.random.default_rng(0), np.array([0, 1, 1, 8, 11])
-    chain, features = ChainModel(random.normal(size=3), random.normal(size=(2, 2))), random.normal(size=(11, 3))
+    chain = ChainModel(random.normal(size=3), random.normal(size=(2, 2)))
+    features = random.normal(size=(11, 3))
     marginals, moves, log_partition = [], np.zeros((2, 2)), 0
     for scores in filter(len, np.split(chain.scores(features), offsets[1:-1])):
         paths = np.array(list(product((0, 1), repeat=len(scores))))
-        weights = np.exp(paths @ scores + chain.transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1))
+        steps = chain.transitions[paths[:, :-1], paths[:, 1:]]
+        weights = np.exp(paths @ scores + steps.sum(axis=1))
         marginals.extend(weights @ paths / weights.sum())
         np.add.at(moves, (paths[:, :-1], paths[:, 1:]), (weights / weights.sum())[:, None])
         log_partition += np.log(weights.sum())
-    for found, expected in zip(chain.posterior(features, offsets), (marginals, moves, log_partition)):
+    posterior = chain.posterior(features, offsets)
+    for found, expected in zip(posterior, (marginals, moves, log_partition)):
         np.testing.assert_allclose(found, expected)
 
 

@@ -24,13 +24,14 @@ def model(spark) -> LanguageModel:
 def test_the_baseline_equals_that_of_plain_counting(spark, model):
     counts = Counter(token for _, text in TRAINING for token in [*lower_words(text), None])
     rows = [*ODD_ROWS, (50, prose(1, 40_000)), (51, "NAÏVE école unseen")]
+    smoothed_total = counts.total() + len(counts) + 1
     expected = [
         (
             doc_id,
             len(tokens),
             sum(token in counts for token in tokens),
             counts.total(),
-            sum(math.log10((counts[token] + 1) / (counts.total() + len(counts) + 1)) for token in tokens),
+            sum(math.log10((counts[token] + 1) / smoothed_total) for token in tokens),
         )
         for doc_id, text in rows
         for tokens in [[*lower_words(text), None]]

@@ -21,12 +21,14 @@ def by_brute_force(rows: list[tuple]) -> Counter:
     sets, classes = [shingles(text) for _, text in rows], [{at} for at in range(len(rows))]
     for a, b in combinations(range(len(rows)), 2):
         shared = len(sets[a] & sets[b])
-        if shared and 4 * shared >= 3 * (len(sets[a]) + len(sets[b]) - shared) and b not in classes[a]:
+        union = len(sets[a]) + len(sets[b]) - shared
+        if shared and 4 * shared >= 3 * union and b not in classes[a]:
             for member in (joined := classes[a] | classes[b]):
                 classes[member] = joined
     lowest = [min({rows[at][0] for at in own} - {None}, default=None) for own in classes]
     return Counter(
-        (doc_id, len(own), first, doc_id == first) for (doc_id, _), own, first in zip(rows, sets, lowest)
+        (doc_id, len(own), first, doc_id == first)
+        for (doc_id, _), own, first in zip(rows, sets, lowest)
     )
 
 
@@ -61,7 +63,8 @@ def crowded_corpus() -> list[tuple]:
 
 
 def test_sets_and_overlaps_equal_those_of_plain_tuples():
-    texts = [*ODD_TEXTS[1:], "a b", "A  b", "a b c d e", "a " * 9, prose(1), prose(1, 80), prose(1, 50)]
+    texts = [*ODD_TEXTS[1:], "a b", "A  b", "a b c d e", "a " * 9]
+    texts += [prose(1, size) for size in (50, 80, 120)]
     sets, plain = ShingleSets.of(pa.array(texts), 5), list(map(shingles, texts))
     shared, fingerprints = sets.intersections(), sets.fingerprints()
     assert sets.sizes.tolist() == list(map(len, plain))
@@ -93,7 +96,9 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, operator):
 
 def test_pairs_exactly_at_the_threshold_are_linked_and_those_just_below_are_not(spark):
     ends = {"at": [(0, 74), (10, 84)], "below": [(0, 74), (10, 85)], "tiny": [(0, 7), (0, 8)]}
-    texts = [numbered(f"{kind}{at}_", *own) for at in range(150) for kind in ends for own in ends[kind]]
+    texts = [
+        numbered(f"{kind}{at}_", *own) for at in range(150) for kind in ends for own in ends[kind]
+    ]
     dropped = NearDuplicates().classes(documents(spark, enumerate(texts))).where("NOT kept")
     assert rows_of(dropped, "doc_id") == [(at,) for at in range(len(texts)) if at % 6 in (1, 5)]
 

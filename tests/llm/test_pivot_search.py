@@ -38,7 +38,7 @@ def clustered(size: int) -> np.ndarray:
 def test_results_are_exact_with_ties_copies_and_any_lengths(spark, ring_rows):
     points = clustered(900) * np.random.default_rng(1).uniform(0.2, 3, (900, 1))
     points[::3], points[20] = points[0], 0
-    rows = [*enumerate(points.tolist()), (40, points[40].tolist()), (-20, [1.5, -0.0001]), (960, [])]
+    rows = [*enumerate(points.tolist()), (40, points[40].tolist()), (-20, [1.5, -1e-4]), (960, [])]
     unusable = [(1000, None), (1020, [None, 1.0]), (1040, [math.nan]), (1060, [-math.inf])]
     index = indexed(spark, [*rows, *unusable, (1080, [1e30]), (None, [9.0])], ring_rows=ring_rows)
     assert rows_of(index.search(index.vectors.where("vec_id % 20 = 0"))) == by_brute_force(rows, 20)

@@ -39,7 +39,7 @@ def test_features_worked_out_by_hand():
         for row, size in zip(rows, (2, 7, 4, 0))
     ]
     plain = {"hits": 1, "insult": 1, "second_person": 1, "distinct_hits": 1}
-    styled = dict.fromkeys(["hits_near_you", "shouted", "emphatic", "obfuscated", "disguised_hits"], 1)
+    styled = dict.fromkeys("hits_near_you shouted emphatic obfuscated disguised_hits".split(), 1)
     assert counted == [plain | styled, plain, {"hits": 3, "learned": 1.5, "distinct_hits": 2}, {}]
 
 
@@ -69,7 +69,8 @@ def test_odd_rows_all_get_a_low_score(spark, model):
 @pytest.mark.parametrize(("known", "score"), [([], 0), ([(1, 0), (2, None)], 0), ([(1, 1)], 1)])
 def test_without_both_labels_every_text_gets_the_base_rate(spark, known, score):
     docs = documents(spark, [(1, "idiot"), (2, None)])
-    assert rows_of(ToxicityModel.fit(docs, labels(spark, known)).score(docs), "score") == [(score,)] * 2
+    model = ToxicityModel.fit(docs, labels(spark, known))
+    assert rows_of(model.score(docs), "score") == [(score,)] * 2
 
 
 def test_two_examples_are_too_few_to_calibrate_but_give_scores(spark):

@@ -1,9 +1,9 @@
 """Candidate groups of similar sets from chosen-path trees.
 
-This follows Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity Join" (2018). A node
-picks a few of the minwise hash functions at random and sends each of its sets to one child per pick,
-named by the set's token. Similar sets tend to stay together, and others soon part. Small nodes are
-compared exhaustively on sketches. All trees grow at once, one level per Spark pass.
+This follows Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity Join" (2018). A
+node picks a few of the minwise hash functions at random and sends each of its sets to one child per
+pick, named by the set's token. Similar sets tend to stay together, and others soon part. Small
+nodes are compared exhaustively on sketches. All trees grow at once, one level per Spark pass.
 """
 
 import math
@@ -91,7 +91,7 @@ class Forest:
         one group as it is. No node larger than a leaf is ever gathered in one task.
         """
         with Scratch(sets.sparkSession) as scratch:
-            # Most sets are alone in all their first nodes, so sketches are attached only afterwards.
+            # Most sets are alone in all their first nodes, and need no sketch attached.
             first = _sized(sets.select("member", F.explode("roots").alias("node")), scratch)
             level = first.join(sets.select("member", "sketch"), "member")
             leaves, edges = [], []
@@ -111,7 +111,7 @@ class Forest:
     def _crowds(self, large: DataFrame) -> DataFrame:
         """The nodes that are crowds, each with one member as its `anchor`.
 
-        The square of the mean of a random sign per token estimates the mean similarity of all pairs.
+        The squared mean of a random sign per token estimates the mean similarity of all pairs.
         """
         squares = " + ".join(
             f"pow(avg(crc32(substring(sketch, {TOKENS - at}, 1)) % 2 * 2 - 1), 2)"

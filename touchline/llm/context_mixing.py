@@ -108,7 +108,7 @@ class Learner:
             self.seen_bytes += len(now)
 
     def _learn_round(self, windows: np.ndarray) -> None:
-        # Equal windows get equal predictions within a round, so each is handled once, with a weight.
+        # Counts do not change within a round, so equal windows are handled once, with a weight.
         counted = pa.array(windows).value_counts()
         distinct, repeats = (counted.field(at).to_numpy() for at in (0, 1))
         steps, pending = -(-len(distinct) // WINDOWS_PER_STEP), []
@@ -127,7 +127,8 @@ class Learner:
         odds = log_odds(counts)
         gates, mixed, cells, refined = self.mixer.predict(odds, levels(counts[-2:]), events.partial)
         mixer_error, map_error = (
-            times * (events.bits - np.float32(0.5) - np.tanh(own / 2) / 2) for own in (mixed, refined)
+            times * (events.bits - np.float32(0.5) - np.tanh(own / 2) / 2)
+            for own in (mixed, refined)
         )
         slopes = (
             np.array([np.bincount(gates, mixer_error * own, GATES) for own in odds]),
@@ -156,7 +157,8 @@ class Predictor(NamedTuple):
         for first in range(0, len(distinct), 4 * WINDOWS_PER_STEP):
             step = slice(first, first + 4 * WINDOWS_PER_STEP)
             slots, partial, bits = self.contexts.events(distinct[step])
-            *_, odds = self.mixer.predict(self.odds.take(slots), self.levels.take(slots[-2:]), partial)
+            inputs, seen = self.odds.take(slots), self.levels.take(slots[-2:])
+            *_, odds = self.mixer.predict(inputs, seen, partial)
             against = np.clip(odds * (1 - 2 * bits), -30, 30)
             costs[step] = np.log((1.0 + np.exp(against, dtype=float)).reshape(-1, 8).prod(axis=1))
         return arrays.sum_by_item(costs.take(encoded.indices.to_numpy()), offsets) / np.log(2)

@@ -19,7 +19,7 @@ from touchline.storage.scratch import materialize
 
 # The most frequent function words of each language.
 COMMON_WORDS = {
-    "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als auch es",
+    "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als auch",
     "en": "the of and to a in is that it for was on with as be by this are at from have not",
     "es": "de la que el en y a los se del las un por con no una su para es al lo como",
     "fr": "de la le et les des en un du une que est pour qui dans par plus pas au sur ne se",

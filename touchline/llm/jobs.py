@@ -92,7 +92,7 @@ def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("findings", lambda found: found[field] == value)).cast("bigint")
 
     def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        spans = F.transform(findings, lambda own: F.concat_ws(":", own.kind, own.start, own.end))
         return F.array_join(spans, ",")
 
     docs = read_table(spark, data_dir, "documents")

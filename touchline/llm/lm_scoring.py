@@ -166,7 +166,8 @@ def _fit_predictor(texts: DataFrame, contexts: Contexts) -> Predictor:
         mixer = Mixer(weights.reshape(mixer.weights.shape), shifts)
         counts = np.concatenate([totals[block] for block in sorted(totals)])
     counts = counts.astype(np.float32).reshape(-1, 2)
-    return Predictor(contexts, context_mixing.log_odds(counts), context_mixing.levels(counts), mixer)
+    odds, levels = context_mixing.log_odds(counts), context_mixing.levels(counts)
+    return Predictor(contexts, odds, levels, mixer)
 
 
 def _block_row(block: int, numbers: np.ndarray) -> Columns:

@@ -137,7 +137,8 @@ class NearDuplicates:
         keyed = docs.select(self.id_col, self.text_col)
         maybe, _ = _split_by_filter(keyed, self._row_hash(), wanted)
         found = self._join_rows(maybe, wanted, name, "inner")
-        texts = found.select(f"{name}.member", f"{name}.group", text_of(self.text_col).alias("text"))
+        text = text_of(self.text_col).alias("text")
+        texts = found.select(f"{name}.member", f"{name}.group", text)
         return scratch.materialize(texts.distinct().withColumn("n_bytes", F.octet_length("text")))
 
     def _exact_components(self, members: DataFrame, scratch: Scratch) -> DataFrame:
@@ -159,7 +160,7 @@ class NearDuplicates:
         if not dealt.isEmpty():
             known = dealt.join(components, F.col("member") == F.col("node"), "left")
             sizes = known.where("component IS NOT NULL").groupBy("group", "component").count()
-            largest = sizes.groupBy("group").agg(*named(component="max((count, component)).component"))
+            largest = sizes.groupBy("group").agg(F.max_by("component", "count").alias("component"))
             strays = known.join(scratch.materialize(largest), ["group", "component"], "anti")
             strays = strays.selectExpr("member", "group", "text", "n_bytes", "blocks AS hosts")
             parties = self._in_blocks(scratch.materialize(strays), scratch)
@@ -190,7 +191,8 @@ class NearDuplicates:
                 for met in (meeting.values for meeting in batch["members"]):
                     sets = ShingleSets.of(met.field("text"), self.shingle_words)
                     shared = sets.intersections()
-                    similar = out_of * shared >= needed * (sets.sizes + sets.sizes[:, None] - shared)
+                    union = sets.sizes + sets.sizes[:, None] - shared
+                    similar = out_of * shared >= needed * union
                     ids = met.field("member").to_numpy()
                     ends.append((ids, ids[unite(np.arange(len(ids)), *np.nonzero(similar))]))
                 a, b = np.concatenate(ends, axis=1)

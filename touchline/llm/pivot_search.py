@@ -1,10 +1,10 @@
 """Exact top-k inner-product search over a pivot-distance index.
 
 One more coordinate lifts all vectors onto a sphere, where a higher inner product is a smaller
-distance. Each vector is keyed by its nearest pivot and its distance from it, and the sorted keys are
-cut into rings of a bounded size. By the triangle inequality, a query at distance d from a pivot is
-at least |d - r| from everything at distance r, so it need only visit the rings that its k-th best
-result so far leaves within reach. How many those are depends on how clustered the vectors are.
+distance. Each vector is keyed by its nearest pivot and its distance from it, and the sorted keys
+are cut into rings of a bounded size. By the triangle inequality, a query at distance d from a pivot
+is at least |d - r| from everything at distance r, so it need only visit the rings that its k-th
+best result so far leaves within reach. How many those are depends on how clustered the vectors are.
 """
 
 import math
@@ -17,7 +17,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.frames import named
 from touchline.llm import arrays
 from touchline.llm.workers import Columns, map_partitions
 from touchline.storage.scratch import Scratch, materialize
@@ -112,16 +111,18 @@ class PivotIndex:
                 pivot, distance = batch["pivot"].to_numpy(), batch["distance"].to_numpy()
                 places = arrays.positions_of(arrays.run_offsets(pivot))
                 bounds = np.append(np.flatnonzero(places % ring_rows == 0), len(batch))
+                members = batch.drop_columns("pivot").to_struct_array()
                 yield {
                     "pivot": pivot[bounds[:-1]],
                     "nearest": distance[bounds[:-1]],
                     "farthest": distance[bounds[1:] - 1],
                     "size": np.diff(bounds),
-                    "members": arrays.as_lists(batch.drop_columns("pivot").to_struct_array(), bounds),
+                    "members": arrays.as_lists(members, bounds),
                 }
 
         member = "distance double, row_id bigint, vec_id bigint, vector array<bigint>"
-        ring = f"pivot int, nearest double, farthest double, size int, members array<struct<{member}>>"
+        ring = "pivot int, nearest double, farthest double, size int"
+        ring += f", members array<struct<{member}>>"
         with Scratch(rows.sparkSession) as scratch:
             keyed = scratch.materialize(map_partitions(vectors, assign, f"pivot int, {member}"))
             order = ("pivot", "distance", "row_id")
@@ -201,8 +202,9 @@ class PivotIndex:
         by_score = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
         return (
             map_partitions(parties, visit, "query long, query_id long, vec_id long, score long")
-            .select("query", "query_id", F.row_number().over(by_score).alias("rank"), "vec_id", "score")
+            .withColumn("rank", F.row_number().over(by_score))
             .where(F.col("rank") <= k)
+            .select("query", "query_id", "rank", "vec_id", "score")
         )
 
 

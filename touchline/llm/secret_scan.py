@@ -45,7 +45,9 @@ RULES = (
     Rule("hex", r"[0-9a-f]{32,}", base=True),
     Rule("url", r"://[^\s:/@]++:([^\s/@]{8,}+)@", group=1),
     # A long run that mixes both cases and digits, as the tokens of most services do.
-    Rule("opaque", r"(?<![\w+-])(?=[\w+-]{24})(?=[\w+-]*\d)(?=[\w+-]*[a-z])(?=[\w+-]*[A-Z])[\w+-]+"),
+    Rule(
+        "opaque", r"(?<![\w+-])(?=[\w+-]{24})(?=[\w+-]*\d)(?=[\w+-]*[a-z])(?=[\w+-]*[A-Z])[\w+-]+"
+    ),
 )
 # What people write where a real value belongs.
 PLACEHOLDER = r"(?i)example|sample|dummy|change_?me|placeholder|redacted|your[_-]|x{6}|12345678"

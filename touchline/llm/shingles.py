@@ -33,13 +33,13 @@ class ShingleSets(NamedTuple):
         spaced = np.zeros(starts[-1] + width, np.uint64)
         places = np.arange(len(words)) + arrays.owners_of(word_offsets) * width
         spaced[places] = hashed[encoded.indices.to_numpy()]
-        runs = sum(
-            spaced[at : at + starts[-1]] * factor for at, factor in enumerate(_odd_numbers(width, 1))
-        )
+        factors = _odd_numbers(width, 1)
+        runs = sum(spaced[at : at + starts[-1]] * factor for at, factor in enumerate(factors))
         n_words = np.diff(word_offsets)
         n_runs = np.maximum(n_words - width + 1, n_words > 0)
         offsets = arrays.offsets_of(n_runs)
-        hashes = arrays.scramble(runs[np.repeat(starts[:-1], n_runs) + arrays.positions_of(offsets)])
+        firsts = np.repeat(starts[:-1], n_runs) + arrays.positions_of(offsets)
+        hashes = arrays.scramble(runs[firsts])
 
         for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
             hashes[start:end].sort()
@@ -74,7 +74,8 @@ class ShingleSets(NamedTuple):
     def intersections(self) -> np.ndarray:
         """How many shingles each two different sets share."""
         order = np.argsort(self.hashes)
-        holders, columns = arrays.owners_of(self.offsets)[order], arrays.run_offsets(self.hashes[order])
+        holders = arrays.owners_of(self.offsets)[order]
+        columns = arrays.run_offsets(self.hashes[order])
         shared = np.zeros((len(self.sizes),) * 2)
         common = np.flatnonzero(np.diff(columns) > 1)
         if not common.size:

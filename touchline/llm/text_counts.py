@@ -61,7 +61,7 @@ def word_histogram(words: Column, listed: Column, any_listed: Collection[str]) -
     """
 
     def histogram(found: Column) -> Column:
-        counts = F.transform(listed, lambda word: F.size(found) - F.size(F.array_remove(found, word)))
+        counts = F.transform(listed, lambda own: F.size(found) - F.size(F.array_remove(found, own)))
         return bind(counts, lambda own: F.array_append(own, F.size(words) - array_sum(own, "int")))
 
     return bind(F.filter(words, lambda word: word.isin(sorted(any_listed))), histogram)

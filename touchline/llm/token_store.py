@@ -120,7 +120,7 @@ class TokenStore:
         return self._placed(self._stored())
 
     def token_range(self, start: int, stop: int) -> DataFrame:
-        """The ids at the stream's positions `start` to `stop - 1`, in the columns of `documents`."""
+        """The ids at the stream's positions `start` to `stop - 1`, as parts of `documents`."""
         shard_end = F.col("first_token") + F.col("shard_tokens")
         touched = self._shards().where((F.col("first_token") < stop) & (shard_end > start))
         place = F.struct("shard", "first_token")

@@ -52,7 +52,8 @@ class Words:
         plain = pa.py_buffer(data.tobytes().translate(table))
         forms = pa.LargeStringArray.from_buffers(len(self.bare), pa.py_buffer(offsets), plain)
         encoded = forms.cast(pa.string()).dictionary_encode()
-        self.forms, self.form_ids = encoded.dictionary, encoded.indices.to_numpy()[self.spelling_ids]
+        self.forms = encoded.dictionary
+        self.form_ids = encoded.indices.to_numpy()[self.spelling_ids]
 
     @cached_property
     def text_ids(self) -> np.ndarray:

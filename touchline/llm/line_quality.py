@@ -92,7 +92,7 @@ class LineQualityModel:
         n_words, offsets = arrays.flattened(examples["n_words"].combine_chunks())
         good = np.repeat(examples["label"].to_numpy(), np.diff(offsets))
         if good.all() or not good.any():
-            weights = np.append(np.zeros(3 * width + 1), MAX_SCORE if good.all() else -MAX_SCORE)
+            weights = np.append(np.zeros(3 * width + 3), MAX_SCORE if good.all() else -MAX_SCORE)
             return cls(ChainModel(weights, np.zeros((2, 2))), np.zeros(width), np.ones(width))
 
         centre, scale = own.mean(axis=0), np.maximum(own.std(axis=0), 0.02)
@@ -178,7 +178,7 @@ def describe_lines(texts: pa.Array) -> Lines:
 
 
 def _with_neighbours(own: np.ndarray, n_words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Each line's features, those of the lines around it, its trust, and a constant.
+    """Each line's features, those around it, whether it is first or last, its trust, and 1.
 
     Features are weighted by trust, so that short lines follow their neighbours.
     """
@@ -186,4 +186,5 @@ def _with_neighbours(own: np.ndarray, n_words: np.ndarray, offsets: np.ndarray)
     own, has_previous = own * trust, arrays.positions_of(offsets)[:, None] > 0
     previous = np.roll(own, 1, axis=0) * has_previous
     following = np.roll(own * has_previous, -1, axis=0)
-    return np.hstack((own, previous, following, trust, np.ones_like(trust)))
+    ends = ~has_previous, np.roll(~has_previous, -1)
+    return np.hstack((own, previous, following, *ends, trust, np.ones_like(trust)))

@@ -1,18 +1,18 @@
 """Counting the failures of many data tests at once.
 
-A query per test would scan a table once for each of its tests. Here all row tests of a table share
-one aggregate, and the others are answered from value counts, so joins to parents see each key once
-however many rows hold it.
+A query per test would scan a table once for each of its tests. Here the tests of single columns are
+all answered from one pass of value counts, so joins to parents see each key once however many rows
+hold it, and the other row tests of a table share one aggregate.
 """
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.frames import concurrently, local_frame, named, text_literal, union_all
+from touchline.frames import concurrently, local_frame, named, union_all
 from touchline.operators.frequencies import value_counts
-from touchline.quality.checks import AcceptedValues, Check, Relationship, RowCheck, Unique
+from touchline.quality.checks import AcceptedValues, Check, NotNull, Relationship, RowCheck, Unique
 from touchline.sources.raw import Tables
 
 PASS, FAIL = "pass", "fail"
@@ -20,24 +20,24 @@ PASS, FAIL = "pass", "fail"
 REPORT_SCHEMA = (
     "table_name string, column_name string, check_name string, failures bigint, status string"
 )
+# For each kind of test, which counted values fail it (short of a parent), and what each adds.
+_VALUE_CHECKS = {
+    NotNull: ("value IS NULL", "row_count"),
+    Unique: ("value IS NOT NULL AND row_count > 1", "1"),
+    AcceptedValues: ("NOT array_contains(accepted, value)", "1"),
+    Relationship: ("value IS NOT NULL", "row_count"),
+}
 
 
 def count_failures(
     spark: SparkSession, tables: Tables, checks: Sequence[Check]
 ) -> dict[Check, int]:
     """How many offenders each test has."""
-    counters = {
-        RowCheck: _row_failures,
-        Unique: _repeated_values,
-        AcceptedValues: _unaccepted_values,
-        Relationship: _orphan_rows,
-    }
-    work = [
-        (counter, alike)
-        for kind, counter in counters.items()
-        if (alike := [check for check in checks if isinstance(check, kind)])
-    ]
-    work += [(_offenders, [check]) for check in checks if not isinstance(check, tuple(counters))]
+    of_values = [check for check in checks if type(check) in _VALUE_CHECKS]
+    others = [check for check in checks if type(check) not in _VALUE_CHECKS]
+    of_rows = [check for check in others if isinstance(check, RowCheck)]
+    work = [pair for pair in [(_value_failures, of_values), (_row_failures, of_rows)] if pair[1]]
+    work += [(_offenders, [check]) for check in others if not isinstance(check, RowCheck)]
 
     def count(item) -> dict[Check, int]:
         counter, alike = item
@@ -61,17 +61,25 @@ def orphan_values(
     tables: Tables, links: Sequence[Relationship], earliest: str | None = None
 ) -> DataFrame:
     """The `value_counts` of the values that lack their parent, with their link's `check_no`."""
-    parents = list(dict.fromkeys((link.parent, link.parent_column) for link in links))
-    keys = union_all(
-        tables[table].select(
-            F.lit(number).alias("parent_no"), F.col(column).cast("string").alias("value")
-        )
-        for number, (table, column) in enumerate(parents)
-    )
-    numbers = [parents.index((link.parent, link.parent_column)) for link in links]
-    values = _values_per_check(tables, links, earliest)
-    wanted = values.withColumn("parent_no", F.get(F.lit(numbers), "check_no"))
-    return wanted.join(keys, ["parent_no", "value"], "left_anti").drop("parent_no")
+    values = _values_per_check(tables, links, earliest).where("value IS NOT NULL")
+    return _without_parent(values, tables, links).drop("kind", "accepted")
+
+
+def _without_parent(values: DataFrame, tables: Tables, checks: Sequence[Check]) -> DataFrame:
+    """Drop the values of `Relationship` tests that their parent has."""
+    wanted = [(c.parent, c.parent_column) if isinstance(c, Relationship) else None for c in checks]
+    parents = list(dict.fromkeys(wanted))
+    keys = [
+        tables[parent[0]].select(F.lit(number), F.col(parent[1]).cast("string"))
+        for number, parent in enumerate(parents)
+        if parent
+    ]
+    if not keys:
+        return values
+    known = union_all(own.toDF("parent_no", "value") for own in keys)
+    number = F.get(F.lit([*map(parents.index, wanted)]), "check_no")
+    lacking = values.withColumn("parent_no", number).join(known, known.columns, "left_anti")
+    return lacking.drop("parent_no")
 
 
 def _by_table(checks: Iterable[Check]) -> dict[str, dict[int, Check]]:
@@ -84,17 +92,28 @@ def _by_table(checks: Iterable[Check]) -> dict[str, dict[int, Check]]:
 def _values_per_check(
     tables: Tables, checks: Sequence[Check], earliest: str | None = None
 ) -> DataFrame:
-    """The counts of each tested column's non-null values, once per test of that column."""
+    """The counts of each tested column's values, once per test of that column."""
     carried = [earliest] if earliest else []
+    compared = {(check.table, check.column) for check in checks if not isinstance(check, NotNull)}
+
+    def counted(table: str, name: str) -> Column:
+        """Where only nulls matter, all other values count as one."""
+        value = F.col(name) if (table, name) in compared else F.when(F.isnotnull(name), "")
+        return value.alias(name)
+
     columns = {
-        table: tables[table].select(*sorted({check.column for check in own.values()}), *carried)
+        table: tables[table].select(*(counted(table, name) for name in names), *carried)
         for table, own in _by_table(checks).items()
+        for names in [sorted({check.column for check in own.values()})]
     }
-    counts = value_counts(columns, earliest=earliest).where("value IS NOT NULL")
+    counts = value_counts(columns, earliest=earliest)
     numbered = local_frame(
         counts.sparkSession,
-        [(check.table, check.column, number) for number, check in enumerate(checks)],
-        "table_name string, column_name string, check_no int",
+        [
+            (check.table, check.column, number, check.name, getattr(check, "values", None))
+            for number, check in enumerate(checks)
+        ],
+        "table_name string, column_name string, check_no int, kind string, accepted array<string>",
     )
     return counts.join(F.broadcast(numbered), ["table_name", "column_name"])
 
@@ -109,19 +128,13 @@ def _row_failures(tables: Tables, checks: Sequence[RowCheck]) -> DataFrame:
     return verdicts.where("failed").groupBy("check_no").count()
 
 
-def _repeated_values(tables: Tables, checks: Sequence[Unique]) -> DataFrame:
-    return _values_per_check(tables, checks).where("row_count > 1").groupBy("check_no").count()
-
-
-def _unaccepted_values(tables: Tables, checks: Sequence[AcceptedValues]) -> DataFrame:
-    lists = ", ".join(f"array({', '.join(map(text_literal, check.values))})" for check in checks)
-    values = _values_per_check(tables, checks)
-    unaccepted = values.where(f"NOT array_contains(array({lists})[check_no], value)")
-    return unaccepted.groupBy("check_no").count()
-
-
-def _orphan_rows(tables: Tables, checks: Sequence[Relationship]) -> DataFrame:
-    return orphan_values(tables, checks).groupBy("check_no").agg(F.sum("row_count"))
+def _value_failures(tables: Tables, checks: Sequence[Check]) -> DataFrame:
+    cases = " ".join(
+        f"WHEN kind = '{kind.name}' AND {fails} THEN {adds}"
+        for kind, (fails, adds) in _VALUE_CHECKS.items()
+    )
+    values = _values_per_check(tables, checks).withColumn("n", F.expr(f"CASE {cases} END"))
+    return _without_parent(values.where("n > 0"), tables, checks).groupBy("check_no").sum("n")
 
 
 def _offenders(tables: Tables, checks: Sequence[Check]) -> DataFrame:

@@ -92,7 +92,8 @@ def test_sliced_scan_equals_the_plain_window(spark, slice_rows):
 
 def test_no_slice_holds_much_of_a_hot_key(spark, skewed):
     with session_settings(spark, {ordered.MIN_SLICE_ROWS_SETTING: "1000"}):
-        sliced = ordered.with_slices(skewed, ["key"], ["id"], skewed)
+        cuts = ordered.find_cuts(["key"], ["id"], skewed)
+        sliced = ordered.with_slices(skewed, ["key"], ["id"], *cuts)
     assert sliced.groupBy("key", ordered.SLICE).count().agg(F.max("count")).first()[0] < 5_000
 
 

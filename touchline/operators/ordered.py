@@ -203,11 +203,17 @@ def scan(
     Finding oversized keys takes a look at the data. If `rows` is costly to compute, pass a cheap
     frame with about the same keys as `spread_like`; it affects only the balance of the work.
     """
-    slices = with_slices(rows, key, order, rows if spread_like is None else spread_like)
-    if slices is None:
-        window = Window.partitionBy(*key).orderBy(*order)
-        return rows.withColumns({name: each.value(window) for name, each in measures.items()})
-
+    whole_key = Window.partitionBy(*key).orderBy(*order)
+    plainly = {name: each.value(whole_key) for name, each in measures.items()}
+    found = find_cuts(key, order, rows if spread_like is None else spread_like)
+    if found is None:
+        return rows.withColumns(plainly)
+
+    # Only the oversized keys are sliced and stored. Spark pushes these two joins towards the scan.
+    cuts, _ = found
+    oversized = F.broadcast(cuts.select(*key))
+    ordinary = join_null_safe(rows, oversized, key, "left_anti").withColumns(plainly)
+    slices = with_slices(join_null_safe(rows, oversized, key, "left_semi"), key, order, *found)
     window = Window.partitionBy(*key, SLICE).orderBy(*order)
     values = {name: each.value(window) for name, each in measures.items()}
     states = {f"_state_{name}": each.state(window) for name, each in measures.items()}
@@ -225,7 +231,7 @@ def scan(
         .alias(name)
         for name, each in measures.items()
     ]
-    return result.select(*rows.columns, *corrected)
+    return result.select(*rows.columns, *corrected).unionByName(ordinary)
 
 
 def _carries(
@@ -246,11 +252,11 @@ def _carries(
     return summaries.select(*key, stretch, *carries)
 
 
-def with_slices(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], spread: DataFrame
-) -> DataFrame | None:
-    """`rows` with a slice number in the rows of oversized keys, or None if there are none."""
-    settings = rows.sparkSession.conf
+def find_cuts(
+    key: Sequence[str], order: Sequence[str], spread: DataFrame
+) -> tuple[DataFrame, int] | None:
+    """The `_cuts` of each oversized key and about how many there are, or None without such keys."""
+    settings = spread.sparkSession.conf
     row_count = spread.count()
     slice_count = min(
         row_count // int(settings.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))),
@@ -263,21 +269,23 @@ def with_slices(
     # The sample has a fixed size and only places the cuts, about `slice_count` of them in all.
     step = min(SAMPLED_ROWS_PER_SLICE, row_count // slice_count)
     sample = spread.select(*key, *order).sample(step * slice_count / row_count, seed=0)
-    position = F.struct(*order)
     cuts = materialize(
         sample.withColumn(_ROW_NO, F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
         .where(F.pmod(_ROW_NO, F.lit(step)) == 0)
         .groupBy(*key)
-        .agg(F.sort_array(F.collect_set(position)).alias("_cuts"))
+        .agg(F.sort_array(F.collect_set(F.struct(*order))).alias("_cuts"))
     )
-    if cuts.isEmpty():
-        return None
+    return None if cuts.isEmpty() else (cuts, slice_count)
 
-    # A row's slice is the number of cuts at or before it, found by binary search.
+
+def with_slices(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], cuts: DataFrame, slice_count: int
+) -> DataFrame:
+    """A row's slice is the number of cuts at or before it, found by binary search."""
     sliced = join_null_safe(rows, F.broadcast(cuts), key, "left")
     sliced = sliced.withColumn(SLICE, F.when(F.col("_cuts").isNotNull(), 0))
     for power in reversed(range(slice_count.bit_length())):
         further = F.col(SLICE) + 2**power
-        passed = F.try_element_at("_cuts", further) <= position
+        passed = F.try_element_at("_cuts", further) <= F.struct(*order)
         sliced = sliced.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
     return sliced.drop("_cuts")

@@ -3,10 +3,14 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import query, records, rows_of, write_tables
+from tests.support import final_plan, query, records, rows_of, write_tables
+from touchline.operators import ridge
 from touchline.scouting import ratings, styles
 from touchline.scouting.networks import transfer_network_rank
+from touchline.session import session_settings
+from touchline.storage.scratch import Scratch
 
 GAMES = """(SELECT *, home_club_goals - away_club_goals AS margin FROM raw_games
             WHERE home_club_id != away_club_id AND margin IS NOT NULL)"""
@@ -121,3 +125,14 @@ def test_identical_players_still_fill_all_clusters(spark, tmp_path):
     alike = records("appearance_id player_id minutes_played", *[("a", n, 451) for n in range(120)])
     found = styles.player_style_clusters(spark, write_tables(tmp_path, raw_appearances=alike))
     assert set(rows_of(found, "cluster_id", "distance")) == {(number, 0.0) for number in range(6)}
+
+
+def test_a_ridge_step_does_not_shuffle_its_terms(spark):
+    terms = spark.range(500).selectExpr("id div 5 AS equation", "id % 7 AS unknown", "1D AS weight")
+    settings = {**ridge.JOIN_WITHIN_BLOCKS, "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with Scratch(spark) as scratch, session_settings(spark, settings):
+        stored = ridge.in_blocks(terms, scratch)
+        ones = [f"1D {name}" for name in "value residual direction image diagonal penalty".split()]
+        unknowns = stored.groupBy("unknown").agg(F.collect_set("block").alias("blocks"))
+        state = scratch.materialize(unknowns.selectExpr("*", *ones))
+        assert final_plan(ridge.with_response(state, stored)).count("Bucketed: true") == 2

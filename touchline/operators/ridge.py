@@ -9,12 +9,15 @@ exact one than `tolerance` over the smallest penalty.
 """
 
 from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
 from touchline.frames import named, union_all
-from touchline.operators.joins import join_null_safe
+from touchline.session import session_settings
 from touchline.storage.scratch import Scratch, materialize
 
 MAX_STEPS = 2_000
+# Lets Spark use buckets by block for a join on the block and another column.
+JOIN_WITHIN_BLOCKS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 _STATE = ("value", "residual", "direction", "image", "diagonal", "penalty")
 
@@ -27,16 +30,18 @@ def solve_ridge(
     This is the form of Chronopoulos and Gear (1989) with a diagonal preconditioner. It needs all
     its inner products at the same point, so they are observed while a step's state is written.
     """
-    with Scratch(terms.sparkSession) as scratch:
-        # Each sum reads a copy that is sorted by its own key, so it is mostly done on the map side.
-        by_equation, by_unknown = (
-            scratch.materialize(terms.select(*order, "weight").orderBy(*order))
-            for order in (["equation", "unknown"], ["unknown", "equation"])
+    spark = terms.sparkSession
+    with Scratch(spark) as scratch, session_settings(spark, JOIN_WITHIN_BLOCKS):
+        terms = in_blocks(terms, scratch)
+        starts = named(
+            residual="sum(weight * target)",
+            squares="sum(weight * weight)",
+            blocks="collect_set(block)",
         )
         state = scratch.advance(
-            by_unknown.join(targets.select("equation", "target"), "equation")
+            terms.join(targets.select("equation", "target"), "equation")
             .groupBy("unknown")
-            .agg(*named(residual="sum(weight * target)", squares="sum(weight * weight)"))
+            .agg(*starts)
             .withColumn("penalty", penalty.cast("double"))
             .selectExpr("*", "0D value", "0D direction", "0D image", "squares + penalty diagonal")
         )
@@ -48,8 +53,7 @@ def solve_ridge(
                 fit="sum(residual * residual / diagonal)",
                 curvature="sum(residual * response / diagonal)",
             )
-            state = _with_response(state, by_equation, by_unknown)
-            state = scratch.advance(state.observe(sums, *products))
+            state = scratch.advance(with_response(state, terms).observe(sums, *products))
             error, fit, curvature = (sums.get[name] for name in ("error", "fit", "curvature"))
             if error is None or error <= tolerance:
                 return materialize(state.select("unknown", "value"))
@@ -59,20 +63,38 @@ def solve_ridge(
     raise ArithmeticError(f"no solution within {MAX_STEPS} steps")
 
 
-def _with_response(state: DataFrame, by_equation: DataFrame, by_unknown: DataFrame) -> DataFrame:
-    """Add `response`: the normal matrix times the preconditioned residual."""
+def in_blocks(terms: DataFrame, scratch: Scratch) -> DataFrame:
+    """The terms in stored, evenly sized `block`s of neighbouring equations."""
+    pair = ["equation", "unknown"]
+    ordered = terms.select(*pair, "weight").repartitionByRange(*pair)
+    numbered = scratch.materialize(ordered.withColumn("block", F.spark_partition_id()))
+    return scratch.bucketed(numbered, "block", max(1, len(numbered.inputFiles())))
+
+
+def with_response(state: DataFrame, terms: DataFrame) -> DataFrame:
+    """Add `response`: the normal matrix times the preconditioned residual.
+
+    The terms stay where they are. A value travels once to each block that uses it, and each block
+    sends back one sum per equation or unknown, so a frequent one burdens no task.
+    """
+    probes = state.selectExpr("explode(blocks) AS block", "unknown", "residual / diagonal AS probe")
     effects = (
-        by_equation.join(state.selectExpr("unknown", "residual / diagonal AS probe"), "unknown")
-        .groupBy("equation")
+        terms.join(probes, ["block", "unknown"])
+        .groupBy("block", "equation")
         .agg(*named(effect="sum(weight * probe)"))
+        .groupBy("equation")
+        .agg(*named(effect="sum(effect)", blocks="collect_list(block)"))
+        # As a new column, `equation` does not tempt Spark to move the terms to these partitions.
+        .selectExpr("inline(transform(blocks, block -> (block AS block, equation)))", "effect")
     )
-    weighted = join_null_safe(by_unknown, effects, "equation")
     parts = [
-        weighted.selectExpr("unknown", "weight * effect AS response"),
-        state.selectExpr("unknown", *_STATE, "penalty * residual / diagonal AS response"),
+        terms.join(effects, ["block", "equation"])
+        .groupBy("block", "unknown")
+        .agg(*named(response="sum(weight * effect)")),
+        state.selectExpr("unknown", "blocks", *_STATE, "penalty * residual / diagonal AS response"),
     ]
     sums = {name: f"sum({name})" for name in (*_STATE, "response")}
-    return union_all(parts).groupBy("unknown").agg(*named(**sums))
+    return union_all(parts).groupBy("unknown").agg(*named(**sums, blocks="max(blocks)"))
 
 
 def _moved(state: DataFrame, inertia: float, step: float) -> DataFrame:

@@ -61,6 +61,18 @@ class Scratch:
             previous.file_system.delete(previous.hadoop_path, True)
         return stored
 
+    def bucketed(self, rows: DataFrame, column: str, buckets: int) -> DataFrame:
+        """Store `rows` in buckets, so that joins and sums by `column` need not shuffle them.
+
+        Spark learns of buckets only through its catalog, where the files have a name for a moment.
+        """
+        spark, name = self._folder.spark, f"touchline_{uuid4().hex}"
+        writer = rows.repartition(buckets, column).write.bucketBy(buckets, column)
+        writer.saveAsTable(name, "parquet", path=self.new_path())
+        stored = spark.table(name)
+        spark.sql(f"DROP TABLE {name}")
+        return stored
+
     def _store(self, rows: DataFrame, path: str) -> DataFrame:
         rows.write.parquet(path)
         return self._folder.spark.read.schema(rows.schema).parquet(path)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.support import final_plan, rows_of
 from touchline.frames import local_frame
-from touchline.operators.merge import without_outdated
+from touchline.operators.merge import merge_upsert, without_outdated
 from touchline.session import session_settings
 from touchline.sources.seed import load_seed, write_seed
 from touchline.storage import table as tables
@@ -81,8 +81,10 @@ def test_an_older_version_does_not_replace_a_newer_one(table, frame):
 
 
 def test_columns_are_added_but_never_dropped_or_retyped(spark, table):
-    table.merge(local_frame(spark, [(1, "new")], "key int, note string"), ["key"])
-    assert rows_of(table.read()) == [(None, 0, None), (1, None, "new"), (2, 20, None)]
+    updates = local_frame(spark, [(1, "new")], "key int, note string")
+    unstored = rows_of(merge_upsert(table.read(), updates, ["key"]))
+    table.merge(updates, ["key"])
+    assert rows_of(table.read()) == unstored == [(None, 0, None), (1, None, "new"), (2, 20, None)]
     with pytest.raises(TypeError):
         table.merge(local_frame(spark, [(1, "ten")], "key int, x string"), ["key"])
 

@@ -29,8 +29,13 @@ class Location:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
             return []
-        entries = self.file_system.listStatus(self.hadoop_path)
-        return sorted(entry.getPath().getName() for entry in entries)
+        # The listing leaves the JVM as one string, since every call to it takes a round trip.
+        apache = self.spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(self.file_system.listStatus(self.hadoop_path))
+        if not len(paths):
+            return []
+        listing = apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+        return sorted(f",{listing}".split(f",{paths[0].getParent().toString()}/")[1:])
 
     def matches_any(self) -> bool:
         """Whether this path, read as a pattern with wildcards, picks anything."""

@@ -216,6 +216,8 @@ class Table:
     def _write(self, commit: Commit, rows: DataFrame) -> Folders:
         folder = _new_folder()
         if commit.partition_by:
+            if not set(commit.partition_by) <= set(rows.columns):
+                rows = union_all([rows, self._scan(commit, {})])
             # Few files of even size per partition: Spark splits large ones and joins small ones.
             rows = rows.hint("rebalance", *commit.partition_by)
         rows.write.partitionBy(*commit.partition_by).parquet(self._resolve(folder))

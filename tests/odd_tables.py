@@ -201,14 +201,10 @@ def odd_rows(seed: int = 0) -> dict[str, list[dict]]:
     }
 
 
-def early_rows() -> dict[str, list[dict]]:
-    """The same tables at an earlier time, with fewer loads and files and other master lists."""
+def early_rows(*growing: str) -> dict[str, list[dict]]:
+    """The same tables earlier, with fewer files and fewer loads of the `growing` ones."""
     tables = odd_rows()
-    for name in ("raw_appearances", "raw_games", "raw_player_valuations", "player_master_loads"):
+    for name in growing:
         tables[name] = [row for row in tables[name] if row["loaded_timestamp"] <= LOADS[2]]
     tables["landing_lines"] = [row for row in tables["landing_lines"] if "_1" in row["file_name"]]
-    players, clubs = tables["raw_players"], tables["raw_clubs"]
-    players[2]["name"], players[3]["player_id"] = "Earlier", 99
-    clubs[1]["name"], clubs[3]["club_id"] = "Earlier", 77
-    tables["raw_competitions"][2]["name"] = "Earlier"
     return tables

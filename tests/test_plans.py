@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.odd_tables import early_rows
 from tests.support import Stopped, assert_matches_sql, records, rows_of, stop_once, write_tables
 from touchline.models.definitions import MODELS
 from touchline.plans import builds, maintenance, repairs
@@ -57,7 +58,14 @@ def test_a_view_shows_rows_that_are_loaded_later(spark, empty_dir, odd_dir, tmp_
     assert_matches_sql(clubs, odd_dir, "stg_clubs")
 
 
-def test_successive_runs_equal_a_full_rebuild(spark, early_dir, odd_dir, target):
+def test_successive_runs_equal_a_full_rebuild(spark, tmp_path, odd_dir, target):
+    tables = early_rows("raw_appearances", "raw_games")
+    players, clubs = tables["raw_players"], tables["raw_clubs"]
+    players[2]["name"], players[3]["player_id"] = "Earlier", 99
+    clubs[1]["name"], clubs[3]["club_id"] = "Earlier", 77
+    tables["raw_competitions"][2]["name"] = "Earlier"
+    early_dir = write_tables(tmp_path / "early", **tables)
+
     # Going back to the earlier tables also takes loads away.
     for folder in (early_dir, odd_dir, early_dir):
         changes = builds.keep_warehouse_current(spark, folder, target)

@@ -7,8 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.odd_tables import VALUATION_HEADER
-from tests.support import assert_matches_sql, rows_of, stop_once, write_files
+from tests.odd_tables import VALUATION_HEADER, early_rows
+from tests.support import assert_matches_sql, rows_of, stop_once, write_files, write_tables
 from touchline.frames import local_frame
 from touchline.ingest.loader import Loader
 from touchline.jobs import JOBS
@@ -39,7 +39,9 @@ def test_a_batch_that_was_cut_short_is_applied_once(spark, odd_dir, target, name
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
-def test_a_rerun_takes_in_what_was_loaded_since(spark, early_dir, odd_dir, target, name):
+def test_a_rerun_takes_in_what_was_loaded_since(spark, tmp_path, odd_dir, target, name):
+    streamed = ["raw_appearances", "raw_games" if "match" in name else "raw_player_valuations"]
+    early_dir = write_tables(tmp_path / "early", **early_rows(*streamed))
     assert_matches_sql(JOBS[name](spark, early_dir, target, waves=1), early_dir, name)
     for _ in range(2):
         assert_matches_sql(JOBS[name](spark, odd_dir, target, waves=1), odd_dir, name)

@@ -28,7 +28,7 @@ def model(spark) -> ToxicityModel:
 
 
 def test_features_worked_out_by_hand():
-    texts = ["YOU, 1d10t!", "moron a b c d e you", "Zorgba zorgba, zorgli zor", ""]
+    texts = ["YOU, 1d10t!", "moron a b c d e you", "Zorgba zorgba, zorgli zor", "", "Die Sonne"]
     rows = dense_features(pa.array(texts), {"zorg": 0.5})
     counted = [
         {
@@ -36,11 +36,12 @@ def test_features_worked_out_by_hand():
             for name, value in zip(FEATURES, row, strict=True)
             if value
         }
-        for row, size in zip(rows, (2, 7, 4, 0))
+        for row, size in zip(rows, (2, 7, 4, 0, 2))
     ]
     plain = {"hits": 1, "insult": 1, "second_person": 1, "distinct_hits": 1}
     styled = dict.fromkeys("hits_near_you shouted emphatic obfuscated disguised_hits".split(), 1)
-    assert counted == [plain | styled, plain, {"hits": 3, "learned": 1.5, "distinct_hits": 2}, {}]
+    learned = {"hits": 3, "learned": 1.5, "further_hits": 2, "distinct_hits": 2}
+    assert counted == [plain | styled, plain, learned, {}, {}]
 
 
 def test_a_text_uses_a_stem_once_per_distinct_word():

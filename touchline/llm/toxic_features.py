@@ -10,11 +10,12 @@ import pyarrow.compute as pc
 from touchline.llm import arrays
 
 # General English words of abuse, by kind. All other words and languages are learned from labels.
+# Every text is searched for these, so none may be a common word elsewhere, as "die" is in German.
 SEED_LEXICONS = {
     "insult": "cretin disgusting dumb fool idiot imbecile jerk loser moron pathetic scum stupid "
     "ugly useless worthless",
     "profanity": "asshole bastard bitch bullshit crap damn fuck fucking shit",
-    "threat": "destroy die hurt kill murder punch shoot stab strangle",
+    "threat": "destroy hurt kill murder punch shoot strangle",
 }
 # Forms of "you" in English, German, French and Spanish.
 SECOND_PERSON = (
@@ -29,10 +30,11 @@ NEAR_WORDS = 5
 PRIOR_WORDS = 20
 
 # The columns of `dense_features`. All but the last are shares of a text's words. A hit is a word of
-# any lexicon, and `learned` counts those of the learned one by their weights.
+# any lexicon, `learned` counts those of the learned one by their weights, and `further_hits` leaves
+# out the first, which is often chance.
 FEATURES = (
-    *("hits", *SEED_LEXICONS, "second_person", "hits_near_you"),
-    *("shouted", "emphatic", "obfuscated", "disguised_hits", "learned", "distinct_hits"),
+    *("hits", *SEED_LEXICONS, "second_person", "hits_near_you", "shouted", "emphatic"),
+    *("obfuscated", "disguised_hits", "learned", "further_hits", "distinct_hits"),
 )
 
 # How surely each learned term marks a toxic text, from 0 to 1.
@@ -130,6 +132,7 @@ def dense_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
         (
             *(words.per_text(places) / size for places in counted),
             words.per_text(learned, form_weights[words.form_ids[learned]]) / size,
+            np.maximum(words.per_text(hits) - 1, 0) / size,
             words.per_text(hits[first_uses]),
         )
     )

@@ -1,4 +1,5 @@
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 from random import Random
 
@@ -8,8 +9,10 @@ import pytest
 from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, documents, lower_words, prose, with_clashes
 from tests.support import rows_of
 from touchline.llm.chosen_path import Forest
+from touchline.llm.exact_links import ExactLinks
 from touchline.llm.near_duplicates import NearDuplicates
 from touchline.llm.shingles import ShingleSets
+from touchline.storage.scratch import Scratch
 
 
 def shingles(text: str | None) -> set[tuple]:
@@ -94,6 +97,25 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, operator):
     assert Counter(rows_of(operator.classes(docs))) == by_brute_force(rows)
 
 
+def test_strays_of_a_large_group_visit_only_blocks_with_a_possible_partner(spark, monkeypatch):
+    visits, guests = [], ExactLinks._guests
+
+    def counting(links, hosts):
+        visits.append((found := guests(links, hosts)).count())
+        return found
+
+    monkeypatch.setattr(ExactLinks, "_guests", counting)
+    # A hundred pairs, each too far from the 200 copies and from all other pairs.
+    body = numbered("w", 0, 100)
+    texts = [f"{body} {at}" for at in range(200)]
+    texts += [f"{body} {numbered(f'own{at // 2}_', 0, 40 + at % 2)}" for at in range(200)]
+    members = documents(spark, enumerate(texts)).selectExpr("doc_id member", "0L group", "text")
+    with Scratch(spark) as scratch:
+        found = ExactLinks(Fraction(3, 4), 5, 40, 10**9, scratch).components(members)
+    assert rows_of(found.groupBy("component").count(), "count") == [(2,)] * 100 + [(200,)]
+    assert visits[0] <= 200
+
+
 def test_pairs_exactly_at_the_threshold_are_linked_and_those_just_below_are_not(spark):
     ends = {"at": [(0, 74), (10, 84)], "below": [(0, 74), (10, 85)], "tiny": [(0, 7), (0, 8)]}
     texts = [

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from touchline.frames import named, union_all
 from touchline.llm import arrays
+from touchline.llm.exact_links import components_of
 from touchline.llm.shingles import ShingleSets
 from touchline.llm.workers import Columns, map_partitions
-from touchline.operators.components import connected_components
 from touchline.storage.scratch import Scratch
 
 TOKENS = 192
@@ -91,37 +91,35 @@ class Forest:
         one group as it is. No node larger than a leaf is ever gathered in one task.
         """
         with Scratch(sets.sparkSession) as scratch:
+            first = sets.select("member", F.explode("roots").alias("node"))
+            sizes = scratch.materialize(first.groupBy("node").count().where("count > 1"))
             # Most sets are alone in all their first nodes, and need no sketch attached.
-            first = _sized(sets.select("member", F.explode("roots").alias("node")), scratch)
-            level = first.join(sets.select("member", "sketch"), "member")
-            leaves, edges = [], []
-            while True:
-                level = scratch.materialize(level)
-                leaves.append(level.where(F.col("size") <= self.leaf_size))
-                large = level.where(F.col("size") > self.leaf_size)
-                if large.isEmpty():
-                    break
-                large = large.join(scratch.materialize(self._crowds(large)), "node", "left")
-                edges.append(large.where("anchor IS NOT NULL").selectExpr("member a", "anchor b"))
-                level = _sized(self._children(large.where("anchor IS NULL")), scratch)
-            edges.append(self._alike_in_leaves(union_all(leaves)))
-            groups = connected_components(scratch.materialize(union_all(edges).distinct()))
-            return groups.selectExpr("node AS member", "component AS group")
-
-    def _crowds(self, large: DataFrame) -> DataFrame:
-        """The nodes that are crowds, each with one member as its `anchor`.
+            shared = first.join(sizes, "node").join(sets.select("member", "sketch"), "member")
+            level, leaves, edges = scratch.materialize(shared), [], []
+            crowded = level.where(F.col("count") > self.leaf_size)
+            while not (large := scratch.materialize(self._large_nodes(crowded))).isEmpty():
+                placed = level.join(large, "node", "left")
+                leaves.append(placed.where("anchor IS NULL"))
+                edges.append(placed.where("is_crowd").selectExpr("member AS a", "anchor AS b"))
+                level = crowded = scratch.materialize(self._children(placed.where("NOT is_crowd")))
+            edges.append(self._alike_in_leaves(union_all([*leaves, level])))
+            groups = components_of(union_all(edges).distinct(), scratch)
+            return groups.withColumnRenamed("component", "group")
+
+    def _large_nodes(self, members: DataFrame) -> DataFrame:
+        """The nodes larger than a leaf, with one member as `anchor`, and whether each `is_crowd`.
 
         The squared mean of a random sign per token estimates the mean similarity of all pairs.
         """
         squares = " + ".join(
-            f"pow(avg(crc32(substring(sketch, {TOKENS - at}, 1)) % 2 * 2 - 1), 2)"
+            f"pow(sum(crc32(substring(sketch, {TOKENS - at}, 1)) % 2 * 2 - 1) / count(*), 2)"
             for at in range(DENSITY_TOKENS)
         )
+        is_crowd = f"({squares}) / {DENSITY_TOKENS} >= {CROWD_SHARE * self.threshold}"
         return (
-            large.groupBy("node")
-            .agg(*named(anchor="min(member)", density=f"({squares}) / {DENSITY_TOKENS}"))
-            .where(F.col("density") >= CROWD_SHARE * self.threshold)
-            .drop("density")
+            members.groupBy("node")
+            .agg(*named(size="count(*)", anchor="min(member)", is_crowd=is_crowd))
+            .where(F.col("size") > self.leaf_size)
         )
 
     def _children(self, members: DataFrame) -> DataFrame:
@@ -142,13 +140,8 @@ class Forest:
 
         nodes = leaves.repartition("node").groupBy("node")
         gathered = nodes.agg(*named(members="collect_list((member, sketch))"))
-        return map_partitions(gathered.select("members"), compare, "a bigint, b bigint")
-
-
-def _sized(members: DataFrame, scratch: Scratch) -> DataFrame:
-    """The rows whose node has more than one member, with that node's `size`."""
-    sizes = members.groupBy("node").agg(*named(size="count(*)")).where("size > 1")
-    return members.join(scratch.materialize(sizes), "node")
+        gathered = gathered.where("size(members) > 1").select("members")
+        return map_partitions(gathered, compare, "a bigint, b bigint")
 
 
 def _spanning_edges(nodes: pa.Array, min_agreement: int) -> Columns:

@@ -5,28 +5,23 @@ members, and only the texts in those groups are shuffled and compared exactly. N
 tasks return just enough edges to connect what they found.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.frames import named
-from touchline.llm.arrays import unite
 from touchline.llm.chosen_path import SKETCH_SCHEMA, Forest
 from touchline.llm.columns import text_of, unused_name
+from touchline.llm.exact_links import ExactLinks
 from touchline.llm.shingles import ShingleSets
-from touchline.llm.workers import Columns, map_partitions, with_text_columns
-from touchline.operators.components import connected_components
+from touchline.llm.workers import Columns, with_text_columns
 from touchline.storage.scratch import Scratch, materialize
 
 # The Bloom filter that keeps uninvolved texts out of shuffles has this many words of 64 bits.
 FILTER_WORDS = 1 << 20
-# The members that visit every block of their group amount to one block divided by this.
-HUB_DIVISOR = 8
 
 
 @dataclass(frozen=True)
@@ -116,7 +111,9 @@ class NearDuplicates:
             )
             grouped = sets.join(self.forest.candidate_groups(sets), "member")
             members = self._with_texts(docs, grouped.select("keeper.*", "member", "group"), scratch)
-            linked = sets.join(self._exact_components(members, scratch), "member")
+            sizes = self.shingle_words, self.block_rows, self.block_bytes
+            exact = ExactLinks(Fraction(str(self.forest.threshold)), *sizes, scratch)
+            linked = sets.join(exact.components(members), "member")
             keepers = linked.groupBy("component").agg(F.min("keeper").alias("keeper"))
             classes = linked.select("fingerprint", "component").join(
                 scratch.materialize(keepers), "component"
@@ -139,68 +136,7 @@ class NearDuplicates:
         found = self._join_rows(maybe, wanted, name, "inner")
         text = text_of(self.text_col).alias("text")
         texts = found.select(f"{name}.member", f"{name}.group", text)
-        return scratch.materialize(texts.distinct().withColumn("n_bytes", F.octet_length("text")))
-
-    def _exact_components(self, members: DataFrame, scratch: Scratch) -> DataFrame:
-        """A `component` for each linked `member`, as if all pairs of a group had been compared.
-
-        First each block is compared within itself and with a few members that visit all blocks.
-        That settles small groups, and connects nearly all of a large group of copies in linear
-        work. Links inside a group's largest component can change nothing, so only the members
-        outside it then visit all blocks.
-        """
-        placed = self._in_blocks(members, scratch)
-        every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
-        is_hub = F.pmod(F.xxhash64("member"), F.col("blocks") * HUB_DIVISOR) == 0
-        visited = F.when(is_hub, every_block).otherwise(F.array("block"))
-        edges = self._links(placed.withColumn("block", F.explode(visited)), "block")
-        components = connected_components(scratch.materialize(edges))
-
-        dealt = placed.where("blocks > 1")
-        if not dealt.isEmpty():
-            known = dealt.join(components, F.col("member") == F.col("node"), "left")
-            sizes = known.where("component IS NOT NULL").groupBy("group", "component").count()
-            largest = sizes.groupBy("group").agg(F.max_by("component", "count").alias("component"))
-            strays = known.join(scratch.materialize(largest), ["group", "component"], "anti")
-            strays = strays.selectExpr("member", "group", "text", "n_bytes", "blocks AS hosts")
-            parties = self._in_blocks(scratch.materialize(strays), scratch)
-            guests = parties.selectExpr(
-                "member", "group", "text", "block AS party", "explode(sequence(0, hosts - 1)) block"
-            )
-            invited = scratch.materialize(guests.select("group", "party").distinct())
-            meetings = dealt.join(invited, "group").select(guests.columns).union(guests)
-            so_far = components.selectExpr("node AS a", "component AS b")
-            edges = self._links(meetings, "party", "block").union(so_far)
-            components = connected_components(scratch.materialize(edges))
-        return components.withColumnRenamed("node", "member")
-
-    def _in_blocks(self, members: DataFrame, scratch: Scratch) -> DataFrame:
-        """Add the number of `blocks` of each member's group, and the member's own `block`."""
-        needed = f"ceil(greatest(count(*) / {self.block_rows}, sum(n_bytes) / {self.block_bytes}))"
-        counts = scratch.materialize(members.groupBy("group").agg(*named(blocks=needed)))
-        block = F.pmod(F.xxhash64("member"), F.col("blocks"))
-        return members.join(counts, "group").withColumn("block", block)
-
-    def _links(self, meetings: DataFrame, *keys: str) -> DataFrame:
-        """Edges that connect the similar members of each meeting, which is one or two blocks."""
-        needed, out_of = Fraction(str(self.forest.threshold)).as_integer_ratio()
-
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for batch in filter(len, batches):
-                ends = []
-                for met in (meeting.values for meeting in batch["members"]):
-                    sets = ShingleSets.of(met.field("text"), self.shingle_words)
-                    shared = sets.intersections()
-                    union = sets.sizes + sets.sizes[:, None] - shared
-                    similar = out_of * shared >= needed * union
-                    ids = met.field("member").to_numpy()
-                    ends.append((ids, ids[unite(np.arange(len(ids)), *np.nonzero(similar))]))
-                a, b = np.concatenate(ends, axis=1)
-                yield {"a": a[a != b], "b": b[a != b]}
-
-        by_meeting = meetings.repartition("group", *keys).groupBy("group", *keys)
-        gathered = by_meeting.agg(*named(members="collect_list((member, text))"))
-        return map_partitions(gathered.select("members"), compare, "a bigint, b bigint")
+        return scratch.materialize(texts.distinct())
 
 
 def _split_by_filter(

@@ -109,6 +109,8 @@ def test_a_partitioned_table_is_pruned_and_lets_rows_change_partition(table, fra
     table.replace(frame((1, 10), (2, 20), (3, None)).select("x", "key"), partition_by=["x"])
     assert "PartitionFilters: [isnotnull(x" in final_plan(table.read().where("x = 10"))
     table.merge(frame((1, 20)), ["key"])
+    for nothing in (frame(), table.read().where("key = 9")):
+        table.merge(nothing, ["key"])
     assert rows_of(table.read()) == [(None, 3), (20, 1), (20, 2)]
 
 

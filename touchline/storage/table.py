@@ -145,9 +145,10 @@ class Table:
         bounds = Observation()
         rows = rows.observe(bounds, *key_bounds(key))
         with Scratch(self.spark) as scratch:
-            if DELETED in rows.columns:
+            # A partitioned write shuffles, and Spark loses observations below an empty shuffle.
+            if DELETED in rows.columns or commit.partition_by:
                 batch = scratch.materialize(rows)
-                added = self._write(commit, batch.where(f"{DELETED} IS NOT TRUE").drop(DELETED))
+                added = self._write(commit, _not_deleted(batch))
             else:
                 added = self._write(commit, rows)
                 batch = self._scan(commit, added)
@@ -271,6 +272,10 @@ def _new_folder() -> str:
     return f"data-{uuid4().hex}"
 
 
+def _not_deleted(rows: DataFrame) -> DataFrame:
+    return rows.where(f"{DELETED} IS NOT TRUE").drop(DELETED) if DELETED in rows.columns else rows
+
+
 def _is_live(replaced_files: Sequence[str]) -> str:
     listed = ", ".join(map(text_literal, replaced_files))
     return f"{_FILE_NAME} NOT IN ({listed})" if replaced_files else "true"

@@ -55,7 +55,7 @@ class Loader:
     def load(self, folder: LandingFolder, loaded_at: datetime) -> DataFrame:
         """Load the folder's new files. Reports every file's table, status and rows added."""
         meant = set(folder.names(validation.deliveries_for(self.tables)))
-        new = meant - self._loaded_among(meant)
+        new = self._new_among(meant)
         outcomes = self.load_lines(folder.lines(sorted(new)), loaded_at)
 
         def without_outcome(name: str) -> tuple:
@@ -127,13 +127,13 @@ class Loader:
         ]
         return union_all(logs).where(_ACCEPTED).select("file_name") if logs else None
 
-    def _loaded_among(self, names: Collection[str]) -> set[str]:
-        """Which of a folder listing's names need not even be read again."""
+    def _new_among(self, names: set[str]) -> set[str]:
+        """Which of a folder listing's names must be read. The ledger itself stays in Spark."""
         loaded = self._loaded_files()
         if loaded is None:
-            return set()
+            return names
         listed = local_frame(self.spark, [(name,) for name in names], "file_name string")
-        return {row.file_name for row in listed.join(loaded, "file_name", "left_semi").collect()}
+        return {row.file_name for row in listed.join(loaded, "file_name", "left_anti").collect()}
 
     def _publish(self, name: str, accepted: CsvFiles, loaded_at: datetime, entry: str) -> DataFrame:
         files = CsvFiles(

@@ -116,6 +116,7 @@ class Backfill(Feed):
                 if part.exists():
                     part.move_to(self.inbox / name / f"wave-{run}-{number}")
             catch_up(self.spark, writer, self._partitions(rows))
+        waiting.file_system.delete(waiting.hadoop_path, True)
 
     def _limits(self) -> dict[str, str]:
         """A wave's files are not in load order, so it must be one batch. More waves are smaller."""
@@ -129,10 +130,14 @@ class Backfill(Feed):
         delivered = reader.parquet(folder.path).select(*LINEAGE_COLUMNS).distinct()
         return join_null_safe(rows, materialize(delivered), list(LINEAGE_COLUMNS), "left_anti")
 
-    def _partitions(self, rows: int) -> int:
-        """Spark cannot coalesce state partitions, so a small history gets fewer to begin with."""
-        enough = max(rows // ROWS_PER_PARTITION, self.spark.sparkContext.defaultParallelism)
-        return min(enough, int(self.spark.conf.get(_PARTITIONS)))
+    def _partitions(self, rows: int) -> int | None:
+        """Shuffle partitions that fit `rows`, unless the session sets their number itself.
+
+        State keeps its first number of partitions for good, so set it if the history will grow.
+        """
+        if self.spark.conf.get(_PARTITIONS, None):
+            return None
+        return max(rows // ROWS_PER_PARTITION, self.spark.sparkContext.defaultParallelism)
 
 
 def open_feed(

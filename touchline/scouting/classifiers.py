@@ -18,6 +18,8 @@ OUTCOMES = (HOME, DRAW, AWAY)
 FIRST_TEST_SEASON = 2025
 # A club's rating is believed as if it had also drawn this many games against average opponents.
 PRIOR_GAMES = 8.0
+# A forecast needs ratings to within this many goals only, which takes far fewer steps.
+RATING_ACCURACY = 0.05
 
 # One player in this many is held out to measure the guessed positions.
 HOLD_OUT_EVERY = 5
@@ -40,9 +42,8 @@ def predict_game_outcome(
     seasons = [row.season for row in games.where(played).select("season").distinct().collect()]
     starts = ", ".join(f"{start}L" for start in [*seasons, season])
     later = f"explode(filter(array({starts}), start -> start > season))"
-    ratings = materialize(
-        rate_clubs(games.where(played).selectExpr("*", f"{later} period"), PRIOR_GAMES)
-    )
+    known_then = games.where(played).selectExpr("*", f"{later} period")
+    ratings = materialize(rate_clubs(known_then, PRIOR_GAMES, RATING_ACCURACY))
 
     rated = games.withColumn("period", F.least("season", F.lit(season)))
     for side in (HOME, AWAY):

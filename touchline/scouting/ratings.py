@@ -17,7 +17,7 @@ PLAYER_PENALTY = 50.0
 _MARGIN = "home_club_goals - away_club_goals"
 
 
-def rate_clubs(games: DataFrame, penalty: float) -> DataFrame:
+def rate_clubs(games: DataFrame, penalty: float, accuracy: float = ACCURACY) -> DataFrame:
     """Per `period` and club, its `games`, its `rating` and the period's `home_advantage`.
 
     A game's margin is modelled as the home advantage plus the difference of the ratings, and
@@ -33,10 +33,10 @@ def rate_clubs(games: DataFrame, penalty: float) -> DataFrame:
         .groupBy("period", "club_id")
         .agg(*named(games="sum(games)"))
     )
-    return clubs.join(_rate_pairings(pairings, penalty), ["period", "club_id"])
+    return clubs.join(_rate_pairings(pairings, penalty, accuracy), ["period", "club_id"])
 
 
-def _rate_pairings(pairings: DataFrame, penalty: float) -> DataFrame:
+def _rate_pairings(pairings: DataFrame, penalty: float, accuracy: float) -> DataFrame:
     equations = pairings.selectExpr(
         "*", "struct(period, home, away) AS equation", "margin / sqrt(games) AS target"
     )
@@ -46,7 +46,7 @@ def _rate_pairings(pairings: DataFrame, penalty: float) -> DataFrame:
     # The home advantage has no penalty, but any one game ties it to the ratings this firmly.
     firmness = penalty / (3 + penalty)
     penalties = F.when(F.col("unknown.club_id").isNull(), 0).otherwise(penalty)
-    solution = solve_ridge(terms, equations, penalties, ACCURACY * firmness)
+    solution = solve_ridge(terms, equations, penalties, accuracy * firmness)
     solution = solution.select("unknown.*", "value")
     advantages = solution.where("club_id IS NULL").selectExpr("period", "value AS home_advantage")
     return solution.withColumnRenamed("value", "rating").join(advantages, "period")

@@ -124,7 +124,10 @@ def _in_order(position: str, value: str) -> Column:
 
 
 def _chunks(texts: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
-    """Overlapping chunks, spread over all tasks. Equal rows share theirs and count as `copies`."""
+    """Overlapping chunks, spread over all tasks.
+
+    Equal rows of one input partition share their chunks, and count as their `copies`.
+    """
 
     def extended(cores: Column) -> Column:
         return F.transform(
@@ -132,7 +135,7 @@ def _chunks(texts: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
         )
 
     cores = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{chunk_chars}}}+"), 0)
-    document = F.struct("doc_id", F.sha2("text", 256).alias("digest"))
+    document = F.struct("doc_id", *named(digest="sha2(text, 256)", origin="spark_partition_id()"))
     return (
         texts.select(document.alias("document"), "text")
         .select("document", F.posexplode(bind(cores, extended)).alias("chunk", "text"))

@@ -8,19 +8,23 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from touchline.llm.arrays import raw_bytes, to_numpy
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 ID_BYTES = 4
-# The memory a worker spends on remembered words, and what Python needs to hold one.
-MEMORY_BYTES = 144 << 20
-ENTRY_BYTES = 130
-WORDS_PER_CALL = 4096
+# The memory a worker spends on remembered words, and in how many parts it may lie.
+MEMORY_BYTES = 40 << 20
+MAX_CHUNKS = 64
+SLOTS = 1 << 21
+WORDS_PER_CALL = 64
 # A tokenizer is used word by word only if that does not change the ids of this text.
 PROBE = "It's 12.5% o'clock, don't wait!\nNext  line \n\n x1_y (naïve) 東京\u00a0 <|end|> A-b.\nc  "
 
+_KNOWN_SCHEMA = pa.schema({"slot": pa.int32(), "word": pa.string(), "ids": pa.binary()})
+
 EncodeTexts = Callable[[list[str]], Iterable[list[int]]]
 
 
@@ -33,7 +37,7 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 
 
 def read_definition(path: str) -> str:
-    """The content of a tokenizer's JSON file. It travels with the job, so executors need no copy."""
+    """The content of a tokenizer's JSON file, which travels to the executors with the job."""
     return Path(path).read_text(encoding="utf-8")
 
 
@@ -62,8 +66,7 @@ class BatchEncoder:
 
     def __init__(self, encode_texts: EncodeTexts):
         self._encode_texts = encode_texts
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._known = _KNOWN_SCHEMA.empty_table()
         self.by_words = True
         self.by_words = [self.encode(pa.array([PROBE]))[0].tolist()] == list(encode_texts([PROBE]))
 
@@ -74,25 +77,44 @@ class BatchEncoder:
         words = pa.LargeStringArray.from_buffers(
             len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
         ).dictionary_encode()
-        packed = pa.array(self._packed_ids(to_numpy(words.dictionary).tolist()), pa.large_binary())
+        packed = self._packed_ids(words.dictionary.cast(pa.string()))
         id_bytes, word_offsets = raw_bytes(packed.take(words.indices))
         ids, offsets = id_bytes.view(np.int32), word_offsets[cuts.searchsorted(offsets)] // ID_BYTES
         if end_id is None:
             return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _packed_ids(self, words: list[str]) -> list[bytes]:
-        packed = list(map(self._known.get, words))
-        missing = [at for at, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(missing), WORDS_PER_CALL):
-            places = missing[first : first + WORDS_PER_CALL]
-            new_words = [words[at] for at in places]
-            for at, word, ids in zip(places, new_words, self._encode_texts(new_words), strict=True):
-                packed[at] = self._known[word] = array("i", ids).tobytes()
-                self._known_bytes += ENTRY_BYTES + len(word) + ID_BYTES * len(ids)
-        if self._known_bytes > MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
-        return packed
+    def _packed_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of each of the distinct `words` as bytes.
+
+        Known words are kept in Arrow, at a quarter of the size of a dict. Only those that share a
+        hash slot with one of `words` are compared.
+        """
+        strings = to_numpy(words)
+        slots = np.fromiter(map(hash, strings), np.int64, len(words)) % SLOTS
+        wanted = np.zeros(SLOTS, bool)
+        wanted[slots] = True
+        likely = self._known.filter(wanted.take(self._known["slot"].to_numpy()))
+        places = pc.index_in(words, likely["word"]).fill_null(-1).to_numpy().copy()
+
+        missing = np.flatnonzero(places < 0)
+        places[missing] = len(likely) + np.arange(len(missing))
+        new_ids = [
+            array("i", ids).tobytes()
+            for first in range(0, len(missing), WORDS_PER_CALL)
+            for ids in self._encode_texts(strings[missing[first : first + WORDS_PER_CALL]].tolist())
+        ]
+        new = pa.table([slots[missing], words.take(missing), new_ids], schema=_KNOWN_SCHEMA)
+        self._remember(new)
+        packed = pa.concat_tables([likely, new])["ids"].combine_chunks()
+        return packed.take(places).cast(pa.large_binary())
+
+    def _remember(self, new: pa.Table) -> None:
+        """When memory is full, the later half goes: frequent words are among the first seen."""
+        known = pa.concat_tables([self._known, new])
+        while known.nbytes > MEMORY_BYTES:
+            known = known.slice(0, len(known) // 2)
+        self._known = known.combine_chunks() if known["word"].num_chunks > MAX_CHUNKS else known
 
 
 @lru_cache(maxsize=1)

@@ -185,6 +185,12 @@ class Warehouse:
                 rows = model.build(main_input, *others, *extra)
         return enforce_contract(rows, model.contract, model.name)
 
+    def _from_source(self, model: Model, rows: DataFrame) -> DataFrame:
+        """What the model makes of some `rows` of its raw source, by way of its first parents."""
+        if self._skips_layers(model) or model.parents[0] not in MODELS:
+            return self._define(model, rows)
+        return self._define(model, self._from_source(MODELS[model.parents[0]], rows))
+
     def _skips_layers(self, model: Model) -> bool:
         """Whether the model can come straight from raw, as none of its parents is published."""
         standing_alone = self.defer_to is None and self._published.keys().isdisjoint(model.parents)
@@ -197,10 +203,7 @@ class Warehouse:
         table = self.table(model.name)
         properties = {"description": model.description}
         if model.stored_as == INCREMENTAL and self.defer_to is None:
-
-            def enrich(rows: DataFrame) -> DataFrame:
-                return enforce_contract(model.from_raw(self.raw, rows), model.contract, model.name)
-
+            enrich = partial(self._from_source, model)
             reconcile_appearances(table, self, enrich, full_refresh, properties)
         elif model.parents:
             table.replace(self._define(model), properties, model.partition_by)

@@ -57,6 +57,12 @@ def _ship_package(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
+def _release_memory() -> None:
+    """Give back what a task has freed, or the worker would keep the peaks of all its tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     def typed(values, kind: pa.DataType) -> pa.Array:
         return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
@@ -80,6 +86,7 @@ def with_text_columns(
         for texts in batches:
             for rows in text_slices(texts):
                 yield _record_batch(compute(texts[rows]), arrow_schema).to_struct_array()
+        _release_memory()
 
     # The mark keeps the optimiser from calling the function a second time for a later filter.
     return with_fields(docs, from_text.asNondeterministic()(text_of(text_col)))
@@ -96,7 +103,9 @@ def map_partitions(
     arrow_schema = to_arrow_schema(struct)
 
     def from_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_record_batch(columns, arrow_schema) for columns in compute(batches))
+        for columns in compute(batches):
+            yield _record_batch(columns, arrow_schema)
+        _release_memory()
 
     return rows.mapInArrow(from_partition, struct)
 

@@ -16,7 +16,7 @@ from touchline.llm.arrays import raw_bytes, to_numpy
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 ID_BYTES = 4
 # The memory a worker spends on remembered words, and in how many parts it may lie.
-MEMORY_BYTES = 40 << 20
+MEMORY_BYTES = 24 << 20
 MAX_CHUNKS = 64
 SLOTS = 1 << 21
 WORDS_PER_CALL = 64
@@ -113,7 +113,8 @@ class BatchEncoder:
         """When memory is full, the later half goes: frequent words are among the first seen."""
         known = pa.concat_tables([self._known, new])
         while known.nbytes > MEMORY_BYTES:
-            known = known.slice(0, len(known) // 2)
+            # A slice would keep all of the memory, so the rows are copied.
+            known = known.filter(np.arange(len(known)) < len(known) // 2)
         self._known = known.combine_chunks() if known["word"].num_chunks > MAX_CHUNKS else known
 
 

@@ -4,6 +4,7 @@ import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -57,10 +58,21 @@ def _ship_package(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
-def _release_memory() -> None:
-    """Give back what a task has freed, or the worker would keep the peaks of all its tasks."""
-    pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+@contextmanager
+def task_memory() -> Iterator[None]:
+    """Let Arrow and NumPy reuse each other's freed memory, and give it back when the block ends.
+
+    Otherwise a worker would keep the peaks of all its tasks, once in each of two allocators.
+    """
+    usual = pa.default_memory_pool()
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield
+    finally:
+        # PyArrow releases memory from the default pool only, whichever pool is asked.
+        pa.default_memory_pool().release_unused()
+        pa.set_memory_pool(usual)
+        usual.release_unused()
 
 
 def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
@@ -83,10 +95,10 @@ def with_text_columns(
 
     @F.arrow_udf(struct)
     def from_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for rows in text_slices(texts):
-                yield _record_batch(compute(texts[rows]), arrow_schema).to_struct_array()
-        _release_memory()
+        with task_memory():
+            for texts in batches:
+                for rows in text_slices(texts):
+                    yield _record_batch(compute(texts[rows]), arrow_schema).to_struct_array()
 
     # The mark keeps the optimiser from calling the function a second time for a later filter.
     return with_fields(docs, from_text.asNondeterministic()(text_of(text_col)))
@@ -103,9 +115,9 @@ def map_partitions(
     arrow_schema = to_arrow_schema(struct)
 
     def from_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in compute(batches):
-            yield _record_batch(columns, arrow_schema)
-        _release_memory()
+        with task_memory():
+            for columns in compute(batches):
+                yield _record_batch(columns, arrow_schema)
 
     return rows.mapInArrow(from_partition, struct)
 

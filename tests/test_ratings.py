@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import final_plan, query, records, rows_of, write_tables
 from touchline.operators import ridge
+from touchline.operators.ridge_blocks import PackedSteps
 from touchline.scouting import ratings, styles
 from touchline.scouting.networks import transfer_network_rank
 from touchline.session import session_settings
@@ -136,3 +137,27 @@ def test_a_ridge_step_does_not_shuffle_its_terms(spark):
         unknowns = stored.groupBy("unknown").agg(F.collect_set("block").alias("blocks"))
         state = scratch.materialize(unknowns.selectExpr("*", *ones))
         assert final_plan(ridge.with_response(state, stored)).count("Bucketed: true") == 2
+
+
+@pytest.fixture
+def system(spark) -> tuple:
+    terms = spark.range(60).selectExpr("id div 3 equation", "id % 5 unknown", "sin(id) weight")
+    return terms, spark.range(20).selectExpr("id AS equation", "cos(id) AS target")
+
+
+def test_a_packed_step_shuffles_only_its_messages(spark, system):
+    with Scratch(spark) as scratch, session_settings(spark, ridge.NO_BROADCASTS):
+        steps = PackedSteps(*system, F.lit(1), scratch, blocks=3)
+        steps.advance(0.0, 0.0)
+        plan = final_plan(steps.next_state(0.0, 0.5))
+    assert plan.count("Exchange") == 2 and "Bucketed: false" not in plan
+
+
+@pytest.mark.parametrize("block_terms", [2, 8])
+def test_ridge_is_exact_whether_or_not_equations_fit_a_block(system, monkeypatch, block_terms):
+    monkeypatch.setattr(ridge, "BLOCK_TERMS", block_terms)
+    ids, design = np.arange(60), np.zeros((20, 5))
+    design[ids // 3, ids % 5] = np.sin(ids)
+    exact = np.linalg.solve(design.T @ design + np.eye(5), design.T @ np.cos(np.arange(20)))
+    found = rows_of(ridge.solve_ridge(*system, F.lit(1), 1e-7))
+    assert found == [(unknown, pytest.approx(x, abs=1e-7)) for unknown, x in enumerate(exact)]

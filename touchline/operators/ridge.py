@@ -8,14 +8,26 @@ Iteration stops once the gradient is shorter than `tolerance`. No value is then
 exact one than `tolerance` over the smallest penalty.
 """
 
+from collections.abc import Sequence
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from touchline.frames import named, union_all
+from touchline.operators.ridge_blocks import PackedSteps
 from touchline.session import session_settings
 from touchline.storage.scratch import Scratch, materialize
 
 MAX_STEPS = 2_000
+# The terms that one task holds as arrays: about this many at most, and fewer to use idle cores.
+BLOCK_TERMS = 1_500_000
+SMALL_BLOCK_TERMS = 250_000
+# A broadcast would take the state through the driver in every step.
+NO_BROADCASTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+}
 # Lets Spark use buckets by block for a join on the block and another column.
 JOIN_WITHIN_BLOCKS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
@@ -23,44 +35,71 @@ _STATE = ("value", "residual", "direction", "image", "diagonal", "penalty")
 
 
 def solve_ridge(
-    terms: DataFrame, targets: DataFrame, penalty: Column, tolerance: float
+    terms: DataFrame,
+    targets: DataFrame,
+    penalty: Column,
+    tolerance: float,
+    near: Sequence[str] = (),
 ) -> DataFrame:
-    """The `value` of every `unknown`. Each step is two joins and two sums over the stored `terms`.
+    """The `value` of every `unknown`. The terms are stored once, and no step shuffles them.
 
-    This is the form of Chronopoulos and Gear (1989) with a diagonal preconditioner. It needs all
-    its inner products at the same point, so they are observed while a step's state is written.
+    This is the form of Chronopoulos and Gear (1989) with a diagonal preconditioner, which needs all
+    its inner products at the same point. `near` names columns of `targets` in which equations agree
+    if they are likely to share unknowns. That makes steps cheaper, and does not change the result.
     """
-    spark = terms.sparkSession
-    with Scratch(spark) as scratch, session_settings(spark, JOIN_WITHIN_BLOCKS):
-        terms = in_blocks(terms, scratch)
+    spark, terms = terms.sparkSession, terms.select("equation", "unknown", "weight")
+    size, longest = terms.groupBy("equation").count().agg(F.sum("count"), F.max("count")).first()
+    with Scratch(spark) as scratch, session_settings(spark, JOIN_WITHIN_BLOCKS | NO_BROADCASTS):
+        if size and longest <= BLOCK_TERMS:
+            cores = min(spark.sparkContext.defaultParallelism, ceil(size / SMALL_BLOCK_TERMS))
+            blocks = max(2, cores, ceil(size / BLOCK_TERMS))
+            steps = PackedSteps(terms, targets, penalty, scratch, blocks, near)
+        else:
+            steps = RowSteps(terms, targets, penalty, scratch)
+        previous_fit = inertia = step = 0.0
+        for _ in range(MAX_STEPS):
+            error, fit, curvature = steps.advance(inertia, step)
+            if error is None or error <= tolerance:
+                return materialize(steps.values())
+            inertia = fit / previous_fit if previous_fit else 0.0
+            step = fit / (curvature - inertia * fit / step) if previous_fit else fit / curvature
+            previous_fit = fit
+    raise ArithmeticError(f"no solution within {MAX_STEPS} steps")
+
+
+class RowSteps:
+    """The iteration with a row per term. It is slower, but lets an equation span several blocks."""
+
+    def __init__(self, terms: DataFrame, targets: DataFrame, penalty: Column, scratch: Scratch):
+        self._scratch, self._terms = scratch, in_blocks(terms, scratch)
         starts = named(
             residual="sum(weight * target)",
             squares="sum(weight * weight)",
             blocks="collect_set(block)",
         )
-        state = scratch.advance(
-            terms.join(targets.select("equation", "target"), "equation")
+        self._state = scratch.advance(
+            self._terms.join(targets.select("equation", "target"), "equation")
             .groupBy("unknown")
             .agg(*starts)
             .withColumn("penalty", penalty.cast("double"))
             .selectExpr("*", "0D value", "0D direction", "0D image", "squares + penalty diagonal")
         )
-        previous_fit = step = None
-        for _ in range(MAX_STEPS):
-            sums = Observation()
-            products = named(
-                error="sqrt(sum(residual * residual))",
-                fit="sum(residual * residual / diagonal)",
-                curvature="sum(residual * response / diagonal)",
-            )
-            state = scratch.advance(with_response(state, terms).observe(sums, *products))
-            error, fit, curvature = (sums.get[name] for name in ("error", "fit", "curvature"))
-            if error is None or error <= tolerance:
-                return materialize(state.select("unknown", "value"))
-            inertia = fit / previous_fit if previous_fit else 0.0
-            step = fit / (curvature - inertia * fit / step) if previous_fit else fit / curvature
-            state, previous_fit = _moved(state, inertia, step), fit
-    raise ArithmeticError(f"no solution within {MAX_STEPS} steps")
+
+    def advance(self, inertia: float, step: float) -> tuple[float | None, ...]:
+        """Move by `step`, and give the error, fit and curvature there."""
+        state, sums = _moved(self._state, inertia, step) if step else self._state, Observation()
+        products = named(
+            error="sqrt(sum(residual * residual))",
+            fit="sum(residual * residual / diagonal)",
+            curvature="sum(residual * response / diagonal)",
+        )
+        responded = with_response(state, self._terms).observe(sums, *products)
+        self._state = self._scratch.advance(responded)
+        return tuple(sums.get[name] for name in ("error", "fit", "curvature"))
+
+    def values(self) -> DataFrame:
+        """The `value` of every `unknown` as it stands."""
+        return self._state.select("unknown", "value")
 
 
 def in_blocks(terms: DataFrame, scratch: Scratch) -> DataFrame:

@@ -81,8 +81,8 @@ def player_plus_minus(
         .groupBy(*named(equation="game_id", unknown="player_id"))
         .agg(*named(weight=f"sum({signed}) / 90", rows="count(*)", minutes="sum(minutes_played)"))
     )
-    margins = games.selectExpr("game_id AS equation", f"{_MARGIN} AS target")
-    ratings = solve_ridge(terms, margins, F.lit(penalty), ACCURACY * penalty)
+    margins = games.selectExpr("game_id AS equation", "competition_id", f"{_MARGIN} AS target")
+    ratings = solve_ridge(terms, margins, F.lit(penalty), ACCURACY * penalty, ["competition_id"])
     totals = terms.groupBy("unknown").agg(*named(appearances="sum(rows)", minutes="sum(minutes)"))
     return totals.join(ratings, "unknown").withColumnsRenamed(
         {"unknown": "player_id", "value": "rating"}

@@ -53,22 +53,32 @@ class Scratch:
         """Compute `rows` once and return them with their lineage cut."""
         return self._store(rows, self.new_path())
 
-    def advance(self, rows: DataFrame) -> DataFrame:
-        """Materialize the next state of an iteration, and remove the state before it."""
+    def advance(self, rows: DataFrame, column: str | None = None, buckets: int = 1) -> DataFrame:
+        """Materialize the next state of an iteration, and remove the state before it.
+
+        With a `column`, the state is stored `in_buckets`.
+        """
         previous, self._latest_step = self._latest_step, self._folder / uuid4().hex
-        stored = self._store(rows, self._latest_step.path)
+        if column:
+            stored = self._store_buckets(rows, column, buckets, self._latest_step.path)
+        else:
+            stored = self._store(rows, self._latest_step.path)
         if previous:
             previous.file_system.delete(previous.hadoop_path, True)
         return stored
 
     def bucketed(self, rows: DataFrame, column: str, buckets: int) -> DataFrame:
-        """Store `rows` in buckets, so that joins and sums by `column` need not shuffle them.
+        """Store `rows` in buckets, so that joins and sums by `column` need not shuffle them."""
+        return self.in_buckets(rows.repartition(buckets, column), column, buckets)
 
-        Spark learns of buckets only through its catalog, where the files have a name for a moment.
-        """
+    def in_buckets(self, rows: DataFrame, column: str, buckets: int) -> DataFrame:
+        """`bucketed` without its shuffle, for rows of which each task holds only a few buckets."""
+        return self._store_buckets(rows, column, buckets, self.new_path())
+
+    def _store_buckets(self, rows: DataFrame, column: str, buckets: int, path: str) -> DataFrame:
+        """Spark learns of buckets only through its catalog, so the files are briefly named."""
         spark, name = self._folder.spark, f"touchline_{uuid4().hex}"
-        writer = rows.repartition(buckets, column).write.bucketBy(buckets, column)
-        writer.saveAsTable(name, "parquet", path=self.new_path())
+        rows.write.bucketBy(buckets, column).saveAsTable(name, "parquet", path=path)
         stored = spark.table(name)
         spark.sql(f"DROP TABLE {name}")
         return stored

@@ -6,14 +6,16 @@ from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from touchline.expected import expand, expected_sql
+from touchline.session import session_settings
 from touchline.sources.raw import LINEAGE_COLUMNS, RAW_COLUMNS
 from touchline.storage.table import Table
 
@@ -117,6 +119,33 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def stages_run(spark: SparkSession):
+    """A list that is given the stages of the block, in which no table counts as small."""
+    stages, tag, context = [], uuid4().hex, spark.sparkContext._jsc.sc()
+    context.addJobTag(tag)
+    try:
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            yield stages
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = [tracker.getJobInfo(job).get() for job in tracker.getJobIdsForTag(tag)]
+    numbers = {number for job in jobs for number in job.stageIds()}
+    stages.extend(map(context.statusStore().lastStageAttempt, numbers))
+
+
+def shuffled_bytes(stages: list) -> int:
+    assert stages
+    return sum(stage.shuffleWriteBytes() for stage in stages)
+
+
+def wide_rows(spark: SparkSession, size: int) -> DataFrame:
+    """Rows of a numeric `key` and a `text` of 128 characters that no shuffle can compress."""
+    return spark.range(size).selectExpr("id AS key", "sha2(string(id), 512) AS text")
+
+
 class Stopped(Exception):
     """Stands for whatever ends a job midway."""
 

@@ -141,3 +141,9 @@ def test_the_fact_takes_two_shuffles_and_reads_only_what_it_needs(spark, small_d
     assert "IsNotNull(appearance_id)" in plan
     for unwanted in ("player_name", "source_file", "Python", "Cartesian", "NestedLoop"):
         assert unwanted not in plan
+
+
+def test_appearances_get_their_surrogate_key_after_the_last_shuffle(warehouse):
+    plan = final_plan(direct.enriched_appearances(warehouse.raw))
+    after_shuffles, *earlier = plan.split("Exchange")
+    assert "md5" in after_shuffles and "md5" not in "".join(earlier)

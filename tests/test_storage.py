@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import final_plan, rows_of
+from tests.support import final_plan, rows_of, shuffled_bytes, stages_run, wide_rows
 from touchline.frames import local_frame
 from touchline.operators.merge import merge_upsert, without_outdated
 from touchline.session import session_settings
@@ -166,3 +166,15 @@ def test_a_seed_is_written_once_and_read_with_its_types(spark, target):
     write_seed(local_frame(spark, [(1, 'a,"b"')], schema), target)
     write_seed(local_frame(spark, [(2, "later")], schema), target)
     assert rows_of(load_seed(spark, target, schema)) == [(1, 'a,"b"')]
+
+
+def test_a_large_merge_does_not_shuffle_the_rows_it_keeps(spark, target, monkeypatch):
+    monkeypatch.setattr(tables, "FEW_KEYS", 0)
+    table, no_key = Table(spark, target), spark.sql("SELECT bigint(NULL) AS key, 'old' AS text")
+    table.create(wide_rows(spark, 20_000).union(no_key))
+    keys = [None, *range(0, 21_000, 100)]
+    with stages_run(spark) as stages:
+        table.merge(local_frame(spark, [(key, "new") for key in keys], no_key.schema), ["key"])
+    assert shuffled_bytes(stages) < 20_000 * 10
+    assert rows_of(table.read().where("text = 'new'"), "key") == [(key,) for key in keys]
+    assert table.read().count() == 20_011

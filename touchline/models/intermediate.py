@@ -87,11 +87,9 @@ def int_player_appearances(
 
     `club_name` is the club played for, whereas `club_id` is the player's current club.
     """
-    keyed = filter_not_null(appearances, ["player_id", "appearance_id"]).withColumn(
-        "player_appearance_sk", surrogate_key("player_id", "appearance_id")
-    )
-    latest = latest_per_key(keyed, ["player_appearance_sk"], ["loaded_timestamp"])
-    # Names are added as late as possible, so that they travel through few shuffles.
+    key = ["appearance_id", "player_id"]
+    latest = latest_per_key(filter_not_null(appearances, key), key, ["loaded_timestamp"])
+    # Names and the surrogate key are added as late as possible, to travel through few shuffles.
     played = join_matched(
         players.selectExpr("player_id", "player_name", "date_of_birth", "current_club_id club_id"),
         with_game_results(latest.drop("player_name"), competitions, games),
@@ -102,6 +100,7 @@ def int_player_appearances(
     return (
         fill_defaults(lookup(played, club_names, "player_club_id"), {"club_name": UNKNOWN})
         .withColumn("appearance_age_in_years", years_between("date_of_birth", "appearance_date"))
+        .withColumn("player_appearance_sk", surrogate_key("player_id", "appearance_id"))
         .select(contracts.PLAYER_APPEARANCES.names)
     )
 

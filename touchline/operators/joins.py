@@ -12,12 +12,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.frames import quoted
+from touchline.frames import named, quoted
 from touchline.operators.projection import filter_not_null, project_rename
 
 # Columns with the same name on both sides, or a mapping from left to right names.
 JoinKey = str | Sequence[str] | Mapping[str, str]
 
+# A key filter has at most this many 64-bit words, however many keys it stands for.
+FILTER_WORDS = 2**20
+
 
 def _pairs(on: JoinKey) -> dict[str, str]:
     if isinstance(on, Mapping):
@@ -39,6 +42,27 @@ def lookup(rows: DataFrame, table: DataFrame, on: JoinKey, how: str = "left") ->
     return join_null_safe(rows, filter_not_null(table, list(_pairs(on).values())), on, how)
 
 
+def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the `keys`, and those that surely do not, without a shuffle.
+
+    The keys are broadcast as a Bloom filter of bounded size, so an exact join needs to move only
+    the first part. Key columns have the same names and types on both sides; nulls compare equal.
+    """
+    hashed = f"xxhash64({', '.join(map(quoted, keys.columns))})"
+    bits = " | ".join(f"shiftleft(1L, int({hashed} >> {at} & 63))" for at in (40, 46, 52))
+    word = named(_word=f"pmod({hashed}, {FILTER_WORDS})")
+    words = keys.groupBy(*word).agg(*named(_bits=f"bit_or({bits})"))
+    probed = rows.select("*", *word).join(F.broadcast(words), "_word", "left")
+    possible = F.expr(f"(({bits}) & ~nvl(_bits, 0)) = 0")
+    return tuple(probed.where(test).drop("_word", "_bits") for test in (possible, ~possible))
+
+
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of the stored `keys`. Few of the other rows are shuffled."""
+    candidates, _ = sift(rows, keys)
+    return join_null_safe(candidates, keys, keys.columns, "left_semi")
+
+
 def keep_existing(rows: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Keep the rows whose `key` occurs in `parent`, each once however often it occurs there."""
     return lookup(rows, parent.select(parent_key), {key: parent_key}, "left_semi")

@@ -79,9 +79,11 @@ def keep_warehouse_current(
 
     def changes(name: str) -> tuple:
         after = tables[name].read()
-        compared = compare_by_key(before.get(name, after.limit(0)), after, [MODELS[name].key])
-        found = dict(compared.groupBy("change_type").count().collect())
         totals = after.selectExpr("count(*)", f"nvl(sum({_MINUTES[name]}), 0)").first()
+        found = {"insert": totals[0]}
+        if name in before:
+            compared = compare_by_key(before[name], after, [MODELS[name].key])
+            found = dict(compared.groupBy("change_type").count().collect())
         return name, *(found.get(kind, 0) for kind in ("insert", "update", "delete")), *totals
 
     counted = local_frame(spark, concurrently(spark, changes, tables), _CHANGES_SCHEMA)

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from touchline.frames import named, union_all
 from touchline.models.staging import NO_CLUB
 from touchline.models.versions import APPEARANCE_KEY
-from touchline.operators.joins import join_null_safe, keep_existing, lookup
-from touchline.operators.projection import fill_defaults
+from touchline.operators.joins import join_null_safe, keep_existing, with_keys
+from touchline.operators.projection import fill_defaults, filter_not_null
 from touchline.sources.raw import Tables
 from touchline.storage.scratch import Scratch
 from touchline.storage.table import DELETED, Properties, Table
@@ -75,10 +75,11 @@ def reconcile_appearances(
             table.merge(enrich(appearances.where(is_new)), [_KEY], properties)
             return
         stored, older = table.read(), appearances.where(~is_new)
-        stale = scratch.materialize(_reached(changed, links, older, stored))
-        versions = lookup(older, stale, APPEARANCE_KEY, "left_semi")
+        reached = _reached(changed, links, older, stored)
+        stale = scratch.materialize(filter_not_null(reached, APPEARANCE_KEY))
+        versions = with_keys(older, stale)
         fresh = scratch.materialize(enrich(versions.unionByName(appearances.where(is_new))))
-        held = lookup(stored.select(_KEY, *APPEARANCE_KEY), stale, APPEARANCE_KEY, "left_semi")
+        held = with_keys(stored.select(_KEY, *APPEARANCE_KEY), stale)
         gone = join_null_safe(held, fresh.select(_KEY), _KEY, "left_anti")
         table.merge(union_all([fresh, gone.withColumn(DELETED, F.lit(True))]), [_KEY], properties)
 

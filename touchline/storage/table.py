@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.frames import as_schema, local_frame, quoted, text_literal, union_all
-from touchline.operators.joins import join_null_safe
+from touchline.operators.joins import join_null_safe, sift
 from touchline.operators.merge import key_bounds, widen_schema, within_bounds
 from touchline.storage import catalog
 from touchline.storage.files import Location
@@ -26,6 +26,10 @@ from touchline.storage.scratch import Scratch, scratch_path
 
 # A table with more folders than this has the smaller half of them combined into one.
 MAX_FOLDERS = 32
+# A merge of more keys than this cannot count on their being broadcast, and sifts the table first.
+FEW_KEYS = 10_000
+# Unlike the default codec, this one halves the hexadecimal keys that fill most of a model's files.
+COMPRESSION = "zstd"
 
 # The boolean column by which a merged row asks for its key to be removed.
 DELETED = "_deleted"
@@ -152,9 +156,10 @@ class Table:
             else:
                 added = self._write(commit, rows)
                 batch = self._scan(commit, added)
-            if bounds.get.get("rows", 1):
+            if size := bounds.get.get("rows", 1):
                 keys = batch.select(*key)
-                commit = self._without(commit, keys, within_bounds(keys.schema, bounds.get))
+                possible = within_bounds(keys.schema, bounds.get)
+                commit = self._without(commit, keys, possible, size > FEW_KEYS, scratch)
                 commit = self._tidied(commit).with_folders(added)
         self._commit(commit, properties)
         return self._scan(commit, added)
@@ -221,7 +226,8 @@ class Table:
                 rows = union_all([rows, self._scan(commit, {})])
             # Few files of even size per partition: Spark splits large ones and joins small ones.
             rows = rows.hint("rebalance", *commit.partition_by)
-        rows.write.partitionBy(*commit.partition_by).parquet(self._resolve(folder))
+        writer = rows.write.partitionBy(*commit.partition_by)
+        writer.parquet(self._resolve(folder), compression=COMPRESSION)
         return {folder: ()}
 
     def _scan(self, commit: Commit, folders: Folders | None = None, *extra: Column) -> DataFrame:
@@ -240,17 +246,24 @@ class Table:
         groups = [[folder] for folder in folders] if commit.partition_by else [list(folders)]
         return union_all(map(scan, groups))
 
-    def _without(self, commit: Commit, keys: DataFrame, possible: Column) -> Commit:
+    def _without(
+        self, commit: Commit, keys: DataFrame, possible: Column, many: bool, scratch: Scratch
+    ) -> Commit:
         """Rewrite the files that hold any of the `keys`, which only `possible` rows can have."""
         if not commit.folders:
             return commit
         stored = self._scan(commit, None, F.col(_FILE_NAME).alias("_file"))
-        matches = join_null_safe(stored.where(possible), keys, keys.columns, "left_semi")
+        candidates = sift(stored.where(possible), keys)[0] if many else stored.where(possible)
+        matches = join_null_safe(candidates, keys, keys.columns, "left_semi")
+        if many:
+            matches = scratch.materialize(matches.select(*keys.columns, "_file"))
+            keys = matches.drop("_file")
         touched = {row._file for row in matches.select("_file").distinct().collect()}
         if not touched:
             return commit
         affected = stored.where(F.col("_file").isin(touched)).drop("_file")
-        survivors = join_null_safe(affected, keys, keys.columns, "left_anti")
+        doubtful, *safe = sift(affected, keys) if many else [affected]
+        survivors = union_all([join_null_safe(doubtful, keys, keys.columns, "left_anti"), *safe])
         folders = dict(self._write(commit, survivors))
         for folder, gone in commit.folders.items():
             files = {path.rsplit("/")[-1] for path in self._scan(commit, {folder: ()}).inputFiles()}

@@ -6,9 +6,20 @@ from pathlib import Path
 import pytest
 
 from tests.odd_tables import early_rows
-from tests.support import Stopped, assert_matches_sql, records, rows_of, stop_once, write_tables
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    records,
+    rows_of,
+    shuffled_bytes,
+    stages_run,
+    stop_once,
+    wide_rows,
+    write_tables,
+)
 from touchline.models.definitions import MODELS
 from touchline.plans import builds, maintenance, repairs
+from touchline.plans.incremental import materialize_incremental
 from touchline.plans.master_history import player_master_history
 from touchline.plans.migration import clone_tables, migrate_raw_tables, retire_namespace
 from touchline.plans.refresh import refresh_from_landing
@@ -214,3 +225,15 @@ def test_a_namespace_is_retired_only_when_every_row_is_in_its_copy(spark, tmp_pa
     assert not list(old) and old.successor() and list(new) == ["notes", "tally"]
     with pytest.raises(ValueError):
         retire_namespace(spark, new.folder.path, new.folder.path)
+
+
+def test_an_incremental_run_shuffles_by_its_batch_and_not_by_the_table(spark, target):
+    table, rows = Table(spark, target), wide_rows(spark, 60_000)
+    first = rows.where("key < 48000").selectExpr("*", "TIMESTAMP_NTZ '2024' loaded_timestamp")
+    later = rows.where("key >= 48000 OR key % 500 = 0").selectExpr("*", "TIMESTAMP_NTZ '2025'")
+    table.create(first)
+    with stages_run(spark) as stages:
+        materialize_incremental(lambda batch: batch, first.union(later), table, ["key"])
+    assert shuffled_bytes(stages) < 60_000 * 10
+    per_load = table.read().groupBy("loaded_timestamp").count()
+    assert rows_of(per_load, "count") == [(12_096,), (47_904,)]

@@ -161,3 +161,15 @@ def test_ridge_is_exact_whether_or_not_equations_fit_a_block(system, monkeypatch
     exact = np.linalg.solve(design.T @ design + np.eye(5), design.T @ np.cos(np.arange(20)))
     found = rows_of(ridge.solve_ridge(*system, F.lit(1), 1e-7))
     assert found == [(unknown, pytest.approx(x, abs=1e-7)) for unknown, x in enumerate(exact)]
+
+
+def test_no_ridge_step_goes_through_a_broadcast(system, monkeypatch):
+    advance, plans = Scratch.advance, []
+
+    def recorded(scratch, rows, *layout):
+        plans.append(final_plan(rows))
+        return advance(scratch, rows, *layout)
+
+    monkeypatch.setattr(Scratch, "advance", recorded)
+    assert ridge.solve_ridge(*system, F.lit(1), 0.5).count() == 5
+    assert plans and "Broadcast" not in "".join(plans)

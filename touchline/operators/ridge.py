@@ -23,7 +23,7 @@ MAX_STEPS = 2_000
 # The terms that one task holds as arrays: about this many at most, and fewer to use idle cores.
 BLOCK_TERMS = 1_500_000
 SMALL_BLOCK_TERMS = 250_000
-# A broadcast would take the state through the driver in every step.
+# A broadcast would collect the whole state in one process, in every step.
 NO_BROADCASTS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",

@@ -237,3 +237,14 @@ def test_an_incremental_run_shuffles_by_its_batch_and_not_by_the_table(spark, ta
     assert shuffled_bytes(stages) < 60_000 * 10
     per_load = table.read().groupBy("loaded_timestamp").count()
     assert rows_of(per_load, "count") == [(12_096,), (47_904,)]
+
+
+def test_only_the_doubtful_rows_of_a_copy_are_shuffled(spark, tmp_path, target):
+    source, rows = str(tmp_path / "source"), wide_rows(spark, 100_000)
+    altered = rows.selectExpr("key", "if(key IN (7, 70), upper(text), text) AS text")
+    clone_tables(spark, {"notes": rows}, source)
+    clone_tables(spark, {"notes": altered}, target)
+    with stages_run(spark) as stages:
+        report = rows_of(retire_namespace(spark, source, target))
+    assert report == [("notes", "exists", 100_000, 100_000, 2, False, False)]
+    assert shuffled_bytes(stages) < 100_000 * 64

@@ -2,10 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from touchline.frames import concurrently, local_frame, named, quoted, union_all
 from touchline.sources.raw import Tables
 from touchline.storage.namespace import Namespace
+from touchline.storage.scratch import Scratch
+
+# A copy is verified in this many buckets of rows, each with a checksum of its own.
+CHECKSUM_BUCKETS = 4096
 
 _RETIREMENT_SCHEMA = """
     table_name string, action string, source_rows bigint, copy_rows bigint, missing_rows bigint,
@@ -94,12 +99,31 @@ def retire_namespace(spark: SparkSession, data_dir: str, destination: str) -> Da
 
 
 def _compare(original: DataFrame, copy: DataFrame) -> tuple[int, int, int]:
-    """The rows of both sides, and how many of the original's the copy lacks."""
+    """The rows of both sides, and how many of the original's the copy lacks.
+
+    A bucket whose two sides agree in their row count and in the sums of two 64-bit row hashes is
+    taken to be equal. Only the rows of the other buckets are shuffled and compared one by one.
+    """
     if sorted(original.dtypes) != sorted(copy.dtypes):
         rows = original.count()
         return rows, copy.count(), rows
-    row = f"struct({', '.join(map(quoted, original.columns))}) AS row"
+    names = list(map(quoted, original.columns))
+    row = f"struct({', '.join(names)}) AS row"
+    content = ", ".join(f"row.{name}, row.{name} IS NULL" for name in names)
     sides = original.selectExpr(row, "1 own", "0 copied").union(copy.selectExpr(row, "0", "1"))
-    per_row = sides.groupBy("row").agg(*named(own="sum(own)", copied="sum(copied)"))
-    totals = per_row.selectExpr("sum(own)", "sum(copied)", "sum(greatest(own - copied, 0))")
-    return tuple(total or 0 for total in totals.first())
+    sides = sides.selectExpr("*", f"pmod(hash({content}), {CHECKSUM_BUCKETS}) AS bucket")
+    balances = [f"sum((own - copied) * xxhash64({n}, {content})::decimal(19,0))" for n in (1, 2)]
+    differs = " OR ".join(f"{balance} != 0" for balance in ["sum(own - copied)", *balances])
+    # Spark's hashes overlook where the nulls of a nested value are.
+    if not all(isinstance(column.dataType, AtomicType) for column in original.schema):
+        differs = "true"
+    counts = named(own="sum(own)", copied="sum(copied)")
+    with Scratch(original.sparkSession) as scratch:
+        buckets = scratch.materialize(sides.groupBy("bucket").agg(*named(differs=differs), *counts))
+        totals = buckets.selectExpr("nvl(sum(own), 0)", "nvl(sum(copied), 0)", "any(differs)")
+        rows, copied, any_differs = totals.first()
+        if not any_differs:
+            return rows, copied, 0
+        doubtful = sides.join(F.broadcast(buckets.where("differs")), "bucket", "left_semi")
+        per_row = doubtful.groupBy("row").agg(*counts)
+        return rows, copied, per_row.selectExpr("sum(greatest(own - copied, 0))").first()[0]

@@ -15,7 +15,9 @@ from touchline.profiling.selection import (
     per_column,
     raw_columns,
 )
+from touchline.session import small_tasks
 from touchline.sources.raw import RAW_COLUMNS, RawTables, Tables
+from touchline.storage.scratch import materialize
 
 _SKEWNESS = "if(min({x}) < max({x}), skewness({x}), NULL)"
 
@@ -68,7 +70,8 @@ def describe_text(tables: Tables) -> DataFrame:
 def describe_top_values(tables: Tables, limit: int) -> DataFrame:
     """Each column's most frequent values, with their share of its non-null values."""
     counts = value_counts(tables).where("value IS NOT NULL")
-    top = top_per_group(counts, COLUMN, [F.desc("row_count"), "value"], limit)
+    with small_tasks(counts.sparkSession, sum(rows.count() for rows in tables.values())):
+        top = materialize(top_per_group(counts, COLUMN, [F.desc("row_count"), "value"], limit))
     return top.join(per_column(tables, filled="count({x})"), COLUMN).selectExpr(
         *COLUMN,
         "place",

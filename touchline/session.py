@@ -1,7 +1,8 @@
 """The Spark session used by the command line. Every job also accepts a session of your own."""
 
+import re
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +16,12 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# What one task may take on where it keeps all its rows in memory: bytes of files, or shuffled rows.
+SMALL_TASK_BYTES = 16 * 2**20
+SMALL_TASK_ROWS = 1_000_000
+
+_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -38,3 +45,24 @@ def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def small_tasks(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """Settings under which more `rows` make more tasks, not larger ones.
+
+    Rows that are hashed or sorted take some fifteen times the space that they take in Parquet.
+    """
+    limits = {
+        "spark.sql.files.maxPartitionBytes": SMALL_TASK_BYTES,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": SMALL_TASK_BYTES,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 4 * SMALL_TASK_BYTES,
+    }
+    values = {name: min(limit, _in_bytes(spark.conf.get(name))) for name, limit in limits.items()}
+    partitions = spark.conf.get(_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions")
+    values[_PARTITIONS] = max(int(partitions), rows // SMALL_TASK_ROWS)
+    return session_settings(spark, {name: str(value) for name, value in values.items()})
+
+
+def _in_bytes(size: str) -> int:
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import final_plan, rows_of
+from tests.support import final_plan, rows_of, shuffled_bytes, stages_run, wide_rows
 from touchline.frames import local_frame
 from touchline.operators import joins, merge, ordered
 from touchline.operators.asof import as_of_join
@@ -157,3 +157,11 @@ def test_possibly_repeated_keeps_every_copy(spark):
         spark, [(1, None), (1, None), (2, 2), (None, None), (None, None)], "a int, b int"
     )
     assert rows_of(possibly_repeated(rows, ["a", "b"])) == [(None, None)] * 2 + [(1, None)] * 2
+
+
+def test_rows_that_occur_once_are_shuffled_only_as_hashes(spark):
+    rows = wide_rows(spark, 20_000).union(wide_rows(spark, 3))
+    with stages_run(spark) as stages:
+        found = rows_of(possibly_repeated(rows, rows.columns))
+    assert [key for key, _ in found] == [0, 0, 1, 1, 2, 2]
+    assert shuffled_bytes(stages) < 20_000 * 32

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.frames import quoted, text_literal, union_all
-from touchline.operators.joins import join_null_safe
+from touchline.operators.joins import with_keys
+from touchline.storage.scratch import materialize
 
 
 def value_counts(
@@ -88,8 +89,9 @@ def pair_counts(rows: DataFrame, as_type: str = "string") -> DataFrame:
 def possibly_repeated(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """All rows that share their `columns` with another row, and rarely one that does not.
 
-    Only hashes are counted, so the exact comparison that must follow sees few rows.
+    Only hashes are counted, and a row whose hash occurs once is seldom shuffled at all. So the
+    exact comparison that must follow sees few rows.
     """
     hashed = rows.withColumn("_hash", F.xxhash64(*map(quoted, columns)))
     repeated = hashed.groupBy("_hash").count().where("count > 1").select("_hash")
-    return join_null_safe(hashed, repeated, "_hash", "left_semi").drop("_hash")
+    return with_keys(hashed, materialize(repeated)).drop("_hash")

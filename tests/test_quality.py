@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql.types import StructType
 
-from tests.support import rows_of, run_sql
+from tests.support import rows_of, run_sql, shuffled_bytes, stages_run, wide_rows
 from touchline.expected import expected_sql
 from touchline.frames import local_frame
 from touchline.plans.warehouse import Warehouse
@@ -139,3 +139,10 @@ def test_rows_planted_in_a_stored_fact_fail_each_kind_of_test(spark, empty_dir,
     assert offenders.where("check_name = 'non_negative'").count() == 1
     run_quality_suite(spark, empty_dir, target, ["gold"], strict=True)
     assert sorted(Path(target, "gold").rglob("*")) == files
+
+
+def test_repeated_keys_are_listed_without_shuffling_the_unique_ones(spark):
+    tables = {"notes": wide_rows(spark, 20_000).union(wide_rows(spark, 3))}
+    with stages_run(spark) as stages:
+        assert rows_of(checks.Unique("notes", "text").offenders(tables), "row_count") == [(2,)] * 3
+    assert shuffled_bytes(stages) < 20_000 * 32

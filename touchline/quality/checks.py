@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.frames import quoted
+from touchline.operators.frequencies import possibly_repeated
 from touchline.operators.joins import lookup
 from touchline.operators.projection import filter_not_null
 from touchline.sources.raw import Tables
@@ -70,7 +71,8 @@ class Unique(Check):
     name = "unique"
 
     def offenders(self, tables):
-        return self._value_counts(tables).where("row_count > 1")
+        suspects = possibly_repeated(tables[self.table].select(self.column), [self.column])
+        return self._value_counts({self.table: suspects}).where("row_count > 1")
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,7 @@ import pytest
 from tests.support import records, rows_of, stages_run, write_tables
 from touchline import session
 from touchline.profiling.columns import profile_top_values
+from touchline.quality.audits import quarantine_appearances
 
 
 @pytest.fixture
@@ -19,3 +20,9 @@ def test_top_values_are_counted_in_small_tasks(spark, folder):
         top = profile_top_values(spark, folder, limit=1)
         assert rows_of(top, "value_text", "value_count") == [("0", 4_000), ("a0", 1)]
     assert max(stage.numTasks() for stage in stages) > 30
+
+
+def test_the_quarantine_is_split_off_in_small_tasks(spark, folder):
+    with stages_run(spark) as stages:
+        assert quarantine_appearances(spark, folder).count() == 6_000
+    assert max(stage.numTasks() for stage in stages) > 30

@@ -18,6 +18,7 @@ from touchline.operators.projection import fill_defaults
 from touchline.quality.checks import Relationship
 from touchline.quality.declarations import FEET, POSITIONS
 from touchline.quality.runner import orphan_values
+from touchline.session import small_tasks
 from touchline.sources.raw import RAW_COLUMNS, RawTables, Tables
 from touchline.storage.scratch import scratch_path
 from touchline.storage.table import split_into_tables
@@ -139,12 +140,13 @@ def quarantine_appearances(
         rows = flag_existing(rows, key, raw[f"raw_{parent}s"], key, f"known_{parent}")
     broken = [F.when(F.expr(test), reason) for reason, test in QUARANTINE_RULES.items()]
     columns = raw["raw_appearances"].columns
-    tables = split_into_tables(
-        rows.select(*columns, F.concat_ws(",", *broken).alias("reasons")),
-        F.expr("if(reasons = '', 'clean', 'quarantine')"),
-        {"clean": columns, "quarantine": [*columns, "reasons"]},
-        target or scratch_path(spark),
-    )
+    with small_tasks(spark, raw["raw_appearances"].count()):
+        tables = split_into_tables(
+            rows.select(*columns, F.concat_ws(",", *broken).alias("reasons")),
+            F.expr("if(reasons = '', 'clean', 'quarantine')"),
+            {"clean": columns, "quarantine": [*columns, "reasons"]},
+            target or scratch_path(spark),
+        )
     return tables["quarantine"].read()
 
 

@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable
 from contextlib import contextmanager
 from datetime import datetime
+from hashlib import sha512
 from pathlib import Path
 from unittest.mock import patch
 from uuid import uuid4
@@ -146,6 +147,35 @@ def wide_rows(spark: SparkSession, size: int) -> DataFrame:
     return spark.range(size).selectExpr("id AS key", "sha2(string(id), 512) AS text")
 
 
+def write_league(folder: Path, size: int) -> str:
+    """Made-up tables with `size` appearances, whose ids cost a shuffle 128 bytes each.
+
+    One appearance in a hundred is of an unknown player, and one is corrected in 2021. Players
+    and games are padded to some 250 kB each, so that they outgrow a broadcast before the clubs.
+    """
+    texts = [sha512(str(number).encode()).hexdigest() for number in range(size)]
+    padding = list(enumerate(texts[:2_000]))
+    played = [
+        {
+            "appearance_id": text,
+            "game_id": number // 100,
+            "player_id": number % 100,
+            "player_club_id": 1,
+            "minutes_played": 90,
+        }
+        for number, text in enumerate(texts)
+    ]
+    correction = {"minutes_played": 45, "loaded_timestamp": datetime(2021, 1, 1)}
+    games = [(*game, 2020, 1, 2) for game in padding]
+    return write_tables(
+        folder,
+        raw_appearances=[*played, *(row | correction for row in played[::100])],
+        raw_games=records("game_id source_file season home_club_id away_club_id", *games),
+        raw_players=records("player_id name", *padding[:99], *padding[100:]),
+        raw_clubs=records("club_id name", (1, "A"), (2, "B")),
+    )
+
+
 class Stopped(Exception):
     """Stands for whatever ends a job midway."""
 

@@ -8,7 +8,7 @@ from touchline.functions.keys import surrogate_key
 from touchline.functions.results import classify_outcome, classify_result, classify_side
 from touchline.models import contracts
 from touchline.models.staging import UNKNOWN
-from touchline.operators.dedupe import latest_per_key
+from touchline.operators.dedupe import without_superseded
 from touchline.operators.joins import join_matched, lookup, role_lookup, star_enrich
 from touchline.operators.projection import fill_defaults, filter_not_null, project_rename
 
@@ -57,21 +57,22 @@ def with_results(appearances: DataFrame) -> DataFrame:
     )
 
 
-def with_game_results(
-    appearances: DataFrame, competitions: DataFrame, games: DataFrame
-) -> DataFrame:
-    """Add the game, its result and the competition that the appearance itself names."""
-    competition = {
+def _competition_details(competitions: DataFrame) -> DataFrame:
+    details = {
         "competition_id": "competition_id",
         "name": "competition_name",
         "type": "competition_type",
     }
+    return project_rename(competitions, details)
+
+
+def with_game_results(
+    appearances: DataFrame, competitions: DataFrame, games: DataFrame
+) -> DataFrame:
+    """Add the game, its result and the competition that the appearance itself names."""
     enriched = star_enrich(
         appearances.withColumnRenamed("loaded_timestamp", "appearance_loaded_timestamp"),
-        {
-            "game_id": game_details(games),
-            "competition_id": project_rename(competitions, competition),
-        },
+        {"game_id": game_details(games), "competition_id": _competition_details(competitions)},
     )
     return with_results(enriched)
 
@@ -88,17 +89,19 @@ def int_player_appearances(
     `club_name` is the club played for, whereas `club_id` is the player's current club.
     """
     key = ["appearance_id", "player_id"]
-    latest = latest_per_key(filter_not_null(appearances, key), key, ["loaded_timestamp"])
-    # Names and the surrogate key are added as late as possible, to travel through few shuffles.
+    latest = without_superseded(filter_not_null(appearances, key), key, ["loaded_timestamp"])
+    # Only games and players outgrow a broadcast. Names, labels and the key are added after them.
     played = join_matched(
         players.selectExpr("player_id", "player_name", "date_of_birth", "current_club_id club_id"),
-        with_game_results(latest.drop("player_name"), competitions, games),
+        lookup(latest.drop("player_name"), game_details(games), "game_id"),
         on="player_id",
         required="appearance_id",
     )
     club_names = project_rename(clubs, {"club_id": "player_club_id", "name": "club_name"})
+    names = {"competition_id": _competition_details(competitions), "player_club_id": club_names}
     return (
-        fill_defaults(lookup(played, club_names, "player_club_id"), {"club_name": UNKNOWN})
+        fill_defaults(with_results(star_enrich(played, names)), {"club_name": UNKNOWN})
+        .withColumnRenamed("loaded_timestamp", "appearance_loaded_timestamp")
         .withColumn("appearance_age_in_years", years_between("date_of_birth", "appearance_date"))
         .withColumn("player_appearance_sk", surrogate_key("player_id", "appearance_id"))
         .select(contracts.PLAYER_APPEARANCES.names)

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.frames import named, quoted
+from touchline.operators.joins import sift
+from touchline.session import is_small
 
 
 def top_per_group(
@@ -35,6 +37,16 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> Da
     return first_per_key(rows, key, [F.desc(name) for name in by])
 
 
+def without_superseded(rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """`latest_per_key` for keys that seldom repeat: a key's only row is shuffled just as a hash."""
+    if is_small(rows):
+        return latest_per_key(rows, key, by)
+    hashed = rows.withColumn("_hash", F.xxhash64(*map(quoted, key)))
+    repeated = hashed.groupBy("_hash").count().where("count > 1").select("_hash")
+    doubtful, single = (part.drop("_hash") for part in sift(hashed, repeated))
+    return latest_per_key(doubtful, key, by).unionByName(single)
+
+
 def newest_values(
     rows: DataFrame, key: Sequence[str], version: str, columns: Sequence[str]
 ) -> DataFrame:

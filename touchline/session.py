@@ -4,7 +4,7 @@ import re
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -63,6 +63,17 @@ def small_tasks(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
     return session_settings(spark, {name: str(value) for name, value in values.items()})
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether all that `rows` are computed from is within the session's broadcast limit.
+
+    For so few rows, a further pass costs more than the shuffle that it would save.
+    """
+    limit = _in_bytes(rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    # `inputFiles` would overlook a stream's batch, whose size only the plan knows.
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(inputs.apply(place).stats().sizeInBytes() for place in range(inputs.size())) <= limit
+
+
 def _in_bytes(size: str) -> int:
-    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size.strip().lower()).groups()
     return int(number) * 1024 ** " kmgtp".index(unit)

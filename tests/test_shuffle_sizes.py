@@ -1,10 +1,13 @@
 """What jobs shuffle once their tables are too large for a broadcast."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.support import assert_matches_sql, shuffled_bytes, stages_run, write_league
 from touchline.plans.maintenance import incremental_player_appearances
 from touchline.session import session_settings
+from touchline.streaming.appearances import stream_upsert_appearances
 
 SIZE = 20_000
 # The least that one shuffle of all rows takes, in bytes.
@@ -23,3 +26,13 @@ def test_appearances_are_shuffled_only_to_meet_their_game_and_player(spark, leag
         stored = incremental_player_appearances(spark, league, target)
     assert_matches_sql(stored, league, "int_player_appearances")
     assert shuffled_bytes(stages) < 3 * ALL_IDS
+
+
+def test_a_stream_stages_and_shuffles_its_batches_compactly(spark, league, target):
+    only_masters_fit = {"spark.sql.autoBroadcastJoinThreshold": "500k"}
+    with stages_run(spark) as stages, session_settings(spark, only_masters_fit):
+        stored = stream_upsert_appearances(spark, league, target, waves=1)
+    assert_matches_sql(stored, league, "int_player_appearances")
+    assert shuffled_bytes(stages) < ALL_IDS / 2
+    staged = Path(target, "_backfill").rglob("*.parquet")
+    assert 0 < sum(file.stat().st_size for file in staged) < 0.75 * ALL_IDS

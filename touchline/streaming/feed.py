@@ -15,7 +15,7 @@ from touchline.session import session_settings
 from touchline.sources.raw import LINEAGE_COLUMNS, Tables, raw_schema, scan_source
 from touchline.storage.files import Location
 from touchline.storage.scratch import materialize
-from touchline.storage.table import Table
+from touchline.storage.table import COMPRESSION, Table
 
 WAVES = 3
 ROWS_PER_PARTITION = 500_000
@@ -107,7 +107,7 @@ class Backfill(Feed):
 
         def split(name: str) -> None:
             parts = new[name].withColumn("wave", wave).write.partitionBy("wave")
-            parts.parquet((waiting / name).path)
+            parts.parquet((waiting / name).path, compression=COMPRESSION)
 
         concurrently(self.spark, split, new)
         for number in range(self._waves if rows else 1):

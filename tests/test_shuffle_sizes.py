@@ -4,7 +4,16 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_matches_sql, shuffled_bytes, stages_run, write_league
+from tests.support import (
+    assert_matches_sql,
+    rows_of,
+    shuffled_bytes,
+    stages_run,
+    wide_rows,
+    write_league,
+)
+from touchline.frames import local_frame
+from touchline.operators.changes import count_changes
 from touchline.plans.maintenance import incremental_player_appearances
 from touchline.session import session_settings
 from touchline.streaming.appearances import stream_upsert_appearances
@@ -36,3 +45,22 @@ def test_a_stream_stages_and_shuffles_its_batches_compactly(spark, league, targe
     assert shuffled_bytes(stages) < ALL_IDS / 2
     staged = Path(target, "_backfill").rglob("*.parquet")
     assert 0 < sum(file.stat().st_size for file in staged) < 0.75 * ALL_IDS
+
+
+def test_keys_of_equal_loads_are_counted_without_being_compared(spark):
+    old = wide_rows(spark, SIZE).selectExpr("text", "key DIV 100 AS load", "0 AS x")
+    new = old.where("load > 0").selectExpr("text", "load", "int(load = 1) AS x")
+    with stages_run(spark) as stages:
+        counts = rows_of(count_changes(old, new, ["text"], "load"))
+    assert counts == [("delete", 100), ("none", SIZE - 200), ("update", 100)]
+    assert shuffled_bytes(stages) < ALL_IDS / 2
+
+
+def test_a_changed_key_is_compared_across_all_its_loads(spark):
+    schema = "key string, load int, x int"
+    shared = [("copied", 1, 0)] * 2 + [("resent", 1, 0), ("withdrawn", 1, 0), (None, 1, 0)]
+    before = [("withdrawn", 2, 0), ("moved", 2, 0), ("gone", None, 0), ("kept", 2, 0)]
+    after = [("resent", 3, 0), ("moved", 3, 0), ("new", None, 0), ("kept", 2, 0)]
+    old, new = (local_frame(spark, shared + own, schema) for own in (before, after))
+    counts = rows_of(count_changes(old, new, ["key"], "load"))
+    assert counts == [("delete", 1), ("insert", 1), ("none", 3), ("update", 3)]

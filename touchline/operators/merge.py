@@ -92,14 +92,19 @@ def changed_rows(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFram
     return differing.withColumn("change_type", F.expr(change))
 
 
+def row_hash_sql(columns: Sequence[str]) -> str:
+    """A 64-bit hash of the `columns` and of which are null, in a type wide enough to be summed."""
+    content = ", ".join(f"{quoted(name)}, {quoted(name)} IS NULL" for name in columns)
+    return f"xxhash64({content})::decimal(28,0)"
+
+
 def compare_by_key(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key's `change_type` between two versions of a table, `none` included. Keys may repeat.
 
     Only the key and a sum of 64-bit row hashes are shuffled, however wide the rows are.
     """
-    content = ", ".join(f"{quoted(name)}, {quoted(name)} IS NULL" for name in new.columns)
     hashes = union_all(
-        rows.selectExpr(*map(quoted, key), f"xxhash64({content})::decimal(28,0) AS {side}")
+        rows.selectExpr(*map(quoted, key), f"{row_hash_sql(new.columns)} AS {side}")
         for side, rows in {"_old": old, "_new": new}.items()
     )
     change = """

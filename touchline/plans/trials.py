@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.defaults import RUN_DATE
-from touchline.frames import local_frame, named, side_by_side, union_all
+from touchline.frames import concurrently, local_frame, side_by_side, union_all
 from touchline.models.definitions import MODELS, with_dependents
-from touchline.operators.merge import compare_by_key
+from touchline.operators.changes import count_changes
 from touchline.plans.warehouse import Warehouse
 
 
@@ -76,10 +76,12 @@ def diff_changed_models(
         raise FileNotFoundError(f"no complete build at {production} to compare with")
     rebuilt = with_dependents(changed)
     sandbox.build(rebuilt, full_refresh=True)
-    verdicts = union_all(
-        compare_by_key(sandbox.defer_to[name], sandbox[name], [MODELS[name].key]).select(
-            F.lit(name).alias("model"), "change_type"
-        )
-        for name in rebuilt
-    )
-    return verdicts.groupBy("model", "change_type").agg(*named(key_count="count(*)"))
+
+    def changes(name: str) -> DataFrame:
+        model = MODELS[name]
+        loads = (column for column in model.contract.names if column.endswith("loaded_timestamp"))
+        batch = next(loads, model.key)
+        counts = count_changes(sandbox.defer_to[name], sandbox[name], [model.key], batch)
+        return counts.select(F.lit(name).alias("model"), "*")
+
+    return union_all(concurrently(spark, changes, rebuilt))

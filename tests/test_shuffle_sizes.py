@@ -13,9 +13,11 @@ from tests.support import (
     write_league,
 )
 from touchline.frames import local_frame
+from touchline.models.staging import stg_appearances
 from touchline.operators.changes import count_changes
 from touchline.plans.maintenance import incremental_player_appearances
 from touchline.session import session_settings
+from touchline.sources.raw import RawTables
 from touchline.streaming.appearances import stream_upsert_appearances
 
 SIZE = 20_000
@@ -64,3 +66,14 @@ def test_a_changed_key_is_compared_across_all_its_loads(spark):
     old, new = (local_frame(spark, shared + own, schema) for own in (before, after))
     counts = rows_of(count_changes(old, new, ["key"], "load"))
     assert counts == [("delete", 1), ("insert", 1), ("none", 3), ("update", 3)]
+
+
+def test_appearances_of_known_players_are_staged_without_a_shuffle(spark, league):
+    raw = RawTables(spark, league)
+    nameless = raw["raw_appearances"].where("player_id = 1").drop("player_id")
+    appearances = raw["raw_appearances"].unionByName(nameless, allowMissingColumns=True)
+    listed_twice = raw["raw_players"].union(raw["raw_players"])
+    with stages_run(spark) as stages, session_settings(spark, ONLY_CLUBS_FIT):
+        staged = stg_appearances(appearances, raw["raw_clubs"], listed_twice)
+        assert_matches_sql(staged, league, "stg_appearances")
+    assert shuffled_bytes(stages) < ALL_IDS / 4

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from touchline.functions.dates import age_as_of, cast_date
 from touchline.functions.keys import surrogate_key
 from touchline.models import contracts
-from touchline.operators.joins import keep_existing, keep_valid_references
+from touchline.operators.joins import drop_orphans, keep_existing, keep_valid_references
 from touchline.operators.projection import fill_defaults
 
 # What stands in for missing text, and the id of the club that stands for "no club".
@@ -71,7 +71,7 @@ def stg_appearances(
 ) -> DataFrame:
     """The appearances of known players for known clubs. Games and competitions go unchecked."""
     appearances = appearances_at_known_clubs(raw_appearances, raw_clubs)
-    return keep_existing(appearances, "player_id", raw_players, "player_id")
+    return drop_orphans(appearances, "player_id", raw_players, "player_id")
 
 
 def stg_transfers(raw_transfers: DataFrame) -> DataFrame:

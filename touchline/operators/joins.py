@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from touchline.frames import named, quoted
 from touchline.operators.projection import filter_not_null, project_rename
+from touchline.session import is_small
 
 # Columns with the same name on both sides, or a mapping from left to right names.
 JoinKey = str | Sequence[str] | Mapping[str, str]
@@ -68,6 +69,19 @@ def keep_existing(rows: DataFrame, key: str, parent: DataFrame, parent_key: str)
     return lookup(rows, parent.select(parent_key), {key: parent_key}, "left_semi")
 
 
+def drop_orphans(rows: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
+    """`keep_existing` for many rows per key, most of which have their parent.
+
+    The distinct keys are looked up first, and only rows that may hold a missing one are shuffled.
+    """
+    if is_small(parent):
+        return keep_existing(rows, key, parent, parent_key)
+    keys = rows.select(key).distinct()
+    missing = lookup(keys, parent.select(parent_key), {key: parent_key}, "left_anti")
+    doubtful, safe = sift(rows, missing)
+    return keep_existing(doubtful, key, parent, parent_key).unionByName(safe)
+
+
 def keep_valid_references(
     rows: DataFrame, references: Mapping[str, tuple[DataFrame, str]]
 ) -> DataFrame:

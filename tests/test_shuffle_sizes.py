@@ -16,6 +16,8 @@ from touchline.frames import local_frame
 from touchline.models.staging import stg_appearances
 from touchline.operators.changes import count_changes
 from touchline.plans.maintenance import incremental_player_appearances
+from touchline.plans.trials import rebuild_changed_models
+from touchline.plans.warehouse import Warehouse
 from touchline.session import session_settings
 from touchline.sources.raw import RawTables
 from touchline.streaming.appearances import stream_upsert_appearances
@@ -77,3 +79,16 @@ def test_appearances_of_known_players_are_staged_without_a_shuffle(spark, league
         staged = stg_appearances(appearances, raw["raw_clubs"], listed_twice)
         assert_matches_sql(staged, league, "stg_appearances")
     assert shuffled_bytes(stages) < ALL_IDS / 4
+
+
+def test_a_trial_shuffles_its_appearances_only_twice(spark, league):
+    production = Warehouse(spark, league)
+    production.build()
+    with stages_run(spark) as stages, session_settings(spark, ONLY_CLUBS_FIT):
+        report = rebuild_changed_models(spark, league, ["stg_appearances"], production)
+    assert rows_of(report.where("action = 'rebuilt'"), "production_rows", "trial_rows") == [
+        (99, 99),
+        (19_800, 19_800),
+        (20_000, 20_000),
+    ]
+    assert shuffled_bytes(stages) < 3 * ALL_IDS

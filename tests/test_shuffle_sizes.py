@@ -18,6 +18,8 @@ from touchline.operators.changes import count_changes
 from touchline.plans.maintenance import incremental_player_appearances
 from touchline.plans.trials import rebuild_changed_models
 from touchline.plans.warehouse import Warehouse
+from touchline.quality.declarations import keys
+from touchline.quality.runner import count_failures
 from touchline.session import session_settings
 from touchline.sources.raw import RawTables
 from touchline.streaming.appearances import stream_upsert_appearances
@@ -92,3 +94,12 @@ def test_a_trial_shuffles_its_appearances_only_twice(spark, league):
         (20_000, 20_000),
     ]
     assert shuffled_bytes(stages) < 3 * ALL_IDS
+
+
+def test_unique_keys_are_tested_as_hashes(spark):
+    blank = local_frame(spark, [(None, None)] * 2, "key bigint, text string")
+    tables = {"notes": wide_rows(spark, SIZE).union(wide_rows(spark, 3)).union(blank)}
+    with stages_run(spark) as stages:
+        failures = count_failures(spark, tables, keys("notes", "text", "key"))
+    assert list(failures.values()) == [2, 3, 2, 3]
+    assert shuffled_bytes(stages) < ALL_IDS / 2

@@ -12,13 +12,17 @@ from touchline.storage.scratch import materialize
 
 
 def value_counts(
-    tables: Mapping[str, DataFrame], as_type: str = "string", earliest: str | None = None
+    tables: Mapping[str, DataFrame],
+    as_type: str = "string",
+    earliest: str | None = None,
+    only_repeated: bool = False,
 ) -> DataFrame:
     """The `row_count` of each `value`, null included, per `table_name` and `column_name`.
 
     Values are compared in their own type and only then cast to `as_type`. The column named by
     `earliest` is not counted; instead its minimum is given for each value. Frequent values are
-    summed on the map side, so they cost the shuffle one row per task.
+    summed on the map side, so they cost the shuffle one row per task. With `only_repeated`, values
+    that occur once are left out, and are shuffled only as hashes.
     """
     carried = [earliest] if earliest else []
     columns = [
@@ -40,11 +44,12 @@ def value_counts(
         stack = f"stack({len(stacked)}, {', '.join(stacked)}) AS (column_no, {', '.join(slots)})"
         return tables[table].selectExpr(stack, *map(quoted, carried))
 
-    counts = (
-        union_all(map(cells, tables))
-        .groupBy("column_no", *slots)
-        .agg(F.count("*").alias("row_count"), *[F.min(name).alias(name) for name in carried])
-    )
+    rows, cell = union_all(map(cells, tables)), ["column_no", *slots]
+    figures = [F.count("*").alias("row_count"), *[F.min(name).alias(name) for name in carried]]
+    if only_repeated:
+        counts = possibly_repeated(rows, cell).groupBy(*cell).agg(*figures).where("row_count > 1")
+    else:
+        counts = rows.groupBy(*cell).agg(*figures)
     table_names, column_names, _ = zip(*columns)
     return counts.selectExpr(
         f"elt(column_no + 1, {', '.join(map(text_literal, table_names))}) AS table_name",

@@ -2,7 +2,8 @@
 
 A query per test would scan a table once for each of its tests. Here the tests of single columns are
 all answered from one pass of value counts, so joins to parents see each key once however many rows
-hold it, and the other row tests of a table share one aggregate.
+hold it, and the other row tests of a table share one aggregate. Counting does not shrink the keys
+of a large table, so their uniqueness is tested apart, by way of hashes.
 """
 
 from collections.abc import Iterable, Sequence
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from touchline.frames import concurrently, local_frame, named, union_all
 from touchline.operators.frequencies import value_counts
 from touchline.quality.checks import AcceptedValues, Check, NotNull, Relationship, RowCheck, Unique
+from touchline.session import is_small
 from touchline.sources.raw import Tables
 
 PASS, FAIL = "pass", "fail"
@@ -33,10 +35,14 @@ def count_failures(
     spark: SparkSession, tables: Tables, checks: Sequence[Check]
 ) -> dict[Check, int]:
     """How many offenders each test has."""
-    of_values = [check for check in checks if type(check) in _VALUE_CHECKS]
+    unique = [check for check in checks if type(check) is Unique]
+    large = {table for table in _by_table(unique) if not is_small(tables[table])}
+    of_keys = [check for check in unique if check.table in large]
+    of_values = [check for check in checks if type(check) in _VALUE_CHECKS and check not in of_keys]
     others = [check for check in checks if type(check) not in _VALUE_CHECKS]
     of_rows = [check for check in others if isinstance(check, RowCheck)]
-    work = [pair for pair in [(_value_failures, of_values), (_row_failures, of_rows)] if pair[1]]
+    shared = [(_value_failures, of_values), (_value_failures, of_keys), (_row_failures, of_rows)]
+    work = [pair for pair in shared if pair[1]]
     work += [(_offenders, [check]) for check in others if not isinstance(check, RowCheck)]
 
     def count(item) -> dict[Check, int]:
@@ -106,7 +112,8 @@ def _values_per_check(
         for table, own in _by_table(checks).items()
         for names in [sorted({check.column for check in own.values()})]
     }
-    counts = value_counts(columns, earliest=earliest)
+    only_repeated = all(isinstance(check, Unique) for check in checks)
+    counts = value_counts(columns, earliest=earliest, only_repeated=only_repeated)
     numbered = local_frame(
         counts.sparkSession,
         [

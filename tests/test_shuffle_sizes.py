@@ -20,6 +20,7 @@ from touchline.plans.trials import rebuild_changed_models
 from touchline.plans.warehouse import Warehouse
 from touchline.quality.declarations import keys
 from touchline.quality.runner import count_failures
+from touchline.quality.suite import check_stored_warehouse
 from touchline.session import session_settings
 from touchline.sources.raw import RawTables
 from touchline.streaming.appearances import stream_upsert_appearances
@@ -103,3 +104,12 @@ def test_unique_keys_are_tested_as_hashes(spark):
         failures = count_failures(spark, tables, keys("notes", "text", "key"))
     assert list(failures.values()) == [2, 3, 2, 3]
     assert shuffled_bytes(stages) < ALL_IDS / 2
+
+
+def test_a_stored_warehouse_is_tested_without_shuffling_its_keys(spark, league, target):
+    with stages_run(spark) as stages:
+        report = check_stored_warehouse(spark, league, target, ["source"])
+    assert rows_of(report.where("status = 'fail'")) == [
+        ("raw_appearances", "appearance_id", "unique", 20_200, 200, "fail")
+    ]
+    assert shuffled_bytes(stages) < ALL_IDS / 2

@@ -97,6 +97,24 @@ def test_a_trial_shuffles_its_appearances_only_twice(spark, league):
     assert shuffled_bytes(stages) < 3 * ALL_IDS
 
 
+def test_a_build_and_a_trial_each_shuffle_their_appearances_once(spark, league):
+    production = Warehouse(spark, league)
+    for warehouse in (production, Warehouse(spark, league, defer_to=production)):
+        with stages_run(spark) as stages, session_settings(spark, ONLY_CLUBS_FIT):
+            stored = warehouse.publish("int_player_appearances")
+        assert_matches_sql(stored, league, "int_player_appearances")
+        assert shuffled_bytes(stages) < 1.5 * ALL_IDS
+
+
+def test_the_performance_fact_is_written_where_it_was_summed(spark, league):
+    warehouse = Warehouse(spark, league)
+    warehouse.publish("int_player_appearances")
+    with stages_run(spark) as stages:
+        stored = warehouse.publish("fct_player_performance")
+    assert_matches_sql(stored, league, "fct_player_performance")
+    assert sum(stage.shuffleWriteBytes() > 0 for stage in stages) == 1
+
+
 def test_unique_keys_are_tested_as_hashes(spark):
     blank = local_frame(spark, [(None, None)] * 2, "key bigint, text string")
     tables = {"notes": wide_rows(spark, SIZE).union(wide_rows(spark, 3)).union(blank)}

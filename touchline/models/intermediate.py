@@ -8,11 +8,13 @@ from touchline.functions.keys import surrogate_key
 from touchline.functions.results import classify_outcome, classify_result, classify_side
 from touchline.models import contracts
 from touchline.models.staging import UNKNOWN
+from touchline.operators.cells import Cells, worth_cells
 from touchline.operators.dedupe import without_superseded
 from touchline.operators.joins import join_matched, lookup, role_lookup, star_enrich
 from touchline.operators.projection import fill_defaults, filter_not_null, project_rename
 
 _GAME_DETAILS = ("season", "home_club_id", "away_club_id", "home_club_goals", "away_club_goals")
+_DAYS_PER_CELL = 1_000
 
 # The columns of an enriched appearance that depend on its game.
 GAME_COLUMNS = ("game_id", *_GAME_DETAILS, "home_away", "outcome", "player_win_loss")
@@ -77,6 +79,22 @@ def with_game_results(
     return with_results(enriched)
 
 
+def _latest_with_details(appearances: DataFrame, games: DataFrame, players: DataFrame) -> DataFrame:
+    """The latest version of each known player's appearance, with its game's and player's columns.
+
+    A club's appearances of a few years share their games and players, so they make up a cell.
+    """
+    key, version = ["appearance_id", "player_id"], ["loaded_timestamp"]
+    identified = filter_not_null(appearances, key)
+    if not worth_cells(games, players):
+        played = lookup(without_superseded(identified, key, version), games, "game_id")
+        return join_matched(players, played, on="player_id", required="appearance_id")
+    era = F.expr(f"unix_date(appearance_date) DIV {_DAYS_PER_CELL}")
+    cells = Cells(identified, ["game_id", "player_id"], near=["player_club_id", era], apart=key)
+    latest = cells.gather(without_superseded(cells.rows, key, version))
+    return cells.lookup(cells.lookup(latest, games, "game_id"), players, "player_id", "inner")
+
+
 def int_player_appearances(
     appearances: DataFrame,
     players: DataFrame,
@@ -88,14 +106,11 @@ def int_player_appearances(
 
     `club_name` is the club played for, whereas `club_id` is the player's current club.
     """
-    key = ["appearance_id", "player_id"]
-    latest = without_superseded(filter_not_null(appearances, key), key, ["loaded_timestamp"])
     # Only games and players outgrow a broadcast. Names, labels and the key are added after them.
-    played = join_matched(
+    played = _latest_with_details(
+        appearances.drop("player_name"),
+        game_details(games),
         players.selectExpr("player_id", "player_name", "date_of_birth", "current_club_id club_id"),
-        lookup(latest.drop("player_name"), game_details(games), "game_id"),
-        on="player_id",
-        required="appearance_id",
     )
     club_names = project_rename(clubs, {"club_id": "player_club_id", "name": "club_name"})
     names = {"competition_id": _competition_details(competitions), "player_club_id": club_names}

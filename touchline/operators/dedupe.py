@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.frames import named, quoted
+from touchline.operators.hashes import repeated_hashes, with_hash
 from touchline.operators.joins import sift
 from touchline.session import is_small
 
@@ -41,9 +42,8 @@ def without_superseded(rows: DataFrame, key: Sequence[str], by: Sequence[str]) -
     """`latest_per_key` for keys that seldom repeat: a key's only row is shuffled just as a hash."""
     if is_small(rows):
         return latest_per_key(rows, key, by)
-    hashed = rows.withColumn("_hash", F.xxhash64(*map(quoted, key)))
-    repeated = hashed.groupBy("_hash").count().where("count > 1").select("_hash")
-    doubtful, single = (part.drop("_hash") for part in sift(hashed, repeated))
+    hashed = with_hash(rows, key)
+    doubtful, single = (part.drop("_hash") for part in sift(hashed, repeated_hashes(hashed)))
     return latest_per_key(doubtful, key, by).unionByName(single)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from touchline.frames import named, union_all
 from touchline.operators.ridge_blocks import PackedSteps
-from touchline.session import session_settings
+from touchline.session import JOIN_WITHIN_BLOCKS, session_settings
 from touchline.storage.scratch import Scratch, materialize
 
 MAX_STEPS = 2_000
@@ -28,8 +28,6 @@ NO_BROADCASTS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
 }
-# Lets Spark use buckets by block for a join on the block and another column.
-JOIN_WITHIN_BLOCKS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 _STATE = ("value", "residual", "direction", "image", "diagonal", "penalty")
 

@@ -24,6 +24,7 @@ from touchline.models.views import view_query
 from touchline.plans.incremental import materialize_incremental
 from touchline.plans.reconcile import DIGESTS, reconcile_appearances
 from touchline.quality.contract import enforce_contract
+from touchline.session import JOIN_WITHIN_BLOCKS, session_settings
 from touchline.sources.raw import RawTables, Tables, raw_tables
 from touchline.sources.seed import load_seed, write_seed
 from touchline.storage.catalog import create_namespace, materialize_view, publish_view, select_files
@@ -104,15 +105,16 @@ class Warehouse:
     def merge_new_rows(self, name: str, full_refresh: bool = False) -> DataFrame:
         """Publish an incremental model from only the rows loaded after its high-water mark."""
         model, table = MODELS[name], self.table(name)
-        materialize_incremental(
-            lambda new_rows: self._define(model, new_rows),
-            self._main_input(model),
-            table,
-            [model.key],
-            target_time=model.high_water_column,
-            full_refresh=full_refresh,
-            properties={"description": model.description, DIGESTS: None},
-        )
+        with session_settings(self.spark, JOIN_WITHIN_BLOCKS):
+            materialize_incremental(
+                lambda new_rows: self._define(model, new_rows),
+                self._main_input(model),
+                table,
+                [model.key],
+                target_time=model.high_water_column,
+                full_refresh=full_refresh,
+                properties={"description": model.description, DIGESTS: None},
+            )
         self._published[name] = materialize_view(table.read(), self.view_prefix + name)
         return self._published[name]
 
@@ -202,11 +204,15 @@ class Warehouse:
     def _store(self, model: Model, full_refresh: bool) -> DataFrame:
         table = self.table(model.name)
         properties = {"description": model.description}
-        if model.stored_as == INCREMENTAL and self.defer_to is None:
-            enrich = partial(self._from_source, model)
-            reconcile_appearances(table, self, enrich, full_refresh, properties)
+        if model.stored_as == INCREMENTAL:
+            with session_settings(self.spark, JOIN_WITHIN_BLOCKS):
+                if self.defer_to is None:
+                    enrich = partial(self._from_source, model)
+                    reconcile_appearances(table, self, enrich, full_refresh, properties)
+                else:
+                    table.replace(self._define(model), properties, model.partition_by)
         elif model.parents:
-            table.replace(self._define(model), properties, model.partition_by)
+            table.replace(self._define(model), properties, model.partition_by, rebalance=False)
         else:
             table.replace(self._seed(model), properties)
         return table.read()

@@ -20,6 +20,9 @@ SETTINGS = {
 SMALL_TASK_BYTES = 16 * 2**20
 SMALL_TASK_ROWS = 1_000_000
 
+# Lets Spark use buckets or partitions by block for a join on the block and another column.
+JOIN_WITHIN_BLOCKS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 _PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
@@ -74,6 +77,12 @@ def is_small(rows: DataFrame) -> bool:
     return sum(inputs.apply(place).stats().sizeInBytes() for place in range(inputs.size())) <= limit
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark plans to broadcast `rows` in a join, by its estimate of their size."""
+    limit = _in_bytes(rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def _in_bytes(size: str) -> int:
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size.strip().lower()).groups()
     return int(number) * 1024 ** " kmgtp".index(unit)

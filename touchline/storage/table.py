@@ -111,10 +111,15 @@ class Table:
         rows: DataFrame,
         properties: Properties | None = None,
         partition_by: Sequence[str] = (),
+        rebalance: bool = True,
     ) -> DataFrame:
-        """Make `rows` the whole table, and return them as read back."""
+        """Make `rows` the whole table, and return them as read back.
+
+        Without `rebalance`, each task writes a file to every partition that it has rows of. That
+        spares a shuffle where partitions are few and the rows have just come out of one.
+        """
         commit = replace(self.current(), schema=rows.schema.jsonValue(), partition_by=partition_by)
-        commit = replace(commit, folders=self._write(commit, rows))
+        commit = replace(commit, folders=self._write(commit, rows, rebalance))
         self._commit(commit, properties)
         return self._scan(commit)
 
@@ -219,13 +224,13 @@ class Table:
     def _resolve(self, folder: str) -> str:
         return f"{self.path}/{folder}"
 
-    def _write(self, commit: Commit, rows: DataFrame) -> Folders:
+    def _write(self, commit: Commit, rows: DataFrame, rebalance: bool = True) -> Folders:
         folder = _new_folder()
         if commit.partition_by:
             if not set(commit.partition_by) <= set(rows.columns):
                 rows = union_all([rows, self._scan(commit, {})])
             # Few files of even size per partition: Spark splits large ones and joins small ones.
-            rows = rows.hint("rebalance", *commit.partition_by)
+            rows = rows.hint("rebalance", *commit.partition_by) if rebalance else rows
         writer = rows.write.partitionBy(*commit.partition_by)
         writer.parquet(self._resolve(folder), compression=COMPRESSION)
         return {folder: ()}

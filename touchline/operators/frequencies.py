@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.frames import quoted, text_literal, union_all
+from touchline.operators.hashes import repeated_hashes, with_hash
 from touchline.operators.joins import with_keys
 from touchline.storage.scratch import materialize
 
@@ -97,6 +98,5 @@ def possibly_repeated(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     Only hashes are counted, and a row whose hash occurs once is seldom shuffled at all. So the
     exact comparison that must follow sees few rows.
     """
-    hashed = rows.withColumn("_hash", F.xxhash64(*map(quoted, columns)))
-    repeated = hashed.groupBy("_hash").count().where("count > 1").select("_hash")
-    return with_keys(hashed, materialize(repeated)).drop("_hash")
+    hashed = with_hash(rows, columns)
+    return with_keys(hashed, materialize(repeated_hashes(hashed))).drop("_hash")

@@ -3,7 +3,8 @@
 A query per test would scan a table once for each of its tests. Here the tests of single columns are
 all answered from one pass of value counts, so joins to parents see each key once however many rows
 hold it, and the other row tests of a table share one aggregate. Counting does not shrink the keys
-of a large table, so their uniqueness is tested apart, by way of hashes.
+of a large table, so their uniqueness is tested apart, by way of hashes. That is done table by
+table, as the repeated keys of all tables together would clog the filter that sifts the rows.
 """
 
 from collections.abc import Iterable, Sequence
@@ -41,8 +42,9 @@ def count_failures(
     of_values = [check for check in checks if type(check) in _VALUE_CHECKS and check not in of_keys]
     others = [check for check in checks if type(check) not in _VALUE_CHECKS]
     of_rows = [check for check in others if isinstance(check, RowCheck)]
-    shared = [(_value_failures, of_values), (_value_failures, of_keys), (_row_failures, of_rows)]
+    shared = [(_value_failures, of_values), (_row_failures, of_rows)]
     work = [pair for pair in shared if pair[1]]
+    work += [(_value_failures, list(own.values())) for own in _by_table(of_keys).values()]
     work += [(_offenders, [check]) for check in others if not isinstance(check, RowCheck)]
 
     def count(item) -> dict[Check, int]:
